@@ -1,0 +1,53 @@
+"""Paths on the same Hadoop file systems that Spark reads and writes."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import SparkSession
+
+from zonelens.errors import InputError
+
+
+def _locate(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def require(spark: SparkSession, path: str) -> str:
+    """`path`, or an `InputError` if nothing is there."""
+    if not exists(spark, path):
+        raise InputError(f"Input not found: {path}")
+    return path
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if it doesn't exist."""
+    file_system, located = _locate(spark, folder)
+    if not file_system.exists(located):
+        return []
+    return [child.getPath().getName() for child in file_system.listStatus(located)]
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless one is there."""
+    file_system, located = _locate(spark, path)
+    file_system.createNewFile(located)
+
+
+def as_pattern(path: str) -> str:
+    """A glob that matches just `path`. File streams take folders and globs, but not the name of one file."""
+    folder, _, name = re.sub(r"([\\{}\[\]*?])", r"\\\1", path.rstrip("/")).rpartition("/")
+    return f"{folder}/{{{name}}}"
