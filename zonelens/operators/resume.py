@@ -1,0 +1,88 @@
+"""Saving per-domain results batch by batch, so that a stopped job resumes where it was."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from zonelens.errors import require_positive
+from zonelens.functions.text import parse_count
+from zonelens.session import checkpoint, materialize
+from zonelens.sources.stored import Outputs, StoredTable
+
+log = logging.getLogger(__name__)
+
+# A Spark job per batch would leave a cluster idle, so this many batches are saved together.
+BATCHES_PER_COMMIT = 2_000
+
+# The fingerprint identifies a batch's domains: an entry stops applying once the list has changed under it.
+LEDGER_SCHEMA = "batch_no bigint, fingerprint bigint, domains bigint, saved bigint, finished boolean"
+
+
+def save_in_batches(
+    outputs: Outputs,
+    name: str,
+    work: DataFrame,
+    results: DataFrame,
+    batches_per_commit: int = BATCHES_PER_COMMIT,
+    reset: bool = False,
+) -> DataFrame:
+    """Append to the table `name` the `results` for the distinct domains in `work`, and return the whole table.
+
+    `work` gives each `domain` a `batch_no`. Finished batches and saved domains are skipped. After each commit, the
+    table `<name>_batches` gets an entry per batch. A batch is finished only when all its domains are saved, so
+    domains without a result stay due for the next run. `reset` starts over with both tables empty.
+    """
+    require_positive(batches_per_commit=batches_per_commit)
+    table, ledger = outputs.table(name, results.schema), outputs.table(f"{name}_batches", LEDGER_SCHEMA)
+    if reset:
+        ledger.clear()
+        table.clear()
+    elif ledger.exists() and table.read().isEmpty():
+        log.warning("%s is missing or empty; its batches are due again", table.path)
+        ledger.clear()
+
+    open_work = _without_finished_batches(work, ledger).select(
+        "domain", "batch_no", F.expr(f"(batch_no - 1) div {batches_per_commit:d}").alias("commit_no")
+    )
+    commits = sorted(row.commit_no for row in open_work.select("commit_no").distinct().collect())
+    fresh = table.unsaved(open_work, "domain").join(results, "domain")
+    if len(commits) > 1:
+        # The observations are worked through once; each commit then reads only its own share.
+        fresh = materialize(fresh.repartition("batch_no"), "commit_no")
+
+    for done, commit_no in enumerate(commits, 1):
+        in_commit = F.col("commit_no") == commit_no
+        table.append(fresh.where(in_commit).drop("batch_no", "commit_no"))
+        ledger.append(_progress(open_work.where(in_commit), table.read()))
+        log.info("%s: saved commit %d of %d", table.path, done, len(commits))
+    return table.read()
+
+
+def _without_finished_batches(work: DataFrame, ledger: StoredTable) -> DataFrame:
+    if not ledger.exists():
+        return work
+    batches = work.groupBy("batch_no").agg(F.bit_xor(F.xxhash64("domain")).alias("fingerprint"))
+    finished = batches.join(ledger.read().where("finished"), ["batch_no", "fingerprint"], "left_semi")
+    return checkpoint(work.join(finished, "batch_no", "left_anti"))
+
+
+def _progress(work: DataFrame, saved: DataFrame) -> DataFrame:
+    return (
+        work.join(saved.select("domain", F.lit(True).alias("is_saved")), "domain", "left")
+        .groupBy("batch_no")
+        .agg(
+            F.bit_xor(F.xxhash64("domain")).alias("fingerprint"),
+            F.count("*").alias("domains"),
+            F.count("is_saved").alias("saved"),
+        )
+        .withColumn("finished", F.col("saved") == F.col("domains"))
+    )
+
+
+def read_mark(mark: StoredTable) -> int:
+    """The batch number in a stored high-water mark. A missing or unreadable mark is 0: nothing is skipped."""
+    numbers = mark.read().select(parse_count(mark.schema.names[0])).take(2)
+    return max(numbers[0][0] or 0, 0) if len(numbers) == 1 else 0
