@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from zonelens.functions import rdap
 from zonelens.functions.columns import holds, length_or_zero
+from zonelens.functions.dates import epoch_seconds
 from zonelens.functions.text import or_empty, sorted_list
 from zonelens.operators.keyed import earliest, latest
 from zonelens.operators.ordering import Sequences, rank_by_count
@@ -130,11 +131,7 @@ def pair_retries(candidates: DataFrame) -> DataFrame:
     This is an as-of join. A scan's attempts are walked from the latest back, so no pairs are formed.
     """
     is_retry, retry = F.col("attempt_no") == 2, F.col("retry")
-    backwards = {
-        "_time": F.expr("timestampdiff(MICROSECOND, started_at, TIMESTAMP_NTZ '1970-01-01')"),
-        "_is_first": ~is_retry,
-        "_id": F.bitwise_not("attempt_id"),
-    }
+    backwards = {"_time": -epoch_seconds("started_at"), "_is_first": ~is_retry, "_id": F.bitwise_not("attempt_id")}
     paired = (
         Sequences.of(candidates.withColumns(backwards), SCAN_KEYS, list(backwards))
         .with_previous("retry", F.when(is_retry, F.struct("attempt_id", "succeeded")))

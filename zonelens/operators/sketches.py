@@ -15,6 +15,9 @@ from zonelens.operators.link_graph import outgoing_links
 
 # 2^14 registers give HyperLogLog a standard error of 0.8%.
 _HLL_PRECISION = 14
+# A KLL sketch of this size is off by less than 0.2% in rank.
+_KLL_SIZE = 2_000
+
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -63,13 +66,14 @@ def rolling_urls(links: DataFrame, days: int = 7) -> DataFrame:
 
 
 def size_quantiles(catalog: DataFrame) -> DataFrame:
-    """Per TLD, the sites with a valid page count and `QUANTILES` of those counts, within 0.01% by rank."""
-    return (
+    """Per TLD, the sites with a valid page count and `QUANTILES` of those counts. Each is a count that occurs."""
+    summaries = (
         compact(catalog.select("row_no", "domain", "tld", "pages_count"))
         .groupBy(or_empty("tld").alias("tld"))
-        .agg(F.count("*").alias("sites"), F.percentile_approx("pages_count", list(QUANTILES.values())).alias("found"))
-        .select("tld", "sites", *(F.col("found")[index].alias(name) for index, name in enumerate(QUANTILES)))
+        .agg(F.count("*").alias("sites"), F.kll_sketch_agg_bigint("pages_count", _KLL_SIZE).alias("sketch"))
     )
+    quantiles = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)) for name, share in QUANTILES.items()}
+    return summaries.withColumns(quantiles).drop("sketch")
 
 
 def frequent_hosts(links: DataFrame, share: float = 0.01) -> DataFrame:

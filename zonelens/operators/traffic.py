@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zonelens.errors import require_positive
 from zonelens.functions import rdap
+from zonelens.functions.dates import epoch_seconds
 from zonelens.operators.keyed import join_lookup
 from zonelens.operators.ordering import Sequences, number_rows
 from zonelens.operators.registrations import REQUEST_ORDER
@@ -81,8 +82,7 @@ def group_bursts(requests: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> D
     over slots, whose number depends on the calendar and not on how busy a registry is.
     """
     require_positive(gap_seconds=gap_seconds)
-    slot = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', requested_at) div {gap_seconds:d}")
-    slotted = requests.withColumn("slot", slot)
+    slotted = requests.withColumn("slot", F.floor(epoch_seconds("requested_at") / gap_seconds).cast("bigint"))
     in_time = Window.partitionBy("registry").orderBy("slot")
     continues = F.col("first_at") <= F.lag("last_at").over(in_time) + F.make_dt_interval(secs=F.lit(gap_seconds))
     burst_of_slot = (

@@ -11,7 +11,7 @@ from zonelens.operators import directory, queues, subdomains, traffic
 from zonelens.operators.domain_list import list_entries
 from zonelens.operators.queues import LOOKUP_BATCH_SIZE, SCAN_BATCH_SIZE
 from zonelens.operators.resume import read_mark
-from zonelens.sources.formats import TEXT
+from zonelens.sources.formats import LENIENT_TEXT
 from zonelens.sources.stored import Outputs, StoredTable
 from zonelens.sources.tables import read_documents, read_table
 
@@ -61,7 +61,7 @@ def high_water_mark(spark: SparkSession, out_dir: str) -> int:
 
 
 def _mark(outputs: Outputs) -> StoredTable:
-    return outputs.table("high_water_mark", "batch_no string", TEXT)
+    return outputs.table("high_water_mark", "batch_no string", LENIENT_TEXT)
 
 
 def dns_probe_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,8 @@ _QUOTED_WRITE = {**_CSV_WRITE, "quoteAll": "true"}
 
 PARQUET = FileFormat("parquet")
 TEXT = FileFormat("text")
+# For hints that a job can do without: a damaged file reads as empty.
+LENIENT_TEXT = FileFormat("text", read_options={"ignoreCorruptFiles": "true"})
 CSV = FileFormat("csv", _CSV_WRITE, _CSV_READ)
 QUOTED_CSV = MarkedNullFormat("csv", _QUOTED_WRITE, _CSV_READ)
 # For readers that know no null marker: null and '' are both written as "" and both read as null.
