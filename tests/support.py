@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from zonelens.plain_sql import statements
-from zonelens.sources.stored import require_version
+from zonelens.sources.stored import require_parts
 from zonelens.sources.tables import SCHEMAS
 
 # Small data would otherwise be coalesced into one partition, which hides mistakes at partition borders.
@@ -77,8 +77,9 @@ def evaluate(spark: SparkSession, function, values: Iterable) -> list:
 
 
 def stored_text(spark: SparkSession, path: Path) -> list[str]:
-    """The content of each data file in the current version of a stored table."""
-    return [file.read_bytes().decode() for file in sorted(Path(require_version(spark, str(path))).glob("part-*"))]
+    """The content of each data file of a stored table."""
+    files = [file for part in require_parts(spark, str(path)) for file in sorted(Path(part).glob("part-*"))]
+    return [file.read_bytes().decode() for file in files]
 
 
 def zip_of(*members: tuple[str, bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:

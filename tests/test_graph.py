@@ -41,10 +41,12 @@ def test_depths_are_shortest_whichever_way_a_site_is_searched(spark, links_per_t
 
 
 def test_a_large_site_is_followed_to_any_depth_or_until_it_has_enough_pages(spark):
-    chain = frame(spark, [("site", str(page), str(page + 1)) for page in range(18)], SITE_EDGES)
+    chain = frame(spark, [("site", str(page), str(page + 1)) for page in range(22)], SITE_EDGES)
     everything = shortest_depths(chain, F.lit(["0"]), links_per_task=5)
+    limited = shortest_depths(chain, F.lit(["0"]), max_depth=4, links_per_task=20)
     enough = shortest_depths(chain, F.lit(["0"]), enough_pages=3, links_per_task=5)
-    assert bag(everything) == bag(("site", str(page), page) for page in range(19))
+    assert bag(everything) == bag(("site", str(page), page) for page in range(23))
+    assert bag(limited) == bag(("site", str(page), page) for page in range(5))
     assert bag(enough) == bag(("site", str(page), page) for page in range(3))
 
 

@@ -6,7 +6,7 @@ from tests import brute_force
 from tests.support import bag, frame, settings, stored_text, table_rows, zip_of
 from zonelens.operators import archives
 from zonelens.plans import crawl, intake
-from zonelens.sources.stored import read_stored, require_version
+from zonelens.sources.stored import read_stored, require_parts
 
 
 def file_name(row_id, ending):
@@ -82,10 +82,12 @@ def test_the_registry_map_is_written_and_bad_documents_are_reported(spark, odd_d
     assert {row.fetch_id for row in read_stored(spark, str(tmp_path / "unreadable_directories")).collect()} == {3, 4, 5}
 
 
-def test_discovered_hosts_can_be_imported_as_a_list(spark, tiny_dir, tmp_path):
+def test_discovered_hosts_can_be_read_by_the_lookup_job(spark, tiny_dir, tmp_path):
     hosts = crawl.unlisted_host_discovery(spark, tiny_dir, tmp_path)
-    lines = intake.list_import(spark, require_version(spark, str(tmp_path / "unlisted_hosts")), tmp_path)
-    assert bag(lines.select("line")) == bag(hosts.select("host"))
+    [host_list] = require_parts(spark, str(tmp_path / "unlisted_hosts"))
+    intake.list_import(spark, host_list, tmp_path / "data")
+    lookup = intake.domain_lookup_build(spark, str(tmp_path / "data"))
+    assert bag(lookup.select("domain")) == bag(hosts.select("host"))
 
 
 def test_imported_lines_keep_the_order_of_their_files(spark, many_partitions, tmp_path):

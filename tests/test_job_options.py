@@ -47,7 +47,7 @@ def test_an_export_holds_the_matching_rows_under_a_timed_name(spark, odd_dir, tm
 
     [export] = tmp_path.iterdir()
     assert re.fullmatch(r"export_\d{8}_\d{6}_\w+", export.name)
-    assert bag(rows) == bag(CSV.read(spark, str(export), rows.schema)) == bag(run_sql(odd_dir, sql)[1])
+    assert bag(rows) == bag(CSV.read(spark, [str(export)], rows.schema)) == bag(run_sql(odd_dir, sql)[1])
 
 
 def test_a_filter_is_only_data_and_no_match_writes_nothing(spark, odd_dir, tmp_path, caplog):

@@ -120,7 +120,7 @@ def test_the_chain_resumes_after_its_last_finished_stage(spark, tiny_dir, tmp_pa
     built = catalog_build.domain_catalog_build(spark, tiny_dir, tmp_path)
 
     assert_matches_sql(built, "domain_catalog_build", tiny_dir)
-    assert {version.name for version in tmp_path.glob("*/v*")} == {"v000001"}
+    assert {part.name for part in tmp_path.glob("*/*")} == {"000001-base"}
     exported = catalog.filtered_export(spark, tiny_dir, catalog_path=str(tmp_path / "catalog"), tld="nl")
     assert bag(exported.drop("site_count")) == bag(spark.table("domain_catalog").where("tld = 'nl'"))
 
@@ -140,5 +140,5 @@ def test_the_mark_stops_at_the_first_open_batch_and_is_zero_when_unreadable(spar
     assert bag(read_stored(spark, str(tmp_path / "finished_batches"))) == bag([(1,), (2,), (3,), (4,), (6,)])
 
     # Damage made up for the test.
-    next(tmp_path.glob("high_water_mark/v*/part-*")).write_bytes(b"\xff4x")
+    next(tmp_path.glob("high_water_mark/*/part-*")).write_bytes(b"\xff4x")
     assert scheduling.high_water_mark(spark, tmp_path) == 0

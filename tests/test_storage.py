@@ -20,7 +20,7 @@ SCHEMA = "key string, number bigint, note string"
 def awkward_rows():
     """Cells made up of everything that CSV tends to lose."""
     generator = random.Random(1)
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "a", "null", "\\N", "#", "﻿", "😀", "\x85", "\0"]
+    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "a", "null", "\\N", "#", "\ufeff", "😀", "\x85", "\0"]
 
     def cell():
         return None if generator.random() < 0.05 else "".join(generator.choices(pieces, k=generator.randint(0, 4)))
@@ -57,6 +57,17 @@ def test_a_failed_replacement_leaves_the_old_table_whole(spark, tmp_path):
     assert bag(read_stored(spark, str(tmp_path))) == bag(spark.range(10, 13))
 
 
+def test_the_files_of_a_killed_append_are_never_read(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(2))
+    table.append(spark.range(2, 4))
+    (tmp_path / "000002-added" / "_SUCCESS").unlink()
+    assert bag(table.read()) == bag(spark.range(2))
+
+    table.append_new(spark.range(5), "id")
+    assert bag(table.read()) == bag(spark.range(5))
+
+
 def test_replacing_and_clearing_delete_nothing(spark, tmp_path):
     (tmp_path / "keep.txt").write_text("not the library's")
     table = StoredTable(spark, str(tmp_path), "id bigint")

@@ -6,8 +6,8 @@ from tests.support import evaluate
 from zonelens.functions import dates, delimited, dns, documents, names, text
 
 CASES = {
-    "trim": (text.trim, {" \ta b\xa0　\r\n": "a b", "﻿a​": "﻿a​", "\x85": "", None: None}),
-    "lines": (text.non_blank_lines, {" a \r\n\xa0\rb c\n\nd e": ["a", "b c", "d e"], "": [], None: None}),
+    "trim": (text.trim, {" \ta b\xa0\u3000\r\n": "a b", "\ufeffa\u200b": "\ufeffa\u200b", "\x85": "", None: None}),
+    "lines": (text.non_blank_lines, {" a \r\n\xa0\rb c\n\nd\u2028e": ["a", "b c", "d\u2028e"], "": [], None: None}),
     "count": (
         text.parse_count,
         {" 7 ": 7, "+7": 7, "007": 7, "-1": -1, "9" * 18: 10**18 - 1, "9" * 19: None, "7.0": None, "1_0": None},

@@ -64,11 +64,11 @@ def ancestors(name: ColumnOrName) -> Column:
 def name_problem(name: ColumnOrName) -> Column:
     """The first reason why a trimmed text is no usable domain name, or null if it is one."""
     name = as_column(name)
-    too_long = (F.length(name) > MAX_NAME_LENGTH) | name.rlike(f"[^.]{{{MAX_LABEL_LENGTH + 1}}}")
+    long_label = (F.length(name) > MAX_LABEL_LENGTH) & name.rlike(f"[^.]{{{MAX_LABEL_LENGTH + 1}}}")
     return (
         F.when(name == "", "blank")
         .when(~name.contains("."), "no_dot")
-        .when(too_long, "too_long")
+        .when((F.length(name) > MAX_NAME_LENGTH) | long_label, "too_long")
         .when(name.startswith(".") | name.endswith(".") | name.contains(".."), "empty_label")
         .when(F.octet_length(name) > F.length(name), "non_ascii")
         .when(name.rlike("[^A-Za-z0-9.-]"), "bad_character")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from zonelens.session import checkpoint
 from zonelens.sources import files
-from zonelens.sources.stored import next_version, require_version
+from zonelens.sources.stored import BASE, next_part, require_parts
 
 
 def hashed_features(columns: Sequence[str], size: int) -> FeatureHasher:
@@ -25,7 +25,8 @@ def hashed_features(columns: Sequence[str], size: int) -> FeatureHasher:
 def with_prior(examples: DataFrame, weight: float) -> DataFrame:
     """Add two featureless examples, labelled 0 and 1, so that a model exists even for empty or one-sided data."""
     prior = examples.sparkSession.range(2, numPartitions=1).toDF("label").withColumn("weight", F.lit(weight))
-    return checkpoint(examples.unionByName(prior, allowMissingColumns=True))
+    # Sums of floats depend on their order; sorting lets equal examples give an equal model.
+    return checkpoint(examples.unionByName(prior, allowMissingColumns=True).sortWithinPartitions(*examples.columns))
 
 
 def fit_classifier(rows: DataFrame, features: Sequence[str], outcome: str, size: int) -> PipelineModel:
@@ -54,8 +55,8 @@ def ranking_quality(scored: DataFrame, outcome: str) -> DataFrame:
 
 
 def store_model(spark: SparkSession, model: PipelineModel, path: str) -> PipelineModel:
-    """Save `model` as the next version at `path`, and return the stored copy."""
-    folder = next_version(spark, path)
+    """Save `model` beside earlier ones at `path`, and return the stored copy."""
+    folder = next_part(spark, path, BASE)
     model.save(folder)
     files.create_empty(spark, f"{folder}/_SUCCESS")
     return load_model(spark, path)
@@ -63,4 +64,4 @@ def store_model(spark: SparkSession, model: PipelineModel, path: str) -> Pipelin
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """The newest completely saved model at `path`."""
-    return PipelineModel.load(require_version(spark, path))
+    return PipelineModel.load(require_parts(spark, path)[0])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelens.operators.keyed import join_lookup
-from zonelens.session import materialize
+from zonelens.session import checkpoint, materialize, measured
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:
@@ -16,20 +16,23 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     of length n takes about log2(n) passes, and only unfinished nodes are rewritten. A chain holds all shorter
     lengths too, so once a pass finishes no node, the remaining ones never end.
     """
-    step = materialize(pointers.select("node", "next", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended")))
-    finished = step.limit(0)
-    while True:
-        ahead = step.unionByName(finished).select(F.col("node").alias("next"), F.struct("next", "hops", "ended").alias("ahead"))
-        jumped = materialize(
-            join_lookup(step, ahead, ["next"], "left").select(
-                "node",
-                F.coalesce("ahead.next", "next").alias("next"),
-                (F.col("hops") + F.coalesce("ahead.hops", F.lit(0))).alias("hops"),
-                F.coalesce("ahead.ended", F.lit(True)).alias("ended"),
-            )
-        )
-        finished, step = finished.unionByName(jumped.where("ended")), jumped.where("not ended")
-        if jumped.select("ended").distinct().count() < 2:
-            break
+    start = {"hops": F.lit(1).cast("bigint"), "ended": F.lit(False)}
+    pending = checkpoint(pointers.select("node", "next").withColumns(start))
+    finished, go_on = pending.limit(0), True
+    while go_on:
+        some_but_not_all = F.bool_or("ended") & ~F.bool_and("ended")
+        jumped, go_on = measured(materialize, _jump(pending, pending.unionByName(finished)), some_but_not_all)
+        finished, pending = finished.unionByName(jumped.where("ended")), jumped.where("not ended")
     ends = finished.select("node", F.col("next").alias("end"), F.col("hops").cast("int"))
-    return ends.unionByName(step.select("node"), allowMissingColumns=True)
+    return ends.unionByName(pending.select("node"), allowMissingColumns=True)
+
+
+def _jump(pending: DataFrame, everyone: DataFrame) -> DataFrame:
+    """Point each pending node at where its `next` points. If that points nowhere, the node has `ended`."""
+    ahead = everyone.select(F.col("node").alias("next"), F.struct("next", "hops", "ended").alias("ahead"))
+    return join_lookup(pending, ahead, ["next"], "left").select(
+        "node",
+        F.coalesce("ahead.next", "next").alias("next"),
+        (F.col("hops") + F.coalesce("ahead.hops", F.lit(0))).alias("hops"),
+        F.coalesce("ahead.ended", F.lit(True)).alias("ended"),
+    )

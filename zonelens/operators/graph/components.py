@@ -48,7 +48,8 @@ def _roots_per_node(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
         return map(_contract_chunk, _chunks(batches, chunk_edges))
 
     ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ("a", "b")))
-    rooted = ranked.mapInArrow(task_function(contract), "node string, root string")
+    # Sorting fixes the chunks, so a task that is run again after a failure gives the same roots.
+    rooted = ranked.sortWithinPartitions("a", "b").mapInArrow(task_function(contract), "node string, root string")
     roots = rooted.groupBy("node").agg(F.collect_set("root").alias("roots"))
     lowest = F.array_min(F.transform("roots", lambda root: F.struct(F.xxhash64(F.lit(seed), root), root.alias("root"))))
     return roots.withColumn("component", lowest.root)

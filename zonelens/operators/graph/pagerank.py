@@ -1,13 +1,18 @@
-"""PageRank (Page, Brin, Motwani and Winograd, 1999)."""
+"""PageRank (Page, Brin, Motwani and Winograd, 1999).
+
+A node's score is a floor that all nodes get, plus the inflow over its incoming edges. Nodes without outgoing edges
+spread their score over all nodes. That share is whatever the others, the senders, don't hold, so only edges between
+senders take part until the last iteration.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelens.errors import require_positive
 from zonelens.operators.keyed import join_lookup
-from zonelens.session import checkpoint
+from zonelens.session import checkpoint, measured
 
 EDGES_PER_SHARD = 100_000
 
@@ -17,34 +22,36 @@ def pagerank(
 ) -> DataFrame:
     """Score every `node` in `nodes` or in the distinct `edges` of (source, target), as (node, in_degree, score).
 
-    Nodes without outgoing edges spread their score over all nodes. That share is whatever the others don't hold,
-    so only nodes with outgoing edges take part until the last iteration. Edges are shuffled once and stay in
-    place; those of a node with very many are cut into shards, and its score is sent to each.
+    Edges are partitioned once and stay in place, so that an iteration shuffles only scores. The edges of a node
+    with very many are cut into shards, and its score is sent to each.
     """
     require_positive(iterations=iterations)
     degrees = checkpoint(_degrees(nodes, edges))
-    node_count, sender_count = degrees.agg(F.count("*"), F.count_if(F.col("out_degree") > 0)).first()
-    node_count = max(node_count, 1)
+    is_sender = F.col("out_degree") > 0
+    node_count, sender_count, edge_count = degrees.agg(F.count("*"), F.count_if(is_sender), F.sum("out_degree")).first()
+    if not node_count:
+        return degrees.select("node", "in_degree", F.lit(0.0).alias("score"))
 
-    shards = F.ceil(F.col("out_degree") / edges_per_shard).cast("int")
-    senders = degrees.where(F.col("out_degree") > 0)
-    routes = join_lookup(edges, senders.select(F.col("node").alias("source"), "out_degree"), ["source"])
-    routes = join_lookup(routes, senders.select(F.col("node").alias("target"), shards.alias("shards")), ["target"], "left")
-    routes = checkpoint(routes.withColumn("shard", F.pmod(F.hash("target"), shards)))
-    inner = routes.where(F.col("shards").isNotNull()).repartition("source", "shard").persist()
-
-    # A node's score is `floor`, which all nodes get, plus the `inflow` over its incoming edges.
-    floor, inflows = 1 / node_count, routes.select("target", "shards", F.lit(0.0).alias("inflow")).limit(0)
+    def next_floor(floor: float, sender_inflow: float | None) -> float:
+        return (1 - damping * (sender_count * floor + (sender_inflow or 0.0))) / node_count
+
+    routes = checkpoint(_routes(edges, degrees.where(is_sender), edges_per_shard))
+    partitions = min(edge_count // edges_per_shard + 1, int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    between_senders = routes.where(F.col("target_shards").isNotNull()).repartition(partitions, "source", "shard")
+    between_senders = between_senders.sortWithinPartitions("source", "shard").persist()
+
+    inflows = routes.select("target", "target_shards", F.lit(0.0).alias("inflow")).limit(0)
+    floor, total_inflow = 1 / node_count, 0.0
     try:
         for _ in range(iterations - 1):
-            held = sender_count * floor + (inflows.agg(F.sum("inflow")).first()[0] or 0.0)
-            inflows, floor = checkpoint(_send(inner, inflows, floor, damping)), (1 - damping * held) / node_count
+            sent, floor = _send(between_senders, inflows, floor, damping), next_floor(floor, total_inflow)
+            inflows, total_inflow = measured(checkpoint, sent, F.sum("inflow"))
     finally:
-        inner.unpersist()
-    held = sender_count * floor + (inflows.agg(F.sum("inflow")).first()[0] or 0.0)
-    inflows, floor = _send(routes, inflows, floor, damping), (1 - damping * held) / node_count
-    scored = degrees.join(inflows.withColumnRenamed("target", "node"), "node", "left")
-    return scored.select("node", "in_degree", (F.coalesce("inflow", F.lit(0.0)) + floor).alias("score"))
+        between_senders.unpersist()
+
+    received = _send(routes, inflows, floor, damping).withColumnRenamed("target", "node")
+    score = F.coalesce("inflow", F.lit(0.0)) + next_floor(floor, total_inflow)
+    return degrees.join(received, "node", "left").select("node", "in_degree", score.alias("score"))
 
 
 def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -55,10 +62,19 @@ def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _routes(edges: DataFrame, senders: DataFrame, edges_per_shard: int) -> DataFrame:
+    """Edges with the `out_degree` of their source, their `shard` of it, and the number of `target_shards`."""
+    shards = F.ceil(F.col("out_degree") / edges_per_shard).cast("int")
+    sources = senders.select(F.col("node").alias("source"), "out_degree")
+    targets = senders.select(F.col("node").alias("target"), shards.alias("target_shards"))
+    routes = join_lookup(join_lookup(edges, sources, ["source"]), targets, ["target"], "left")
+    return routes.withColumn("shard", F.pmod(F.hash("target"), shards))
+
+
 def _send(routes: DataFrame, inflows: DataFrame, floor: float, damping: float) -> DataFrame:
-    per_shard = inflows.select(
-        F.col("target").alias("source"), F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "inflow"
-    )
+    """The next inflows over `routes`, given the senders' present ones."""
+    shard = F.explode(F.sequence(F.lit(0), F.col("target_shards") - 1))
+    per_shard = inflows.select(F.col("target").alias("source"), shard.alias("shard"), "inflow")
     sent = (F.coalesce("inflow", F.lit(0.0)) + floor) * damping / F.col("out_degree")
-    joined = routes.join(per_shard, ["source", "shard"], "left")
-    return joined.groupBy("target", "shards").agg(F.sum(sent).alias("inflow"))
+    joined = routes.join(per_shard.hint("merge"), ["source", "shard"], "left")
+    return joined.groupBy("target", "target_shards").agg(F.sum(sent).alias("inflow"))

@@ -2,7 +2,7 @@
 
 Sites are independent, and nearly all are small. Those are dealt into buckets of bounded size, and one task searches
 all sites of a bucket at once, which takes a single shuffle whatever their depth. A site with more links than a task
-should hold is searched by the whole cluster, one join per level. Both ways give the same depths.
+should hold is searched by the whole cluster, one join per level, until what is left of it fits a task.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelens.operators.keyed import join_lookup
-from zonelens.session import checkpoint, materialize, task_function
+from zonelens.session import checkpoint, materialize, measured, task_function
 
 LINKS_PER_TASK = 500_000
 
@@ -36,9 +36,10 @@ def shortest_depths(
     `starts` is an array of URLs, computed from `domain`. A row with a null target is no link, but makes its site
     known. With `enough_pages`, a site's search may end after the level at which it has reached that many.
     """
-    sites = checkpoint(edges.groupBy("domain").agg(F.count("target").alias("links")))
     is_large = F.col("links") > links_per_task
-    large_sites, small_rows = sites.agg(F.count_if(is_large), F.sum(F.when(~is_large, F.col("links") + 1))).first()
+    sizes = F.struct(F.count_if(is_large), F.sum(F.when(~is_large, F.col("links") + 1)))
+    per_site = edges.groupBy("domain").agg(F.count("target").alias("links"))
+    sites, (large_sites, small_rows) = measured(checkpoint, per_site, sizes)
 
     def start_pages(condition: Column) -> DataFrame:
         return sites.where(condition).select("domain", F.explode(starts).alias("url"))
@@ -48,31 +49,57 @@ def shortest_depths(
     if not large_sites:
         return _search_in_tasks(links, start_pages(~is_large), buckets, max_depth)
 
-    large = sites.where(is_large).select("domain")
-    small_links, large_links = (join_lookup(links, large, ["domain"], how) for how in ("left_anti", "left_semi"))
+    large = materialize(sites.where(is_large).select("domain"))
+    small_links, large_links = (links.join(large, "domain", how) for how in ("left_anti", "left_semi"))
     return _search_in_tasks(small_links, start_pages(~is_large), buckets, max_depth).unionByName(
-        _search_by_joins(large_links, start_pages(is_large), max_depth, enough_pages)
+        _search_by_joins(large_links, start_pages(is_large), max_depth, enough_pages, links_per_task)
     )
 
 
-def _search_by_joins(links: DataFrame, starts: DataFrame, max_depth: int | None, enough_pages: int | None) -> DataFrame:
-    links = materialize(links.distinct())
+def _search_by_joins(
+    links: DataFrame, starts: DataFrame, max_depth: int | None, enough_pages: int | None, links_per_task: int
+) -> DataFrame:
+    links, unfollowed = measured(materialize, links, F.count("*"))
     frontier = reached = materialize(starts.withColumn("depth", F.lit(0)))
-    for depth in count(1) if max_depth is None else range(1, max_depth + 1):
+    for depth in count() if max_depth is None else range(max_depth):
+        if unfollowed <= links_per_task:
+            return reached.unionByName(_finish_in_tasks(links, frontier, reached, depth, max_depth))
         if enough_pages is not None:
             unsatisfied = reached.groupBy("domain").count().where(F.col("count") < enough_pages)
-            frontier = checkpoint(join_lookup(frontier, unsatisfied, ["domain"], "left_semi"))
-        followed = links.join(frontier.withColumnRenamed("url", "source"), ["domain", "source"])
-        found = followed.select("domain", F.col("target").alias("url"), (F.col("depth") + 1).alias("depth"))
-        frontier = materialize(found.dropDuplicates(["domain", "url"]).join(reached, ["domain", "url"], "left_anti"))
-        if frontier.isEmpty():
+            frontier = materialize(join_lookup(frontier, unsatisfied, ["domain"], "left_semi"))
+        targets, followed = measured(materialize, _follow(links, frontier, reached), F.sum("links"))
+        if not followed:
             break
+        unfollowed -= followed
+        frontier = targets.where("is_new").select("domain", "url", F.lit(depth + 1).alias("depth"))
         reached = reached.unionByName(frontier)
-        if depth % _LEVELS_PER_MERGE == 0:
+        if (depth + 1) % _LEVELS_PER_MERGE == 0:
             reached = materialize(reached)
     return reached
 
 
+def _follow(links: DataFrame, frontier: DataFrame, reached: DataFrame) -> DataFrame:
+    """Each page that the frontier links to, with the number of those `links` and whether it `is_new`."""
+    return (
+        links.join(frontier.withColumnRenamed("url", "source"), ["domain", "source"], "left_semi")
+        .groupBy("domain", F.col("target").alias("url"))
+        .agg(F.count("*").alias("links"))
+        .join(reached, ["domain", "url"], "left")
+        .select("domain", "url", "links", F.col("depth").isNull().alias("is_new"))
+    )
+
+
+def _finish_in_tasks(
+    links: DataFrame, frontier: DataFrame, reached: DataFrame, depth: int, max_depth: int | None
+) -> DataFrame:
+    """The pages beyond a frontier at `depth`. Only links to pages not yet reached can still matter."""
+    remaining = links.join(reached.withColumnRenamed("url", "target"), ["domain", "target"], "left_anti")
+    buckets = links.sparkSession.sparkContext.defaultParallelism
+    further = None if max_depth is None else max_depth - depth
+    found = _search_in_tasks(remaining, frontier.drop("depth"), buckets, further)
+    return found.where(F.col("depth") > 0).withColumn("depth", F.col("depth") + depth)
+
+
 def _search_in_tasks(links: DataFrame, starts: DataFrame, buckets: int, max_depth: int | None) -> DataFrame:
     def search(bucket: pa.Table) -> pa.Table:
         return _breadth_first(bucket, max_depth)

@@ -42,7 +42,7 @@ _LANDMARK = """
 
 
 def describe_tags(pages: DataFrame) -> DataFrame:
-    """The rows of `page_tags` with the facts that rules ask about. End tags have a null `name` and only bear text.
+    """The rows of `page_tags` with the facts that rules ask about. End tags stay only for the text after them.
 
     `shown` is false in what isn't rendered; `exposed` is true for shown elements that assistive technology sees.
     `labelled` elements are named by an attribute, and those with `has_content` by text or images inside them.
@@ -52,11 +52,12 @@ def describe_tags(pages: DataFrame) -> DataFrame:
 
 def _with_own_facts(tags: DataFrame) -> DataFrame:
     attrs = F.col("attrs")
-    parsed = tags.withColumns(
+    is_bare_end_tag = holds(F.col("tag").rlike(r"\A</[^>]*+>\s*+\z") & (F.col("pos") > 0))
+    parsed = tags.where(~is_bare_end_tag).withColumns(
         {
             "name": F.when(F.col("opens"), F.col("name")),
             "parent": or_empty("parent.name"),
-            "attrs": F.when(F.col("opens"), markup.attributes("tag")),
+            "attrs": F.when(F.col("tag").rlike(r"\A<[^\s/>]++[\s/]"), markup.attributes("tag")),
             "text": trim(markup.text_of("tag")),
         }
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonelens.operators import page_audit, page_checks, scans
 from zonelens.sources.formats import QUOTED_CSV
 from zonelens.sources.stored import Outputs
-from zonelens.sources.tables import read_documents, read_table
+from zonelens.sources.tables import read_table
 
 
 def accessibility_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -20,17 +20,17 @@ def accessibility_results(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def a11y_static_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check stored HTML against six accessibility rules that need no browser."""
-    return page_checks.static_scan(read_documents(spark, data_dir, "page_snapshots"))
+    return page_checks.static_scan(read_table(spark, data_dir, "page_snapshots"))
 
 
 def a11y_full_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the WCAG and best-practice rules that each stored page passes, violates or leaves undecided."""
-    return page_audit.audit_pages(read_documents(spark, data_dir, "page_snapshots"))
+    return page_audit.audit_pages(read_table(spark, data_dir, "page_snapshots"))
 
 
 def a11y_audit_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the outcome and number of faults of every audit rule that applies to each stored page."""
-    return page_audit.audit_findings(read_documents(spark, data_dir, "page_snapshots"))
+    return page_audit.audit_findings(read_table(spark, data_dir, "page_snapshots"))
 
 
 def a11y_rule_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,4 +46,4 @@ def a11y_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 def a11y_by_registrar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare registrars by the accessibility of their customers' sites."""
     attempts = read_table(spark, data_dir, "a11y_attempts")
-    return scans.compare_registrars(attempts, read_documents(spark, data_dir, "rdap_responses"))
+    return scans.compare_registrars(attempts, read_table(spark, data_dir, "rdap_responses"))

@@ -19,7 +19,7 @@ from zonelens.operators.domain_list import listed_domains
 from zonelens.operators.registrations import TRACKED_FIELDS, current
 from zonelens.sources.formats import CSV, PLAIN_QUOTED_CSV
 from zonelens.sources.stored import Outputs, read_stored
-from zonelens.sources.tables import read_documents, read_table
+from zonelens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,7 @@ def filtered_export(
     else:
         name = f"export_{datetime.now(timezone.utc):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
         path = Outputs(spark, out_dir).path(name)
-        CSV.write(rows, path, "errorifexists")
+        CSV.write(rows, path)
         log.info("Exported to %s", path)
     return rows
 
@@ -101,12 +101,12 @@ def catalog_compact(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge current registry data into `registry_facts`, which starts from the catalog's last rows.
 
-    The merge is published as a new version, so a stop leaves the old or the new table whole.
+    The merge is written beside the old table, so a stop leaves the old or the new table whole.
     """
     schema = ", ".join(f"{column} string" for column in ("domain", *TRACKED_FIELDS, "action"))
     table = Outputs(spark, out_dir).table("registry_facts", schema)
     if not table.exists():
         table.replace(catalog.last_rows(_read_catalog(spark, data_dir), *TRACKED_FIELDS).drop("row_no"))
-    fresh = current(read_documents(spark, data_dir, "rdap_responses"), **TRACKED_FIELDS)
+    fresh = current(read_table(spark, data_dir, "rdap_responses"), **TRACKED_FIELDS)
     table.replace(catalog.merge(table.read(), fresh, list(TRACKED_FIELDS)))
     return table.read()

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonelens.operators import crawl, directory, dns, domain_list, registrations, scans, subdomains
 from zonelens.operators.keyed import earliest, latest
-from zonelens.sources.stored import Outputs, current_version, read_stored
-from zonelens.sources.tables import check_table, read_documents, require_columns
+from zonelens.sources.stored import Outputs, current_parts, read_stored
+from zonelens.sources.tables import check_table, read_table, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ def domain_catalog_build(
     outputs = Outputs(spark, out_dir)
     rows = None
     for stage in STAGES:
-        if current_version(spark, outputs.path(stage.output)):
+        if current_parts(spark, outputs.path(stage.output)):
             log.info("Skipping %s, which is finished", stage.output)
             rows = read_stored(spark, outputs.path(stage.output))
         else:
@@ -69,7 +69,7 @@ def domain_catalog_build(
 def _run_stage(spark: SparkSession, data_dir: str, stage: Stage, rows: DataFrame | None) -> DataFrame:
     for table in stage.tables:
         check_table(spark, data_dir, table)
-    added = stage.compute(*(read_documents(spark, data_dir, table) for table in stage.tables))
+    added = stage.compute(*(read_table(spark, data_dir, table) for table in stage.tables))
     if rows is None:
         return added
     require_columns(rows, ["domain"], f"The input of {stage.output}")

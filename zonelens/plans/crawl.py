@@ -10,7 +10,7 @@ from zonelens.operators.domain_list import listed_domains
 from zonelens.session import checkpoint
 from zonelens.sources.formats import TEXT
 from zonelens.sources.stored import Outputs
-from zonelens.sources.tables import read_documents, read_table
+from zonelens.sources.tables import read_table
 
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def orphan_pages(spark: SparkSession, data_dir: str, max_depth: int = MAX_DEPTH)
 
 def link_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every anchor from stored HTML and make its target absolute."""
-    return page_links.anchors(read_documents(spark, data_dir, "page_snapshots"))
+    return page_links.anchors(read_table(spark, data_dir, "page_snapshots"))
 
 
 def link_scope_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,21 +12,21 @@ from zonelens.session import checkpoint
 from zonelens.sources import folders
 from zonelens.sources.formats import CSV, TEXT
 from zonelens.sources.stored import Outputs
-from zonelens.sources.tables import read_documents, read_table
+from zonelens.sources.tables import read_table
 
 LINK_COLUMNS = ("domain", "count", "tld", "rdap", "rdap_link")
 
 
 def download_menu_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collect the second link of each dropdown menu in the stored pages, and write them to `menu_downloads`."""
-    links = checkpoint(page_links.menu_links(read_documents(spark, data_dir, "page_snapshots")))
+    links = checkpoint(page_links.menu_links(read_table(spark, data_dir, "page_snapshots")))
     Outputs(spark, out_dir).store("menu_downloads", links.select("link"), TEXT)
     return links
 
 
 def download_link_select(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the portal's own download links to `downloads`, in order, without repeats and account menus."""
-    links = page_links.select_downloads(read_documents(spark, data_dir, "page_snapshots"))
+    links = page_links.select_downloads(read_table(spark, data_dir, "page_snapshots"))
     Outputs(spark, out_dir).store("downloads", links.select("link"), TEXT)
     return links
 

@@ -10,7 +10,7 @@ from zonelens.models import page_risk, segments, site_size, throttling
 from zonelens.models.training import ranking_quality, store_model
 from zonelens.session import checkpoint
 from zonelens.sources.stored import Outputs
-from zonelens.sources.tables import read_documents, read_table
+from zonelens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +20,8 @@ def throttle_risk_model(
 ) -> DataFrame:
     """Learn when registries rate-limit requests, and test that on the requests from `hold_out_from` on."""
     outputs = Outputs(spark, out_dir)
-    requests = checkpoint(throttling.examples(read_table(spark, data_dir, "rdap_responses"), hold_out_from))
+    responses = read_table(spark, data_dir, "rdap_responses", parsed=False)
+    requests = checkpoint(throttling.examples(responses, hold_out_from))
     model = store_model(spark, throttling.fit(requests), outputs.path("throttle_model"))
     scored = throttling.score(model, requests)
     _report(outputs, "throttle_model_quality", ranking_quality(scored, "limited"))
@@ -40,7 +41,7 @@ def page_count_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def a11y_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn from stored HTML which sites have many violations, so that they get the costly browser scan first."""
     outputs = Outputs(spark, out_dir)
-    snapshots = read_documents(spark, data_dir, "page_snapshots")
+    snapshots = read_table(spark, data_dir, "page_snapshots")
     sites = checkpoint(page_risk.examples(snapshots, read_table(spark, data_dir, "a11y_attempts")))
     model = store_model(spark, page_risk.fit(sites), outputs.path("page_risk_model"))
     scored = page_risk.score(model, sites)

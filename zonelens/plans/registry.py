@@ -12,11 +12,11 @@ from zonelens.operators.queues import LOOKUP_BATCH_SIZE
 from zonelens.operators.resume import BATCHES_PER_COMMIT, save_in_batches
 from zonelens.sources.formats import CSV
 from zonelens.sources.stored import Outputs
-from zonelens.sources.tables import read_documents, read_table
+from zonelens.sources.tables import read_table
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_documents(spark, data_dir, "rdap_responses")
+    return read_table(spark, data_dir, "rdap_responses")
 
 
 def rdap_enrich(

@@ -13,7 +13,7 @@ from zonelens.operators.queues import LOOKUP_BATCH_SIZE, SCAN_BATCH_SIZE
 from zonelens.operators.resume import read_mark
 from zonelens.sources.formats import LENIENT_TEXT
 from zonelens.sources.stored import Outputs, StoredTable
-from zonelens.sources.tables import read_documents, read_table
+from zonelens.sources.tables import read_table
 
 
 def rdap_work_queue(
@@ -29,7 +29,7 @@ def rdap_work_queue(
     """
     entries = list_entries(read_table(spark, data_dir, "domain_lines")).withColumn("tld", tld("domain"))
     registries = directory.registry_map(read_table(spark, data_dir, "registry_bootstrap"))
-    done = read_table(spark, data_dir, "rdap_responses").where(rdap.is_good())
+    done = read_table(spark, data_dir, "rdap_responses", parsed=False).where(rdap.is_good())
     return queues.registry_queue(directory.link_registries(entries, registries), done, batch_size, nl_gate, nl_first)
 
 
@@ -84,25 +84,25 @@ def rate_limit_switch(
     spark: SparkSession, data_dir: str, threshold: int = traffic.SWITCH_THRESHOLD, per_registry: bool = False
 ) -> DataFrame:
     """Tell for every registry request whether rate limiting had already forced the switch to the proxy."""
-    responses = read_table(spark, data_dir, "rdap_responses")
+    responses = read_table(spark, data_dir, "rdap_responses", parsed=False)
     return traffic.mark_proxy_switch(responses, threshold, ["registry"] if per_registry else [])
 
 
 def proxy_rotation(spark: SparkSession, data_dir: str, routes: int = 3) -> DataFrame:
     """Spread the registry requests evenly over the routes, in turn."""
-    return traffic.rotate_routes(read_table(spark, data_dir, "rdap_responses"), routes)
+    return traffic.rotate_routes(read_table(spark, data_dir, "rdap_responses", parsed=False), routes)
 
 
 def rdap_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each registry's requests as saved, rate limited, failed or needless."""
-    return traffic.summarize_outcomes(read_documents(spark, data_dir, "rdap_responses"))
+    return traffic.summarize_outcomes(read_table(spark, data_dir, "rdap_responses"))
 
 
 def stage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per TLD how far each collection stage has got through the list."""
     lookups = read_table(spark, data_dir, "dns_lookups").withColumnRenamed("query_name", "domain")
     done = {
-        "rdap_done": read_table(spark, data_dir, "rdap_responses").where(rdap.is_answered()),
+        "rdap_done": read_table(spark, data_dir, "rdap_responses", parsed=False).where(rdap.is_answered()),
         "subdomains_done": read_table(spark, data_dir, "subdomain_runs").where(F.col("exit_code") == 0),
         "dns_done": lookups.where(F.col("stdout").isNotNull()),
         "pages_done": read_table(spark, data_dir, "spider_logs").where(~F.col("timed_out")),

@@ -6,12 +6,15 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
+from typing import Any, TypeVar
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from zonelens.errors import InputError
 
+Result = TypeVar("Result")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SETTINGS = {
@@ -20,6 +23,14 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # The state of a stream grows with its keys, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Jobs build large expressions and many stages: don't record each call site, and keep compiled code.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -63,6 +74,13 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured(write: Callable[[DataFrame], Result], rows: DataFrame, aggregate: Column) -> tuple[Result, Any]:
+    """`write(rows)`, and the value of `aggregate` over them, which is taken along the way instead of in another job."""
+    observation = Observation()
+    result = write(rows.observe(observation, aggregate.alias("value")))
+    return result, observation.get["value"]
+
+
 def task_function(function: Callable) -> Callable:
     """Ship a function's code with each task, so that executors need not have the package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

@@ -10,7 +10,7 @@ from zonelens.errors import InputError
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
@@ -27,10 +27,11 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, and their total bytes."""
     file_system, located = _locate(spark, path)
-    return file_system.getContentSummary(located).getLength()
+    summary = file_system.getContentSummary(located)
+    return summary.getFileCount(), summary.getLength()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

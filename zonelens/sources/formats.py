@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 @dataclass(frozen=True)
@@ -19,14 +19,14 @@ class FileFormat:
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
-    def write(self, rows: DataFrame, folder: str, mode: str) -> None:
-        """Write `rows` and, once they are complete, a `_SUCCESS` marker."""
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write `rows` to a new folder and, once they are complete, a `_SUCCESS` marker."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, format=self.source, mode=mode, **self.write_options)
+        writer.save(folder, format=self.source, **self.write_options)
 
-    def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-        """Read a folder with a declared schema."""
-        return spark.read.load(folder, format=self.source, schema=schema, **self.read_options)
+    def read(self, spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+        """Read folders with a declared schema."""
+        return spark.read.load(folders, format=self.source, schema=schema, **self.read_options)
 
 
 class MarkedNullFormat(FileFormat):
@@ -35,12 +35,12 @@ class MarkedNullFormat(FileFormat):
     A text that looks like the marker gets one more backslash, and loses it again when it is read.
     """
 
-    def write(self, rows: DataFrame, folder: str, mode: str) -> None:
+    def write(self, rows: DataFrame, folder: str) -> None:
         escaped = {name: F.regexp_replace(rows[name].cast("string"), r"\A\\++N\z", r"\\$0") for name in rows.columns}
-        super().write(rows.withColumns(escaped).fillna(r"\N"), folder, mode)
+        super().write(rows.withColumns(escaped).fillna(r"\N"), folder)
 
-    def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-        texts = super().read(spark, folder, StructType.fromDDL(", ".join(f"`{name}` string" for name in schema.names)))
+    def read(self, spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+        texts = super().read(spark, folders, StructType([StructField(name, StringType()) for name in schema.names]))
         return texts.select([_unmark(texts[column.name]).cast(column.dataType).alias(column.name) for column in schema])
 
 

@@ -1,29 +1,32 @@
-"""Results on shared storage."""
+"""Results on shared storage.
+
+A stored table is a folder of numbered parts such as `000001-base` and `000002-added`, each written by one Spark
+job. A part counts once it has its `_SUCCESS` marker, and the table is the newest base with the parts added since.
+So a stop at any moment leaves the table whole, and nothing is ever overwritten or deleted.
+"""
 
 from __future__ import annotations
 
 import logging
 import re
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonelens.errors import InputError
-from zonelens.session import new_folder
+from zonelens.session import measured, new_folder
 from zonelens.sources import files
 from zonelens.sources.formats import PARQUET, FileFormat
 
 log = logging.getLogger(__name__)
 
+BASE = "base"
+ADDED = "added"
 
-class StoredTable:
-    """A result in a folder, as numbered versions `v000001`, `v000002` and so on.
 
-    The highest version with a `_SUCCESS` marker is current. Replacing the table writes the next version and
-    deletes nothing, so a stop at any moment leaves the old or the new table whole, and a job may replace a table
-    with rows that it reads from it. One job at a time may write.
-    """
+class StoredTable:
+    """A table with a declared schema that can be replaced and appended to. One job at a time may write it."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, file_format: FileFormat = PARQUET):
         self.spark = spark
@@ -32,27 +35,21 @@ class StoredTable:
         self.file_format = file_format
 
     def exists(self) -> bool:
-        """Whether a complete version has been written."""
-        return current_version(self.spark, self.path) is not None
+        """Whether the table has been written."""
+        return bool(current_parts(self.spark, self.path))
 
     def read(self) -> DataFrame:
-        """The current rows; none if the table has never been written."""
-        folder = current_version(self.spark, self.path)
-        if folder is None:
-            return self._no_rows()
-        return self.file_format.read(self.spark, folder, self.schema)
+        """The current rows, which later writes don't change; none if the table doesn't exist."""
+        parts = current_parts(self.spark, self.path)
+        return self.file_format.read(self.spark, parts, self.schema) if parts else self._no_rows()
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self.file_format.write(self._by_name(rows), next_version(self.spark, self.path), "errorifexists")
+        """Make `rows` the whole table. They may be computed from the table itself."""
+        self.file_format.write(self._by_name(rows), next_part(self.spark, self.path, BASE))
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` without rewriting the existing ones."""
-        folder = current_version(self.spark, self.path)
-        if folder is None:
-            self.replace(rows)
-        else:
-            self.file_format.write(self._by_name(rows), folder, "append")
+        self.file_format.write(self._by_name(rows), next_part(self.spark, self.path, ADDED))
 
     def unsaved(self, rows: DataFrame, *keys: str) -> DataFrame:
         """The rows whose keys the table doesn't hold yet."""
@@ -73,10 +70,12 @@ class StoredTable:
     def _by_name(self, rows: DataFrame) -> DataFrame:
         """Put columns in the table's order. Absent ones become null; unknown ones would be lost and are refused."""
         present = rows.columns
+        if present == self.schema.names:
+            return rows
         unknown = [name for name in present if name not in self.schema.names]
         if unknown:
             raise InputError(f"{self.path} has no columns {', '.join(unknown)}")
-        absent = {column.name: F.lit(None).cast(column.dataType) for column in self.schema if column.name not in present}
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in self.schema if field.name not in present}
         return rows.withColumns(absent).select(*self.schema.names)
 
 
@@ -103,11 +102,9 @@ class Outputs:
 
     def quarantine(self, name: str, rejects: DataFrame) -> None:
         """Replace the table of this name with input that can't be used, and warn if there is any."""
-        written = Observation()
-        table = self.table(name, rejects.schema)
-        table.replace(rejects.observe(written, F.count("*").alias("rows")))
-        if written.get["rows"]:
-            log.warning("%d rejects in %s", written.get["rows"], table.path)
+        _, count = measured(self.table(name, rejects.schema).replace, rejects, F.count("*"))
+        if count:
+            log.warning("%d rejects in %s", count, self.path(name))
 
 
 def as_struct(schema: StructType | str) -> StructType:
@@ -115,33 +112,40 @@ def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """The folder with the files of the stored table at `path`, or None if it has no complete version."""
-    newest_first = (_version_folder(path, number) for number in sorted(_version_numbers(spark, path), reverse=True))
-    return next((folder for folder in newest_first if files.exists(spark, f"{folder}/_SUCCESS")), None)
+def current_parts(spark: SparkSession, path: str) -> list[str]:
+    """The folders with the files of the stored table at `path`, oldest first."""
+    folders = []
+    for number, kind in sorted(_parts(spark, path), reverse=True):
+        folder = _part_folder(path, number, kind)
+        if files.exists(spark, f"{folder}/_SUCCESS"):
+            folders.append(folder)
+            if kind == BASE:
+                break
+    return folders[::-1]
 
 
-def require_version(spark: SparkSession, path: str) -> str:
-    """Like `current_version`, but an `InputError` if there is none."""
-    folder = current_version(spark, path)
-    if folder is None:
+def require_parts(spark: SparkSession, path: str) -> list[str]:
+    """Like `current_parts`, but an `InputError` if there are none."""
+    folders = current_parts(spark, path)
+    if not folders:
         raise InputError(f"No finished output at {path}")
-    return folder
+    return folders
 
 
-def next_version(spark: SparkSession, path: str) -> str:
-    """The folder for a new version, beyond all complete and unfinished ones."""
-    return _version_folder(path, max(_version_numbers(spark, path), default=0) + 1)
+def next_part(spark: SparkSession, path: str, kind: str) -> str:
+    """The folder for a new part, numbered beyond all complete and unfinished ones."""
+    return _part_folder(path, max((number for number, _ in _parts(spark, path)), default=0) + 1, kind)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a Parquet table that a job stored at `path`."""
-    return spark.read.parquet(require_version(spark, path))
+    return spark.read.parquet(*require_parts(spark, path))
 
 
-def _version_numbers(spark: SparkSession, path: str) -> list[int]:
-    return [int(name[1:]) for name in files.child_names(spark, path) if re.fullmatch(r"v[0-9]{6,}", name)]
+def _parts(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    matches = (re.fullmatch(rf"([0-9]{{6,}})-({BASE}|{ADDED})", name) for name in files.child_names(spark, path))
+    return [(int(match[1]), match[2]) for match in matches if match]
 
 
-def _version_folder(path: str, number: int) -> str:
-    return f"{path}/v{number:06d}"
+def _part_folder(path: str, number: int, kind: str) -> str:
+    return f"{path}/{number:06d}-{kind}"

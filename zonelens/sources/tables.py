@@ -1,7 +1,8 @@
 """The input tables: lists of domains, and what collectors saw of them.
 
-A data folder holds each table as `<name>.parquet`, either one file or a folder of files. Times are UTC without
-a zone. In the observation logs, rows with an equal first column are copies of one observation.
+A data folder holds each table as `<name>.parquet`, either one file or a folder of files, or as the table `<name>`
+that a job stored there. Times are UTC without a zone. In the observation logs, rows with an equal first column are
+copies of one observation.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonelens.errors import InputError
 from zonelens.sources import files
+from zonelens.sources.stored import as_struct, current_parts
 
 _RULE_RESULTS = "array<struct<rule_id: string, impact: string, tags: array<string>, node_count: int>>"
 
@@ -41,41 +43,41 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-# Below the first size a shuffle costs more than it gains. Above the second, per core, the scan alone fills all cores.
+# The rows of these tables are costly to parse. One that lies in few files may not give every core a split, so its
+# rows are dealt out, unless it is too small to be worth a shuffle or large enough to fill all cores anyway.
+_DOCUMENT_TABLES = ("rdap_responses", "page_snapshots")
 _SPREAD_FROM_BYTES = 256 << 10
 _SPREAD_UNTIL_BYTES_PER_CORE = 64 << 20
 
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a table lies; an `InputError` if it is missing."""
-    return files.require(spark, f"{str(data_dir).rstrip('/')}/{name}.parquet")
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
-
-
-def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to parse. If it is too small to give every core a split, its rows are dealt out."""
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    size = files.total_bytes(spark, table_path(spark, data_dir, name))
-    if _SPREAD_FROM_BYTES <= size <= cores * _SPREAD_UNTIL_BYTES_PER_CORE:
-        return rows.repartition(cores, rows.columns[0])
+def read_table(spark: SparkSession, data_dir: str, name: str, parsed: bool = True) -> DataFrame:
+    """A table with its declared schema. A job that doesn't look into its documents says `parsed=False`."""
+    paths = _table_paths(spark, data_dir, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(*paths)
+    if parsed and name in _DOCUMENT_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        file_count, size = files.extent(spark, paths[0])
+        if len(paths) == 1 and file_count < cores and _SPREAD_FROM_BYTES <= size <= cores * _SPREAD_UNTIL_BYTES_PER_CORE:
+            return rows.repartition(cores, rows.columns[0])
     return rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int) -> DataFrame:
     """The files of a table as a stream with its declared schema. A batch holds at least one file."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(files.as_pattern(table_path(spark, data_dir, name)))
+    # By default Spark ignores a file that is dated more than a week before the newest one it has seen.
+    reader = reader.option("maxFileAge", "36500d")
+    return reader.parquet(files.as_pattern(files.require(spark, f"{data_dir}/{name}.parquet")))
 
 
 def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
     """Stop if a table's files lack a declared column, which `read_table` would fill with nulls."""
-    stored = spark.read.parquet(table_path(spark, data_dir, name))
-    require_columns(stored, read_table(spark, data_dir, name).columns, name)
+    stored = spark.read.parquet(*_table_paths(spark, data_dir, name))
+    require_columns(stored, as_struct(SCHEMAS[name]).names, name)
+
+
+def _table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    return current_parts(spark, f"{data_dir}/{name}") or [files.require(spark, f"{data_dir}/{name}.parquet")]
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:

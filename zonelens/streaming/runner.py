@@ -20,7 +20,7 @@ class UpsertTable:
     """A keyed table that micro-batches update at the cost of their own rows, not of the whole table.
 
     Each batch appends its changed rows under its number, and readers take each key's newest row. A replayed batch
-    appends the same rows again, which no reader can tell. Now and then the rows are compacted into a new version.
+    appends the same rows again, which no reader can tell. Now and then the rows are compacted.
     """
 
     def __init__(
@@ -56,6 +56,17 @@ class UpsertTable:
         return latest(log if before is None else log.where(F.col("batch_id") < before), self._keys, ["batch_id"])
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first comes. For use with `to_function`.
+
+    `dropDuplicates` would send all copies of a row to one task, whereas an aggregate combines them before the
+    shuffle. In a stream, the current time is that of the batch, also when it is replayed.
+    """
+    timed = rows.withColumn("batch_time", F.current_timestamp())
+    seen = timed.groupBy(*rows.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return seen.where("is_new").drop("is_new")
+
+
 def to_function(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A sink that calls `handle(changed_rows, batch_id)`. After a stop the last call may be repeated."""
     return rows.writeStream.outputMode("update").foreachBatch(handle)

@@ -11,7 +11,7 @@ from zonelens.operators.domain_list import list_entries
 from zonelens.operators.keyed import join_lookup
 from zonelens.sources.stored import Outputs
 from zonelens.sources.tables import stream_table
-from zonelens.streaming.runner import BYTES_PER_BATCH, UpsertTable, catch_up, maintain, to_files, to_function
+from zonelens.streaming.runner import BYTES_PER_BATCH, UpsertTable, catch_up, first_arrivals, maintain, to_function
 
 _RETRIES = "attempt_id bigint, scan_id bigint, domain string, retry_attempt_id bigint, outcome string"
 
@@ -20,11 +20,9 @@ def stream_new_domains(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Append each domain to the table `domains` the first time a list file holds it."""
-    outputs = Outputs(spark, out_dir)
     entries = list_entries(stream_table(spark, data_dir, "domain_lines", bytes_per_batch))
-    unseen = entries.select("domain").dropDuplicates().withColumn("tld", tld("domain"))
-    catch_up(outputs, domains=to_files(unseen, outputs.path("domains")))
-    return spark.read.schema(unseen.schema).parquet(outputs.path("domains"))
+    unseen = first_arrivals(entries.select("domain")).withColumn("tld", tld("domain"))
+    return maintain(Outputs(spark, out_dir), "domains", unseen, ["domain"])
 
 
 def stream_dns_upsert(
