@@ -6,7 +6,7 @@ import csv
 import io
 import re
 import zipfile
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -110,6 +110,20 @@ def link_extract(data_dir: str) -> Iterator[tuple]:
             yield page.snapshot_id, number, anchor.attributes["href"].strip(), page.absolute(anchor.attributes["href"])
 
 
+def stored_site_reach(data_dir: str) -> Iterator[tuple]:
+    targets = defaultdict(set)
+    for page in pages(data_dir):
+        for anchor in page.anchors():
+            targets[page.domain, page.url].add(page.absolute(anchor.attributes["href"]))
+    for domain in {domain for domain, _ in targets}:
+        on_site = re.compile(rf"https?://{re.escape(domain)}($|[/?#])")
+        depths = {f"https://{domain}/": 0}
+        for depth in range(1, 6):
+            found = [target for url in depths for target in targets[domain, url] if on_site.match(target)]
+            depths = {**dict.fromkeys(found, depth), **depths}
+        yield from ((domain, url, depth) for url, depth in depths.items())
+
+
 def download_menu_links(data_dir: str) -> Iterator[tuple]:
     for page in pages(data_dir):
         links = [page.second_link(menu) for menu in page.root.find("ul") if menu.has_class("dropdown-menu")]

@@ -141,15 +141,16 @@ class Maker:
             lambda: self.pick(
                 ["fn", {}, "text", self.pick(*REGISTRARS)],
                 ["fn", {}, "text", self.pick(*REGISTRARS)],
-                ["email", {"type": "work"}, "text", self.pick("a@mail.test", " A@Mail.test\t", "b@mail.test", " ", None)],
+                ["email", {"type": "work"}, "text", self.pick("a@mail.test", " A@Mail.test\t", "b@b.test", " ", None)],
                 ["adr", {}, "text", address],
                 self.pick(["FN", {}, "text", "ignored"], ["fn"], []),
             ),
             7,
         )
-        roles = ("registrant", "administrative", "technical", "registrar", "registrar", "reseller", "abuse", "Registrar")
+        roles = "registrant administrative technical registrar registrar reseller abuse Registrar".split()
         nested = [{"roles": ["registrar"], "vcardArray": ["vcard", [["fn", {}, "text", "Nested"]]]}]
-        return self.with_gaps(roles=self.some(lambda: self.pick(*roles), 2), vcardArray=["vcard", items], entities=nested)
+        chosen = self.some(lambda: self.pick(*roles), 2)
+        return self.with_gaps(roles=chosen, vcardArray=["vcard", items], entities=nested)
 
     def with_gaps(self, **members) -> dict:
         """A JSON object in which some members are missing, null, or text in place of a list."""
@@ -190,7 +191,7 @@ class Maker:
             *("v=spf1 include:a.nl ~include:C.test. redirect=d.test", "v=DMARC1; p=none", "v=DMARC1", ""),
             *('a" "b | c', 'x text = "y'),
         )
-        hosts = ("10 mx.post.test.", "9 MX.Other.test", "09 a.b.c.test", "0 .", f"5 mx.{name}", "123456 big.test", "7 one")
+        hosts = ("10 mx.post.test.", "9 MX.Other.test", "09 a.b.c.test", "0 .", f"5 mx.{name}", "123456 big", "7 one")
 
         def record() -> str:
             return {
@@ -225,7 +226,7 @@ class Maker:
 
     def link(self) -> tuple:
         domain = self.domain()
-        other = self.pick(None, "", "mailto:a@mail.test", "https://", "https://www.", "http://sub.a.nl", "http://new.test")
+        other = self.pick(None, "", "mailto:a@b.test", "https://", "https://www.", "http://sub.a.nl", "http://new.test")
         return domain, self.url(domain), self.pick(self.url(domain), self.url(domain), self.url(self.domain()), other)
 
     def large_site(self) -> list[tuple]:
@@ -236,13 +237,14 @@ class Maker:
         return [(100_000 + number, self.moment(), HOT_DOMAIN, *edge) for number, edge in enumerate(edges)]
 
     def attribute(self, name: str, value: str) -> str:
-        forms = [f'{name}="{value}"', f"{name.upper()} = '{value}'", f'data-{name}="no" title="a > <a>"\n{name}="{value}"']
+        decoys = f'data-{name}="no" title="a > <a>"'
+        forms = [f'{name}="{value}"', f"{name.upper()} = '{value}'", f'{decoys}\n{name}="{value}"']
         bare = [f"{name}={value} "] if value and not any(character.isspace() for character in value) else []
         return self.pick(*forms, *bare, f'{name}="{value}" {name}="second"', f'data-{name}="{value}"', name)
 
     def anchor(self) -> str:
         href = self.pick(
-            *("/a.zip", "b.zip", "../../../c", "./d/../e/.", "?page=2", "#top", "", " /Padded/é\n", "//cdn.test/x/../y"),
+            *("/a.zip", "b.zip", "../../../c", "./d/../e/.", "?page=2", "#top", "", " /Pad/é\n", "//cdn.test/x/../y"),
             *("https://hot.nl/f?x=1&amp;y=&#233;&#x41;&euro;", "mailto:a@mail.test", "javascript:/a/../b"),
         )
         content = self.pick("text", "<b>bold</b>", "", " &nbsp;&#32;", "<!-- hidden -->", "&lt;", "1 < 2", self.image())
@@ -261,10 +263,12 @@ class Maker:
 
     def dropdown(self, depth: int = 0) -> str:
         label = self.pick("Get", "Get", "Get <i title=account></i>", "Log<b>OUT</b>", "My &#65;ccount", "")
-        button = self.pick(*[f"<button>{label}</button>"] * 4, f"<p><button>{label}</button></p>", "<i><button></button></i>")
-        parts = [button, self.menu(), "<br>", self.dropdown(depth + 1) if self.random.random() < 0.2 - depth / 10 else ""]
+        button = self.pick("{}", "{}", "{}", "{}", "<p>{}</p>", "<i>{}</i>").format(f"<button>{label}</button>")
+        nested = self.dropdown(depth + 1) if depth < 2 and self.random.random() < 0.2 else ""
+        parts = [button, self.menu(), "<br>", nested]
         self.random.shuffle(parts)
-        return f'<div class="{self.pick("dropdown", "dropdown", "big dropdown", "dropdown-wrap")}">{"".join(parts)}</div>'
+        kind = self.pick("dropdown", "dropdown", "big dropdown", "dropdown-wrap")
+        return f'<div class="{kind}">{"".join(parts)}</div>'
 
     def snapshot(self) -> tuple:
         domain = self.pick(HOT_DOMAIN, "a.nl", *(f"site{number}.test" for number in range(12)))
@@ -285,9 +289,13 @@ class Maker:
         url = f"https://{domain}" + self.pick("", "/", "/dir/page.html?old#frag")
         return domain, url, self.pick(*[html] * 12, "", None)
 
+    def stored_page(self) -> tuple:
+        return self.pick(self.padded(self.url(self.domain())), "ftp://a.nl", None), None
+
     def attempt(self) -> tuple:
         def entry() -> dict | None:
-            rule = {"rule_id": self.pick(*RULE_IDS), "impact": self.pick("critical", "minor", None), "tags": None}
+            tags = self.pick(["wcag2a"], ["wcag2a", "wcag2aa", None], [], None)
+            rule = {"rule_id": self.pick(*RULE_IDS), "impact": self.pick("critical", "minor", None), "tags": tags}
             return self.pick(*[{**rule, "node_count": self.pick(1, 2**31 - 1, None)}] * 5, None)
 
         result = {name: self.pick(*[self.some(entry, 5)] * 5, None) for name in ("passes", "violations", "incomplete")}
@@ -311,5 +319,5 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
         "page_links": make.log(make.link, 1200) + make.large_site(),
         "page_snapshots": make.log(make.snapshot, 150),
         "a11y_attempts": make.log(make.attempt, 500),
-        "pages": make.numbered(lambda: (make.pick(make.padded(make.url(make.domain())), "ftp://a.nl", None), None), 150),
+        "pages": make.numbered(make.stored_page, 150),
     }

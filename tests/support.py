@@ -6,7 +6,7 @@ import io
 import zipfile
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from zonelens.plain_sql import statements
+from zonelens.plain_sql import statement
 from zonelens.sources.stored import require_parts
 from zonelens.sources.tables import SCHEMAS
 
@@ -64,11 +64,18 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def assert_matches_sql(result: DataFrame, job: str, data_dir: str) -> None:
-    columns, rows = run_sql(data_dir, statements()[job])
+    columns, rows = run_sql(data_dir, statement(job))
     assert result.columns == columns
     assert bag(result) == bag(rows)
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan of a DataFrame that has been collected, as adaptive execution left it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().rpartition("== Initial Plan ==")[0] or printed.getvalue()
+
+
 def evaluate(spark: SparkSession, function, values: Iterable) -> list:
     """A column function applied to each text, or each tuple of texts, in order."""
     rows = [value if isinstance(value, tuple) else (value,) for value in values]

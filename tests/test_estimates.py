@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import run_sql, table_rows
 from zonelens.operators import bloom, sketches
-from zonelens.plain_sql import statements
+from zonelens.plain_sql import statement
 from zonelens.plans import estimates
 from zonelens.sources.stored import read_stored
 
@@ -48,7 +48,7 @@ def test_rolling_urls(spark, data_dir):
 
 
 def test_page_count_quantiles(spark, data_dir):
-    sql = f"SELECT coalesce(tld, ''), list(pages_count) FROM ({statements()['catalog_compact']}) GROUP BY ALL"
+    sql = f"SELECT coalesce(tld, ''), list(pages_count) FROM ({statement('catalog_compact')}) GROUP BY ALL"
     exact = dict(run_sql(data_dir, sql)[1])
 
     rows = estimates.page_count_quantiles(spark, data_dir).collect()

@@ -1,5 +1,8 @@
 """The jobs that read folders of raw files, and what the intake jobs leave on disk."""
 
+import os
+from datetime import datetime
+
 import pytest
 
 from tests import brute_force
@@ -35,7 +38,8 @@ def test_archives_are_merged_and_unreadable_ones_quarantined(spark, data_dir, tm
 @pytest.mark.usefixtures("many_partitions")
 def test_a_large_member_is_split_over_tasks_without_changing_its_lines(spark):
     content = zip_of(("list.txt", "".join(f"é{number}.nl\r\n\n" for number in range(2000)).encode()))
-    lines, _ = archives.unpack(frame(spark, [("a.zip", content)], "file_name string, content binary"), block_characters=99)
+    files = frame(spark, [("a.zip", content)], "file_name string, content binary")
+    lines, _ = archives.unpack(files, block_characters=99)
     assert bag(lines.drop("file_name")) == bag(brute_force.archive_lines(content))
     assert lines.selectExpr("spark_partition_id()").distinct().count() > 1
 
@@ -82,6 +86,20 @@ def test_the_registry_map_is_written_and_bad_documents_are_reported(spark, odd_d
     assert {row.fetch_id for row in read_stored(spark, str(tmp_path / "unreadable_directories")).collect()} == {3, 4, 5}
 
 
+def test_the_newest_readable_directory_file_makes_the_map(spark, tmp_path):
+    folder = tmp_path / "fetched"
+    folder.mkdir()
+    for name, seconds in {"new": 7200, "old": 3600}.items():
+        (folder / f"{name}.json").write_text(f'{{"services":\n[[["nl"],\n["https://{name}.example"]]]}}')
+        os.utime(folder / f"{name}.json", (seconds, seconds))
+    (folder / "unfinished.json").write_text("")
+
+    fetches = intake.directory_import(spark, str(folder), tmp_path)
+
+    assert fetches.where("fetch_id = 1").first().fetched_at == datetime(1970, 1, 1, 2)
+    assert bag(intake.registry_map_build(spark, str(tmp_path))) == bag([(1, "nl", "https://new.example")])
+
+
 def test_discovered_hosts_can_be_read_by_the_lookup_job(spark, tiny_dir, tmp_path):
     hosts = crawl.unlisted_host_discovery(spark, tiny_dir, tmp_path)
     [host_list] = require_parts(spark, str(tmp_path / "unlisted_hosts"))

@@ -9,7 +9,7 @@ from tests.support import add_file, bag, run_sql, table_rows
 from zonelens import cli
 from zonelens.errors import InputError
 from zonelens.jobs import all_jobs
-from zonelens.plain_sql import statements
+from zonelens.plain_sql import statement
 from zonelens.plans import catalog, dns, domains, scheduling
 from zonelens.sources.formats import CSV
 from zonelens.sources.stored import read_stored
@@ -19,7 +19,7 @@ AT = datetime(2025, 3, 1)
 
 @pytest.mark.parametrize("job", ["rdap_work_queue", "dns_work_queue", "subdomain_work_queue", "scan_targets"])
 def test_queues_with_many_small_batches(spark, odd_dir, many_partitions, job):
-    _, expected = run_sql(odd_dir, re.sub(r"// 50+\b", "// 3", statements()[job]))
+    _, expected = run_sql(odd_dir, re.sub(r"// 50+\b", "// 3", statement(job)))
     assert bag(all_jobs()[job](spark, odd_dir, batch_size=3)) == bag(expected)
 
 
@@ -73,7 +73,7 @@ def test_dns_errors_are_kept_apart_from_values(spark, tmp_path):
         dns.dns_enrich(spark, str(tmp_path))
 
     add_file(tmp_path, "domain_lines", [(1, "a.nl")])
-    data = add_file(tmp_path, "dns_lookups", [(1, AT, "a.nl", "A", None, "timeout"), (2, AT, "a.nl", "MX", "No answer")])
+    data = add_file(tmp_path, "dns_lookups", [(1, AT, "a.nl", "A", None, "timeout"), (2, AT, "a.nl", "MX", "None")])
     record = dns.dns_enrich(spark, data, tmp_path).first()
 
     assert (record.nslookupa, record.nslookupmx, record.failed_lookups) == (None, "", 1)

@@ -20,7 +20,8 @@ def area_under_roc(rows, outcome):
 
 
 def copy_table(source_dir, target_dir, table, change=lambda row: {}):
-    return add_file(target_dir, table, [tuple({**row, **change(row)}.values()) for row in table_rows(source_dir, table)])
+    rows = [tuple({**row, **change(row)}.values()) for row in table_rows(source_dir, table)]
+    return add_file(target_dir, table, rows)
 
 
 def test_throttle_risk(spark, sample_dir, tmp_path):

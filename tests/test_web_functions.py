@@ -50,7 +50,10 @@ CASES = {
     "linked_site": (urls.linked_site, {"https://WWW.www.A.nl:8/x": "www.a.nl", "HTTP://a.nl": "", None: None}),
     "mentions": (
         urls.mentioned_urls,
-        {("https://aXnl https://a.nl/,\nhttps://a.nl?https://a.nl", "a.nl"): ["https://a.nl/,", "https://a.nl?https://a.nl"]},
+        {
+            ("https://aXnl https://a.nl/,\nhttps://a.nl/, ", "a.nl"): ["https://a.nl/,"],
+            ("https://a.nl?next=https://a.nl", "a.nl"): ["https://a.nl?next=https://a.nl"],
+        },
     ),
     "attribute": (
         lambda tag: markup.attribute(tag, "href"),

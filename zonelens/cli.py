@@ -34,10 +34,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
         if default is None:
             command.add_argument(flag, required=parameter.name == "out_dir")
-        elif isinstance(default, bool):
-            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=f"default: {default}")
         else:
-            command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+            kind = {"action": argparse.BooleanOptionalAction} if isinstance(default, bool) else {"type": type(default)}
+            command.add_argument(flag, default=default, help=f"default: {default}", **kind)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

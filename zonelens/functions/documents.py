@@ -24,7 +24,8 @@ def is_json_object(text: ColumnOrName) -> Column:
     parsed as the first item of an array whose second item, its own checksum, must come out as the last.
     """
     seal = F.xxhash64(text).cast("string")
-    items = parse_json(F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]')), "array<struct<seal:string>>")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    items = parse_json(sealed, "array<struct<seal: string>>")
     return holds(as_column(text).rlike(r"\A\s*\{") & (F.slice(items.seal, 2, 2) == F.array(seal)))
 
 

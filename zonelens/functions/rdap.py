@@ -10,6 +10,7 @@ from zonelens.functions.documents import is_json_object, parse_json
 from zonelens.functions.text import or_empty
 
 HTTP_OK = 200
+HTTP_NOT_FOUND = 404
 HTTP_RATE_LIMITED = 429
 
 # Contact roles by precedence: an entity with several roles fills only the first of them.

@@ -53,7 +53,7 @@ def fit(domains: DataFrame, clusters: int) -> PipelineModel:
     origin = domains.sparkSession.range(1, numPartitions=1).select(F.lit(1e-9).alias("weight"))
     points = points.unionByName(origin, allowMissingColumns=True).fillna(0.0).sortWithinPartitions(*_FEATURES)
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    k_means = KMeans(k=clusters, weightCol="weight", predictionCol="segment_id", seed=1, tol=1e-2)
+    k_means = KMeans(k=clusters, weightCol="weight", predictionCol="segment_id", seed=1, tol=1e-2, solver="row")
     return Pipeline(stages=[assembler, k_means]).fit(checkpoint(points))
 
 

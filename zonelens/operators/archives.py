@@ -46,7 +46,8 @@ def unpack(
         yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
     zipped = archives.where(F.col("file_name").endswith(".zip")).select(key, "content")
-    blocks = checkpoint(zipped.mapInArrow(task_function(inflate), schema).repartition(key, "member_no", "first_line_no"))
+    blocks = zipped.mapInArrow(task_function(inflate), schema)
+    blocks = checkpoint(blocks.repartition(key, "member_no", "first_line_no"))
     lines = blocks.select("*", F.posexplode(F.split("text", "\n")).alias("offset", "line")).select(
         key, "member_no", "member", (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line"
     )

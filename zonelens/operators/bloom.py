@@ -24,7 +24,8 @@ def build_filter(rows: DataFrame, key: str, bits_per_key: int = BITS_PER_KEY) ->
     """A summary of the values of `key` that doesn't hold them: (blocks, block, word_0 ... word_7)."""
     keys = rows.agg(F.approx_count_distinct(key)).first()[0]
     blocks = keys * bits_per_key // (64 * len(_WORDS)) + 1
-    filled = rows.groupBy(_block(key, blocks).alias("block")).agg(*(F.bit_or(_bit(key, word)).alias(word) for word in _WORDS))
+    words = [F.bit_or(_bit(key, word)).alias(word) for word in _WORDS]
+    filled = rows.groupBy(_block(key, blocks).alias("block")).agg(*words)
     return filled.select(F.lit(blocks).cast("bigint").alias("blocks"), "*")
 
 

@@ -53,7 +53,8 @@ def facet_counts(catalog: DataFrame) -> DataFrame:
     """Rows and distinct domains for every combination of filters that matches anything; '' is an unset filter."""
     combinations = catalog.select("domain", *FILTERS)
     for column in FILTERS:
-        combinations = combinations.withColumn(column, F.explode(F.array_distinct(F.array(F.lit(""), or_empty(column)))))
+        unset_or_set = F.array_distinct(F.array(F.lit(""), or_empty(column)))
+        combinations = combinations.withColumn(column, F.explode(unset_or_set))
     return combinations.groupBy(*FILTERS).agg(
         F.count("*").alias("row_count"), F.count_distinct("domain").alias("site_count")
     )

@@ -38,8 +38,9 @@ def join_records(lines: DataFrame) -> DataFrame:
     split and then across a file's splits, tells which lines belong together. `place` orders a file's records.
     """
     toggles = (F.length("line") - F.length(F.replace("line", F.lit('"')))) % 2
-    in_split = Window.partitionBy("file_name", "split_start").orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
-    counted = checkpoint(lines.withColumn("toggles", toggles).withColumn("seen", F.sum("toggles").over(in_split)))
+    in_split = Window.partitionBy("file_name", "split_start").orderBy("line_id")
+    seen = F.sum("toggles").over(in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counted = checkpoint(lines.withColumn("toggles", toggles).withColumn("seen", seen))
 
     earlier_splits = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonelens.functions.columns import computed_once, let
 from zonelens.functions.documents import is_json_object, parse_json
+from zonelens.functions.names import tld
 from zonelens.functions.text import or_empty
 
 
@@ -22,7 +23,7 @@ def _service_entries(service: Column) -> Column:
 
     def pairs(lists: Column) -> Column:
         tlds, url = F.array_compact(F.get(lists, 0)), F.get(F.get(lists, 1), 0)
-        entries = F.transform(tlds, lambda tld: F.struct(tld.alias("tld"), url.alias("rdap")))
+        entries = F.transform(tlds, lambda name: F.struct(name.alias("tld"), url.alias("rdap")))
         return F.when((F.array_size(lists) == 2) & url.isNotNull(), entries)
 
     return let(parse_json(service, "array<array<string>>"), pairs)
@@ -44,3 +45,13 @@ def link_registries(lookup: DataFrame, registries: DataFrame) -> DataFrame:
     """Join rows with `domain` and `tld` to the registry map and add `rdap_link`, '' where no registry is known."""
     link = F.concat(F.rtrim("rdap", F.lit("/")), F.lit("/domain/"), "domain")
     return lookup.join(registries, "tld", "left").withColumn("rdap_link", or_empty(link))
+
+
+def unserved_tlds(entries: DataFrame, registries: DataFrame) -> DataFrame:
+    """The TLDs of a `domain` column that the map lacks; `fixable` if it has them in lower case."""
+    per_tld = entries.groupBy(tld("domain").alias("tld")).agg(
+        F.count_distinct("domain").alias("domains"), F.min("domain").alias("first_domain")
+    )
+    served = registries.select(F.col("tld").alias("served")).distinct()
+    unserved = per_tld.join(registries, "tld", "left_anti").join(served, F.lower("tld") == F.col("served"), "left")
+    return unserved.select(*per_tld.columns, F.col("served").isNotNull().alias("fixable"))

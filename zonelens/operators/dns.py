@@ -12,6 +12,7 @@ from zonelens.functions import dns
 from zonelens.functions.names import canonical_host
 from zonelens.functions.text import is_filled, or_empty, sorted_list
 from zonelens.operators.graph.chains import follow_chains
+from zonelens.operators.history import versions
 from zonelens.operators.keyed import join_lookup, latest
 from zonelens.operators.registrations import current
 
@@ -101,13 +102,25 @@ def failed_calls(lookups: DataFrame) -> DataFrame:
 
 
 def last_known_addresses(lookups: DataFrame) -> DataFrame:
-    """Per name, the addresses in its latest answered A lookup: a failed call erases nothing. Also works on a stream."""
-    answered = lookups.where((F.col("query_type") == "A") & F.col("stdout").isNotNull()).select(
+    """Per name, the addresses in its latest answered A lookup; failures erase nothing. Also works on a stream."""
+    answered = lookups.where(_is_address_answer()).select(
         "query_name", "lookup_id", "looked_up_at", dns.joined(dns.record_values("stdout", "A")).alias("addresses")
     )
     return latest(answered, ["query_name"], LOOKUP_ORDER)
 
 
+def address_history(lookups: DataFrame) -> DataFrame:
+    """One row per run of a name's answered A lookups that gave the same set of addresses, in whatever order."""
+    addresses = dns.joined(F.sort_array(F.array_distinct(dns.record_values("stdout", "A"))))
+    answers = lookups.where(_is_address_answer()).select("query_name", *LOOKUP_ORDER, addresses.alias("addresses"))
+    history = versions(answers.distinct(), "query_name", LOOKUP_ORDER, ["addresses"])
+    return history.withColumnRenamed("observations", "lookups")
+
+
+def _is_address_answer() -> Column:
+    return (F.col("query_type") == "A") & F.col("stdout").isNotNull()
+
+
 def compare_nameservers(responses: DataFrame, lookups: DataFrame) -> DataFrame:
     """For domains with name servers at the registry and in DNS: whether they agree, and those on one side only."""
 
@@ -143,3 +156,16 @@ def resolve_aliases(lookups: DataFrame) -> DataFrame:
     return follow_chains(aliases).select(
         F.col("node").alias("name"), F.col("end").alias("final_name"), "hops", F.col("end").isNull().alias("loops")
     )
+
+
+def alias_states(lookups: DataFrame) -> DataFrame:
+    """Whether each alias 'resolves', 'loops', is 'dangling', or is 'unchecked' as its end has no answered A lookup."""
+    ends = current_records(lookups, "A").withColumnRenamed("query_name", "final_name")
+    state = (
+        F.when(F.col("loops"), "loops")
+        .when(F.col("records").isNull(), "unchecked")
+        .when(F.array_size("records") == 0, "dangling")
+        .otherwise("resolves")
+    )
+    checked = join_lookup(resolve_aliases(lookups), ends, ["final_name"], "left")
+    return checked.select("name", "final_name", state.alias("state"))

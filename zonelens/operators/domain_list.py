@@ -44,6 +44,7 @@ def number_by_priority(lines: DataFrame) -> DataFrame:
 def first_by_priority(lines: DataFrame, size: int) -> DataFrame:
     """The first `size` listed domains in priority order, found without sorting the list."""
     top = in_priority_order(listed_domains(lines).select("domain")).limit(size)
+    # This window sees only `size` rows.
     position = F.row_number().over(Window.orderBy(~names.is_priority("domain"), "domain"))
     return top.select(position.alias("position"), "domain")
 

@@ -36,7 +36,8 @@ def pagerank(
         return (1 - damping * (sender_count * floor + (sender_inflow or 0.0))) / node_count
 
     routes = checkpoint(_routes(edges, degrees.where(is_sender), edges_per_shard))
-    partitions = min(edge_count // edges_per_shard + 1, int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    most_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(edge_count // edges_per_shard + 1, most_partitions)
     between_senders = routes.where(F.col("target_shards").isNotNull()).repartition(partitions, "source", "shard")
     between_senders = between_senders.sortWithinPartitions("source", "shard").persist()
 

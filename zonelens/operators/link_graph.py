@@ -48,7 +48,11 @@ def unlisted_hosts(links: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy(F.col("target").alias("host"), "domain")
         .agg(F.count_distinct("link_id").alias("links"), F.min("fetched_at").alias("first_seen"))
         .groupBy("host")
-        .agg(F.count("*").alias("linking_sites"), F.sum("links").alias("links"), F.min("first_seen").alias("first_seen"))
+        .agg(
+            F.count("*").alias("linking_sites"),
+            F.sum("links").alias("links"),
+            F.min("first_seen").alias("first_seen"),
+        )
     )
     known = list_entries(lines).select(F.lower("domain").alias("name")).distinct()
     # With a dot in front, the whole of 'www.host' is its own longest ancestor.

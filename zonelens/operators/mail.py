@@ -46,7 +46,8 @@ def security_posture(lookups: DataFrame) -> DataFrame:
         .otherwise("invalid")
     )
     posture = senders.join(published, "domain", "left").select("domain", "spf_records", policy.alias("dmarc_policy"))
-    return posture.withColumn("protected", (F.col("spf_records") == 1) & F.col("dmarc_policy").isin(*ENFORCING_POLICIES))
+    protected = (F.col("spf_records") == 1) & F.col("dmarc_policy").isin(*ENFORCING_POLICIES)
+    return posture.withColumn("protected", protected)
 
 
 def provider_share(lookups: DataFrame) -> DataFrame:

@@ -25,8 +25,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     The rows come out in that order, so files written from them are in order too.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     # Range borders come from a sample, so the slices are fixed before they are read twice.
-    sliced = checkpoint(in_order.withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    sliced = checkpoint(in_order.withColumns(places))
     sizes = dict(sliced.groupBy("_slice").count().collect())
     firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
     # The low 33 bits of a monotonic id count the rows of its partition.

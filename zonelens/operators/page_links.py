@@ -31,12 +31,19 @@ def _base_url() -> Column:
     return F.coalesce(F.when(F.col("html").rlike("(?i)<base"), _absolute(F.get(_hrefs("base"), 0), "url")), "url")
 
 
-def anchors(snapshots: DataFrame) -> DataFrame:
+def anchors(snapshots: DataFrame, *carried: str) -> DataFrame:
     """Every a element with an href, in document order: the decoded `href`, and its absolute `target`."""
-    pages = snapshots.select("snapshot_id", _base_url().alias("base"), _hrefs("a").alias("hrefs")).distinct()
+    page = ("snapshot_id", *carried)
+    pages = snapshots.select(*page, _base_url().alias("base"), _hrefs("a").alias("hrefs")).distinct()
     links = pages.withColumn("base", urls.url_parts("base")).select("*", F.posexplode("hrefs").alias("pos", "href"))
     decoded = links.withColumns({"link_no": F.col("pos") + 1, "href": markup.link_value("href")})
-    return decoded.select("snapshot_id", "link_no", "href", urls.resolve("base", "href").alias("target"))
+    return decoded.select(*page, "link_no", "href", urls.resolve("base", "href").alias("target"))
+
+
+def as_crawl_links(snapshots: DataFrame) -> DataFrame:
+    """The anchors of stored pages as a browser would report them: (domain, page_url, absolute href)."""
+    links = anchors(snapshots, "domain", "url")
+    return links.select("domain", F.col("url").alias("page_url"), F.col("target").alias("href"))
 
 
 def _pages_mentioning(snapshots: DataFrame, text: str, *carried: str) -> DataFrame:

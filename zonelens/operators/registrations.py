@@ -146,7 +146,24 @@ def event_dates(responses: DataFrame) -> DataFrame:
     return events.withColumn("event_time", utc_time("event_date"))
 
 
+def expiring(responses: DataFrame, days: int) -> DataFrame:
+    """The domains that, at their latest good response, had at most `days` calendar days left or had expired."""
+    facts = extract(
+        responses,
+        registrar_name=rdap.registrar_name,
+        expiration=lambda document: rdap.event_date(document, "expiration"),
+    )
+    return (
+        latest(facts, ["domain"], REQUEST_ORDER)
+        .withColumns({"checked_at": F.col("requested_at"), "expires_at": utc_time("expiration")})
+        .select("domain", "registrar_name", "checked_at", "expires_at")
+        .withColumn("days_left", F.datediff("expires_at", "checked_at"))
+        .where(F.col("days_left") <= days)
+    )
+
+
 def change_history(responses: DataFrame) -> DataFrame:
     """One row per run of a domain's good responses in which `TRACKED_FIELDS` stay the same."""
     states = extract(responses, **TRACKED_FIELDS).distinct()
-    return versions(states, "domain", REQUEST_ORDER, list(TRACKED_FIELDS)).withColumnRenamed("observations", "responses")
+    history = versions(states, "domain", REQUEST_ORDER, list(TRACKED_FIELDS))
+    return history.withColumnRenamed("observations", "responses")

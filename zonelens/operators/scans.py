@@ -79,6 +79,23 @@ def rank_rules(attempts: DataFrame) -> DataFrame:
     return rank_by_count(per_rule, [], "violating_sites").drop("total")
 
 
+def compare_standards(attempts: DataFrame) -> DataFrame:
+    """Per rule tag, such as a WCAG level: the sites currently checked for it, and those that violate none of it."""
+
+    def tags(list_name: str) -> Column:
+        return F.array_compact(F.flatten(F.array_compact(_rules(list_name).tags)))
+
+    checked = F.array_distinct(F.concat(*map(tags, COUNT_COLUMNS.values())))
+    sites = current_scans(attempts, checked=checked, violated=F.array_distinct(tags("violations")))
+    clean = ~F.array_contains("violated", F.col("tag"))
+    return (
+        sites.select("violated", F.explode("checked").alias("tag"))
+        .groupBy("tag")
+        .agg(F.count("*").alias("checked_sites"), F.count_if(clean).alias("clean_sites"))
+        .withColumn("clean_share", F.col("clean_sites") / F.col("checked_sites"))
+    )
+
+
 def regressions(attempts: DataFrame) -> DataFrame:
     """For each successful scan after a site's first: the rules that broke, were repaired, or stay violated."""
     violated = F.array_distinct(F.array_compact(F.coalesce("result.violations.rule_id", F.array()))).alias("violated")

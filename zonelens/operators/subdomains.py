@@ -33,7 +33,8 @@ def _yield() -> Column:
 def count_by_first_tool(runs: DataFrame) -> DataFrame:
     """Per domain, the first `tool` whose latest run printed anything and its lines as `subdomain_count`, else 0."""
     yields = latest(runs.select("domain", "tool", *RUN_ORDER, _yield().alias("found")), ["domain", "tool"], RUN_ORDER)
-    turn = F.when((F.col("found") > 0) & F.col("tool").isin(*TOOLS), F.array_position(F.lit(list(TOOLS)), F.col("tool")))
+    can_win = (F.col("found") > 0) & F.col("tool").isin(*TOOLS)
+    turn = F.when(can_win, F.array_position(F.lit(list(TOOLS)), F.col("tool")))
     return yields.groupBy("domain").agg(
         F.min_by("tool", turn).alias("tool"), F.coalesce(F.min_by("found", turn), F.lit(0)).alias("subdomain_count")
     )
@@ -58,7 +59,8 @@ def guess_hosts(runs: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def findings(runs: DataFrame) -> DataFrame:
     """The hosts in successful runs that really lie below the run's domain, as (domain, tool, ran_at, host)."""
-    lines = runs.where(_succeeded()).select("domain", "tool", "ran_at", F.explode(non_blank_lines("stdout")).alias("host"))
+    line = F.explode(non_blank_lines("stdout"))
+    lines = runs.where(_succeeded()).select("domain", "tool", "ran_at", line.alias("host"))
     hosts = lines.withColumn("host", without_root_dot(F.lower("host")))
     return hosts.where(is_below("host", F.lower("domain")))
 

@@ -19,6 +19,9 @@ from zonelens.session import checkpoint
 SWITCH_THRESHOLD = 15
 BURST_GAP_SECONDS = 300
 
+# The wait before a retry starts at an hour and doubles up to this many times.
+MAX_DOUBLINGS = 7
+
 
 def mark_proxy_switch(responses: DataFrame, threshold: int = SWITCH_THRESHOLD, by: Sequence[str] = ()) -> DataFrame:
     """Per request, the rate-limited requests before it and whether they had reached `threshold`.
@@ -37,16 +40,21 @@ def rotate_routes(responses: DataFrame, routes: int) -> DataFrame:
     return turns.select("request_id", "turn", (F.col("turn") % routes).cast("int").alias("route"))
 
 
-def summarize_outcomes(responses: DataFrame) -> DataFrame:
-    """Requests and their domains per registry and outcome. Anything after a domain's first success was needless."""
-    own_outcome = (
+def _own_outcomes(responses: DataFrame) -> DataFrame:
+    """Each distinct request with its outcome taken by itself, as `own`."""
+    outcome = (
         F.when(rdap.is_good(), "saved")
         .when(rdap.is_answered(), "bad_body")
         .when(rdap.is_rate_limited(), "rate_limited")
         .when(F.col("http_status").isNull(), "no_reply")
         .otherwise("http_error")
     )
-    requests = checkpoint(responses.select(*REQUEST_ORDER, "domain", "registry", own_outcome.alias("own")).distinct())
+    return responses.select(*REQUEST_ORDER, "domain", "registry", "http_status", outcome.alias("own")).distinct()
+
+
+def summarize_outcomes(responses: DataFrame) -> DataFrame:
+    """Requests and their domains per registry and outcome. Anything after a domain's first success was needless."""
+    requests = checkpoint(_own_outcomes(responses))
     moment = F.struct(*REQUEST_ORDER)
     successes = requests.where(F.col("own") == "saved").groupBy("domain").agg(F.min(moment).alias("first_success"))
     outcome = F.when(moment > F.col("first_success"), "already_done").otherwise(F.col("own"))
@@ -57,6 +65,29 @@ def summarize_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
+def plan_retries(responses: DataFrame) -> DataFrame:
+    """The domains that were asked for but never saved, with their last failure and when to ask again.
+
+    `retry_at` is null if the registry last said that it doesn't know the domain.
+    """
+    last = F.max_by(F.struct("registry", "own", "http_status", "requested_at"), F.struct(*REQUEST_ORDER))
+    hours = F.pow(F.lit(2), F.least(F.col("attempts") - 1, F.lit(MAX_DOUBLINGS))).cast("int")
+    worth_retrying = ~F.col("last.http_status").eqNullSafe(rdap.HTTP_NOT_FOUND)
+    return (
+        _own_outcomes(responses)
+        .groupBy("domain")
+        .agg(F.max(F.col("own") == "saved").alias("saved"), F.count("*").alias("attempts"), last.alias("last"))
+        .where(~F.col("saved"))
+        .select(
+            "domain",
+            "last.registry",
+            "attempts",
+            F.col("last.own").alias("last_outcome"),
+            F.when(worth_retrying, F.col("last.requested_at") + F.make_dt_interval(hours=hours)).alias("retry_at"),
+        )
+    )
+
+
 def hourly_health(responses: DataFrame) -> DataFrame:
     """Per registry and clock hour: requests by kind of reply, and the mean time taken. Also works on a stream."""
     at = F.col("requested_at")

@@ -8,20 +8,22 @@ of a file in `plans/sql/shared`.
 from __future__ import annotations
 
 import re
+from functools import cache
 from importlib.resources import files
 
 
 def statements() -> dict[str, str]:
-    """The complete statement of every job that has one, by job name."""
-    jobs = {**_read("plans/sql"), **_read("streaming/sql")}
-    parts = {**_read("plans/sql/shared"), **jobs}
+    """The statement of every job that has one, by job name."""
+    return {name: statement(name) for name in sorted({**_read("plans/sql"), **_read("streaming/sql")})}
 
-    def expand(text: str) -> str:
-        return re.sub(r"\{\{(\w+)\}\}", lambda match: expand(parts[match[1]]), text)
 
-    return {name: expand(text) for name, text in sorted(jobs.items())}
+def statement(name: str) -> str:
+    """The complete statement of one job."""
+    texts = {**_read("plans/sql/shared"), **_read("plans/sql"), **_read("streaming/sql")}
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: statement(match[1]), texts[name])
 
 
+@cache
 def _read(folder: str) -> dict[str, str]:
     found = (entry for entry in files("zonelens").joinpath(folder).iterdir() if entry.name.endswith(".sql"))
     return {entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8").strip() for entry in found}

@@ -38,6 +38,11 @@ def a11y_rule_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return scans.rank_rules(read_table(spark, data_dir, "a11y_attempts"))
 
 
+def a11y_by_standard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each WCAG level and other rule tag how many scanned sites currently violate none of its rules."""
+    return scans.compare_standards(read_table(spark, data_dir, "a11y_attempts"))
+
+
 def a11y_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which rules broke or were repaired between a site's successive scans."""
     return scans.regressions(read_table(spark, data_dir, "a11y_attempts"))

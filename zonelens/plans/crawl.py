@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonelens.operators import crawl, link_graph, page_links
 from zonelens.operators.crawl import MAX_DEPTH, MAX_PAGES
 from zonelens.operators.domain_list import listed_domains
+from zonelens.operators.keyed import join_lookup
 from zonelens.session import checkpoint
 from zonelens.sources.formats import TEXT
 from zonelens.sources.stored import Outputs
@@ -32,7 +33,8 @@ def browser_page_count(
 ) -> DataFrame:
     """Append to `browser_counts` the pages that a crawl reaches on each site. Saved sites aren't searched again."""
     table = Outputs(spark, out_dir).table("browser_counts", "domain string, pages_count bigint, capped boolean")
-    table.append(crawl.count_reachable(table.unsaved(_links(spark, data_dir), "domain"), max_pages))
+    due = join_lookup(_links(spark, data_dir), table.read(), ["domain"], "left_anti")
+    table.append(crawl.count_reachable(due, max_pages))
     return table.read()
 
 
@@ -56,6 +58,12 @@ def link_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_links.anchors(read_table(spark, data_dir, "page_snapshots"))
 
 
+def stored_site_reach(spark: SparkSession, data_dir: str, max_depth: int = MAX_DEPTH) -> DataFrame:
+    """List each site's pages within `max_depth` links of its home page, following the anchors in stored HTML."""
+    links = checkpoint(page_links.as_crawl_links(read_table(spark, data_dir, "page_snapshots")))
+    return crawl.pages_near_home(links, max_depth)
+
+
 def link_scope_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per site how the two same-site tests, equal host and URL prefix, divide its links."""
     return crawl.link_scopes(_links(spark, data_dir))

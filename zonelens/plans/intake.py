@@ -59,6 +59,14 @@ def list_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return domain_list.diff_lists(read_table(spark, data_dir, "domain_lines"), new_lines)
 
 
+def directory_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the JSON files in the folder `data_dir`, dated by their last change, as the table `registry_bootstrap`."""
+    documents = number_rows(folders.read_whole_files(spark, data_dir, "*.json"), ["file_name"], "fetch_id")
+    body = F.make_valid_utf8(F.col("content").cast("string"))
+    fetches = documents.select("fetch_id", F.col("modified_at").alias("fetched_at"), body.alias("body"))
+    return Outputs(spark, out_dir).store("registry_bootstrap", fetches)
+
+
 def registry_map_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the map from TLD to registry URL as the CSV `registry_map`, and report `unreadable_directories`."""
     outputs = Outputs(spark, out_dir)

@@ -68,6 +68,11 @@ def rdap_event_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return registrations.event_dates(_responses(spark, data_dir))
 
 
+def domain_expiry_watch(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """List the registrations that were within `days` of expiry when last seen, as their records go stale first."""
+    return registrations.expiring(_responses(spark, data_dir), days)
+
+
 def rdap_change_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the versions of each domain's status, registrar and name servers to `registration_history`."""
     history = registrations.change_history(_responses(spark, data_dir))

@@ -98,6 +98,17 @@ def rdap_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.summarize_outcomes(read_table(spark, data_dir, "rdap_responses"))
 
 
+def rdap_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell when to ask again for each domain whose requests have all failed, waiting longer after each failure."""
+    return traffic.plan_retries(read_table(spark, data_dir, "rdap_responses"))
+
+
+def registry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the listed domains per TLD that has no registry, since no request can ever be made for them."""
+    registries = directory.registry_map(read_table(spark, data_dir, "registry_bootstrap"))
+    return directory.unserved_tlds(list_entries(read_table(spark, data_dir, "domain_lines")), registries)
+
+
 def stage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per TLD how far each collection stage has got through the list."""
     lookups = read_table(spark, data_dir, "dns_lookups").withColumnRenamed("query_name", "domain")

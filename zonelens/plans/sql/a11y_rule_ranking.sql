@@ -4,7 +4,8 @@ WITH listed_rules AS (
     SELECT domain, unnest(list_concat(result.passes, result.incomplete)), false FROM ({{current_scans}})
 ), counted AS (
     SELECT entry.rule_id AS rule_id, count(DISTINCT domain) AS checked_sites,
-           count(DISTINCT domain) FILTER (violated) AS violating_sites, violating_sites / checked_sites AS violation_rate,
+           count(DISTINCT domain) FILTER (violated) AS violating_sites,
+           violating_sites / checked_sites AS violation_rate,
            coalesce(sum(entry.node_count) FILTER (violated), 0)::bigint AS violating_nodes
     FROM listed_rules
     WHERE entry.rule_id IS NOT NULL

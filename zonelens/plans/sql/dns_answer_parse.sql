@@ -8,7 +8,8 @@ WITH markers(query_type, marker) AS (
 ), marked AS (
     SELECT *, substr(line, strpos(line, marker) + length(marker)) AS rest FROM answer_lines WHERE contains(line, marker)
 ), trimmed AS (
-    SELECT *, trim(IF(query_type = 'TXT', regexp_extract(rest, '^(.*)"', 1), rest), {{white_space}}) AS value FROM marked
+    SELECT *, trim(IF(query_type = 'TXT', regexp_extract(rest, '^(.*)"', 1), rest), {{white_space}}) AS value
+    FROM marked
 )
 SELECT lookup_id, query_name, query_type, row_number() OVER (PARTITION BY lookup_id ORDER BY line_no)::int AS value_no,
        value

@@ -1,12 +1,14 @@
 WITH answered AS (
     SELECT query_name, coalesce(records, []) AS records
     FROM ({{latest_lookups}})
-    LEFT JOIN (SELECT lookup_id, list(lower(value)) AS records FROM ({{dns_answer_parse}}) GROUP BY ALL) USING (lookup_id)
+    LEFT JOIN (SELECT lookup_id, list(lower(value)) AS records FROM ({{dns_answer_parse}}) GROUP BY ALL)
+    USING (lookup_id)
     WHERE query_type = 'TXT' AND stdout IS NOT NULL
 ), policies AS (
     SELECT query_name,
            [[tag[3:] FOR tag IN tags IF tag LIKE 'p=%'][1]
-            FOR tags IN [string_split(replace(text, ' ', ''), ';') FOR text IN records] IF tags[1] = 'v=dmarc1'] AS stated
+            FOR tags IN [string_split(replace(text, ' ', ''), ';') FOR text IN records]
+            IF tags[1] = 'v=dmarc1'] AS stated
     FROM answered
 ), posture AS (
     SELECT own.query_name AS domain,

@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from zonelens.errors import InputError
+from zonelens.sources import files
 
 Result = TypeVar("Result")
 
@@ -21,6 +22,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     # The state of a stream grows with its keys, so it belongs on disk rather than on the heap.
@@ -64,13 +66,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Write `rows` to the shared folder as Parquet and read them back.
+    """Write `rows` as Parquet to a new shared folder, which lasts as long as the application, and read them back.
 
     Unlike a checkpoint this tells the planner their real size, which loops need to choose their joins.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.partitionBy(*partition_by).parquet(path)
+    files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -48,6 +48,12 @@ def create_empty(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(located)
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder, which this run has made itself, when the application ends."""
+    file_system, located = _locate(spark, path)
+    file_system.deleteOnExit(located)
+
+
 def as_pattern(path: str) -> str:
     """A glob that matches just `path`. File streams take folders and globs, but not the name of one file."""
     folder, _, name = re.sub(r"([\\{}\[\]*?])", r"\\\1", path.rstrip("/")).rpartition("/")

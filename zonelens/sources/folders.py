@@ -11,11 +11,10 @@ from zonelens.sources import files
 
 
 def read_whole_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    """One row of `file_name`, `modified_at` and binary `content` per matching file, empty files included."""
+    """One row of `file_name`, `modified_at` (UTC) and binary `content` per matching file. Empty files have no time."""
     found = spark.read.load(files.require(spark, folder), format="binaryFile", pathGlobFilter=name_pattern)
-    filled = found.select(
-        _file_name("_metadata.file_path").alias("file_name"), F.col("modificationTime").alias("modified_at"), "content"
-    )
+    in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros(modificationTime)")
+    filled = found.select(_file_name("_metadata.file_path").alias("file_name"), in_utc.alias("modified_at"), "content")
     empty = file_names(found).join(filled, "file_name", "left_anti").withColumn("content", F.lit(b""))
     return filled.unionByName(empty, allowMissingColumns=True)
 

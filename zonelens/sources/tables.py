@@ -54,14 +54,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, parsed: bool = Tru
     """A table with its declared schema. A job that doesn't look into its documents says `parsed=False`."""
     paths = _table_paths(spark, data_dir, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(*paths)
-    if parsed and name in _DOCUMENT_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        file_count, size = files.extent(spark, paths[0])
-        if len(paths) == 1 and file_count < cores and _SPREAD_FROM_BYTES <= size <= cores * _SPREAD_UNTIL_BYTES_PER_CORE:
-            return rows.repartition(cores, rows.columns[0])
+    cores = spark.sparkContext.defaultParallelism
+    if parsed and name in _DOCUMENT_TABLES and _leaves_cores_idle(spark, paths, cores):
+        return rows.repartition(cores, rows.columns[0])
     return rows
 
 
+def _leaves_cores_idle(spark: SparkSession, paths: list[str], cores: int) -> bool:
+    file_count, size = map(sum, zip(*(files.extent(spark, path) for path in paths)))
+    return file_count < cores and _SPREAD_FROM_BYTES <= size <= cores * _SPREAD_UNTIL_BYTES_PER_CORE
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int) -> DataFrame:
     """The files of a table as a stream with its declared schema. A batch holds at least one file."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
