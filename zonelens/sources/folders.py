@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from zonelens.functions.columns import ColumnOrName
 from zonelens.sources import files
+from zonelens.sources.stored import current_parts
 
 
 def read_whole_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
@@ -23,9 +24,10 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
     """The lines of all text files, read in parallel even within one file.
 
     `file_name`, `split_start` and `line_id` together give their order. Lines end at `line_end`, by default
-    at LF, CRLF or CR.
+    at LF, CRLF or CR. `folder` may also be a table that a job stored as text or CSV.
     """
-    return spark.read.text(files.require(spark, folder), lineSep=line_end).select(
+    folders = current_parts(spark, folder) or [files.require(spark, folder)]
+    return spark.read.text(folders, lineSep=line_end).select(
         _file_name("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("line_id"),
