@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from tests.support import MANY_PARTITIONS, final_plan, settings
+from zonelens.functions import rdap
 from zonelens.operators import crawl, traffic
 from zonelens.operators.keyed import join_lookup, latest
 from zonelens.operators.ordering import Sequences
@@ -73,6 +74,8 @@ def test_filters_and_projections_reach_the_scan(spark, tiny_dir):
         assert not re.search("body|log_text", final_plan(scheduling.stage_coverage(spark, tiny_dir)))
 
 
-def test_a_body_is_checked_once_and_parsed_once(spark, tiny_dir):
-    plan = final_plan(registry.registration_cohorts(spark, tiny_dir))
-    assert len(re.findall(r"from_json\(", plan)) == 2
+def test_parsing_is_not_repeated_for_each_field_or_filter(spark, tiny_dir):
+    responses = read_table(spark, tiny_dir, "rdap_responses")
+    parsed_once = final_plan(responses.select(rdap.parse_document("body").alias("document")))
+    report = final_plan(registry.registration_cohorts(spark, tiny_dir))
+    assert report.count("from_json(") == parsed_once.count("from_json(")

@@ -1,3 +1,5 @@
+import json
+import random
 from datetime import date, datetime
 
 import pytest
@@ -32,9 +34,9 @@ CASES = {
     "json_object": (
         documents.is_json_object,
         {
-            **dict.fromkeys(["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}', '{"seal": ["x"]}'], True),
+            **dict.fromkeys(["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}', '{"_seal": ["x"]}'], True),
             **dict.fromkeys(["{} x", "{}{}", "{},{}", "{}]", "[{}]", "null", "", None, '{"a": 1', '{"a": 1,}'], False),
-            **dict.fromkeys(["{'a': 1}", '{"a": NaN}', '{"a": "\t"}', '{},{"seal":"1"}]'], False),
+            **dict.fromkeys(["{'a': 1}", '{"a": NaN}', '{"a": "\t"}', '{},{"_seal":"1"}]}'], False),
         },
     ),
     "utc_time": (
@@ -69,6 +71,34 @@ def test_function(spark, case):
     assert dict(zip(expected, evaluate(spark, function, expected))) == expected
 
 
+def test_damaged_json_is_judged_like_the_standard_library(spark):
+    def is_object(candidate):
+        try:
+            return isinstance(json.loads(candidate), dict)
+        except ValueError:
+            return False
+
+    # Damage made up for the test: one character of a sound document is dropped, replaced or added.
+    sound = '{"name": "a", "tags": ["x", "y"], "parts": [{"size": 1.5, "flags": [true]}, null], "z": {"k": "\\u00e9"}}'
+    generator = random.Random(1)
+    texts = [
+        sound[:at] + generator.choice(["", *'{}[]",: 1x\\']) + sound[at + generator.randint(0, 1) :]
+        for at in list(range(len(sound) + 1)) * 30
+    ]
+    members = "name string, tags array<string>, parts array<struct<size: int, flags: array<boolean>>>"
+    expected = [is_object(candidate) for candidate in texts]
+
+    assert evaluate(spark, documents.is_json_object, texts) == expected
+    for schema in (members, members.replace("int", "double")):
+        assert evaluate(spark, lambda body: documents.parse_object(body, schema).isNotNull(), texts) == expected
+
+
+def test_a_member_of_another_type_leaves_the_others_intact(spark):
+    bodies = ['{"tags": "[\\"text\\"]", "name": "a"}', '{"name": "old", "tags": ["x"], "name": "a"}']
+    parsed = evaluate(spark, lambda body: documents.parse_object(body, "name string, tags array<string>"), bodies)
+    assert parsed == [("a", None), ("a", ["x"])]
+
+
 def test_long_texts_are_processed_whole(spark):
     [lines] = evaluate(spark, text.non_blank_lines, ["x\n" * 200_000 + " " * 200_000 + "last"])
     [fields] = evaluate(spark, delimited.fields, ['"' + 'a""' * 200_000 + '",last'])

@@ -20,12 +20,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def computed_once(value: Column, keep_if: Column | None = None) -> Column:
-    """A costly `value` as a generator, which the optimizer won't copy into later filters.
-
-    Rows for which `keep_if` doesn't hold are dropped without computing the value.
-    """
-    return F.explode(F.array(value) if keep_if is None else F.when(keep_if, F.array(value)))
+def computed_once(value: Column) -> Column:
+    """A costly `value` as a generator, which the optimizer won't copy into later filters."""
+    return F.explode(F.array(value))
 
 
 def last_where(items: ColumnOrName, condition: Callable[[Column], Column]) -> Column:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from zonelens.functions.columns import ColumnOrName, as_column
-from zonelens.functions.text import trim
+from zonelens.functions.text import trim, without_trailing
 
 # The record types that are asked for every domain.
 RECORD_TYPES = ("A", "AAAA", "CNAME", "MX", "NS", "TXT", "SRV", "SOA")
@@ -51,9 +53,9 @@ def record_values(stdout: ColumnOrName, record_type: str) -> Column:
     return F.filter(F.transform(marked_texts(stdout, record_type), trim), is_value)
 
 
-def answer_values(stdout: ColumnOrName, query_type: ColumnOrName) -> Column:
-    """`record_values` for a type that differs from row to row. Null for an unknown type."""
-    return F.coalesce(*(F.when(as_column(query_type) == known, record_values(stdout, known)) for known in MARKERS))
+def answer_values(stdout: ColumnOrName, query_type: ColumnOrName, known: Iterable[str] = MARKERS) -> Column:
+    """`record_values` for a type that differs from row to row. Null for a type that isn't `known`."""
+    return F.coalesce(*(F.when(as_column(query_type) == kind, record_values(stdout, kind)) for kind in known))
 
 
 def joined(values: ColumnOrName) -> Column:
@@ -75,4 +77,4 @@ def dmarc_texts(stdout: ColumnOrName) -> Column:
     """The texts in the answer to a DMARC lookup. Only lines with a tab count, as other lines are remarks."""
     marker = MARKERS["TXT"]
     records = F.filter(F.split(stdout, r"[\r\n]"), lambda line: line.contains("\t") & line.contains(marker))
-    return F.transform(records, lambda line: trim(F.rtrim(F.split_part(line, F.lit(marker), F.lit(2)), F.lit('"'))))
+    return F.transform(records, lambda line: trim(without_trailing(F.split(line, marker)[1], '"')))

@@ -7,9 +7,14 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonelens.functions.columns import ColumnOrName, as_column, holds
+from zonelens.functions.columns import ColumnOrName, let
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
 
 
 def parse_json(text: ColumnOrName, schema: str) -> Column:
@@ -18,15 +23,35 @@ def parse_json(text: ColumnOrName, schema: str) -> Column:
 
 
 def is_json_object(text: ColumnOrName) -> Column:
-    """Whether text is exactly one well-formed JSON object.
+    """Whether text is exactly one well-formed JSON object."""
+    return _flawless_object(text, "").isNotNull()
+
+
+def parse_object(text: ColumnOrName, members: str) -> Column:
+    """Like `parse_json` for the struct `members`, but null unless `is_json_object`.
+
+    One pass does both, except for the few texts that are damaged or have a member of another type.
+    """
+    return F.coalesce(
+        let(_flawless_object(text, f"{members},"), lambda found: found.dropFields("_seal")),
+        F.when(is_json_object(text), parse_json(text, members)),
+    )
+
+
+def _flawless_object(text: ColumnOrName, members: str) -> Column:
+    """The object in a text, or null if there is any error of syntax or type.
 
     Spark's parser stops after the first value and would accept anything behind it. The text is therefore
     parsed as the first item of an array whose second item, its own checksum, must come out as the last.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    items = parse_json(sealed, "array<struct<seal: string>>")
-    return holds(as_column(text).rlike(r"\A\s*\{") & (F.slice(items.seal, 2, 2) == F.array(seal)))
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+
+    def first_item(parsed: Column) -> Column:
+        intact = parsed["_corrupt_record"].isNull() & (F.slice(parsed["items"]["_seal"], 2, 2) == F.array(seal))
+        return F.when(intact, F.get(parsed["items"], 0))
+
+    return let(parse_json(sealed, f"items array<struct<{members} _seal string>>, _corrupt_record string"), first_item)
 
 
 def json_literal(value: list | dict, schema: str) -> Column:

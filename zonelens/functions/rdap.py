@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from zonelens.functions.columns import ColumnOrName, holds, last_where
-from zonelens.functions.documents import is_json_object, parse_json
+from zonelens.functions.documents import is_json_object, parse_json, parse_object
 from zonelens.functions.text import or_empty
 
 HTTP_OK = 200
@@ -46,8 +46,8 @@ def is_good() -> Column:
 
 
 def parse_document(body: ColumnOrName) -> Column:
-    """A response body as a struct of `DOCUMENT_SCHEMA`."""
-    return parse_json(body, DOCUMENT_SCHEMA)
+    """A response body as a struct of `DOCUMENT_SCHEMA`; null unless it is one JSON object."""
+    return parse_object(body, DOCUMENT_SCHEMA)
 
 
 def status_list(document: Column) -> Column:

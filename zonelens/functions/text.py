@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ def trim(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def without_trailing(text: ColumnOrName, character: str) -> Column:
+    """Text without any run of one character at its end."""
+    literal = re.escape(character)
+    return F.regexp_replace(text, rf"(?<!{literal}){literal}++\z", "")
+
+
 def or_empty(text: ColumnOrName) -> Column:
     """Text with null read as ''."""
     return F.coalesce(text, F.lit(""))

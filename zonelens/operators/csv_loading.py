@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelens.functions import delimited
 from zonelens.functions.columns import computed_once, length_or_zero
 from zonelens.functions.text import null_if_empty, or_empty
 from zonelens.operators.keyed import earliest, join_lookup
-from zonelens.session import checkpoint
+from zonelens.operators.ordering import Sequences
 
 
 def audit_headers(files: DataFrame, key: str = "domain") -> DataFrame:
@@ -34,32 +34,18 @@ def audit_headers(files: DataFrame, key: str = "domain") -> DataFrame:
 def join_records(lines: DataFrame) -> DataFrame:
     """Turn LF-separated lines from `read_lines` into (file_name, place, record), skipping empty lines.
 
-    A line with an odd number of quotes opens or closes a quoted line break. Counting such lines, within each
-    split and then across a file's splits, tells which lines belong together. `place` orders a file's records.
+    A line with an odd number of quotes opens or closes a quoted line break, so counting such lines tells which
+    lines belong together, also across the splits of a file. `place` orders a file's records.
     """
-    toggles = (F.length("line") - F.length(F.replace("line", F.lit('"')))) % 2
-    in_split = Window.partitionBy("file_name", "split_start").orderBy("line_id")
-    seen = F.sum("toggles").over(in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = checkpoint(lines.withColumn("toggles", toggles).withColumn("seen", seen))
-
-    earlier_splits = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        counted.groupBy("file_name", "split_start")
-        .agg(F.sum("toggles").alias("carried"))
-        .withColumn("carried", F.coalesce(F.sum("carried").over(earlier_splits), F.lit(0)))
-    )
-    placed = join_lookup(counted, carried, ["file_name", "split_start"]).select(
-        "file_name",
-        F.struct("split_start", "line_id").alias("place"),
-        "line",
-        "toggles",
-        (F.col("seen") + F.col("carried")).alias("seen"),
-    )
+    toggles = (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2 == 1
+    order = ("split_start", "line_id")
+    counted = Sequences.in_slices(lines, ["file_name"], order).with_count_before("seen", toggles).rows()
+    placed = counted.withColumn("place", F.struct(*order))
 
-    is_whole = (F.col("toggles") == 0) & (F.col("seen") % 2 == 0)
+    is_whole = ~toggles & (F.col("seen") % 2 == 0)
     joined = (
         placed.where(~is_whole)
-        .groupBy("file_name", F.expr("(seen + 1) div 2").alias("record_no"))
+        .groupBy("file_name", F.expr("seen div 2").alias("record_no"))
         .agg(F.sort_array(F.collect_list(F.struct("place", "line"))).alias("parts"))
         .select("file_name", F.col("parts")[0].place.alias("place"), F.array_join("parts.line", "\n").alias("line"))
     )

@@ -15,6 +15,7 @@ from zonelens.operators.graph.chains import follow_chains
 from zonelens.operators.history import versions
 from zonelens.operators.keyed import join_lookup, latest
 from zonelens.operators.registrations import current
+from zonelens.session import checkpoint
 
 LOOKUP_ORDER = ("looked_up_at", "lookup_id")
 
@@ -50,10 +51,29 @@ def dmarc_records(lookups: DataFrame) -> DataFrame:
     return latest(answers, ["domain"], LOOKUP_ORDER).drop(*LOOKUP_ORDER)
 
 
-def reverse_names(lookups: DataFrame) -> DataFrame:
-    """Each current address of each name with its reverse names. An address without any keeps a row, number 0."""
-    addresses = _one_row_per_record(current_records(lookups, "A"), "address_no", "address")
-    pointers = current_records(lookups, "PTR").withColumnRenamed("query_name", "address")
+def current_answers(lookups: DataFrame, *record_types: str) -> DataFrame:
+    """Like `current_records` for several types, with `query_type` and the `dmarc` text of a DMARC lookup.
+
+    The result is checkpointed, so the log is scanned once however many parts are taken from it.
+    """
+    answers = lookups.where(F.col("query_type").isin(*record_types)).select(
+        "query_name",
+        "query_type",
+        *LOOKUP_ORDER,
+        dns.answer_values("stdout", "query_type", record_types).alias("records"),
+        F.when(dns.is_dmarc_lookup(), dns.joined(dns.dmarc_texts("stdout"))).alias("dmarc"),
+    )
+    return checkpoint(latest(answers, ["query_name", "query_type"], LOOKUP_ORDER).drop(*LOOKUP_ORDER))
+
+
+def reverse_names(answers: DataFrame) -> DataFrame:
+    """From `current_answers`: each address of each name with its reverse names, or with number 0 if it has none."""
+
+    def of_type(record_type: str) -> DataFrame:
+        return answers.where(F.col("query_type") == record_type).select("query_name", "records")
+
+    addresses = _one_row_per_record(of_type("A"), "address_no", "address")
+    pointers = of_type("PTR").withColumnRenamed("query_name", "address")
     named = join_lookup(addresses, pointers, ["address"], "left").select(
         *addresses.columns, F.posexplode_outer("records").alias("name_no", "reverse_name")
     )
@@ -65,28 +85,25 @@ def wide_records(lookups: DataFrame) -> DataFrame:
 
     A cell is '' for an answer without values, and null if the latest call failed or none was made.
     """
-    answers = lookups.where(F.col("query_type").isin(*dns.RECORD_TYPES)).select(
-        F.col("query_name").alias("domain"),
-        "query_type",
-        *LOOKUP_ORDER,
-        dns.joined(dns.answer_values("stdout", "query_type")).alias("cell"),
-    )
+    answers = current_answers(lookups, *dns.MARKERS)
+    domain = F.col("query_name").alias("domain")
     by_type = (
-        latest(answers, ["domain", "query_type"], LOOKUP_ORDER)
-        .groupBy("domain")
+        answers.where(F.col("query_type").isin(*dns.RECORD_TYPES))
+        .groupBy(domain)
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("query_type", "cell"))).alias("cells"),
-            F.count_if(F.isnull("cell")).cast("int").alias("failed_lookups"),
+            F.map_from_entries(F.collect_list(F.struct("query_type", dns.joined("records")))).alias("cells"),
+            F.count_if(F.isnull("records")).cast("int").alias("failed_lookups"),
         )
     )
     in_turn = F.sort_array(F.collect_list(F.struct("address_no", "name_no", "reverse_name")))
     reverse = (
-        reverse_names(lookups)
+        reverse_names(answers)
         .where(F.col("reverse_name").isNotNull())
-        .groupBy(F.col("query_name").alias("domain"))
+        .groupBy(domain)
         .agg(dns.joined(in_turn.reverse_name).alias("reverse_names"))
     )
-    joined = by_type.join(reverse, "domain", "left").join(dmarc_records(lookups), "domain", "left")
+    dmarc = answers.where(dns.is_dmarc_lookup()).select(dns.dmarc_subject("query_name").alias("domain"), "dmarc")
+    joined = by_type.join(reverse, "domain", "left").join(dmarc, "domain", "left")
     return joined.select(
         "domain",
         *(F.try_element_at("cells", F.lit(kind)).alias(f"nslookup{kind.lower()}") for kind in dns.RECORD_TYPES),

@@ -62,6 +62,11 @@ class Sequences:
         sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
         return cls(checkpoint(sliced), keys, order)
 
+    @classmethod
+    def in_slices(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+        """For rows that come in slices of a task's size, such as file splits, which the first of `order` names."""
+        return cls(checkpoint(rows.withColumn("_slice", F.col(order[0]))), keys, order)
+
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
         return self.sliced.drop("_slice")
@@ -88,7 +93,7 @@ class Sequences:
             .withColumn("_carried", fold("_carried").over(earlier_slices))
             .where(F.col("_carried").isNotNull())
         )
-        # Only the first key of a slice can have begun earlier, so `carried` has at most one row per slice.
+        # Only one key can continue from each slice into the next, so `carried` has at most one row per task.
         folded = self.sliced.withColumn(name, fold(value).over(earlier_rows))
         return join_lookup(folded, F.broadcast(carried), [*self.keys, "_slice"], "left")
 

@@ -56,16 +56,16 @@ ADDRESS_COLUMNS = {
 
 def good_documents(responses: DataFrame) -> DataFrame:
     """The good responses as (domain, requested_at, request_id, document)."""
-    document = computed_once(rdap.parse_document("body"), keep_if=is_json_object("body"))
-    return responses.where(rdap.is_answered()).select("domain", *REQUEST_ORDER, document.alias("document"))
+    document = computed_once(rdap.parse_document("body")).alias("document")
+    answers = responses.where(rdap.is_answered()).select("domain", *REQUEST_ORDER, document)
+    return answers.where(F.col("document").isNotNull())
 
 
 def bad_bodies(responses: DataFrame) -> DataFrame:
     """The distinct responses that claim success but whose body is not one JSON object."""
-    reason = computed_once(F.lit("not one JSON object"), keep_if=~is_json_object("body"))
-    answered = responses.where(rdap.is_answered())
-    bad = answered.select("request_id", "requested_at", "domain", "registry", "body", reason.alias("reason"))
-    return bad.dropDuplicates(["request_id"])
+    checked = responses.where(rdap.is_answered()).select("*", computed_once(is_json_object("body")).alias("sound"))
+    bad = checked.where(~F.col("sound")).select("request_id", "requested_at", "domain", "registry", "body")
+    return bad.dropDuplicates(["request_id"]).withColumn("reason", F.lit("not one JSON object"))
 
 
 def extract(responses: DataFrame, **fields: Field) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelens.errors import require_positive
@@ -44,40 +44,45 @@ def save_in_batches(
         log.warning("%s is missing or empty; its batches are due again", table.path)
         ledger.clear()
 
-    open_work = _without_finished_batches(work, ledger).select(
-        "domain", "batch_no", F.expr(f"(batch_no - 1) div {batches_per_commit:d}").alias("commit_no")
-    )
+    commit_no = F.expr(f"(batch_no - 1) div {batches_per_commit:d}")
+    open_work = _without_finished_batches(work, ledger).select("domain", "batch_no", commit_no.alias("commit_no"))
     commits = sorted(row.commit_no for row in open_work.select("commit_no").distinct().collect())
-    fresh = table.unsaved(open_work, "domain").join(results, "domain")
-    if len(commits) > 1:
-        # The observations are worked through once; each commit then reads only its own share.
-        fresh = materialize(fresh.repartition("batch_no"), "commit_no")
-
-    for done, commit_no in enumerate(commits, 1):
-        in_commit = F.col("commit_no") == commit_no
-        table.append(fresh.where(in_commit).drop("batch_no", "commit_no"))
-        ledger.append(_progress(open_work.where(in_commit), table.read()))
+    # The observations are worked through once; each commit then reads only its own share.
+    staged = _with_results(open_work, results, table.read())
+    staged = materialize(staged.repartition("batch_no"), "commit_no") if len(commits) > 1 else checkpoint(staged)
+
+    for done, commit in enumerate(commits, 1):
+        share = staged.where(F.col("commit_no") == commit)
+        table.append(share.where(F.col("result").isNotNull()).select("domain", "result.*"))
+        ledger.append(_progress(share))
         log.info("%s: saved commit %d of %d", table.path, done, len(commits))
     return table.read()
 
 
+def _fingerprint() -> Column:
+    return F.bit_xor(F.xxhash64("domain")).alias("fingerprint")
+
+
 def _without_finished_batches(work: DataFrame, ledger: StoredTable) -> DataFrame:
     if not ledger.exists():
         return work
-    batches = work.groupBy("batch_no").agg(F.bit_xor(F.xxhash64("domain")).alias("fingerprint"))
+    batches = work.groupBy("batch_no").agg(_fingerprint())
     finished = batches.join(ledger.read().where("finished"), ["batch_no", "fingerprint"], "left_semi")
     return checkpoint(work.join(finished, "batch_no", "left_anti"))
 
 
-def _progress(work: DataFrame, saved: DataFrame) -> DataFrame:
+def _with_results(work: DataFrame, results: DataFrame, saved: DataFrame) -> DataFrame:
+    """Mark the domains that are `saved` already, and give the others their `result` if they have one."""
+    packed = results.select("domain", F.struct(*results.drop("domain").columns).alias("result"))
+    marked = work.join(saved.select("domain", F.lit(True).alias("saved")), "domain", "left")
+    return marked.join(packed, "domain", "left").withColumn("result", F.when(F.isnull("saved"), F.col("result")))
+
+
+def _progress(committed: DataFrame) -> DataFrame:
+    is_saved = F.col("saved").isNotNull() | F.col("result").isNotNull()
     return (
-        work.join(saved.select("domain", F.lit(True).alias("is_saved")), "domain", "left")
-        .groupBy("batch_no")
-        .agg(
-            F.bit_xor(F.xxhash64("domain")).alias("fingerprint"),
-            F.count("*").alias("domains"),
-            F.count("is_saved").alias("saved"),
-        )
+        committed.groupBy("batch_no")
+        .agg(_fingerprint(), F.count("*").alias("domains"), F.count_if(is_saved).alias("saved"))
         .withColumn("finished", F.col("saved") == F.col("domains"))
     )
 
