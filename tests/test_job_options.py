@@ -50,6 +50,11 @@ def test_an_export_holds_the_matching_rows_under_a_timed_name(spark, odd_dir, tm
     assert bag(rows) == bag(CSV.read(spark, [str(export)], rows.schema)) == bag(run_sql(odd_dir, sql)[1])
 
 
+def test_filters_can_ignore_case(spark, odd_dir):
+    rows = catalog.filtered_export(spark, odd_dir, registrar_country="Nl", ignore_case=True)
+    assert {row.registrar_country for row in rows.collect()} == {"NL", "nl"}
+
+
 def test_a_filter_is_only_data_and_no_match_writes_nothing(spark, odd_dir, tmp_path, caplog):
     assert catalog.filtered_export(spark, odd_dir, tmp_path, registrar_name="%' OR '1' = '1").isEmpty()
     assert "No rows match" in caplog.text

@@ -91,7 +91,8 @@ def test_segments_recover_planted_kinds_of_domains(spark, tmp_path):
         "unused": ("0", "", "", "", "0"),
         "parked": ("0", "192.0.2.1", None, "", "1"),
         "mail_only": ("0", None, "10 mx.test.", "v=spf1", "0"),
-        "small_site": ("2", "192.0.2.2", "10 mx.test.", "", "8"),
+        "small_site": ("0", "192.0.2.2", "", "", "4"),
+        "medium_site": ("2", "192.0.2.2", "10 mx.test.", "", "8"),
         "large_site": ("40", "192.0.2.3", "10 mx.test.", "v=spf1", "400"),
     }
     named = [(f"{kind}.{copy}", f"{2010 + copy}-01-01", cells) for kind, cells in kinds.items() for copy in range(12)]

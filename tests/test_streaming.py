@@ -7,7 +7,7 @@ from tests import odd_tables
 from tests.support import add_file, assert_matches_sql, bag, frame
 from zonelens.jobs import all_jobs
 from zonelens.sources.stored import Outputs, read_stored
-from zonelens.streaming import registry
+from zonelens.streaming import registry, sites
 from zonelens.streaming.runner import UpsertTable
 
 INPUTS = {
@@ -46,6 +46,12 @@ def test_arrival_order_batch_borders_and_replays_change_nothing(spark, tmp_path,
     assert all((commits / "2").exists() for commits in out.glob("checkpoints/*/commits"))
 
 
+def test_a_domain_is_written_once_however_often_it_comes(spark, tmp_path):
+    for lines in (["a.nl", " a.nl"], ["a.nl", "b.nl"], ["a.nl"]):
+        sites.stream_new_domains(spark, add_file(tmp_path / "in", "domain_lines", enumerate(lines)), tmp_path / "out")
+    assert bag(read_stored(spark, str(tmp_path / "out" / "domains"))) == bag([("a.nl", "nl", 0), ("b.nl", "nl", 1)])
+
+
 def test_a_late_request_joins_two_bursts_and_leaves_older_ones(spark, tmp_path):
     def at(minute):
         return datetime(2025, 3, 1) + timedelta(minutes=minute)

@@ -15,8 +15,9 @@ from zonelens.session import checkpoint
 
 _FEATURES = ("address", "mail", "text", "dnssec", "pages", "subdomains", "age")
 
-# Borders between the names of segments, as log10(1 + pages): about two pages, and about twenty.
-_PARKED_BELOW = 0.5
+# Borders between the names of segments, as log10(1 + pages): about two, seven and twenty pages.
+_SMALL_FROM = 0.5
+_MEDIUM_FROM = 0.9
 _LARGE_FROM = 1.3
 
 
@@ -64,8 +65,10 @@ def score(model: PipelineModel, domains: DataFrame) -> DataFrame:
 
 
 def _name(centre: Mapping[str, float]) -> str:
-    if centre["address"] >= 1 and centre["pages"] >= _PARKED_BELOW:
-        return "large_site" if centre["pages"] >= _LARGE_FROM else "small_site"
+    if centre["address"] >= 1 and centre["pages"] >= _SMALL_FROM:
+        if centre["pages"] >= _LARGE_FROM:
+            return "large_site"
+        return "medium_site" if centre["pages"] >= _MEDIUM_FROM else "small_site"
     if centre["mail"] >= 0.5:
         return "mail_only"
     return "parked" if centre["address"] >= 1 else "unused"

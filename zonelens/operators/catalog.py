@@ -36,11 +36,12 @@ def filter_options(catalog: DataFrame) -> DataFrame:
     return counted.select("filter_name", "value", (F.col("earlier") + 1).alias("position"))
 
 
-def matching_rows(catalog: DataFrame, filters: Mapping[str, str | None]) -> DataFrame:
-    """The rows whose cells equal every filter exactly. Null and empty filters are ignored."""
+def matching_rows(catalog: DataFrame, filters: Mapping[str, str | None], ignore_case: bool = False) -> DataFrame:
+    """The rows whose cells equal every filter. Null and empty filters are ignored, and a null cell never matches."""
     for column, value in filters.items():
         if value:
-            catalog = catalog.where(F.col(column) == F.lit(value))
+            cell, wanted = F.col(column), F.lit(value)
+            catalog = catalog.where(F.lower(cell) == F.lower(wanted) if ignore_case else cell == wanted)
     return catalog
 
 

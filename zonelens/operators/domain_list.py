@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelens.functions import names
+from zonelens.functions.columns import computed_once
 from zonelens.functions.text import trim
 from zonelens.operators.keyed import join_lookup
 from zonelens.operators.ordering import number_rows
@@ -54,7 +55,8 @@ def audit_names(lines: DataFrame) -> DataFrame:
 
     A well-formed name is a 'repeat' if an earlier line has it too, ignoring case.
     """
-    checked = lines.select("line_no", trim("line").alias("name")).withColumn("problem", names.name_problem("name"))
+    trimmed = lines.select("line_no", computed_once(trim("line")).alias("name"))
+    checked = trimmed.withColumn("problem", names.name_problem("name"))
     first_lines = (
         checked.where(F.col("problem").isNull())
         .groupBy(F.lower("name"))

@@ -46,13 +46,14 @@ def filtered_export(
     tld: str | None = None,
     registrar_name: str | None = None,
     registrar_country: str | None = None,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Export the rows that equal all given filters, with the matching sites per TLD, as the CSV `export_<time>_<id>`.
 
     Filter values are compared as data and never become part of a query text. Without matches nothing is written.
     """
     filters = {"tld": tld, "registrar_name": registrar_name, "registrar_country": registrar_country}
-    matching = catalog.matching_rows(_read_catalog(spark, data_dir, catalog_path), filters)
+    matching = catalog.matching_rows(_read_catalog(spark, data_dir, catalog_path), filters, ignore_case)
     rows = catalog.with_site_counts(matching)
     if matching.isEmpty():
         log.warning("No rows match %s; nothing is exported", filters)
