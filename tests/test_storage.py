@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, frame, settings, stored_text
 from zonelens.errors import InputError
-from zonelens.session import materialize, shared_folder
+from zonelens.lineage import materialize, shared_folder
 from zonelens.sources import formats
 from zonelens.sources.stored import Outputs, StoredTable, read_stored
 

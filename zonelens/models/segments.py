@@ -10,8 +10,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonelens.lineage import checkpoint
 from zonelens.models.profiles import domain_profiles
-from zonelens.session import checkpoint
 
 _FEATURES = ("address", "mail", "text", "dnssec", "pages", "subdomains", "age")
 

@@ -12,8 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelens.session import checkpoint
-from zonelens.sources import files
+from zonelens import files
+from zonelens.lineage import checkpoint
 from zonelens.sources.stored import BASE, next_part, require_parts
 
 

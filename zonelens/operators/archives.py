@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from zonelens.session import checkpoint, task_function
+from zonelens.lineage import checkpoint
+from zonelens.session import task_function
 
 BLOCK_CHARACTERS = 1 << 20
 _BLOCK_COLUMNS = "member_no int, member string, first_line_no bigint, text string, reason string"

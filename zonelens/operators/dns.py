@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from zonelens.functions import dns
 from zonelens.functions.names import canonical_host
 from zonelens.functions.text import is_filled, or_empty, sorted_list
+from zonelens.lineage import checkpoint
 from zonelens.operators.graph.chains import follow_chains
 from zonelens.operators.history import versions
 from zonelens.operators.keyed import join_lookup, latest
 from zonelens.operators.registrations import current
-from zonelens.session import checkpoint
 
 LOOKUP_ORDER = ("looked_up_at", "lookup_id")
 

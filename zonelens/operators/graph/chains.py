@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonelens.lineage import checkpoint, materialize, measured
 from zonelens.operators.keyed import join_lookup
-from zonelens.session import checkpoint, materialize, measured
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonelens.lineage import checkpoint
 from zonelens.operators.keyed import join_lookup
-from zonelens.session import checkpoint, task_function
+from zonelens.session import task_function
 
 CHUNK_EDGES = 1_000_000
 

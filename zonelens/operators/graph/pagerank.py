@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelens.errors import require_positive
+from zonelens.lineage import checkpoint, measured
 from zonelens.operators.keyed import join_lookup
-from zonelens.session import checkpoint, measured
 
 EDGES_PER_SHARD = 100_000
 

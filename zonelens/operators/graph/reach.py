@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonelens.lineage import checkpoint, materialize, measured
 from zonelens.operators.keyed import join_lookup
-from zonelens.session import checkpoint, materialize, measured, task_function
+from zonelens.session import task_function
 
 LINKS_PER_TASK = 500_000
 

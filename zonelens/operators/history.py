@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonelens.lineage import checkpoint
 from zonelens.operators.ordering import Sequences
-from zonelens.session import checkpoint
 
 
 def versions(observations: DataFrame, key: str, order: Sequence[str], tracked: Sequence[str]) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelens.functions import dns
+from zonelens.lineage import checkpoint
 from zonelens.operators.dns import LOOKUP_ORDER, current_records
 from zonelens.operators.domain_list import listed_domains
 from zonelens.operators.graph.components import connected_components
 from zonelens.operators.keyed import join_lookup
-from zonelens.session import checkpoint
 
 
 def shared_addresses(lookups: DataFrame) -> DataFrame:

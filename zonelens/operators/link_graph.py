@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from zonelens.functions import urls
 from zonelens.functions.columns import computed_once
 from zonelens.functions.names import ancestors
+from zonelens.lineage import checkpoint
 from zonelens.operators.domain_list import list_entries
 from zonelens.operators.graph.pagerank import pagerank
 from zonelens.operators.keyed import join_lookup
-from zonelens.session import checkpoint
 
 RANK_ITERATIONS = 20
 DAMPING = 0.85

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from zonelens.functions import dns
 from zonelens.functions.columns import computed_once
 from zonelens.functions.names import without_root_dot
+from zonelens.lineage import checkpoint
 from zonelens.operators.dns import current_records
-from zonelens.session import checkpoint
 
 # The DMARC policies of RFC 7489, and those of them that keep forged mail out of inboxes.
 DMARC_POLICIES = ("none", "quarantine", "reject")

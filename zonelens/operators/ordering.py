@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from zonelens.errors import require_positive
 from zonelens.functions.documents import json_literal
+from zonelens.lineage import checkpoint
 from zonelens.operators.keyed import join_lookup
-from zonelens.session import checkpoint
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from zonelens.functions import dns, names, urls
 from zonelens.functions.columns import holds
+from zonelens.lineage import checkpoint
 from zonelens.operators.domain_list import list_entries, listed_domains
 from zonelens.operators.keyed import earliest, join_lookup
 from zonelens.operators.ordering import cut_batches, position_in_batch
-from zonelens.session import checkpoint
 
 LOOKUP_BATCH_SIZE = 50_000
 SCAN_BATCH_SIZE = 5_000

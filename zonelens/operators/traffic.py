@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from zonelens.errors import require_positive
 from zonelens.functions import rdap
 from zonelens.functions.dates import epoch_seconds
+from zonelens.lineage import checkpoint
 from zonelens.operators.keyed import join_lookup
 from zonelens.operators.ordering import Sequences, number_rows
 from zonelens.operators.registrations import REQUEST_ORDER
-from zonelens.session import checkpoint
 
 # After this many rate-limited replies, requests go through the proxy.
 SWITCH_THRESHOLD = 15

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonelens.lineage import checkpoint
 from zonelens.operators import crawl, link_graph, page_links
 from zonelens.operators.crawl import MAX_DEPTH, MAX_PAGES
 from zonelens.operators.domain_list import listed_domains
 from zonelens.operators.keyed import join_lookup
-from zonelens.session import checkpoint
 from zonelens.sources.formats import TEXT
 from zonelens.sources.stored import Outputs
 from zonelens.sources.tables import read_table

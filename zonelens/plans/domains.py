@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonelens.lineage import checkpoint
 from zonelens.operators import domain_list
-from zonelens.session import checkpoint
 from zonelens.sources.stored import Outputs
 from zonelens.sources.tables import read_table
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonelens.lineage import checkpoint
 from zonelens.operators import archives, csv_loading, directory, domain_list, page_links
 from zonelens.operators.keyed import earliest
 from zonelens.operators.ordering import number_rows
-from zonelens.session import checkpoint
 from zonelens.sources import folders
 from zonelens.sources.formats import CSV, TEXT
 from zonelens.sources.stored import Outputs

@@ -6,9 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonelens.lineage import checkpoint
 from zonelens.models import page_risk, segments, site_size, throttling
 from zonelens.models.training import ranking_quality, store_model
-from zonelens.session import checkpoint
 from zonelens.sources.stored import Outputs
 from zonelens.sources.tables import read_table
 

@@ -9,8 +9,8 @@ from zonelens.operators import registrars, registrations
 from zonelens.operators.domain_list import listed_domains
 from zonelens.operators.ordering import cut_batches, number_rows
 from zonelens.operators.queues import LOOKUP_BATCH_SIZE
-from zonelens.operators.resume import BATCHES_PER_COMMIT, save_in_batches
 from zonelens.sources.formats import CSV
+from zonelens.sources.resume import BATCHES_PER_COMMIT, save_in_batches
 from zonelens.sources.stored import Outputs
 from zonelens.sources.tables import read_table
 

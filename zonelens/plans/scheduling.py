@@ -10,8 +10,8 @@ from zonelens.functions.names import tld
 from zonelens.operators import directory, queues, subdomains, traffic
 from zonelens.operators.domain_list import list_entries
 from zonelens.operators.queues import LOOKUP_BATCH_SIZE, SCAN_BATCH_SIZE
-from zonelens.operators.resume import read_mark
 from zonelens.sources.formats import LENIENT_TEXT
+from zonelens.sources.resume import read_mark
 from zonelens.sources.stored import Outputs, StoredTable
 from zonelens.sources.tables import read_table
 

@@ -8,7 +8,7 @@ from zonelens.operators import subdomains
 from zonelens.operators.domain_list import listed_domains
 from zonelens.operators.ordering import cut_batches
 from zonelens.operators.queues import LOOKUP_BATCH_SIZE
-from zonelens.operators.resume import BATCHES_PER_COMMIT, save_in_batches
+from zonelens.sources.resume import BATCHES_PER_COMMIT, save_in_batches
 from zonelens.sources.stored import Outputs
 from zonelens.sources.tables import read_table
 

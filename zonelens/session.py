@@ -1,22 +1,12 @@
-"""Session settings, and the shared folder in which jobs cut their lineage."""
+"""The Spark session, and what its executors are sent."""
 
 from __future__ import annotations
 
 import sys
-import tempfile
-import uuid
 from collections.abc import Callable, Mapping
-from typing import Any, TypeVar
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-
-from zonelens.errors import InputError
-from zonelens.sources import files
-
-Result = TypeVar("Result")
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -42,48 +32,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise InputError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="zonelens-")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of an unused folder inside the shared folder."""
-    return f"{shared_folder(spark)}/zonelens/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, so that several readers see the same rows."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Write `rows` as Parquet to a new shared folder, which lasts as long as the application, and read them back.
-
-    Unlike a checkpoint this tells the planner their real size, which loops need to choose their joins.
-    """
-    spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    files.remove_at_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def measured(write: Callable[[DataFrame], Result], rows: DataFrame, aggregate: Column) -> tuple[Result, Any]:
-    """`write(rows)`, and the value of `aggregate` over them, which is taken along the way instead of in another job."""
-    observation = Observation()
-    result = write(rows.observe(observation, aggregate.alias("value")))
-    return result, observation.get["value"]
-
-
 def task_function(function: Callable) -> Callable:
     """Ship a function's code with each task, so that executors need not have the package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

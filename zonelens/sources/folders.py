@@ -6,8 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonelens import files
 from zonelens.functions.columns import ColumnOrName
-from zonelens.sources import files
 from zonelens.sources.stored import current_parts
 
 

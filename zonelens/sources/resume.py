@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zonelens.errors import require_positive
 from zonelens.functions.text import parse_count
-from zonelens.session import checkpoint, materialize
+from zonelens.lineage import checkpoint, materialize
 from zonelens.sources.stored import Outputs, StoredTable
 
 log = logging.getLogger(__name__)

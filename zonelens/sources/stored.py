@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from zonelens import files
 from zonelens.errors import InputError
-from zonelens.session import measured, new_folder
-from zonelens.sources import files
+from zonelens.lineage import measured, new_folder
 from zonelens.sources.formats import PARQUET, FileFormat
 
 log = logging.getLogger(__name__)

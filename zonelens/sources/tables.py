@@ -11,8 +11,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonelens import files
 from zonelens.errors import InputError
-from zonelens.sources import files
 from zonelens.sources.stored import as_struct, current_parts
 
 _RULE_RESULTS = "array<struct<rule_id: string, impact: string, tags: array<string>, node_count: int>>"

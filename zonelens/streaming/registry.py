@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from zonelens.errors import require_positive
 from zonelens.functions import rdap
 from zonelens.functions.columns import holds
+from zonelens.lineage import checkpoint
 from zonelens.operators import registrations, traffic
 from zonelens.operators.keyed import earliest, join_lookup
 from zonelens.operators.registrations import REQUEST_ORDER, TRACKED_FIELDS
-from zonelens.session import checkpoint
 from zonelens.sources.stored import Outputs
 from zonelens.sources.tables import stream_table
 from zonelens.streaming.runner import BYTES_PER_BATCH, UpsertTable, catch_up, maintain, to_files, to_function
