@@ -65,6 +65,13 @@ def test_csv_files_load_by_column_name_even_when_split(spark, data_dir, tmp_path
     assert shown == sorted(shown, key=lambda domain: (not domain.endswith(".nl"), domain))
 
 
+def test_a_stray_quote_costs_only_its_own_record(spark, tmp_path):
+    # Damage made up for the test.
+    (tmp_path / "a.csv").write_text('domain,tld\nstr"ay.nl,nl\nkept.nl,"two\nlines"\nlast.nl,nl')
+    table = intake.raw_table_load(spark, str(tmp_path))
+    assert bag(table.select("domain", "tld")) == bag([("kept.nl", "two\nlines"), ("last.nl", "nl")])
+
+
 def test_loading_again_replaces_the_table(spark, tmp_path):
     folder = tmp_path / "links"
     folder.mkdir()

@@ -11,6 +11,17 @@ from zonelens.functions.text import null_if_empty, trim
 _FIRST_RECORD = r'\A(?:\r?\n)*+((?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?)*+)'
 _FIELD = r'((?:[^",]++|"[^"]*+")*+),'
 
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_SOUND_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_OPENS_BREAK = rf'(?:{_SOUND_FIELD},)*+"{_QUOTED_TEXT}'
+_CLOSES_BREAK = rf'{_QUOTED_TEXT}"(?:,{_SOUND_FIELD})*+\r?'
+
+
+def borders_line_break(line: ColumnOrName) -> Column:
+    """Whether a line is the first or the last of a record of several lines. A stray quote within a field is neither."""
+    has_odd_quotes = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    return has_odd_quotes & as_column(line).rlike(rf"\A(?:{_OPENS_BREAK}|{_CLOSES_BREAK})\z")
+
 
 def first_record(content: ColumnOrName) -> Column:
     """The first record of a file, skipping empty lines; null if there is none."""

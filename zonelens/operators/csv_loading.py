@@ -34,18 +34,18 @@ def audit_headers(files: DataFrame, key: str = "domain") -> DataFrame:
 def join_records(lines: DataFrame) -> DataFrame:
     """Turn LF-separated lines from `read_lines` into (file_name, place, record), skipping empty lines.
 
-    A line with an odd number of quotes opens or closes a quoted line break, so counting such lines tells which
-    lines belong together, also across the splits of a file. `place` orders a file's records.
+    A line lies inside a longer record if an odd number of such records' first and last lines came before it. They
+    are counted across the splits of a file, so a large file is never read by one task. `place` orders its records.
     """
-    toggles = (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2 == 1
+    is_border = delimited.borders_line_break("line")
     order = ("split_start", "line_id")
-    counted = Sequences.in_slices(lines, ["file_name"], order).with_count_before("seen", toggles).rows()
+    counted = Sequences.in_slices(lines, ["file_name"], order).with_count_before("borders", is_border).rows()
     placed = counted.withColumn("place", F.struct(*order))
 
-    is_whole = ~toggles & (F.col("seen") % 2 == 0)
+    is_whole = ~is_border & (F.col("borders") % 2 == 0)
     joined = (
         placed.where(~is_whole)
-        .groupBy("file_name", F.expr("seen div 2").alias("record_no"))
+        .groupBy("file_name", F.expr("borders div 2").alias("record_no"))
         .agg(F.sort_array(F.collect_list(F.struct("place", "line"))).alias("parts"))
         .select("file_name", F.col("parts")[0].place.alias("place"), F.array_join("parts.line", "\n").alias("line"))
     )

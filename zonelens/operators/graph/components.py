@@ -45,12 +45,12 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 def _roots_per_node(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     """Each node's `roots`, at most one per chunk, and the lowest-ranked of them as `component`."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_contract_chunk, _chunks(batches, chunk_edges))
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_roots_in_chunk, _chunks(batches, chunk_edges))
 
     ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ("a", "b")))
     # Sorting fixes the chunks, so a task that is run again after a failure gives the same roots.
-    rooted = ranked.sortWithinPartitions("a", "b").mapInArrow(task_function(contract), "node string, root string")
+    rooted = ranked.sortWithinPartitions("a", "b").mapInArrow(task_function(merge), "node string, root string")
     roots = rooted.groupBy("node").agg(F.collect_set("root").alias("roots"))
     lowest = F.array_min(F.transform("roots", lambda root: F.struct(F.xxhash64(F.lit(seed), root), root.alias("root"))))
     return roots.withColumn("component", lowest.root)
@@ -69,7 +69,8 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
-def _contract_chunk(edges: pa.Table) -> pa.RecordBatch:
+def _roots_in_chunk(edges: pa.Table) -> pa.RecordBatch:
+    """Each node of a chunk with the lowest-ranked node that the chunk's edges connect it to."""
     ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
     codes = ends.indices.to_numpy()
     ranks = np.empty(len(ends.dictionary), np.int64)
@@ -78,6 +79,7 @@ def _contract_chunk(edges: pa.Table) -> pa.RecordBatch:
     nodes = ends.dictionary.take(by_rank)
     a, b = np.split(np.argsort(by_rank)[codes], 2)
 
+    # Nodes are now numbered by rank. Hang each root below its lowest neighbour, flatten the trees, and repeat.
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))

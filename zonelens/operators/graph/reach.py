@@ -93,11 +93,11 @@ def _follow(links: DataFrame, frontier: DataFrame, reached: DataFrame) -> DataFr
 def _finish_in_tasks(
     links: DataFrame, frontier: DataFrame, reached: DataFrame, depth: int, max_depth: int | None
 ) -> DataFrame:
-    """The pages beyond a frontier at `depth`. Only links to pages not yet reached can still matter."""
-    remaining = links.join(reached.withColumnRenamed("url", "target"), ["domain", "target"], "left_anti")
+    """The pages beyond a frontier at `depth`. Only links to pages not yet reached matter, and only their sources."""
+    remaining = materialize(links.join(reached.withColumnRenamed("url", "target"), ["domain", "target"], "left_anti"))
+    starts = frontier.join(remaining.withColumnRenamed("source", "url"), ["domain", "url"], "left_semi").drop("depth")
     buckets = links.sparkSession.sparkContext.defaultParallelism
-    further = None if max_depth is None else max_depth - depth
-    found = _search_in_tasks(remaining, frontier.drop("depth"), buckets, further)
+    found = _search_in_tasks(remaining, starts, buckets, None if max_depth is None else max_depth - depth)
     return found.where(F.col("depth") > 0).withColumn("depth", F.col("depth") + depth)
 
 
@@ -117,9 +117,12 @@ def _breadth_first(links: pa.Table, max_depth: int | None) -> pa.Table:
         texts = pa.chunked_array([chunk for column in columns for chunk in column.cast(pa.large_string()).chunks])
         return pc.dictionary_encode(texts.combine_chunks(), null_encoding="encode").indices.to_numpy().astype(np.int64)
 
+    # Number the pages, a page being a site and a URL. Targets come first, so a page's first row has it as target.
     pages = codes(links["domain"], links["domain"]) << 32 | codes(links["target"], links["source"])
     _, first_row, page_numbers = np.unique(pages, return_index=True, return_inverse=True)
     target, source = np.split(page_numbers, 2)
+
+    # The targets of page p are neighbours[offset[p] : offset[p] + degree[p]].
     neighbours = target[np.argsort(source)]
     degree = np.bincount(source, minlength=len(first_row))
     offset = np.cumsum(degree) - degree

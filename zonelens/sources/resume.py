@@ -47,10 +47,12 @@ def save_in_batches(
     commit_no = F.expr(f"(batch_no - 1) div {batches_per_commit:d}")
     open_work = _without_finished_batches(work, ledger).select("domain", "batch_no", commit_no.alias("commit_no"))
     commits = sorted(row.commit_no for row in open_work.select("commit_no").distinct().collect())
+    if not commits:
+        return table.read()
+
     # The observations are worked through once; each commit then reads only its own share.
     staged = _with_results(open_work, results, table.read())
     staged = materialize(staged.repartition("batch_no"), "commit_no") if len(commits) > 1 else checkpoint(staged)
-
     for done, commit in enumerate(commits, 1):
         share = staged.where(F.col("commit_no") == commit)
         table.append(share.where(F.col("result").isNotNull()).select("domain", "result.*"))
