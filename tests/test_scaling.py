@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.support import MANY_PARTITIONS, final_plan, settings
 from zonelens.functions import rdap
-from zonelens.operators import crawl, traffic
-from zonelens.operators.keyed import join_lookup, latest
+from zonelens.operators import catalog, crawl, traffic
+from zonelens.operators.keyed import broadcast_if_small, join_lookup, latest
 from zonelens.operators.ordering import Sequences
 from zonelens.plans import dns, registry, scheduling
 from zonelens.sources.tables import read_table
@@ -42,6 +42,20 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
         assert largest_share(join_lookup(rows, totals, ["key"])) < 0.15
 
 
+def test_a_lookup_is_broadcast_only_within_its_measured_bound(spark):
+    rows = with_hot_key(spark)
+    totals = rows.groupBy("key").count()
+    with settings(spark, AS_IF_LARGE):
+        assert "Broadcast" in final_plan(join_lookup(rows, broadcast_if_small(totals, max_bytes=100_000), ["key"]))
+        assert "Broadcast" not in final_plan(join_lookup(rows, broadcast_if_small(totals, max_bytes=10_000), ["key"]))
+
+
+def test_an_export_of_a_single_tld_stays_spread_over_tasks(spark):
+    rows = with_hot_key(spark).selectExpr("string(id) AS domain", "IF(id >= 0, 'nl', '') AS tld", "x")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert largest_share(catalog.with_site_counts(rows)) < 0.15
+
+
 def test_a_hot_key_is_split_in_running_aggregates(spark):
     with settings(spark, AS_IF_LARGE):
         counted = Sequences.of(with_hot_key(spark), ["key"], ["id"]).with_count_before("earlier", F.lit(True)).rows()
@@ -61,7 +75,7 @@ def test_the_crawl_budget_is_cut_before_the_shuffle(spark, tiny_dir):
 
 
 def test_bursts_are_found_by_a_window_over_slots_not_requests(spark, tiny_dir):
-    bursts = traffic.group_bursts(read_table(spark, tiny_dir, "rdap_responses"))
+    bursts = traffic.burst_starts(read_table(spark, tiny_dir, "rdap_responses"))
     bursts.collect()
     assert re.search(r"(?s)Window \[lag.*HashAggregate\(keys=\[registry#\d+, slot", final_plan(bursts))
 

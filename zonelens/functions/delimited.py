@@ -9,10 +9,9 @@ from zonelens.functions.columns import ColumnOrName, as_column
 from zonelens.functions.text import null_if_empty, trim
 
 _FIRST_RECORD = r'\A(?:\r?\n)*+((?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?)*+)'
-_FIELD = r'((?:[^",]++|"[^"]*+")*+),'
-
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _SOUND_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_NEXT_FIELD = rf'\G"?+((?<="){_QUOTED_TEXT}(?=")|[^",]*+(?=,))"?,'
 _OPENS_BREAK = rf'(?:{_SOUND_FIELD},)*+"{_QUOTED_TEXT}'
 _CLOSES_BREAK = rf'{_QUOTED_TEXT}"(?:,{_SOUND_FIELD})*+\r?'
 
@@ -29,16 +28,11 @@ def first_record(content: ColumnOrName) -> Column:
 
 
 def fields(record: ColumnOrName) -> Column:
-    """The unquoted fields of one record."""
+    """The unquoted fields of one record, up to the first with broken quoting."""
     record = as_column(record)
-    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G{_FIELD}"), 1)
-    return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    quoted = field.startswith('"') & field.endswith('"')
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    unescaped = F.transform(inner, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(record.contains('""'), unescaped).when(record.contains('"'), inner).otherwise(F.split(record, ","))
 
 
 def column_names(header: ColumnOrName) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelens.functions.text import is_filled, or_empty, parse_count, trim
-from zonelens.operators.keyed import earliest, join_lookup, latest
+from zonelens.operators.keyed import broadcast_if_small, earliest, join_lookup, latest
 from zonelens.operators.ordering import Sequences
 
 # The columns by which exports can be filtered.
@@ -47,7 +47,8 @@ def matching_rows(catalog: DataFrame, filters: Mapping[str, str | None], ignore_
 
 def with_site_counts(rows: DataFrame) -> DataFrame:
     """Add `site_count`, the distinct domains among the rows with the same `tld`. Null TLDs form one group."""
-    return join_lookup(rows, rows.groupBy("tld").agg(F.count_distinct("domain").alias("site_count")), ["tld"])
+    site_counts = rows.groupBy("tld").agg(F.count_distinct("domain").alias("site_count"))
+    return join_lookup(rows, broadcast_if_small(site_counts), ["tld"])
 
 
 def facet_counts(catalog: DataFrame) -> DataFrame:

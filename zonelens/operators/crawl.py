@@ -13,9 +13,10 @@ from zonelens.functions import urls
 from zonelens.functions.columns import holds, length_or_zero
 from zonelens.functions.names import tld
 from zonelens.functions.text import trim
+from zonelens.lineage import checkpoint
 from zonelens.operators.catalog import finished_rows
 from zonelens.operators.graph.reach import shortest_depths
-from zonelens.operators.keyed import join_lookup, latest
+from zonelens.operators.keyed import broadcast_if_small, join_lookup, latest
 
 MAX_DEPTH = 5
 MAX_PAGES = 300
@@ -146,7 +147,7 @@ def compare_crawlers(logs: DataFrame, links: DataFrame) -> DataFrame:
 def pages_per_host(pages: DataFrame) -> DataFrame:
     """From any rows with a `url`: each web host with its distinct URLs and the number of hosts in its TLD."""
     host = F.lower(F.regexp_extract("url", r"(?i)\Ahttps?://([^/?#:]*)", 1))
-    hosts = (
+    hosts = checkpoint(
         pages.select(trim("url").alias("url"))
         .withColumn("host", host)
         .where(F.col("host") != "")
@@ -154,4 +155,5 @@ def pages_per_host(pages: DataFrame) -> DataFrame:
         .agg(F.count_distinct("url").alias("pages_count"))
         .select("host", tld("host").alias("tld"), "pages_count")
     )
-    return join_lookup(hosts, hosts.groupBy("tld").agg(F.count("*").alias("site_count")), ["tld"])
+    site_counts = hosts.groupBy("tld").agg(F.count("*").alias("site_count"))
+    return join_lookup(hosts, broadcast_if_small(site_counts), ["tld"])

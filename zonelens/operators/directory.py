@@ -9,6 +9,7 @@ from zonelens.functions.columns import computed_once, let
 from zonelens.functions.documents import is_json_object, parse_json
 from zonelens.functions.names import tld
 from zonelens.functions.text import or_empty, without_trailing
+from zonelens.operators.keyed import broadcast_if_small
 
 
 def parse_directories(fetches: DataFrame) -> DataFrame:
@@ -44,7 +45,8 @@ def registry_map(fetches: DataFrame) -> DataFrame:
 def link_registries(lookup: DataFrame, registries: DataFrame) -> DataFrame:
     """Join rows with `domain` and `tld` to the registry map and add `rdap_link`, '' where no registry is known."""
     prefixed = registries.withColumn("rdap_link", F.concat(without_trailing("rdap", "/"), F.lit("/domain/")))
-    return lookup.join(prefixed, "tld", "left").withColumn("rdap_link", or_empty(F.concat("rdap_link", "domain")))
+    joined = lookup.join(broadcast_if_small(prefixed), "tld", "left")
+    return joined.withColumn("rdap_link", or_empty(F.concat("rdap_link", "domain")))
 
 
 def unserved_tlds(entries: DataFrame, registries: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelens.lineage import checkpoint, materialize, measured
-from zonelens.operators.keyed import join_lookup
+from zonelens.operators.keyed import broadcast_if_small
 from zonelens.session import task_function
 
 LINKS_PER_TASK = 500_000
@@ -50,7 +50,7 @@ def shortest_depths(
     if not large_sites:
         return _search_in_tasks(links, start_pages(~is_large), buckets, max_depth)
 
-    large = materialize(sites.where(is_large).select("domain"))
+    large = broadcast_if_small(sites.where(is_large).select("domain"))
     small_links, large_links = (links.join(large, "domain", how) for how in ("left_anti", "left_semi"))
     return _search_in_tasks(small_links, start_pages(~is_large), buckets, max_depth).unionByName(
         _search_by_joins(large_links, start_pages(is_large), max_depth, enough_pages, links_per_task)
@@ -67,7 +67,7 @@ def _search_by_joins(
             return reached.unionByName(_finish_in_tasks(links, frontier, reached, depth, max_depth))
         if enough_pages is not None:
             unsatisfied = reached.groupBy("domain").count().where(F.col("count") < enough_pages)
-            frontier = materialize(join_lookup(frontier, unsatisfied, ["domain"], "left_semi"))
+            frontier = frontier.join(broadcast_if_small(unsatisfied), "domain", "left_semi")
         targets, followed = measured(materialize, _follow(links, frontier, reached), F.sum("links"))
         if not followed:
             break

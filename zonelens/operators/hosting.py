@@ -10,7 +10,7 @@ from zonelens.lineage import checkpoint
 from zonelens.operators.dns import LOOKUP_ORDER, current_records
 from zonelens.operators.domain_list import listed_domains
 from zonelens.operators.graph.components import connected_components
-from zonelens.operators.keyed import join_lookup
+from zonelens.operators.keyed import broadcast_if_small, join_lookup
 
 
 def shared_addresses(lookups: DataFrame) -> DataFrame:
@@ -50,8 +50,7 @@ def clusters(lines: DataFrame, lookups: DataFrame) -> DataFrame:
         .withColumn("node", F.array_min("records"))
     )
     networks = connected_components(hosted.select(F.col("node").alias("a"), F.explode("records").alias("b")))
-    members = join_lookup(hosted, networks, ["node"], "left").select(
-        "domain", F.coalesce("component", "node").alias("network")
-    )
+    network = F.coalesce("component", "node").alias("network")
+    members = checkpoint(join_lookup(hosted, networks, ["node"], "left").select("domain", network))
     groups = members.groupBy("network").agg(F.min("domain").alias("cluster"), F.count("*").alias("cluster_size"))
-    return join_lookup(members, groups, ["network"]).drop("network")
+    return join_lookup(members, broadcast_if_small(groups), ["network"]).drop("network")

@@ -7,6 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonelens.lineage import checkpoint, measured
+
+BROADCAST_BYTES = 32 << 20
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Per key, the whole row that is highest in `order`. Each task shuffles at most one row per key."""
@@ -35,3 +39,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute a lookup now, and mark it for broadcast if its measured size is at most `max_bytes`.
+
+    Use this where there may be very few keys. Adaptive execution would find out only after it has shuffled the
+    other side, and would then read that with no more tasks than there are keys.
+    """
+    lookup, size = measured(checkpoint, lookup, F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns)))))
+    return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup

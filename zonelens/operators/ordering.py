@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from zonelens.errors import require_positive
 from zonelens.functions.documents import json_literal
 from zonelens.lineage import checkpoint
-from zonelens.operators.keyed import join_lookup
+from zonelens.operators.keyed import broadcast_if_small, join_lookup
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
@@ -116,4 +116,4 @@ def rank_by_count(rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame
             F.sum(F.col("_ties") * F.col(count)).over(everything).alias("total"),
         )
     )
-    return join_lookup(rows, ranks, [*keys, count])
+    return join_lookup(rows, broadcast_if_small(ranks), [*keys, count])

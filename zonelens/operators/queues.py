@@ -12,7 +12,7 @@ from zonelens.functions import dns, names, urls
 from zonelens.functions.columns import holds
 from zonelens.lineage import checkpoint
 from zonelens.operators.domain_list import list_entries, listed_domains
-from zonelens.operators.keyed import earliest, join_lookup
+from zonelens.operators.keyed import broadcast_if_small, earliest, join_lookup
 from zonelens.operators.ordering import cut_batches, position_in_batch
 
 LOOKUP_BATCH_SIZE = 50_000
@@ -31,7 +31,8 @@ def registry_queue(
     entries = links.select("rdap_link", "domain", "tld", "line_no", "entry_no")
     linked = cut_batches(entries, ["line_no", "entry_no"], batch_size).where(F.col("rdap_link") != "")
     if priority_gate:
-        linked = linked.join(linked.where(is_priority).select("batch_no").distinct(), "batch_no", "left_semi")
+        open_batches = broadcast_if_small(linked.where(is_priority).select("batch_no").distinct())
+        linked = linked.join(open_batches, "batch_no", "left_semi")
     due = join_lookup(linked, done.select("domain").distinct(), ["domain"], "left_anti")
     order = [*([~is_priority] if priority_first else []), "line_no", "entry_no"]
     return earliest(due, ["rdap_link"], ["batch_no", *order]).select(

@@ -11,7 +11,7 @@ from zonelens.errors import require_positive
 from zonelens.functions import rdap
 from zonelens.functions.dates import epoch_seconds
 from zonelens.lineage import checkpoint
-from zonelens.operators.keyed import join_lookup
+from zonelens.operators.keyed import broadcast_if_small, join_lookup
 from zonelens.operators.ordering import Sequences, number_rows
 from zonelens.operators.registrations import REQUEST_ORDER
 
@@ -107,23 +107,11 @@ def hourly_health(responses: DataFrame) -> DataFrame:
 
 
 def group_bursts(requests: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
-    """Group each registry's distinct requests into bursts; a pause longer than `gap_seconds` starts a new one.
-
-    Time is cut into slots as long as the gap. All requests of one slot belong to one burst, so the window runs
-    over slots, whose number depends on the calendar and not on how busy a registry is.
-    """
+    """Group each registry's distinct requests into bursts; a pause longer than `gap_seconds` starts a new one."""
     require_positive(gap_seconds=gap_seconds)
-    slotted = requests.withColumn("slot", F.floor(epoch_seconds("requested_at") / gap_seconds).cast("bigint"))
-    in_time = Window.partitionBy("registry").orderBy("slot")
-    continues = F.col("first_at") <= F.lag("last_at").over(in_time) + F.make_dt_interval(secs=F.lit(gap_seconds))
-    burst_of_slot = (
-        slotted.groupBy("registry", "slot")
-        .agg(F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at"))
-        .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first_at")))
-        .select("registry", "slot", F.max("opens_at").over(in_time).alias("first_at"))
-    )
+    starts = broadcast_if_small(burst_starts(requests, gap_seconds))
     return (
-        join_lookup(slotted, burst_of_slot, ["registry", "slot"])
+        join_lookup(requests.withColumn("slot", _slot(gap_seconds)), starts, ["registry", "slot"])
         .groupBy("registry", "first_at")
         .agg(
             F.max("requested_at").alias("last_at"),
@@ -131,3 +119,24 @@ def group_bursts(requests: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> D
             F.count_distinct("domain").alias("domains"),
         )
     )
+
+
+def burst_starts(requests: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
+    """Per `registry` and `slot` of time with a request, the moment `first_at` at which its burst began.
+
+    A slot is as long as the gap, so all its requests belong to one burst. The window thus runs over slots, whose
+    number depends on the calendar and not on how busy a registry is.
+    """
+    in_time = Window.partitionBy("registry").orderBy("slot")
+    continues = F.col("first_at") <= F.lag("last_at").over(in_time) + F.make_dt_interval(secs=F.lit(gap_seconds))
+    return (
+        requests.withColumn("slot", _slot(gap_seconds))
+        .groupBy("registry", "slot")
+        .agg(F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at"))
+        .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first_at")))
+        .select("registry", "slot", F.max("opens_at").over(in_time).alias("first_at"))
+    )
+
+
+def _slot(seconds: int) -> Column:
+    return F.floor(epoch_seconds("requested_at") / seconds).cast("bigint")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zonelens.lineage import checkpoint
 from zonelens.operators import archives, csv_loading, directory, domain_list, page_links
-from zonelens.operators.keyed import earliest
+from zonelens.operators.keyed import broadcast_if_small, earliest
 from zonelens.operators.ordering import number_rows
 from zonelens.sources import folders
 from zonelens.sources.formats import CSV, TEXT
@@ -108,7 +108,7 @@ def raw_table_load(
     outputs = Outputs(spark, out_dir)
     lines = folders.read_lines(spark, data_dir, line_end="\n")
     records = checkpoint(csv_loading.join_records(lines))
-    headers = checkpoint(csv_loading.read_headers(records, "domain"))
+    headers = broadcast_if_small(csv_loading.read_headers(records, "domain"))
     rows, bad_records = csv_loading.match_columns(records, headers, LINK_COLUMNS)
 
     bad_files = csv_loading.rejected_files(folders.file_names(lines), headers)

@@ -10,7 +10,7 @@ from zonelens.functions import rdap
 from zonelens.functions.columns import holds
 from zonelens.lineage import checkpoint
 from zonelens.operators import registrations, traffic
-from zonelens.operators.keyed import earliest, join_lookup
+from zonelens.operators.keyed import broadcast_if_small, earliest, join_lookup
 from zonelens.operators.registrations import REQUEST_ORDER, TRACKED_FIELDS
 from zonelens.sources.stored import Outputs
 from zonelens.sources.tables import stream_table
@@ -125,7 +125,7 @@ def stream_throttle_bursts(
 def _regroup_bursts(bursts: DataFrame, arrived: DataFrame, limited: DataFrame, gap_seconds: int) -> DataFrame:
     first_arrivals = arrived.groupBy("registry").agg(F.min("requested_at").alias("arrival"))
     touched = F.col("last_at") + F.make_dt_interval(secs=F.lit(gap_seconds)) >= F.col("arrival")
-    horizons = checkpoint(
+    horizons = broadcast_if_small(
         first_arrivals.join(bursts, "registry", "left")
         .groupBy("registry")
         .agg(F.min(F.least("arrival", F.when(touched, F.col("first_at")))).alias("since"))
