@@ -6,11 +6,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelens.functions.columns import length_or_zero
 from zonelens.models.training import fit_classifier, with_risk
 from zonelens.operators.keyed import latest
 from zonelens.operators.page_checks import RULES, count_faults
-from zonelens.operators.scans import current_scans
+from zonelens.operators.scans import current_scans, rule_count
 
 # A site is poor from this many violated rules on.
 POOR_FROM = 3
@@ -24,7 +23,7 @@ def examples(snapshots: DataFrame, attempts: DataFrame) -> DataFrame:
     order = ("fetched_at", "snapshot_id")
     faults = count_faults(snapshots.where(F.col("html").isNotNull()).select("domain", *order, "html"))
     features = latest(faults, ["domain"], order).select("domain", *(F.log1p(rule).alias(rule) for rule in RULES))
-    labels = current_scans(attempts, poor=length_or_zero("result.violations") >= POOR_FROM)
+    labels = current_scans(attempts, poor=rule_count("violations") >= POOR_FROM)
     return features.withColumn("held_out", F.length("domain") % 3 == 0).join(labels, "domain", "left")
 
 

@@ -61,13 +61,21 @@ def good_documents(responses: DataFrame) -> DataFrame:
     return answers.where(F.col("document").isNotNull())
 
 
+def good_responses(responses: DataFrame) -> DataFrame:
+    """The good responses, with their bodies checked but not parsed."""
+    return _checked_answers(responses).where("sound").drop("sound")
+
+
 def bad_bodies(responses: DataFrame) -> DataFrame:
     """The distinct responses that claim success but whose body is not one JSON object."""
-    checked = responses.where(rdap.is_answered()).select("*", computed_once(is_json_object("body")).alias("sound"))
-    bad = checked.where(~F.col("sound")).select("request_id", "requested_at", "domain", "registry", "body")
+    bad = _checked_answers(responses).where(~F.col("sound")).select(*REQUEST_ORDER, "domain", "registry", "body")
     return bad.dropDuplicates(["request_id"]).withColumn("reason", F.lit("not one JSON object"))
 
 
+def _checked_answers(responses: DataFrame) -> DataFrame:
+    return responses.where(rdap.is_answered()).select("*", computed_once(is_json_object("body")).alias("sound"))
+
+
 def extract(responses: DataFrame, **fields: Field) -> DataFrame:
     """The given fields of every good response, beside `domain`, `requested_at` and `request_id`."""
     document = F.col("document")

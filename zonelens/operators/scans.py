@@ -32,13 +32,18 @@ def _rules(list_name: str) -> Column:
     return F.coalesce(F.col("result")[list_name], F.array())
 
 
+def rule_count(list_name: str) -> Column:
+    """The length of one of a result's lists, 0 if null. Counting one field lets the scan skip the others."""
+    return length_or_zero(f"result.{list_name}.node_count")
+
+
 def scan_results(attempts: DataFrame) -> DataFrame:
     """Each finished scan: the counts of its first success, or else the error of its last allowed attempt."""
     succeeded = F.col("result").isNotNull()
     outcomes = attempts.select(
         *SCAN_KEYS,
         *ATTEMPT_ORDER,
-        *(F.when(succeeded, length_or_zero(f"result.{rules}")).alias(name) for name, rules in COUNT_COLUMNS.items()),
+        *(F.when(succeeded, rule_count(rules)).alias(name) for name, rules in COUNT_COLUMNS.items()),
         F.when(succeeded, SUCCEEDED).otherwise(FAILED).alias("a11y_status"),
         F.when(succeeded, "").otherwise(F.col("error")).alias("error"),
     )
@@ -120,7 +125,7 @@ def compare_registrars(attempts: DataFrame, responses: DataFrame) -> DataFrame:
     """Per current registrar ('' if unknown), how its scanned sites fare in their latest successful attempt."""
     sites = current_scans(
         attempts,
-        violations=length_or_zero("result.violations.impact"),
+        violations=rule_count("violations"),
         critical=holds(F.array_contains("result.violations.impact", "critical")),
     )
     return (

@@ -8,7 +8,7 @@ from zonelens.functions import rdap
 from zonelens.operators import bloom, sketches
 from zonelens.operators.domain_list import listed_domains
 from zonelens.sources.stored import Outputs
-from zonelens.sources.tables import read_table
+from zonelens.sources.tables import read_table, scan_table
 
 
 def approx_sites_per_tld(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ def approx_resume_filter(spark: SparkSession, data_dir: str, out_dir: str | None
 
     A domain without `maybe_done` is certainly due, so a restart needs to check only the others exactly.
     """
-    answered = read_table(spark, data_dir, "rdap_responses", parsed=False).where(rdap.is_answered())
+    answered = scan_table(spark, data_dir, "rdap_responses").where(rdap.is_answered())
     summary = Outputs(spark, out_dir).store("answered_filter", bloom.build_filter(answered, "domain"))
     listed = listed_domains(read_table(spark, data_dir, "domain_lines")).select("domain")
     return bloom.probe_filter(listed, "domain", summary, "maybe_done")

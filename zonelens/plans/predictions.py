@@ -10,7 +10,7 @@ from zonelens.lineage import checkpoint
 from zonelens.models import page_risk, segments, site_size, throttling
 from zonelens.models.training import ranking_quality, store_model
 from zonelens.sources.stored import Outputs
-from zonelens.sources.tables import read_table
+from zonelens.sources.tables import read_table, scan_table
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ def throttle_risk_model(
 ) -> DataFrame:
     """Learn when registries rate-limit requests, and test that on the requests from `hold_out_from` on."""
     outputs = Outputs(spark, out_dir)
-    responses = read_table(spark, data_dir, "rdap_responses", parsed=False)
+    responses = scan_table(spark, data_dir, "rdap_responses")
     requests = checkpoint(throttling.examples(responses, hold_out_from))
     model = store_model(spark, throttling.fit(requests), outputs.path("throttle_model"))
     scored = throttling.score(model, requests)

@@ -10,10 +10,11 @@ from zonelens.functions.names import tld
 from zonelens.operators import directory, queues, subdomains, traffic
 from zonelens.operators.domain_list import list_entries
 from zonelens.operators.queues import LOOKUP_BATCH_SIZE, SCAN_BATCH_SIZE
+from zonelens.operators.registrations import good_responses
 from zonelens.sources.formats import LENIENT_TEXT
 from zonelens.sources.resume import read_mark
 from zonelens.sources.stored import Outputs, StoredTable
-from zonelens.sources.tables import read_table
+from zonelens.sources.tables import read_table, scan_table
 
 
 def rdap_work_queue(
@@ -29,27 +30,27 @@ def rdap_work_queue(
     """
     entries = list_entries(read_table(spark, data_dir, "domain_lines")).withColumn("tld", tld("domain"))
     registries = directory.registry_map(read_table(spark, data_dir, "registry_bootstrap"))
-    done = read_table(spark, data_dir, "rdap_responses", parsed=False).where(rdap.is_good())
+    done = good_responses(read_table(spark, data_dir, "rdap_responses"))
     return queues.registry_queue(directory.link_registries(entries, registries), done, batch_size, nl_gate, nl_first)
 
 
 def dns_work_queue(spark: SparkSession, data_dir: str, batch_size: int = LOOKUP_BATCH_SIZE) -> DataFrame:
     """Plan the domains still due for DNS lookups, in three priority tiers per batch."""
     lines = read_table(spark, data_dir, "domain_lines")
-    return queues.dns_queue(lines, read_table(spark, data_dir, "dns_lookups"), batch_size)
+    return queues.dns_queue(lines, scan_table(spark, data_dir, "dns_lookups"), batch_size)
 
 
 def subdomain_work_queue(spark: SparkSession, data_dir: str, batch_size: int = LOOKUP_BATCH_SIZE) -> DataFrame:
     """Plan the domains still due for subdomain discovery: per batch .nl first, then alphabetically."""
     lines = read_table(spark, data_dir, "domain_lines")
-    return queues.subdomain_queue(lines, read_table(spark, data_dir, "subdomain_runs"), batch_size)
+    return queues.subdomain_queue(lines, scan_table(spark, data_dir, "subdomain_runs"), batch_size)
 
 
 def batch_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_size: int = 100) -> DataFrame:
     """Rebuild `finished_batches` and the `high_water_mark` of subdomain discovery from its saved runs."""
     outputs = Outputs(spark, out_dir)
     lines = read_table(spark, data_dir, "domain_lines")
-    batches = queues.batch_progress(lines, read_table(spark, data_dir, "subdomain_runs"), batch_size)
+    batches = queues.batch_progress(lines, scan_table(spark, data_dir, "subdomain_runs"), batch_size)
     outputs.store("finished_batches", batches.where("finished").select("batch_no"))
     _mark(outputs).replace(batches.agg(F.count_if("under_mark").cast("string").alias("batch_no")))
     return batches
@@ -66,7 +67,7 @@ def _mark(outputs: Outputs) -> StoredTable:
 
 def dns_probe_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the single DNS lookups still owed for every listed domain."""
-    return queues.open_probes(read_table(spark, data_dir, "domain_lines"), read_table(spark, data_dir, "dns_lookups"))
+    return queues.open_probes(read_table(spark, data_dir, "domain_lines"), scan_table(spark, data_dir, "dns_lookups"))
 
 
 def brute_force_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +85,13 @@ def rate_limit_switch(
     spark: SparkSession, data_dir: str, threshold: int = traffic.SWITCH_THRESHOLD, per_registry: bool = False
 ) -> DataFrame:
     """Tell for every registry request whether rate limiting had already forced the switch to the proxy."""
-    responses = read_table(spark, data_dir, "rdap_responses", parsed=False)
+    responses = scan_table(spark, data_dir, "rdap_responses")
     return traffic.mark_proxy_switch(responses, threshold, ["registry"] if per_registry else [])
 
 
 def proxy_rotation(spark: SparkSession, data_dir: str, routes: int = 3) -> DataFrame:
     """Spread the registry requests evenly over the routes, in turn."""
-    return traffic.rotate_routes(read_table(spark, data_dir, "rdap_responses", parsed=False), routes)
+    return traffic.rotate_routes(scan_table(spark, data_dir, "rdap_responses"), routes)
 
 
 def rdap_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,12 +112,12 @@ def registry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per TLD how far each collection stage has got through the list."""
-    lookups = read_table(spark, data_dir, "dns_lookups").withColumnRenamed("query_name", "domain")
+    lookups = scan_table(spark, data_dir, "dns_lookups").withColumnRenamed("query_name", "domain")
     done = {
-        "rdap_done": read_table(spark, data_dir, "rdap_responses", parsed=False).where(rdap.is_answered()),
-        "subdomains_done": read_table(spark, data_dir, "subdomain_runs").where(F.col("exit_code") == 0),
+        "rdap_done": scan_table(spark, data_dir, "rdap_responses").where(rdap.is_answered()),
+        "subdomains_done": scan_table(spark, data_dir, "subdomain_runs").where(F.col("exit_code") == 0),
         "dns_done": lookups.where(F.col("stdout").isNotNull()),
-        "pages_done": read_table(spark, data_dir, "spider_logs").where(~F.col("timed_out")),
-        "a11y_done": read_table(spark, data_dir, "a11y_attempts").where(F.col("result").isNotNull()),
+        "pages_done": scan_table(spark, data_dir, "spider_logs").where(~F.col("timed_out")),
+        "a11y_done": scan_table(spark, data_dir, "a11y_attempts").where(F.col("result").isNotNull()),
     }
     return queues.coverage(read_table(spark, data_dir, "domain_lines"), done)

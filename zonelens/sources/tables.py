@@ -45,17 +45,28 @@ SCHEMAS = {
 
 # The rows of these tables are costly to parse. One that lies in few files may not give every core a split, so its
 # rows are dealt out, unless it is too small to be worth a shuffle or large enough to fill all cores anyway.
-_DOCUMENT_TABLES = ("rdap_responses", "page_snapshots")
+_DOCUMENT_TABLES = (
+    "list_archives",
+    "rdap_responses",
+    "dns_lookups",
+    "subdomain_runs",
+    "spider_logs",
+    "page_snapshots",
+    "a11y_attempts",
+)
 _SPREAD_FROM_BYTES = 256 << 10
 _SPREAD_UNTIL_BYTES_PER_CORE = 64 << 20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, parsed: bool = True) -> DataFrame:
-    """A table with its declared schema. A job that doesn't look into its documents says `parsed=False`."""
-    paths = _table_paths(spark, data_dir, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(*paths)
-    cores = spark.sparkContext.defaultParallelism
-    if parsed and name in _DOCUMENT_TABLES and _leaves_cores_idle(spark, paths, cores):
+def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with its declared schema, split as its files are. For jobs that don't look into its documents."""
+    return spark.read.schema(SCHEMAS[name]).parquet(*_table_paths(spark, data_dir, name))
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with its declared schema, ready for its documents to be parsed on all cores."""
+    rows, cores = scan_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if name in _DOCUMENT_TABLES and _leaves_cores_idle(spark, _table_paths(spark, data_dir, name), cores):
         return rows.repartition(cores, rows.columns[0])
     return rows
 
