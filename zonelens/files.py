@@ -10,10 +10,16 @@ from zonelens.errors import InputError
 
 
 def _locate(spark: SparkSession, path: str):
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path made absolute and given its scheme, so that it means the same on every machine."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, located = _locate(spark, path)

@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="zonelens-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return files.qualified(spark, folder)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

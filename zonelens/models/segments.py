@@ -60,8 +60,18 @@ def fit(domains: DataFrame, clusters: int) -> PipelineModel:
 
 def score(model: PipelineModel, domains: DataFrame) -> DataFrame:
     """Each example with the `segment_id` of its cluster and the kind of `segment` that is."""
+    return _segmented(model, domains).select("domain", "segment_id", "segment")
+
+
+def describe(model: PipelineModel, domains: DataFrame) -> DataFrame:
+    """Per cluster, its number of `domains` and the mean of each feature."""
+    means = (F.round(F.avg(feature), 2).alias(feature) for feature in _FEATURES)
+    return _segmented(model, domains).groupBy("segment_id", "segment").agg(F.count("*").alias("domains"), *means)
+
+
+def _segmented(model: PipelineModel, domains: DataFrame) -> DataFrame:
     names = [_name(dict(zip(_FEATURES, centre))) for centre in model.stages[-1].clusterCenters()]
-    return model.transform(domains).select("domain", "segment_id", F.get(F.lit(names), "segment_id").alias("segment"))
+    return model.transform(domains).withColumn("segment", F.get(F.lit(names), "segment_id"))
 
 
 def _name(centre: Mapping[str, float]) -> str:

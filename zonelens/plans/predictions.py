@@ -51,8 +51,10 @@ def a11y_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def domain_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None, clusters: int = 8) -> DataFrame:
     """Cluster the catalog's domains into segments such as parked, mail-only, small and large sites."""
+    outputs = Outputs(spark, out_dir)
     domains = checkpoint(segments.examples(read_table(spark, data_dir, "catalog_rows")))
-    model = store_model(spark, segments.fit(domains, clusters), Outputs(spark, out_dir).path("segment_model"))
+    model = store_model(spark, segments.fit(domains, clusters), outputs.path("segment_model"))
+    outputs.store("segment_profiles", segments.describe(model, domains))
     return segments.score(model, domains)
 
 
