@@ -40,12 +40,10 @@ def extent(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it doesn't exist."""
-    file_system, located = _locate(spark, folder)
-    if not file_system.exists(located):
-        return []
-    return [child.getPath().getName() for child in file_system.listStatus(located)]
+def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob; none if the folder doesn't exist."""
+    file_system, located = _locate(spark, f"{_escaped(folder)}/{pattern}")
+    return [child.getPath().getName() for child in file_system.globStatus(located) or []]
 
 
 def create_empty(spark: SparkSession, path: str) -> None:
@@ -62,5 +60,9 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
 
 def as_pattern(path: str) -> str:
     """A glob that matches just `path`. File streams take folders and globs, but not the name of one file."""
-    folder, _, name = re.sub(r"([\\{}\[\]*?])", r"\\\1", path.rstrip("/")).rpartition("/")
+    folder, _, name = _escaped(path).rstrip("/").rpartition("/")
     return f"{folder}/{{{name}}}"
+
+
+def _escaped(path: str) -> str:
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", str(path))

@@ -143,7 +143,8 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parts(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    matches = (re.fullmatch(rf"([0-9]{{6,}})-({BASE}|{ADDED})", name) for name in files.child_names(spark, path))
+    names = files.child_names(spark, path, f"[0-9]*-{{{BASE},{ADDED}}}")
+    matches = (re.fullmatch(r"([0-9]{6,})-([a-z]+)", name) for name in names)
     return [(int(match[1]), match[2]) for match in matches if match]
 
 

@@ -77,7 +77,7 @@ def _leaves_cores_idle(spark: SparkSession, paths: list[str], cores: int) -> boo
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int) -> DataFrame:
-    """The files of a table as a stream with its declared schema. A batch holds at least one file."""
+    """The files that arrive in `<name>.parquet`, as a stream with the declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     # By default Spark ignores a file that is dated more than a week before the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
