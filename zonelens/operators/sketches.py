@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from zonelens.errors import InputError, require_positive
 from zonelens.functions.names import tld
 from zonelens.functions.text import is_filled, or_empty, trim
+from zonelens.lineage import checkpoint
 from zonelens.operators.catalog import compact
 from zonelens.operators.link_graph import outgoing_links
 
@@ -17,6 +18,8 @@ from zonelens.operators.link_graph import outgoing_links
 _HLL_PRECISION = 14
 # A KLL sketch of this size is off by less than 0.2% in rank.
 _KLL_SIZE = 2_000
+# A whole table is sketched in this many groups, so that no task has to merge a sketch per input split.
+_SKETCH_GROUPS = 512
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -79,16 +82,18 @@ def size_quantiles(catalog: DataFrame) -> DataFrame:
 def frequent_hosts(links: DataFrame, share: float = 0.01) -> DataFrame:
     """The hosts that draw at least `share` of all outgoing links, and none that draw less than half of that.
 
-    A frequent-items sketch with m counters errs by less than 3.5 / m of the total. It is sized for an error of an
-    eighth of `share`, and hosts are reported from three quarters of it.
+    Each group of input splits gets a frequent-items sketch, and their top hosts are added up. A sketch with m
+    counters errs by less than 3.5 / m of its links, and a host outside its top k has at most 1 / k of them beyond
+    twice that error. Both are sized to lose less than a quarter of `share`, and hosts are reported from three quarters.
     """
     if not 0.0001 <= share <= 1:
         raise InputError(f"share must lie between 0.0001 and 1, not {share}")
-    top = F.call_function("approx_top_k", F.col("target"), F.lit(math.ceil(2 / share)), F.lit(math.ceil(28 / share)))
+    top = F.call_function("approx_top_k", F.col("target"), F.lit(math.ceil(8 / share)), F.lit(math.ceil(56 / share)))
+    grouped = outgoing_links(links).select("target", (F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
+    summaries = checkpoint(grouped.groupBy("group").agg(top.alias("top"), F.count("*").alias("total")))
     return (
-        outgoing_links(links)
-        .agg(top.alias("top"), F.count("*").alias("total"))
-        .select("total", F.inline("top"))
-        .where(F.col("count") >= 0.75 * share * F.col("total"))
-        .select(F.col("item").alias("host"), F.col("count").alias("links"))
+        summaries.select(F.inline("top"))
+        .groupBy(F.col("item").alias("host"))
+        .agg(F.sum("count").alias("links"))
+        .where(F.col("links") >= 0.75 * share * summaries.agg(F.sum("total")).scalar())
     )
