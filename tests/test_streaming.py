@@ -68,7 +68,7 @@ def test_a_bad_body_is_quarantined_once(spark, tmp_path):
     for _ in range(2):
         data = add_file(tmp_path / "in", "rdap_responses", [(1, datetime(2025, 3, 1), "a.nl", "r", 200, 1, "[]")])
         assert registry.stream_rdap_ingest(spark, data, tmp_path / "out").isEmpty()
-    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    quarantine = read_stored(spark, str(tmp_path / "out" / "quarantine"))
     assert bag(quarantine.select("request_id", "body")) == bag([(1, "[]")])
 
 

@@ -67,9 +67,9 @@ def good_responses(responses: DataFrame) -> DataFrame:
 
 
 def bad_bodies(responses: DataFrame) -> DataFrame:
-    """The distinct responses that claim success but whose body is not one JSON object."""
+    """The responses that claim success but whose body is not one JSON object."""
     bad = _checked_answers(responses).where(~F.col("sound")).select(*REQUEST_ORDER, "domain", "registry", "body")
-    return bad.dropDuplicates(["request_id"]).withColumn("reason", F.lit("not one JSON object"))
+    return bad.withColumn("reason", F.lit("not one JSON object"))
 
 
 def _checked_answers(responses: DataFrame) -> DataFrame:

@@ -88,21 +88,17 @@ def plan_retries(responses: DataFrame) -> DataFrame:
     )
 
 
-def hourly_health(responses: DataFrame) -> DataFrame:
-    """Per registry and clock hour: requests by kind of reply, and the mean time taken. Also works on a stream."""
+def hourly_totals(requests: DataFrame) -> DataFrame:
+    """Per registry and clock hour, totals of distinct requests that can be added up: by reply, and of time taken."""
     at = F.col("requested_at")
     hour = F.make_timestamp_ntz(F.year(at), F.month(at), F.day(at), F.hour(at), F.lit(0), F.lit(0))
-    return (
-        responses.select("request_id", "registry", hour.alias("window_start"), "http_status", "elapsed_ms")
-        .dropDuplicates(["request_id"])
-        .groupBy("registry", "window_start")
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if(rdap.is_answered()).alias("answered"),
-            F.count_if(rdap.is_rate_limited()).alias("limited"),
-            F.count_if(~rdap.is_answered() & ~rdap.is_rate_limited()).alias("failed"),
-            F.avg("elapsed_ms").alias("mean_elapsed_ms"),
-        )
+    return requests.groupBy("registry", hour.alias("window_start")).agg(
+        F.count("*").alias("requests"),
+        F.count_if(rdap.is_answered()).alias("answered"),
+        F.count_if(rdap.is_rate_limited()).alias("limited"),
+        F.count_if(~rdap.is_answered() & ~rdap.is_rate_limited()).alias("failed"),
+        F.count("elapsed_ms").alias("timed"),
+        F.sum("elapsed_ms").alias("total_ms"),
     )
 
 

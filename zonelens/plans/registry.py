@@ -33,7 +33,7 @@ def rdap_enrich(
     outputs = Outputs(spark, out_dir)
     responses = _responses(spark, data_dir)
     work = cut_batches(listed_domains(read_table(spark, data_dir, "domain_lines")), ["line_no"], batch_size)
-    outputs.quarantine("bad_bodies", registrations.bad_bodies(responses))
+    outputs.quarantine("bad_bodies", registrations.bad_bodies(responses).distinct())
     return save_in_batches(outputs, "registrations", work, registrations.first_records(responses), batches_per_commit)
 
 

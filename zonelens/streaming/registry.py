@@ -14,8 +14,11 @@ from zonelens.operators.keyed import broadcast_if_small, earliest, join_lookup
 from zonelens.operators.registrations import REQUEST_ORDER, TRACKED_FIELDS
 from zonelens.sources.stored import Outputs
 from zonelens.sources.tables import stream_table
-from zonelens.streaming.runner import BYTES_PER_BATCH, UpsertTable, catch_up, maintain, to_files, to_function
+from zonelens.streaming.runner import BYTES_PER_BATCH, UpsertTable, catch_up, first_arrivals, to_function
 
+_HOURS = """
+    registry string, window_start timestamp_ntz, requests bigint, answered bigint, limited bigint, failed bigint,
+    timed bigint, total_ms bigint, mean_elapsed_ms double"""
 _LIMIT_STATE = """
     registry string, requests bigint, limited bigint, switch_request_id bigint, switched_at timestamp_ntz,
     first_limited array<struct<requested_at: timestamp_ntz, request_id: bigint>>"""
@@ -30,10 +33,12 @@ def stream_rdap_ingest(
     responses = stream_table(spark, data_dir, "rdap_responses", bytes_per_batch)
     firsts = earliest(registrations.extract(responses, **TRACKED_FIELDS), ["domain"], REQUEST_ORDER)
     table = UpsertTable(outputs, "first_responses", firsts.schema, ["domain"])
+    rejects = first_arrivals(registrations.bad_bodies(responses))
+    quarantine = UpsertTable(outputs, "quarantine", rejects.schema, ["request_id"])
     catch_up(
         outputs,
         first_responses=to_function(firsts, table.upsert),
-        quarantine=to_files(registrations.bad_bodies(responses), outputs.path("quarantine")),
+        quarantine=to_function(rejects, quarantine.upsert),
     )
     return table.read().select("domain", "request_id", "requested_at", *TRACKED_FIELDS)
 
@@ -42,8 +47,20 @@ def stream_registry_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Keep each registry's answers, rate limits, failures and mean response time per clock hour."""
-    hours = traffic.hourly_health(stream_table(spark, data_dir, "rdap_responses", bytes_per_batch))
-    return maintain(Outputs(spark, out_dir), "registry_hours", hours, ["registry", "window_start"])
+    outputs, keys = Outputs(spark, out_dir), ["registry", "window_start"]
+    hours = UpsertTable(outputs, "registry_hours", _HOURS, keys)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        news = checkpoint(traffic.hourly_totals(batch))
+        earlier = hours.read(before=batch_id).join(news, keys, "left_semi").select(*news.columns)
+        sums = (F.sum(total).alias(total) for total in news.columns if total not in keys)
+        totals = earlier.unionByName(news).groupBy(*keys).agg(*sums)
+        hours.upsert(totals.withColumn("mean_elapsed_ms", F.try_divide("total_ms", "timed")), batch_id)
+
+    responses = stream_table(spark, data_dir, "rdap_responses", bytes_per_batch)
+    requests = first_arrivals(responses.select("registry", *REQUEST_ORDER, "http_status", "elapsed_ms"))
+    catch_up(outputs, registry_hours=to_function(requests, update))
+    return hours.read().drop("timed", "total_ms")
 
 
 def stream_rate_limit_switch(
@@ -68,7 +85,7 @@ def stream_rate_limit_switch(
 
     responses = stream_table(spark, data_dir, "rdap_responses", bytes_per_batch)
     requests = responses.select("registry", *REQUEST_ORDER, rdap.is_rate_limited().alias("is_limited"))
-    catch_up(outputs, registry_limits=to_function(requests.dropDuplicates(["request_id"]), update))
+    catch_up(outputs, registry_limits=to_function(first_arrivals(requests), update))
     return states.read().drop("first_limited")
 
 

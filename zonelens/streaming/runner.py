@@ -72,11 +72,6 @@ def to_function(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> Da
     return rows.writeStream.outputMode("update").foreachBatch(handle)
 
 
-def to_files(rows: DataFrame, path: str) -> DataStreamWriter:
-    """A sink that appends each row to a Parquet folder exactly once."""
-    return rows.writeStream.format("parquet").option("path", path)
-
-
 def catch_up(outputs: Outputs, **sinks: DataStreamWriter) -> None:
     """Run the named sinks side by side, each from its own checkpoint, until all files present are handled."""
     queries = []
