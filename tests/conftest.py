@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[4]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -28,13 +29,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def test_data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tiny_dir(test_data_dir):
+    return os.path.join(test_data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(test_data_dir):
+    return os.path.join(test_data_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")

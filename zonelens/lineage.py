@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable
 from typing import Any, TypeVar
@@ -15,15 +15,16 @@ from zonelens.errors import InputError
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SINGLE_MACHINE_VARIABLE = "ZONELENS_CHECKPOINT_DIR"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
+    """The folder that all executors can reach. Only a session on one machine may take it from the environment."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder is None and spark.sparkContext.master.partition("[")[0] == "local":
+        folder = os.environ.get(SINGLE_MACHINE_VARIABLE)
     if folder is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise InputError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="zonelens-")
+        raise InputError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return files.qualified(spark, folder)

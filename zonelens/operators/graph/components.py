@@ -24,7 +24,7 @@ CHUNK_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
-    """For undirected edges between texts `a` and `b`: each `node` with a neighbour, and a member as its `component`."""
+    """For undirected edges between `a` and `b`: each `node` with a neighbour, and a member as its `component`."""
     levels = []
     for seed in count():
         roots = checkpoint(_roots_per_node(edges.where(F.col("a") != F.col("b")).distinct(), seed, chunk_edges))
@@ -48,9 +48,10 @@ def _roots_per_node(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_roots_in_chunk, _chunks(batches, chunk_edges))
 
+    kind = edges.schema["a"].dataType.simpleString()
     ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ("a", "b")))
     # Sorting fixes the chunks, so a task that is run again after a failure gives the same roots.
-    rooted = ranked.sortWithinPartitions("a", "b").mapInArrow(task_function(merge), "node string, root string")
+    rooted = ranked.sortWithinPartitions("a", "b").mapInArrow(task_function(merge), f"node {kind}, root {kind}")
     roots = rooted.groupBy("node").agg(F.collect_set("root").alias("roots"))
     lowest = F.array_min(F.transform("roots", lambda root: F.struct(F.xxhash64(F.lit(seed), root), root.alias("root"))))
     return roots.withColumn("component", lowest.root)

@@ -73,7 +73,11 @@ class Sequences:
 
     def with_count_before(self, name: str, condition: Column) -> Sequences:
         """Add the number of earlier rows of the sequence that meet `condition`."""
-        folded = self._fold_before(name, F.sum, condition.cast("bigint"))
+        return self.with_sum_before(name, condition.cast("bigint"))
+
+    def with_sum_before(self, name: str, value: Column) -> Sequences:
+        """Add the sum of `value` over the earlier rows of the sequence."""
+        folded = self._fold_before(name, F.sum, value)
         total = F.coalesce(name, F.lit(0)) + F.coalesce("_carried", F.lit(0))
         return replace(self, sliced=folded.withColumn(name, total).drop("_carried"))
 

@@ -65,15 +65,18 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema, ready for its documents to be parsed on all cores."""
-    rows, cores = scan_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if name in _DOCUMENT_TABLES and _leaves_cores_idle(spark, _table_paths(spark, data_dir, name), cores):
-        return rows.repartition(cores, rows.columns[0])
-    return rows
+    rows = scan_table(spark, data_dir, name)
+    return on_all_cores(rows, _table_paths(spark, data_dir, name)) if name in _DOCUMENT_TABLES else rows
 
 
-def _leaves_cores_idle(spark: SparkSession, paths: list[str], cores: int) -> bool:
+def on_all_cores(rows: DataFrame, paths: list[str]) -> DataFrame:
+    """The `rows` read from `paths`, dealt out by their first column if the files alone would leave cores idle."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     file_count, size = map(sum, zip(*(files.extent(spark, path) for path in paths)))
-    return file_count < cores and _SPREAD_FROM_BYTES <= size <= cores * _SPREAD_UNTIL_BYTES_PER_CORE
+    if file_count < cores and _SPREAD_FROM_BYTES <= size <= cores * _SPREAD_UNTIL_BYTES_PER_CORE:
+        return rows.repartition(cores, rows[0])
+    return rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int) -> DataFrame:
