@@ -111,7 +111,7 @@ def test_discovered_hosts_can_be_read_by_the_lookup_job(spark, tiny_dir, tmp_pat
     hosts = crawl.unlisted_host_discovery(spark, tiny_dir, tmp_path)
     [host_list] = require_parts(spark, str(tmp_path / "unlisted_hosts"))
     intake.list_import(spark, host_list, tmp_path / "data")
-    lookup = intake.domain_lookup_build(spark, str(tmp_path / "data"))
+    lookup = intake.list_tld_counts(spark, str(tmp_path / "data"))
     assert bag(lookup.select("domain")) == bag(hosts.select("host"))
 
 

@@ -77,7 +77,7 @@ def registry_map_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     return registries
 
 
-def domain_lookup_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def list_tld_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every non-blank line with the size of the list and its TLD as the CSV `lookup`."""
     lookup = domain_list.build_lookup(read_table(spark, data_dir, "domain_lines"))
     return Outputs(spark, out_dir).store("lookup", lookup, CSV)
@@ -86,7 +86,7 @@ def domain_lookup_build(spark: SparkSession, data_dir: str, out_dir: str | None
 def rdap_link_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join the CSV `lookup` to the CSV `registry_entries` and write each line's request URL to `rdap_links`."""
     outputs = Outputs(spark, out_dir)
-    lookup = domain_lookup_build(spark, data_dir, outputs.folder)
+    lookup = list_tld_counts(spark, data_dir, outputs.folder)
     registries = directory.registry_map(read_table(spark, data_dir, "registry_bootstrap"))
     links = directory.link_registries(lookup, outputs.store("registry_entries", registries, CSV))
     return outputs.store("rdap_links", links.select("line_no", *LINK_COLUMNS), CSV)

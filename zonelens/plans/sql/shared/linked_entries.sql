@@ -1,2 +1,2 @@
 SELECT line_no, domain, count, tld, rdap, coalesce(rtrim(rdap, '/') || '/domain/' || domain, '') AS rdap_link, entry_no
-FROM ({{domain_lookup_build}}) LEFT JOIN ({{registry_map_build}}) USING (tld)
+FROM ({{list_tld_counts}}) LEFT JOIN ({{registry_map_build}}) USING (tld)
