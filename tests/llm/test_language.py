@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ def learned(spark):
 
 
 def test_the_lattice_sums_every_segmentation(model):
-    vocabulary, lattice = Vocabulary(model), PieceFinder(model).lattice(WORDS)
+    vocabulary, lattice = Vocabulary(model), PieceFinder(model).lattice(pa.array(WORDS))
     weights = -np.random.default_rng(0).random((len(vocabulary.pieces), 1)) * 5
     counts = np.array([[1], [2], [3], [4]])
     likelihoods, uses = [], np.zeros(weights.shape)

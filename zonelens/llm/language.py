@@ -31,7 +31,7 @@ LONGEST_TRAINING_WORD = 1000
 _LETTER = r"\p{L}"
 _IN_WORD = r"\p{L}\p{M}"
 _SMOOTHING = 0.01
-_LATTICE_CELLS = 1 << 20
+_LATTICE_CELLS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -109,7 +109,7 @@ def _expected_uses(words: DataFrame, finder: PerWorker[PieceFinder], log_probabi
         for batch in batches:
             for language in batch["language"].unique().to_pylist():
                 own = batch.filter(pc.equal(batch["language"], language))
-                lattice = finder.get().lattice(own["word"].to_pylist())
+                lattice = finder.get().lattice(own["word"])
                 counts = own["count"].to_numpy()[:, None]
                 uses[:, [language]] += lattice.expected_uses(log_probabilities[:, [language]], counts)
         piece, language = np.nonzero(uses)
@@ -156,7 +156,7 @@ class _Scorer:
         words = pc.utf8_rtrim(letters, " ").dictionary_encode()
         per_word = np.zeros((len(self._languages), len(words.dictionary)))
         for part in slices(words.dictionary, _LATTICE_CELLS // len(self._languages)):
-            lattice = self._finder.lattice(words.dictionary[part].to_pylist())
+            lattice = self._finder.lattice(words.dictionary[part])
             per_word[:, part] = lattice.log_likelihoods(self._log_probabilities).T
         word = words.indices.take(tokens.indices).to_numpy()
         text = np.repeat(np.arange(len(texts)), np.diff(borders))

@@ -2,40 +2,44 @@
 
 from __future__ import annotations
 
-from itertools import chain
-
-import ahocorasick
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from zonelens.llm.tasks import expand, running_total
+from zonelens.llm.tasks import expand, flat_bytes, running_total
 from zonelens.llm.vocabulary import Vocabulary
 
+_CHARACTER_BITS = 21
+_END_OF_WORD = (1 << _CHARACTER_BITS) - 1
+
 
 class PieceFinder:
-    """Finds every occurrence of a piece in a list of words."""
+    """A trie of the vocabulary, which is walked from every character of many words at once."""
 
     def __init__(self, model: bytes) -> None:
         vocabulary = Vocabulary(model)
         self._unknown = vocabulary.library.unk_id()
-        self._lengths = np.array([len(piece) for piece in vocabulary.pieces], np.int32)
-        self._lengths[self._unknown] = 1
-        self._automaton = ahocorasick.Automaton()
-        for piece, token in vocabulary.ids.items():
-            if "\n" not in piece:
-                self._automaton.add_word(piece, token)
-        self._automaton.make_automaton()
+        prefixes = sorted({piece[:length] for piece in vocabulary.ids for length in range(1, len(piece) + 1)})
+        states = {"": -1, **{prefix: state for state, prefix in enumerate(prefixes)}}
+        # A state is the place of its key, which is made of the state before it and one more character.
+        self._keys = pd.Index([states[prefix[:-1]] << _CHARACTER_BITS | ord(prefix[-1]) for prefix in prefixes])
+        self._pieces = np.array([vocabulary.ids.get(prefix, -1) for prefix in prefixes])
 
-    def lattice(self, words: list[str]) -> Lattice:
-        """The lattice of `words`, which hold no line feed. A character outside the vocabulary is the unknown piece."""
-        found = self._automaton.iter("\n" + "\n".join(words))
-        stops, pieces = np.fromiter(chain.from_iterable(found), np.int32).reshape(-1, 2).T
-        nodes_per_word = np.fromiter(map(len, words), np.int64) + 1
-        borders = running_total(nodes_per_word)
-        unreached = np.ones(borders[-1], bool)
-        unreached[borders[:-1]] = unreached[stops] = False
-        stops = np.concatenate([stops, np.flatnonzero(unreached)])
-        pieces = np.concatenate([pieces, np.full(len(stops) - len(pieces), self._unknown)])
-        return Lattice(nodes_per_word, stops - self._lengths[pieces], stops, pieces)
+    def lattice(self, words: pa.Array) -> Lattice:
+        """Every occurrence of a piece in `words`. A character outside the vocabulary is the unknown piece."""
+        lengths = pc.utf8_length(words).to_numpy()
+        characters = np.frombuffer(flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<i4")
+        characters = np.insert(characters, running_total(lengths)[1:], _END_OF_WORD)
+        starts = np.flatnonzero(characters != _END_OF_WORD)
+        states, edges = np.full(len(starts), -1), []
+        while len(starts) or not edges:
+            states = self._keys.get_indexer(states << _CHARACTER_BITS | characters.take(starts + len(edges)))
+            pieces = np.where(states < 0, -1 if edges else self._unknown, self._pieces.take(states))
+            whole, alive = np.flatnonzero(pieces >= 0), np.flatnonzero(states >= 0)
+            edges.append(np.stack([starts[whole], starts[whole] + len(edges) + 1, pieces[whole]]))
+            starts, states = starts[alive], states[alive]
+        return Lattice(lengths + 1, *np.concatenate(edges, axis=1))
 
 
 class Lattice:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelens.llm.tasks import BoundedCache, PerWorker, flat_bytes, map_texts
+from zonelens.llm.tasks import BoundedCache, PerWorker, flat_bytes, map_texts, python_strings
 from zonelens.llm.vocabulary import Vocabulary, pre_tokens, read_model
 
 CACHED_CHARACTERS = 4_000_000
@@ -92,7 +92,7 @@ class PieceCodec:
         """A list of ids per text. Each distinct pre-token is looked at once."""
         words, text_borders = pre_tokens(texts)
         words = words.dictionary_encode()
-        packed = pa.array(list(map(self._encoded.__getitem__, words.dictionary.to_pylist())), pa.binary())
+        packed = pa.array(list(map(self._encoded.__getitem__, python_strings(words.dictionary))), pa.binary())
         ids, word_borders = flat_bytes(packed.take(words.indices))
         return pa.ListArray.from_arrays(word_borders[text_borders] // _ID_BYTES, ids.view(np.int32))
 

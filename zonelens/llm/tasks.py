@@ -80,6 +80,11 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def python_strings(texts: pa.Array) -> np.ndarray:
+    """The texts as Python strings, several times faster than `to_pylist` makes them."""
+    return texts.to_numpy(zero_copy_only=False)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, without a copy, and the offsets of the borders between texts."""
     texts = texts.cast(pa.binary())

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from zonelens.errors import require_positive
 from zonelens.lineage import materialize, measured
 from zonelens.llm.corpus import whole_text
-from zonelens.llm.tasks import BoundedCache, PerWorker, flat_bytes, map_texts, running_total, slices
+from zonelens.llm.tasks import BoundedCache, PerWorker, flat_bytes, map_texts, python_strings, running_total, slices
 from zonelens.llm.vocabulary import pre_tokens, read_model
 
 TABLE_WORDS = 1 << 16
@@ -116,7 +116,7 @@ class TokenCounter:
         tokens = found["tokens"].astype(np.int64)
         missed = np.flatnonzero((found["low"] != low) | (found["high"] != high))
         rare = words.take(missed).dictionary_encode()
-        lengths = np.fromiter(map(self.cache.__getitem__, rare.dictionary.to_pylist()), np.int64)
+        lengths = np.fromiter(map(self.cache.__getitem__, python_strings(rare.dictionary)), np.int64)
         tokens[missed] = lengths[rare.indices.to_numpy()]
         return pa.array(np.diff(running_total(tokens)[borders]))
 
