@@ -320,4 +320,5 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
         "page_snapshots": make.log(make.snapshot, 150),
         "a11y_attempts": make.log(make.attempt, 500),
         "pages": make.numbered(make.stored_page, 150),
+        "site_mirrors": make.log(make.snapshot, 30),
     }

@@ -1,12 +1,16 @@
 """The jobs that read folders of raw files, and what the intake jobs leave on disk."""
 
+import csv
+import io
 import os
+import random
 from datetime import datetime
 
 import pytest
 
 from tests import brute_force
-from tests.support import bag, frame, settings, stored_text, table_rows, zip_of
+from tests.support import add_file, bag, frame, settings, stored_text, table_rows, zip_of
+from zonelens.errors import InputError
 from zonelens.operators import archives
 from zonelens.plans import crawl, intake
 from zonelens.sources.stored import read_stored, require_parts
@@ -30,7 +34,7 @@ def test_archives_are_merged_and_unreadable_ones_quarantined(spark, data_dir, tm
     lines = intake.archive_unpack_merge(spark, str(folder), out)
 
     assert bag(lines) == bag(expected)
-    assert sorted("".join(stored_text(spark, out / "merged_list")).split("\n")[:-1]) == sorted(r[-1] for r in expected)
+    assert "".join(stored_text(spark, out / "merged_list")) == "".join(f"{row[-1]}\n" for row in sorted(expected))
     quarantined = dict(read_stored(spark, str(out / "unreadable_archives")).collect())
     assert unreadable and set(quarantined) == unreadable and all(quarantined.values())
 
@@ -44,6 +48,61 @@ def test_a_large_member_is_split_over_tasks_without_changing_its_lines(spark):
     assert lines.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_archives_count_whatever_their_size_and_name(spark, tmp_path):
+    folder = tmp_path / "downloads"
+    folder.mkdir()
+    (folder / "_nl.zip").write_bytes(zip_of(("list", b"underscore.nl")))
+    (folder / ".dot.zip").write_bytes(zip_of(("list", b"dot.nl")))
+    # Sparse files of over 2 GiB. The damage is made up for the test.
+    for name, ending in {"large.zip": zip_of(("list", b"large.nl")), "damaged.zip": b"no archive"}.items():
+        with open(folder / name, "wb") as file:
+            file.seek(2**31)
+            file.write(ending)
+
+    lines = intake.archive_unpack_merge(spark, str(folder), tmp_path)
+
+    assert bag(lines.select("line")) == bag([("underscore.nl",), ("dot.nl",), ("large.nl",)])
+    assert bag(read_stored(spark, str(tmp_path / "unreadable_archives")).select("file_name")) == bag([("damaged.zip",)])
+
+
+def test_damage_in_one_split_withholds_the_whole_archive(spark, tmp_path):
+    content = zip_of(*((f"{number}.txt", b"%d.nl" % number) for number in range(20)), compression=0)
+    (tmp_path / "sound.zip").write_bytes(content)
+    # Damage made up for the test.
+    (tmp_path / "flipped.zip").write_bytes(content.replace(b"17.nl", b"71.nl"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
+        lines = intake.archive_unpack_merge(spark, str(tmp_path))
+    assert bag(lines) == bag(("sound.zip", number + 1, f"{number}.txt", 1, f"{number}.nl") for number in range(20))
+
+
+@pytest.mark.parametrize("partitions", [4, 7])
+def test_the_merged_list_is_numbered_in_input_order(spark, many_partitions, tmp_path, partitions):
+    texts = [f"{number}.nl" for number in range(600)]
+    members = [(str(-start), "\n".join(texts[start : start + 10]).encode()) for start in range(0, 600, 10)]
+    (tmp_path / "a.zip").write_bytes(zip_of(*members[:45]))
+    (tmp_path / "b.zip").write_bytes(zip_of(*members[45:]))
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions, "spark.sql.files.maxPartitionBytes": 500}):
+        intake.archive_unpack_merge(spark, str(tmp_path), tmp_path / "out")
+        assert bag(intake.list_import(spark, str(tmp_path / "out" / "merged_list"))) == bag(enumerate(texts, 1))
+
+
+def test_intake_gives_a_list_for_later_jobs_and_a_link_per_domain(spark, many_partitions, tmp_path):
+    services = '{"services": [[["nl"], ["https://r.example/"]], [["nl"], ["https://later.example"]]]}'
+    add_file(tmp_path, "registry_bootstrap", [(1, datetime(2025, 3, 1), services)])
+    (tmp_path / "1.zip").write_bytes(zip_of(("z", b"b.test\n\n"), ("a", b" a.nl ")))
+    (tmp_path / "2.zip").write_bytes(zip_of(("z", b"a.nl\rc.nl")))
+
+    links = intake.archive_list_intake(spark, str(tmp_path), tmp_path)
+
+    assert sorted(links.collect()) == [
+        ("a.nl", 3, "1.zip", 2, 4, "nl", "https://r.example/", "https://r.example/domain/a.nl"),
+        ("b.test", 1, "1.zip", 1, 4, "test", None, ""),
+        ("c.nl", 5, "2.zip", 1, 4, "nl", "https://r.example/", "https://r.example/domain/c.nl"),
+    ]
+    assert "".join(stored_text(spark, tmp_path / "merged_list")) == "b.test\n\n a.nl \na.nl\nc.nl\n"
+    assert intake.list_diff(spark, str(tmp_path), archive_dir=str(tmp_path)).isEmpty()
+
+
 def test_csv_files_load_by_column_name_even_when_split(spark, data_dir, tmp_path):
     folder, out = tmp_path / "links", tmp_path / "out"
     folder.mkdir()
@@ -72,6 +131,65 @@ def test_a_stray_quote_costs_only_its_own_record(spark, tmp_path):
     assert bag(table.select("domain", "tld")) == bag([("kept.nl", "two\nlines"), ("last.nl", "nl")])
 
 
+@pytest.mark.parametrize("split_bytes", [64, 1 << 20])
+def test_a_trailing_or_unclosed_quote_costs_one_record_also_across_splits(spark, tmp_path, split_bytes):
+    # Damage made up for the test.
+    damaged = ['trailing.nl,nl"', 'unclosed.nl,"nl', '"unclosed.test,test']
+    sound = [[(f"{part}-{number}.nl", "nl") for number in range(100)] for part in range(3)]
+    parts = (f"{bad}\n" + "".join(f"{domain},nl\n" for domain, _ in rows) for bad, rows in zip(damaged, sound))
+    (tmp_path / "_b.csv").write_text("domain,tld\n" + "".join(parts) + 'kept.nl,"two\nlines"\nlast.nl,"open')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        table = intake.raw_table_load(spark, str(tmp_path), tmp_path / "out")
+    assert bag(table.select("domain", "tld")) == bag([*sum(sound, []), ("kept.nl", "two\nlines")])
+    rejected = read_stored(spark, str(tmp_path / "out" / "rejected_links")).collect()
+    assert sorted(row.record for row in rejected) == sorted([*damaged, 'last.nl,"open'])
+
+
+@pytest.mark.parametrize("split_bytes", [7, 150])
+def test_cells_full_of_quotes_and_line_breaks_survive_any_split(spark, tmp_path, split_bytes):
+    chooser, text = random.Random(0), io.StringIO()
+    rows = [(str(n), *("".join(chooser.choices('"\n\n,é\r', k=8)) for _ in range(2))) for n in range(300)]
+    csv.writer(text).writerows([[], [], [], [], ("rdap", "tld", "domain"), *(row[::-1] for row in rows)])
+    (tmp_path / "a.csv").write_bytes(text.getvalue().encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert bag(intake.raw_table_load(spark, str(tmp_path)).select("domain", "tld", "rdap")) == bag(rows)
+
+
+def test_audit_and_loader_agree_on_a_byte_order_mark(spark, tmp_path):
+    content = "\ufeffdomain\na.nl\n"
+    (tmp_path / "a.csv").write_bytes(content.encode())
+    assert intake.raw_table_load(spark, str(tmp_path), tmp_path).isEmpty()
+    audit = intake.csv_header_audit(spark, add_file(tmp_path, "csv_files", [(1, "a.csv", content)]))
+    assert audit.first().verdict == read_stored(spark, str(tmp_path / "rejected_links")).first().reason == "no_key"
+
+
+def test_all_named_columns_are_loaded_and_published_for_other_sessions(spark, tmp_path):
+    (tmp_path / ".a.csv").write_text("Own.Note,domain,,File Name\nx,b.test,lost,f\n")
+    (tmp_path / "b.csv").write_text("domain,a`b,own.note\nz.nl,y,\nb.test,late,late\n")
+    (tmp_path / "c.csv").write_text("unused,domain\n")
+    (tmp_path / "d.csv").write_text("refused\nx\n")
+
+    intake.csv_open_schema_load(spark, str(tmp_path), tmp_path / "out put", table="own_links", view="own_view")
+
+    shown = spark.newSession().table("own_view")
+    assert shown.columns == ["own.note", "domain", "file_name", "a`b", "unused"]
+    assert shown.collect() == [(None, "z.nl", None, "y", None), ("x", "b.test", "f", None, None)]
+
+
+def test_a_managed_table_is_never_replaced(spark, tmp_path):
+    spark.range(3).write.saveAsTable("precious")
+    with pytest.raises(InputError, match="managed table"):
+        intake.raw_table_load(spark, str(tmp_path), table="precious")
+    assert spark.table("precious").count() == 3
+
+
+def test_services_of_another_shape_give_no_rows(spark, tmp_path):
+    misshapen = '[["be"],[{"a":1}]], [[["nl"]],["https://u"]], [[1],["https://u"]], "[[\\"de\\"],[\\"u\\"]]", 7, null'
+    body = f'{{"services": [{misshapen}, [["fr"], []], [["ok"], ["https://u", "https://v"]]]}}'
+    data = add_file(tmp_path, "registry_bootstrap", [(1, datetime(2025, 3, 1), body)])
+    assert bag(intake.registry_map_build(spark, data)) == bag([(1, "ok", "https://u")])
+
+
 def test_loading_again_replaces_the_table(spark, tmp_path):
     folder = tmp_path / "links"
     folder.mkdir()

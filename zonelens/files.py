@@ -60,8 +60,13 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
 
 def as_pattern(path: str) -> str:
     """A glob that matches just `path`. File streams take folders and globs, but not the name of one file."""
-    folder, _, name = _escaped(path).rstrip("/").rpartition("/")
-    return f"{folder}/{{{name}}}"
+    folder, _, name = str(path).rstrip("/").rpartition("/")
+    return any_of(folder, [name])
+
+
+def any_of(folder: str, names: list[str]) -> str:
+    """A glob that matches just these names in a folder."""
+    return f"{_escaped(folder)}/{{{','.join(map(_escaped, names))}}}"
 
 
 def _escaped(path: str) -> str:

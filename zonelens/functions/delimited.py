@@ -5,26 +5,52 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonelens.functions.columns import ColumnOrName, as_column
+from zonelens.functions.columns import ColumnOrName, as_column, let
 from zonelens.functions.text import null_if_empty, trim
 
-_FIRST_RECORD = r'\A(?:\r?\n)*+((?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?)*+)'
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_SOUND_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
-_NEXT_FIELD = rf'\G"?+((?<="){_QUOTED_TEXT}(?=")|[^",]*+(?=,))"?,'
-_OPENS_BREAK = rf'(?:{_SOUND_FIELD},)*+"{_QUOTED_TEXT}'
-_CLOSES_BREAK = rf'{_QUOTED_TEXT}"(?:,{_SOUND_FIELD})*+\r?'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\n]*+)'
+_NEXT_FIELD = rf'\G"?+((?<="){_QUOTED_TEXT}(?=")|(?<!")[^",]*+(?=,))"?,'
+_LINE_END = r"\r?(?:\n|\z)"
+# Only soundly quoted fields may hold line breaks. Anything else is a record of one line, which confines the damage.
+_RECORD = rf"(?>(?:{_FIELD},)*+{_FIELD}(?={_LINE_END})|[^\n]++)"
+_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\r?\z)({_RECORD})"
+_OPEN_RECORD = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+_ENDS_OPEN = rf"(?:(?!{_OPEN_RECORD}){_RECORD}\r?\n)*+{_OPEN_RECORD}"
+# The rest of a record from inside a quoted field: up to the record's end, or without an end in sight.
+_CLOSING = rf'{_QUOTED_TEXT}"(?:,{_FIELD})*+{_LINE_END}'
+_STAYING = rf'{_QUOTED_TEXT}(?:\z|",{_OPEN_RECORD})'
 
 
-def borders_line_break(line: ColumnOrName) -> Column:
-    """Whether a line is the first or the last of a record of several lines. A stray quote within a field is neither."""
-    has_odd_quotes = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
-    return has_odd_quotes & as_column(line).rlike(rf"\A(?:{_OPENS_BREAK}|{_CLOSES_BREAK})\z")
+def records(content: ColumnOrName) -> Column:
+    """The records in a text, without empty lines. A stray or unclosed quote affects only its own line."""
+    return F.transform(F.regexp_extract_all(content, F.lit(_NEXT_RECORD), 1), _without_return)
 
 
 def first_record(content: ColumnOrName) -> Column:
-    """The first record of a file, skipping empty lines; null if there is none."""
-    return null_if_empty(F.regexp_extract(content, _FIRST_RECORD, 1))
+    """The first of the `records`; null if there is none."""
+    return null_if_empty(let(F.regexp_extract(content, rf"\A{_NEXT_RECORD}", 1), _without_return))
+
+
+def _without_return(record: Column) -> Column:
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+
+
+def quoting_effect(lines: Column) -> Column:
+    """How a run of whole lines ends, depending on whether it begins outside or inside a quoted field.
+
+    From inside, the record either `stays_inside` throughout, ends after `closing_length` characters, or is broken.
+    """
+
+    def effect(text: Column) -> Column:
+        return F.struct(
+            text.rlike(rf"\A{_ENDS_OPEN}").alias("open_from_outside"),
+            text.rlike(rf"\A(?:{_STAYING}|(?:{_CLOSING})?+{_ENDS_OPEN})").alias("open_from_inside"),
+            text.rlike(rf"\A{_STAYING}").alias("stays_inside"),
+            F.length(F.regexp_extract(text, rf"\A{_CLOSING}", 0)).alias("closing_length"),
+        )
+
+    return let(lines, effect)
 
 
 def fields(record: ColumnOrName) -> Column:

@@ -54,6 +54,11 @@ def parse_count(text: ColumnOrName) -> Column:
     return F.regexp_substr(trim(text), F.lit(r"\A[+-]?[0-9]{1,18}\z")).cast("bigint")
 
 
+def flag_text(flag: ColumnOrName) -> Column:
+    """A boolean as a catalog spells it: 'True' or 'False'."""
+    return F.initcap(as_column(flag).cast("string"))
+
+
 def sorted_list(items: ColumnOrName) -> Column:
     """An array of texts in code point order, joined by commas."""
     return F.array_join(F.sort_array(items), ",")

@@ -1,7 +1,7 @@
 """Unpacking zip archives of domain lists.
 
-Python only inflates: it streams each member in blocks of whole lines. Spark spreads the blocks and splits them,
-so the lines of one very large archive are handled by many tasks.
+An archive is cut into splits like any file, and each task inflates the members that begin in its split, once. It
+streams them in blocks of whole lines. Spark spreads the blocks and cuts them into lines.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,70 +18,99 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from zonelens.lineage import checkpoint
+from zonelens.operators.keyed import broadcast_if_small
 from zonelens.session import task_function
+from zonelens.sources.folders import FileOpener, deal_out, in_batches, split_bytes, splits
 
 BLOCK_CHARACTERS = 1 << 20
-_BLOCK_COLUMNS = "member_no int, member string, first_line_no bigint, text string, reason string"
+# An archive in a table cell travels whole with each of its splits, so it gets few of them.
+SPLITS_PER_CELL = 8
+
+_BLOCK_COLUMNS = "member_no int, member string, first_line_no bigint, content string, reason string"
 
 
 def unpack(
     archives: DataFrame, key: str = "file_name", block_characters: int = BLOCK_CHARACTERS
 ) -> tuple[DataFrame, DataFrame]:
-    """Read the rows of `key`, `file_name` and `content` whose name ends in '.zip'.
+    """Read the archives whose `file_name` ends in '.zip': files from `list_files`, or rows with their `content`.
 
-    Returns the lines as (key, member_no, member, line_no, line), and the archives that can't be read completely
-    as (key, reason); those give no lines at all. Members are UTF-8 with invalid bytes dropped.
+    Returns the lines as (key, member_no, member, line_no, line), sorted that way, and the archives that can't be read
+    completely as (key, reason); those give no lines at all. Members are UTF-8 with invalid bytes dropped.
     """
     schema = StructType([archives.schema[key], *StructType.fromDDL(_BLOCK_COLUMNS)])
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, new_opener = to_arrow_schema(schema), task_function(FileOpener)
+
+    def blocks_of(split: dict, opener: FileOpener) -> Iterator[dict]:
+        with io.BytesIO(split["content"]) if "content" in split else opener.open(split) as stream:
+            for block in _split_blocks(stream, split["start"], split["stop"], split["size"], block_characters):
+                yield {key: split[key], **block}
 
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for batch in batches:
-            for name, content in zip(batch[key], batch["content"]):
-                for block in _archive_blocks(content.as_py(), block_characters):
-                    pending.append({key: name.as_py(), **block})
-                    size += len(block.get("text", ""))
-                    if size >= block_characters:
-                        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-                        pending, size = [], 0
-        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-
-    zipped = archives.where(F.col("file_name").endswith(".zip")).select(key, "content")
-    blocks = zipped.mapInArrow(task_function(inflate), schema)
-    blocks = checkpoint(blocks.repartition(key, "member_no", "first_line_no"))
-    lines = blocks.select("*", F.posexplode(F.split("text", "\n")).alias("offset", "line")).select(
-        key, "member_no", "member", (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line"
-    )
-    return lines, blocks.where(F.col("reason").isNotNull()).select(key, "reason")
-
-
-def _archive_blocks(content: bytes, block_characters: int) -> Iterator[dict]:
-    reason = _damage(content)
-    if reason:
-        yield {"reason": reason}
-        return
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        members = [member for member in archive.infolist() if not member.is_dir()]
-        for member_no, member in enumerate(members, 1):
-            line_no = 1
-            with io.TextIOWrapper(archive.open(member), encoding="utf-8", errors="ignore") as reader:
-                while block := reader.read(block_characters) + reader.readline():
-                    text = block.removesuffix("\n")
-                    yield {"member_no": member_no, "member": member.filename, "first_line_no": line_no, "text": text}
-                    line_no += text.count("\n") + 1
-
-
-def _damage(content: bytes) -> str | None:
-    """Why an archive can't be read to its end, or None. Each codec has its own errors, so any error counts."""
+        opener = new_opener()
+        rows = (row for batch in batches for row in batch.to_pylist())
+        return in_batches((block for row in rows for block in blocks_of(row, opener)), arrow_schema)
+
+    zipped, step = archives.where(F.col("file_name").endswith(".zip")), F.lit(split_bytes(archives.sparkSession))
+    if "content" in archives.columns:
+        zipped = zipped.withColumn("size", F.length("content"))
+        step = F.greatest(step, F.ceil(F.col("size") / SPLITS_PER_CELL))
+    blocks = checkpoint(deal_out(splits(zipped, step)).mapInArrow(task_function(inflate), schema))
+
+    unreadable = blocks.where(F.col("reason").isNotNull()).groupBy(key).agg(F.min("reason").alias("reason"))
+    order = (key, "member_no", "first_line_no")
+    sound = blocks.join(broadcast_if_small(unreadable.select(key)), key, "left_anti")
+    lines = sound.repartitionByRange(*order).sortWithinPartitions(*order)
+    lines = lines.select("*", F.posexplode(F.split("content", "\n")).alias("offset", "line"))
+    line_no = (F.col("first_line_no") + F.col("offset")).alias("line_no")
+    return lines.select(key, "member_no", "member", line_no, "line"), unreadable
+
+
+class _StorageError(Exception):
+    """The file system failed, which says nothing about the archive. The task fails and is tried again."""
+
+
+class _GuardedStream:
+    """A stream whose failures to read can be told from the errors of a codec."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self._stream, self.tell, self.seekable = stream, stream.tell, stream.seekable
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        """The zip reader probes for optional records and expects an `OSError` before the start of the file."""
+        try:
+            return self._stream.seek(offset, whence)
+        except ValueError as error:
+            raise OSError(error) from error
+
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self._stream.read(size)
+        except OSError as error:
+            raise _StorageError(error) from error
+
+
+def _split_blocks(stream: BinaryIO, start: int, stop: int, size: int, block_characters: int) -> Iterator[dict]:
+    """The blocks of a split, and a `reason` if damage ends them. Each codec has its own errors, so any error counts."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        with zipfile.ZipFile(_GuardedStream(stream)) as archive:
+            member_no = 0
             for member in archive.infolist():
-                with archive.open(member) as reader:
-                    while reader.read(BLOCK_CHARACTERS):
-                        pass
-    except MemoryError:
+                member_no += not member.is_dir()
+                if start <= min(max(member.header_offset, 0), size - 1) < stop:
+                    for first_line_no, text in _text_blocks(archive.open(member), block_characters):
+                        if not member.is_dir():
+                            place = {"member_no": member_no, "member": member.filename, "first_line_no": first_line_no}
+                            yield {**place, "content": text}
+    except (MemoryError, _StorageError):
         raise
     except Exception as error:
-        return f"{type(error).__name__}: {error}"
-    return None
+        yield {"reason": f"{type(error).__name__}: {error}"}
+
+
+def _text_blocks(member: BinaryIO, block_characters: int) -> Iterator[tuple[int, str]]:
+    line_no = 1
+    with io.TextIOWrapper(member, encoding="utf-8", errors="ignore") as reader:
+        while block := reader.read(block_characters) + reader.readline():
+            text = block.removesuffix("\n")
+            yield line_no, text
+            line_no += text.count("\n") + 1

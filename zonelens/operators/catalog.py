@@ -7,12 +7,44 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelens.functions.text import is_filled, or_empty, parse_count, trim
+from zonelens.functions.text import flag_text, is_filled, or_empty, parse_count, trim
 from zonelens.operators.keyed import broadcast_if_small, earliest, join_lookup, latest
-from zonelens.operators.ordering import Sequences
+from zonelens.operators.ordering import Sequences, number_rows
 
 # The columns by which exports can be filtered.
 FILTERS = ("tld", "registrar_name", "registrar_country")
+# The text columns of a saved catalog.
+CELLS = (
+    "domain",
+    "tld",
+    "status",
+    "registration_date",
+    "registrar_name",
+    "registrar_country",
+    "nameservers",
+    "delegation_signed",
+    "subdomain_count",
+    "nslookupa",
+    "nslookupmx",
+    "nslookuptxt",
+    "pages_count",
+)
+
+
+def as_cells(wide: DataFrame) -> DataFrame:
+    """The rows of a wide catalog as `CELLS`. The registration date loses its time, and nulls stay null."""
+    texts = {name: F.col(name).cast("string") for name in CELLS}
+    texts["registration_date"] = F.left("registration_date", F.lit(10))
+    texts["delegation_signed"] = flag_text("delegation_signed")
+    return wide.select([text.alias(name) for name, text in texts.items()])
+
+
+def changed_rows(saved: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The `fresh` rows of `CELLS` unlike their domain's last `saved` row, numbered onwards by domain."""
+    last = latest(saved.select("domain", "row_no", F.struct(*CELLS).alias("last")), ["domain"], ["row_no"])
+    changed = fresh.join(last, "domain", "left").where(~F.struct(*CELLS).eqNullSafe(F.col("last"))).select(*CELLS)
+    highest = saved.agg(F.max("row_no")).first()[0] or 0
+    return number_rows(changed, ["domain"], "row_no", start=highest + 1)
 
 
 def first_rows(catalog: DataFrame, *columns: str) -> DataFrame:

@@ -1,21 +1,25 @@
 """Loading CSV files whose headers differ in order, spelling and width.
 
-Spark's CSV reader matches columns by position, with one schema for all files. These operators work on the lines
-instead and match every record to the header of its own file.
+Spark's CSV reader matches columns by position, with one schema for all files, and reads a file in one task if cells
+may hold line breaks. These operators cut files between records and match each record to the header of its own file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonelens.errors import InputError
 from zonelens.functions import delimited
-from zonelens.functions.columns import computed_once, length_or_zero
+from zonelens.functions.columns import computed_once, holds, length_or_zero
+from zonelens.functions.documents import json_literal
 from zonelens.functions.text import null_if_empty, or_empty
 from zonelens.operators.keyed import earliest, join_lookup
-from zonelens.operators.ordering import Sequences
+from zonelens.sources import folders
+
+MAX_COLUMNS = 10_000
 
 
 def audit_headers(files: DataFrame, key: str = "domain") -> DataFrame:
@@ -31,58 +35,81 @@ def audit_headers(files: DataFrame, key: str = "domain") -> DataFrame:
     )
 
 
-def join_records(lines: DataFrame) -> DataFrame:
-    """Turn LF-separated lines from `read_lines` into (file_name, place, record), skipping empty lines.
+def record_ranges(listed: DataFrame) -> DataFrame:
+    """Cut the files from `list_files` into ranges of whole records.
 
-    A line lies inside a longer record if an odd number of such records' first and last lines came before it. They
-    are counted across the splits of a file, so a large file is never read by one task. `place` orders its records.
+    Whether a split of a large file begins inside a quoted field depends on all before it. So each split reports how it
+    would end in either case, and windows over these few facts settle the borders. No text is shuffled.
     """
-    is_border = delimited.borders_line_break("line")
-    order = ("split_start", "line_id")
-    counted = Sequences.in_slices(lines, ["file_name"], order).with_count_before("borders", is_border).rows()
-    placed = counted.withColumn("place", F.struct(*order))
-
-    is_whole = ~is_border & (F.col("borders") % 2 == 0)
-    joined = (
-        placed.where(~is_whole)
-        .groupBy("file_name", F.expr("borders div 2").alias("record_no"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "line"))).alias("parts"))
-        .select("file_name", F.col("parts")[0].place.alias("place"), F.array_join("parts.line", "\n").alias("line"))
-    )
-    records = placed.where(is_whole).select("file_name", "place", "line").unionByName(joined)
-    return records.where(~F.col("line").isin("", "\r")).select(
-        "file_name", "place", F.regexp_replace("line", r"\r\z", "").alias("record")
-    )
-
-
-def read_headers(records: DataFrame, key: str) -> DataFrame:
-    """Per file with a record: `header_place`, the column `names` and the `verdict` on them."""
-    named = earliest(records, ["file_name"], ["place"]).select(
-        "file_name", F.col("place").alias("header_place"), delimited.column_names("record").alias("names")
+    cut = folders.splits(listed)
+    is_whole = F.col("stop") - F.col("start") == F.col("size")
+    blocks = folders.read_ranges(cut.where(~is_whole), line_end="\n").where(F.length("content") > 0)
+    # One character per byte, so that lengths are offsets.
+    effect = computed_once(delimited.quoting_effect(F.decode("content", "ISO-8859-1"))).alias("effect")
+    facts = blocks.select("file_name", "start", effect).select("file_name", "start", "effect.*")
+
+    forwards, backwards = (Window.partitionBy("file_name").orderBy(order) for order in ("start", F.desc("start")))
+    # A split either ends the same way however it began, or keeps or flips the state. Flips are counted apart.
+    flips = F.sum(F.expr("int(open_from_outside and not open_from_inside)")).over(forwards)
+    settled = F.expr("if(open_from_outside = open_from_inside, int(open_from_inside) + flips, null)")
+    ends_open = (F.coalesce(F.last(settled, ignorenulls=True).over(forwards), F.lit(0)) + F.col("flips")) % 2 == 1
+    will_close = F.last(F.expr("if(stays_inside, null, closing_length > 0)"), ignorenulls=True).over(backwards)
+    states = facts.withColumn("flips", flips).withColumn("ends_open", ends_open)
+    states = states.withColumn("continues", holds(F.lag("ends_open").over(forwards) & will_close))
+
+    moved = F.expr("start + if(continues, closing_length, 0)").alias("start")
+    starts = states.where("not (continues and stays_inside)").select("file_name", moved).join(listed, "file_name")
+    ranges = starts.withColumn("stop", F.coalesce(F.lead("start").over(forwards), "size"))
+    return cut.where(is_whole).unionByName(ranges.where("start < stop"))
+
+
+def read_headers(ranges: DataFrame, key: str) -> DataFrame:
+    """Per file: the column `names`, the `verdict` on them, and as `header_start` the range that holds them."""
+    header = computed_once(delimited.first_record(folders.as_text("content"))).alias("header")
+    firsts = folders.read_ranges(ranges).select("file_name", "start", header)
+    named = earliest(firsts, ["file_name"], [F.isnull("header"), "start"]).select(
+        "file_name", F.col("start").alias("header_start"), delimited.column_names("header").alias("names")
     )
     return named.withColumn("verdict", delimited.header_verdict("names", key))
 
 
-def rejected_files(file_names: DataFrame, headers: DataFrame) -> DataFrame:
-    """The files that can't be loaded, as (file_name, reason). One without a header is 'empty'."""
-    judged = file_names.join(headers, "file_name", "left").withColumn("reason", F.coalesce("verdict", F.lit("empty")))
-    return judged.where(F.col("reason") != "ok").select("file_name", "reason")
+def all_columns(headers: DataFrame) -> list[str]:
+    """The non-empty names in the headers of loadable files, by first appearance."""
+    named = headers.where("verdict = 'ok'").select("file_name", F.posexplode("names").alias("position", "name"))
+    firsts = named.where("name <> ''").groupBy("name").agg(F.min(F.struct("file_name", "position")).alias("first"))
+    names = [row.name for row in firsts.orderBy("first").take(MAX_COLUMNS + 1)]
+    if len(names) > MAX_COLUMNS:
+        raise InputError(f"The headers name more than {MAX_COLUMNS} columns")
+    return names
 
 
-def match_columns(records: DataFrame, headers: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split the records of loadable files into rows and rejects.
+def read_records(ranges: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records of loadable files, each split once, as `file_name`, `place` in the file, `cells` and `rejected`.
 
-    Rows are (file_name, place, *columns) as text, null where a cell is empty or the file lacks the column.
-    Rejects are (file_name, record, reason) for records with more or fewer fields than their header.
+    `cells` has a text for each of `columns`, null if it is empty or the file lacks that column. `rejected` is the
+    record itself if it has more or fewer fields than its header.
     """
-    body = (
-        join_lookup(records, headers.where(F.col("verdict") == "ok"), ["file_name"])
-        .where(F.col("place") != F.col("header_place"))
-        .select("*", computed_once(delimited.fields("record")).alias("cells"))
+    blocks = join_lookup(folders.read_ranges(ranges), headers.where("verdict = 'ok'"), ["file_name"])
+    wanted = json_literal(list(columns), "array<string>")
+    records = blocks.select(
+        "file_name",
+        "start",
+        (F.col("start") == F.col("header_start")).alias("has_header"),
+        F.array_size("names").alias("width"),
+        F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1).alias("sources"),
+        folders.as_text("content").alias("text"),
+    ).select("*", F.posexplode(delimited.records("text")).alias("record_no", "record"))
+    body = records.where("record_no > 0 or not has_header").withColumn("fields", delimited.fields("record"))
+    return body.select(
+        "file_name",
+        F.struct("start", "record_no").alias("place"),
+        F.transform("sources", lambda source: null_if_empty(F.get("fields", source))).alias("cells"),
+        F.when(F.array_size("fields") != F.col("width"), F.col("record")).alias("rejected"),
     )
-    fits = F.array_size("cells") == F.array_size("names")
-    cells = [
-        null_if_empty(F.get("cells", F.array_position("names", name).cast("int") - 1)).alias(name) for name in columns
-    ]
-    rejects = body.where(~fits).select("file_name", "record", F.lit("field_count").alias("reason"))
-    return body.where(fits).select("file_name", "place", *cells), rejects
+
+
+def rejects(headers: DataFrame, records: DataFrame) -> DataFrame:
+    """The files and records that can't be loaded, as (file_name, record, reason)."""
+    bad_files = headers.where("verdict <> 'ok'").select("file_name", F.col("verdict").alias("reason"))
+    bad_records = records.where("rejected is not null").select("file_name", F.col("rejected").alias("record"))
+    return bad_records.withColumn("reason", F.lit("field_count")).unionByName(bad_files, allowMissingColumns=True)

@@ -9,25 +9,26 @@ from zonelens.functions.columns import computed_once, let
 from zonelens.functions.documents import is_json_object, parse_json
 from zonelens.functions.names import tld
 from zonelens.functions.text import or_empty, without_trailing
-from zonelens.operators.keyed import broadcast_if_small
+from zonelens.operators.keyed import broadcast_if_small, earliest
 
 
 def parse_directories(fetches: DataFrame) -> DataFrame:
     """Replace `body` by `entries`, its (tld, rdap) pairs in document order; null if the body is no directory."""
-    services = parse_json("body", "services array<string>").services
+    services = F.try_variant_get(parse_json("body", "services variant").services, "$", "array<variant>")
     entries = F.flatten(F.array_compact(F.transform(services, _service_entries)))
     return fetches.select("*", computed_once(F.when(is_json_object("body"), entries)).alias("entries")).drop("body")
 
 
 def _service_entries(service: Column) -> Column:
-    """A service is a list of TLDs and a list of URLs, of which the first is used. Other shapes give null."""
+    """A service is two lists of strings: TLDs, and URLs of which the first is used. Other shapes give null."""
 
     def pairs(lists: Column) -> Column:
         tlds, url = F.array_compact(F.get(lists, 0)), F.get(F.get(lists, 1), 0)
         entries = F.transform(tlds, lambda name: F.struct(name.alias("tld"), url.alias("rdap")))
         return F.when((F.array_size(lists) == 2) & url.isNotNull(), entries)
 
-    return let(parse_json(service, "array<array<string>>"), pairs)
+    has_only_strings = F.schema_of_variant(service) == "ARRAY<ARRAY<STRING>>"
+    return F.when(has_only_strings, let(service.try_cast("array<array<string>>"), pairs))
 
 
 def unreadable_directories(fetches: DataFrame) -> DataFrame:
@@ -42,6 +43,11 @@ def registry_map(fetches: DataFrame) -> DataFrame:
     return newest.select(F.posexplode("entries")).select((F.col("pos") + 1).alias("entry_no"), "col.*")
 
 
+def first_entries(fetches: DataFrame) -> DataFrame:
+    """The `registry_map` with only the first entry of each TLD."""
+    return earliest(registry_map(fetches), ["tld"], ["entry_no"])
+
+
 def link_registries(lookup: DataFrame, registries: DataFrame) -> DataFrame:
     """Join rows with `domain` and `tld` to the registry map and add `rdap_link`, '' where no registry is known."""
     prefixed = registries.withColumn("rdap_link", F.concat(without_trailing("rdap", "/"), F.lit("/domain/")))

@@ -31,6 +31,15 @@ def build_lookup(lines: DataFrame) -> DataFrame:
     return entries.withColumns({"count": entries.agg(F.count("*")).scalar(), "tld": names.tld("domain")})
 
 
+def first_lines(lines: DataFrame, origin: str) -> DataFrame:
+    """Like `build_lookup` for each domain's first line, with that line's `origin` and the domain's `occurrences`."""
+    entries = lines.withColumn("domain", trim("line")).where(F.col("domain") != "")
+    firsts = entries.groupBy("domain").agg(
+        F.min("line_no").alias("line_no"), F.min_by(origin, "line_no").alias(origin), F.count("*").alias("occurrences")
+    )
+    return firsts.withColumns({"count": entries.agg(F.count("*")).scalar(), "tld": names.tld("domain")})
+
+
 def in_priority_order(rows: DataFrame) -> DataFrame:
     """Rows sorted by `domain`, those with the priority ending first."""
     return rows.orderBy(~names.is_priority("domain"), "domain")

@@ -24,7 +24,11 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
 
     The rows come out in that order, so files written from them are in order too.
     """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return number_in_order(rows.repartitionByRange(*order).sortWithinPartitions(*order), name, start)
+
+
+def number_in_order(in_order: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Like `number_rows` for rows that are already partitioned by range and sorted. They aren't shuffled again."""
     places = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     # Range borders come from a sample, so the slices are fixed before they are read twice.
     sliced = checkpoint(in_order.withColumns(places))
@@ -62,11 +66,6 @@ class Sequences:
         sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
         return cls(checkpoint(sliced), keys, order)
 
-    @classmethod
-    def in_slices(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """For rows that come in slices of a task's size, such as file splits, which the first of `order` names."""
-        return cls(checkpoint(rows.withColumn("_slice", F.col(order[0]))), keys, order)
-
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
         return self.sliced.drop("_slice")

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelens.lineage import checkpoint
+from zonelens.functions.names import PRIORITY_TLD
+from zonelens.lineage import checkpoint, materialize
 from zonelens.operators import archives, csv_loading, directory, domain_list, page_links
 from zonelens.operators.keyed import broadcast_if_small, earliest
-from zonelens.operators.ordering import number_rows
+from zonelens.operators.ordering import number_in_order, number_rows
 from zonelens.sources import folders
+from zonelens.sources.catalog import publish_table, publish_view
 from zonelens.sources.formats import CSV, TEXT
 from zonelens.sources.stored import Outputs
 from zonelens.sources.tables import read_table
@@ -34,35 +38,67 @@ def download_link_select(spark: SparkSession, data_dir: str, out_dir: str | None
 def archive_unpack_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the lines of all zip files in the folder `data_dir` into the text list `merged_list`.
 
-    Archives that can't be read to their end give no lines and are listed in `unreadable_archives`.
+    Lines go by file name, member and place in the member. Archives that can't be read to their end give no lines and
+    are listed in `unreadable_archives`.
     """
     outputs = Outputs(spark, out_dir)
-    lines, unreadable = archives.unpack(folders.read_whole_files(spark, data_dir, "*.zip"))
-    outputs.quarantine("unreadable_archives", unreadable)
+    lines = _unpack(outputs, folders.list_files(spark, data_dir))
     outputs.store("merged_list", lines.select("line"), TEXT)
     return lines
 
 
+def _unpack(outputs: Outputs, files: DataFrame, key: str = "file_name") -> DataFrame:
+    lines, unreadable = archives.unpack(files, key)
+    outputs.quarantine("unreadable_archives", unreadable)
+    return lines
+
+
+def archive_list_intake(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
+    """Turn the zip files in `archive_dir` into `merged_list`, the table `domain_lines` and the table `domain_links`.
+
+    `data_dir` holds the registry directory and, by default, the archives. `domain_links` has a row per domain with its
+    first line and that line's archive, its number of lines, and the URL at which its registration can be asked.
+    """
+    outputs = Outputs(spark, out_dir)
+    registries = directory.first_entries(read_table(spark, data_dir, "registry_bootstrap"))
+    lines = number_in_order(_unpack(outputs, folders.list_files(spark, archive_dir or data_dir)), "line_no")
+    outputs.store("merged_list", lines.select("line"), TEXT)
+    outputs.store("domain_lines", lines.select("line_no", "line"))
+
+    links = directory.link_registries(domain_list.first_lines(lines, "file_name"), registries)
+    columns = ["domain", "line_no", "file_name", "occurrences", "count", "tld", "rdap", "rdap_link"]
+    return outputs.store("domain_links", links.select(columns))
+
+
 def list_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number the lines of the text lists in the folder `data_dir`, by file name, as the table `domain_lines`."""
-    numbered = number_rows(folders.read_lines(spark, data_dir), ["file_name", "split_start", "line_id"], "line_no")
+    # Spark pads the numbers in the names of its files to five digits only.
+    name = F.regexp_replace("file_name", r"\Apart-(?=[0-9]{5}-)", "part-0")
+    numbered = number_rows(folders.read_lines(spark, data_dir), [name, "start", "line_id"], "line_no")
     return Outputs(spark, out_dir).store("domain_lines", numbered.select("line_no", "line"))
 
 
-def list_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Find the domains that the newest download adds or drops.
+def list_diff(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
+    """Find the domains that the newest download, in `archive_dir` or else in `list_archives`, adds or drops.
 
     Check `unreadable_archives` before acting on the result: their domains seem dropped.
     """
-    new_lines, unreadable = archives.unpack(read_table(spark, data_dir, "list_archives"), key="archive_id")
-    Outputs(spark, out_dir).quarantine("unreadable_archives", unreadable)
+    outputs = Outputs(spark, out_dir)
+    if archive_dir:
+        new_lines = _unpack(outputs, folders.list_files(spark, archive_dir))
+    else:
+        new_lines = _unpack(outputs, read_table(spark, data_dir, "list_archives"), key="archive_id")
     return domain_list.diff_lists(read_table(spark, data_dir, "domain_lines"), new_lines)
 
 
 def directory_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the JSON files in the folder `data_dir`, dated by their last change, as the table `registry_bootstrap`."""
-    documents = number_rows(folders.read_whole_files(spark, data_dir, "*.json"), ["file_name"], "fetch_id")
-    body = F.make_valid_utf8(F.col("content").cast("string"))
+    documents = number_rows(folders.read_whole_files(spark, data_dir, ".json"), ["file_name"], "fetch_id")
+    body = folders.as_text("content")
     fetches = documents.select("fetch_id", F.col("modified_at").alias("fetched_at"), body.alias("body"))
     return Outputs(spark, out_dir).store("registry_bootstrap", fetches)
 
@@ -98,22 +134,52 @@ def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_table_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, view: str = "links_by_priority"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table: str = "link_table",
+    view: str = "links_by_priority",
 ) -> DataFrame:
     """Load the CSV link files in the folder `data_dir` into the all-text table `links`, one row per domain.
 
     A domain's first record wins, by file name and then by position. Files without a usable header and records of
-    the wrong width go to `rejected_links`. `view` shows the table in priority order.
+    the wrong width go to `rejected_links`. The rows are published as `table`, and in priority order as `view`.
     """
     outputs = Outputs(spark, out_dir)
-    lines = folders.read_lines(spark, data_dir, line_end="\n")
-    records = checkpoint(csv_loading.join_records(lines))
-    headers = broadcast_if_small(csv_loading.read_headers(records, "domain"))
-    rows, bad_records = csv_loading.match_columns(records, headers, LINK_COLUMNS)
-
-    bad_files = csv_loading.rejected_files(folders.file_names(lines), headers)
-    outputs.quarantine("rejected_links", bad_records.unionByName(bad_files, allowMissingColumns=True))
-    firsts = earliest(rows.where(F.col("domain").isNotNull()), ["domain"], ["file_name", "place"])
-    table = outputs.store("links", firsts.select(*LINK_COLUMNS, "file_name"))
-    domain_list.in_priority_order(table).createOrReplaceTempView(view)
-    return table
+    firsts, cells = _first_records(outputs, data_dir, LINK_COLUMNS)
+    return _publish_links(outputs, firsts.select(*cells, "file_name"), table, view)
+
+
+def csv_open_schema_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table: str = "wide_link_table",
+    view: str = "wide_links_by_priority",
+) -> DataFrame:
+    """Like `raw_table_load`, but with every column that the headers name, in the order of first appearance."""
+    outputs = Outputs(spark, out_dir)
+    firsts, cells = _first_records(outputs, data_dir)
+    _publish_links(outputs, firsts.select(*cells), table, view)
+    return spark.table(view)
+
+
+def _first_records(outputs: Outputs, folder: str, columns: Sequence[str] = ()) -> tuple[DataFrame, list[Column]]:
+    """Each domain's first record, and its cells under the names in `columns`, by default all that the headers have."""
+    ranges = checkpoint(csv_loading.record_ranges(folders.list_files(outputs.spark, folder)))
+    headers = broadcast_if_small(csv_loading.read_headers(ranges, "domain"))
+    columns = columns or csv_loading.all_columns(headers) or ["domain"]
+    records = materialize(csv_loading.read_records(ranges, headers, columns))
+    outputs.quarantine("rejected_links", csv_loading.rejects(headers, records))
+
+    keyed = records.withColumn("domain", F.col("cells")[columns.index("domain")])
+    firsts = earliest(keyed.where("rejected is null and domain is not null"), ["domain"], ["file_name", "place"])
+    return firsts, [F.col("cells")[number].alias(name) for number, name in enumerate(columns)]
+
+
+def _publish_links(outputs: Outputs, rows: DataFrame, table: str, view: str) -> DataFrame:
+    stored = outputs.table("links", rows.schema)
+    stored.replace(rows)
+    published = publish_table(stored, table)
+    publish_view(outputs.spark, view, table, f"NOT endswith(domain, '.{PRIORITY_TLD}'), domain")
+    return published

@@ -1,45 +1,165 @@
-"""Readers for folders of raw files, as downloads and other tools leave them."""
+"""Readers for folders of raw files, as downloads and other tools leave them.
+
+Spark's own file sources hide names that start with `_` or `.`, and hold a binary file in one cell of at most 2 GiB.
+Here executors list and open the files through PyArrow, and Spark deals out ranges of their bytes. A file is a row of
+`file_name`, `folder`, `size` and `modified_at` (UTC); a split or range adds the offsets `start` and `stop`.
+"""
 
 from __future__ import annotations
 
+import io
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelens import files
-from zonelens.functions.columns import ColumnOrName
+from zonelens.lineage import checkpoint
+from zonelens.session import task_function
 from zonelens.sources.stored import current_parts
 
+LARGEST_SPLIT_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
+
+# What writers leave beside their data: commit markers and checksum files.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_(?:started|committed|complete)[-_][0-9a-f]+|\..*\.crc", re.DOTALL)
+_FILE_COLUMNS = "file_name string, folder string, size bigint, modified_at timestamp_ntz"
+
+
+def list_files(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
+    """The files in `folder` whose name has this `ending`. It may also be a table that a job stored as text or CSV."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_listing(uri) for batch in batches for uri in batch["folder"].to_pylist())
+
+    uris = [files.qualified(spark, path) for path in current_parts(spark, folder) or [files.require(spark, folder)]]
+    folders = spark.range(len(uris), numPartitions=len(uris)).select(F.lit(uris)[F.col("id")].alias("folder"))
+    found = folders.mapInArrow(task_function(list_folders), _FILE_COLUMNS)
+    return checkpoint(found.where(F.col("file_name").endswith(ending)))
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The size of a split: as for Spark's own readers, but small enough for a cell."""
+    return min(LARGEST_SPLIT_BYTES, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+
+
+def splits(listed: DataFrame, step: Column | None = None) -> DataFrame:
+    """Cut each file every `step` bytes, by default `split_bytes`. An empty file has one split."""
+    step = F.lit(split_bytes(listed.sparkSession) if step is None else step).cast("bigint")
+    starts = F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("size") - 1, F.lit(0)).cast("bigint"), step)
+    return listed.withColumn("start", F.explode(starts)).withColumn("stop", F.least(F.col("start") + step, "size"))
+
+
+def deal_out(ranges: DataFrame) -> DataFrame:
+    """Spread ranges over a fixed number of tasks. Adaptive execution would see tiny rows and use just one."""
+    spark = ranges.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return ranges.repartition(tasks, "file_name", "start")
+
+
+def read_ranges(ranges: DataFrame, line_end: str | None = None) -> DataFrame:
+    """The `file_name`, `start` and binary `content` of each range.
+
+    With `line_end`, both ends of a range first move on to where a line starts. '' stands for LF, CRLF or CR.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opener = FileOpener()
+        rows = (_read_range(opener, row, line_end) for batch in batches for row in batch.to_pylist())
+        return in_batches(rows, pa.schema({"file_name": pa.string(), "start": pa.int64(), "content": pa.binary()}))
+
+    dealt = deal_out(ranges.select("file_name", "folder", "start", "stop"))
+    return dealt.mapInArrow(task_function(read), "file_name string, start bigint, content binary")
+
 
-def read_whole_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    """One row of `file_name`, `modified_at` (UTC) and binary `content` per matching file. Empty files have no time."""
-    found = spark.read.load(files.require(spark, folder), format="binaryFile", pathGlobFilter=name_pattern)
-    in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros(modificationTime)")
-    filled = found.select(_file_name("_metadata.file_path").alias("file_name"), in_utc.alias("modified_at"), "content")
-    empty = file_names(found).join(filled, "file_name", "left_anti").withColumn("content", F.lit(b""))
-    return filled.unionByName(empty, allowMissingColumns=True)
+def read_whole_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
+    """The `file_name`, `modified_at` and binary `content` of files that hold one document each."""
+    listed = list_files(spark, folder, ending)
+    contents = read_ranges(splits(listed, F.col("size") + 1))
+    return listed.join(contents, "file_name").select("file_name", "modified_at", "content")
 
 
-def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
-    """The lines of all text files, read in parallel even within one file.
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all text files, read in parallel even within one file. They end at LF, CRLF or CR.
 
-    `file_name`, `split_start` and `line_id` together give their order. Lines end at `line_end`, by default
-    at LF, CRLF or CR. `folder` may also be a table that a job stored as text or CSV.
+    `file_name`, `start` and `line_id` together give their order.
     """
-    folders = current_parts(spark, folder) or [files.require(spark, folder)]
-    return spark.read.text(folders, lineSep=line_end).select(
-        _file_name("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
-    )
+    blocks = read_ranges(splits(list_files(spark, folder)), line_end="")
+    lines = F.regexp_extract_all(as_text("content"), F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"), 1)
+    return blocks.select("file_name", "start", F.posexplode(lines).alias("line_id", "line"))
+
+
+def as_text(content: str) -> Column:
+    """Binary content as text, with U+FFFD for what isn't UTF-8. A byte order mark stays."""
+    return F.make_valid_utf8(F.col(content).cast("string"))
+
+
+class FileOpener:
+    """Opens listed files inside a task, with one connection per folder."""
+
+    def __init__(self) -> None:
+        self._folders: dict[str, tuple[fs.FileSystem, str]] = {}
+
+    @contextmanager
+    def open(self, file: dict) -> Iterator[pa.NativeFile]:
+        """A seekable stream over the file with this `folder` and `file_name`."""
+        if file["folder"] not in self._folders:
+            self._folders[file["folder"]] = _locate(file["folder"])
+        file_system, path = self._folders[file["folder"]]
+        with file_system.open_input_file(f"{path}/{file['file_name']}") as stream:
+            yield stream
+
+
+def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather rows until their `content` fills a batch."""
+    pending, size = [], 0
+    for row in rows:
+        pending.append(row)
+        size += len(row.get("content", "")) + 100
+        if size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(pending, schema)
+            pending, size = [], 0
+    yield pa.RecordBatch.from_pylist(pending, schema)
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
+
+
+def _listing(uri: str) -> pa.RecordBatch:
+    file_system, path = _locate(uri)
+    entries = [file_system.get_file_info(path)]
+    if entries[0].is_file:
+        uri = uri.rpartition("/")[0]
+    else:
+        entries = file_system.get_file_info(fs.FileSelector(path))
+    found = [entry for entry in entries if entry.is_file and not _BOOKKEEPING.fullmatch(entry.base_name)]
+    columns = {
+        "file_name": pa.array([entry.base_name for entry in found], pa.string()),
+        "folder": pa.repeat(uri, len(found)),
+        "size": pa.array([entry.size for entry in found], pa.int64()),
+        "modified_at": pa.array([entry.mtime for entry in found], pa.timestamp("us")),
+    }
+    return pa.record_batch(columns)
 
 
-def file_names(scan: DataFrame) -> DataFrame:
-    """The `file_name` of each file in a scan's listing. Empty files show up here, though they yield no rows."""
-    listing = pa.table({"path": pa.array(scan.inputFiles(), pa.string())})
-    return scan.sparkSession.createDataFrame(listing).select(_file_name("path").alias("file_name"))
+def _read_range(opener: FileOpener, row: dict, line_end: str | None) -> dict:
+    with opener.open(row) as stream:
+        start, stop = (_line_start(stream, row[end], line_end) for end in ("start", "stop"))
+        return {"file_name": row["file_name"], "start": start, "content": stream.read_at(stop - start, start)}
 
 
-def _file_name(uri: ColumnOrName) -> Column:
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+def _line_start(stream: pa.NativeFile, offset: int, line_end: str | None) -> int:
+    """The first offset from this one on at which a line starts or the file ends."""
+    if line_end is None or not 0 < offset < stream.size():
+        return offset
+    stream.seek(offset - 1)
+    reader = io.TextIOWrapper(stream, "latin-1", newline=line_end)
+    rest_of_line = len(reader.readline())
+    reader.detach()
+    return offset - 1 + rest_of_line

@@ -8,8 +8,10 @@ copies of one observation.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonelens import files
 from zonelens.errors import InputError
@@ -36,6 +38,7 @@ SCHEMAS = {
     "spider_logs": "run_id bigint, ran_at timestamp_ntz, domain string, timed_out boolean, log_text string",
     "page_links": "link_id bigint, fetched_at timestamp_ntz, domain string, page_url string, href string",
     "page_snapshots": "snapshot_id bigint, fetched_at timestamp_ntz, domain string, url string, html string",
+    "site_mirrors": "snapshot_id bigint, fetched_at timestamp_ntz, domain string, url string, html string",
     "a11y_attempts": f"""
         attempt_id bigint, started_at timestamp_ntz, scan_id bigint, domain string, attempt_no int,
         result struct<passes: {_RULE_RESULTS}, violations: {_RULE_RESULTS}, incomplete: {_RULE_RESULTS}>,
@@ -43,15 +46,25 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# The column that dates each row of the logs from which a catalog is built.
+OBSERVED_AT = {
+    "rdap_responses": "requested_at",
+    "dns_lookups": "looked_up_at",
+    "subdomain_runs": "ran_at",
+    "spider_logs": "ran_at",
+    "a11y_attempts": "started_at",
+}
+PAGE_STORES = ("page_snapshots", "site_mirrors")
+
 # The rows of these tables are costly to parse. One that lies in few files may not give every core a split, so its
 # rows are dealt out, unless it is too small to be worth a shuffle or large enough to fill all cores anyway.
 _DOCUMENT_TABLES = (
-    "list_archives",
     "rdap_responses",
     "dns_lookups",
     "subdomain_runs",
     "spider_logs",
     "page_snapshots",
+    "site_mirrors",
     "a11y_attempts",
 )
 _SPREAD_FROM_BYTES = 256 << 10
@@ -79,6 +92,23 @@ def on_all_cores(rows: DataFrame, paths: list[str]) -> DataFrame:
     return rows
 
 
+def read_as_of(spark: SparkSession, data_dir: str, name: str, seen_before: str | None) -> DataFrame:
+    """Like `read_table`, but a log ends before `seen_before`, an optional UTC time like '2025-03-15 08:00'."""
+    rows = read_table(spark, data_dir, name)
+    if seen_before is None or name not in OBSERVED_AT:
+        return rows
+    return rows.where(F.col(OBSERVED_AT[name]) < F.lit(seen_before).cast("timestamp_ntz"))
+
+
+def read_pages(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The stored pages in one of `PAGE_STORES`, or else in all that the data folder has. Their ids then overlap."""
+    if store not in (None, *PAGE_STORES):
+        raise InputError(f"store must be {' or '.join(PAGE_STORES)}")
+    present = [name for name in PAGE_STORES if has_table(spark, data_dir, name)]
+    stores = [store] if store else present or PAGE_STORES
+    return reduce(DataFrame.union, (read_table(spark, data_dir, name) for name in stores))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int) -> DataFrame:
     """The files that arrive in `<name>.parquet`, as a stream with the declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
@@ -87,10 +117,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     return reader.parquet(files.as_pattern(files.require(spark, f"{data_dir}/{name}.parquet")))
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds the table."""
+    return bool(current_parts(spark, f"{data_dir}/{name}")) or files.exists(spark, f"{data_dir}/{name}.parquet")
+
+
+def read_unchanged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the columns that its files have, whatever is declared."""
+    return spark.read.parquet(*_table_paths(spark, data_dir, name))
+
+
 def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
     """Stop if a table's files lack a declared column, which `read_table` would fill with nulls."""
-    stored = spark.read.parquet(*_table_paths(spark, data_dir, name))
-    require_columns(stored, as_struct(SCHEMAS[name]).names, name)
+    require_columns(read_unchanged(spark, data_dir, name), as_struct(SCHEMAS[name]).names, name)
 
 
 def _table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
