@@ -7,6 +7,8 @@ import pytest
 from tests.support import add_file, assert_matches_sql, bag, stored_text
 from zonelens.errors import InputError
 from zonelens.jobs import all_jobs
+from zonelens.operators import crawl, dns, registrations
+from zonelens.operators import subdomains as discovery
 from zonelens.plans import catalog, catalog_build, registry, scheduling, subdomains
 from zonelens.sources.stored import StoredTable, read_stored
 
@@ -47,15 +49,61 @@ def test_a_second_run_adds_no_rows(spark, odd_dir, tmp_path, job):
     assert_matches_sql(all_jobs()[job](spark, odd_dir, tmp_path), job, odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "module", "parser"),
+    [
+        ("rdap_enrich", registrations, "sort_answers"),
+        ("rdap_enrich_short", registrations, "first_records"),
+        ("dns_enrich", dns, "wide_records"),
+        ("subdomain_count", discovery, "count_by_first_tool"),
+        ("spider_page_count", crawl, "spider_counts"),
+    ],
+)
+def test_a_rerun_on_unchanged_input_parses_nothing(spark, odd_dir, tmp_path, monkeypatch, job, module, parser):
+    first = bag(all_jobs()[job](spark, odd_dir, tmp_path))
+    monkeypatch.delattr(module, parser)
+    assert bag(all_jobs()[job](spark, odd_dir, tmp_path)) == first
+
+
+def test_a_domain_that_is_looked_up_later_still_gets_its_earlier_reverse_name(spark, inputs, tmp_path):
+    earlier = [(1, AT, "a.test", "A", "Address: 192.0.2.1"), (2, AT, "192.0.2.1", "PTR", "Name: host.example")]
+    all_jobs()["dns_enrich"](spark, add_file(inputs, "dns_lookups", earlier), tmp_path)
+    later = [(3, AT, "a.test", "A", "Address: 192.0.2.9"), (4, AT, "b.nl", "A", "Address: 192.0.2.1")]
+    records = all_jobs()["dns_enrich"](spark, add_file(inputs, "dns_lookups", later), tmp_path)
+    expected = [(domain, "192.0.2.1", "host.example") for domain in ("a.test", "b.nl")]
+    assert bag(records.select("domain", "nslookupa", "nslookupptr")) == bag(expected)
+
+
+def test_a_restart_begins_above_the_mark_and_saves_no_domain_twice(spark, inputs, tmp_path, monkeypatch):
+    def run():
+        handled = registry.rdap_mark_resume(spark, inputs, tmp_path, batch_size=1)
+        return sorted(handled.select("domain", "batch_no", "run_no", "request_id").collect())
+
+    add_file(inputs, "domain_lines", [(9, "b.nl")])
+    add_file(inputs, "rdap_responses", [(1, AT, "b.nl", "r", 200, 1, "{}"), (2, AT, "d.nl", "r", 200, 1, "{}")])
+    stop_at(monkeypatch, "replace", "registry_mark", call=2)
+    with pytest.raises(Stopped):
+        run()
+
+    add_file(inputs, "rdap_responses", [(3, AT, "a.test", "r", 200, 1, "{}")])
+    assert run() == [("a.test", 1, 1, None), ("b.nl", 2, 1, 1), ("c.test", 3, 2, None), ("d.nl", 4, 2, 2)]
+    assert stored_text(spark, tmp_path / "registry_mark") == ["5\n"]
+
+    # Damage made up for the test.
+    max(tmp_path.glob("registry_mark/*/part-*")).write_bytes(b"?")
+    assert run() == [("a.test", 1, 3, 3), ("b.nl", 2, 1, 1), ("c.test", 3, 3, None), ("d.nl", 4, 2, 2)]
+
+
 @pytest.mark.parametrize("table", ["subdomain_counts", "subdomain_counts_batches"])
 def test_a_job_stopped_in_its_second_commit_resumes(spark, inputs, tmp_path, monkeypatch, table):
     stop_at(monkeypatch, "append", table, call=2)
     with pytest.raises(Stopped):
-        subdomains.subdomain_count(spark, inputs, tmp_path, batch_size=2, batches_per_commit=1)
+        subdomains.subdomain_count(spark, inputs, tmp_path, batch_size=2)
     ledger = read_stored(spark, str(tmp_path / "subdomain_counts_batches"))
-    assert bag(ledger.select("batch_no", "saved", "finished")) == bag([(1, 2, True)])
+    assert bag(ledger.select("batch_no", "domains", "saved")) == bag([(1, 2, 2)])
 
-    resumed = subdomains.subdomain_count(spark, inputs, tmp_path, batch_size=2, batches_per_commit=1)
+    monkeypatch.delattr(discovery, "count_by_first_tool")
+    resumed = subdomains.subdomain_count(spark, inputs, tmp_path, batch_size=2)
 
     assert_matches_sql(resumed, "subdomain_count", inputs)
     assert bag(read_stored(spark, str(tmp_path / "subdomain_counts_batches")).select("batch_no")) == bag([(1,), (2,)])

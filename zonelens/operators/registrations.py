@@ -16,12 +16,14 @@ from zonelens.functions.columns import computed_once
 from zonelens.functions.dates import utc_time
 from zonelens.functions.documents import is_json_object
 from zonelens.functions.text import or_empty
+from zonelens.lineage import checkpoint
 from zonelens.operators.history import versions
 from zonelens.operators.keyed import earliest, latest
 
 Field = Callable[[Column], Column]
 
 REQUEST_ORDER = ("requested_at", "request_id")
+_BAD_BODY = "not one JSON object"
 
 # The facts whose changes are followed over time.
 TRACKED_FIELDS: dict[str, Field] = {
@@ -53,6 +55,9 @@ ADDRESS_COLUMNS = {
     "registrar_country": "country",
 }
 
+_TEXT_COLUMNS = ("domain", "ldh_name", "status", *DATE_COLUMNS, *CONTACT_COLUMNS, *ADDRESS_COLUMNS, "reseller_name")
+RECORD_SCHEMA = f"{' string, '.join(_TEXT_COLUMNS)} string, nameservers string, delegation_signed boolean"
+
 
 def good_documents(responses: DataFrame) -> DataFrame:
     """The good responses as (domain, requested_at, request_id, document)."""
@@ -69,7 +74,16 @@ def good_responses(responses: DataFrame) -> DataFrame:
 def bad_bodies(responses: DataFrame) -> DataFrame:
     """The responses that claim success but whose body is not one JSON object."""
     bad = _checked_answers(responses).where(~F.col("sound")).select(*REQUEST_ORDER, "domain", "registry", "body")
-    return bad.withColumn("reason", F.lit("not one JSON object"))
+    return bad.withColumn("reason", F.lit(_BAD_BODY))
+
+
+def sort_answers(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both `good_documents` and `bad_bodies`, for one parse of each body."""
+    document = computed_once(rdap.parse_document("body")).alias("document")
+    parsed = responses.where(rdap.is_answered()).select(*REQUEST_ORDER, "domain", "registry", "body", document)
+    parsed = checkpoint(parsed.withColumn("body", F.when(F.isnull("document"), F.col("body"))))
+    bad = parsed.where("document is null").drop("document").withColumn("reason", F.lit(_BAD_BODY))
+    return parsed.where("document is not null").drop("registry", "body"), bad
 
 
 def _checked_answers(responses: DataFrame) -> DataFrame:
@@ -90,8 +104,12 @@ def current(responses: DataFrame, **fields: Field) -> DataFrame:
 
 def flatten(responses: DataFrame) -> DataFrame:
     """Every good response as the twenty columns of the flat record. Missing text is '', never null."""
+    return _flatten(good_documents(responses))
+
+
+def _flatten(documents: DataFrame) -> DataFrame:
     document = F.col("document")
-    cards = good_documents(responses).withColumns({role: rdap.contact_card(document, role) for role in rdap.ROLES})
+    cards = documents.withColumns({role: rdap.contact_card(document, role) for role in rdap.ROLES})
     return cards.withColumn("address", rdap.card_address(F.col("registrar"))).select(
         "domain",
         *REQUEST_ORDER,
@@ -108,7 +126,12 @@ def flatten(responses: DataFrame) -> DataFrame:
 
 def first_records(responses: DataFrame) -> DataFrame:
     """Per domain, the flat record of its earliest good response: the one that finished the domain."""
-    return earliest(flatten(responses), ["domain"], REQUEST_ORDER).drop(*REQUEST_ORDER)
+    return flatten_first(good_documents(responses)).drop(*REQUEST_ORDER)
+
+
+def flatten_first(documents: DataFrame) -> DataFrame:
+    """Like `flatten` for only each domain's earliest of `good_documents`. The vCards of the others aren't parsed."""
+    return _flatten(earliest(documents, ["domain"], REQUEST_ORDER))
 
 
 def contacts(responses: DataFrame) -> DataFrame:

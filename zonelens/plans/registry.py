@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from zonelens import files
 from zonelens.functions.names import is_priority
+from zonelens.lineage import checkpoint
 from zonelens.operators import registrars, registrations
-from zonelens.operators.domain_list import listed_domains
+from zonelens.operators.domain_list import list_entries, listed_domains
 from zonelens.operators.ordering import cut_batches, number_rows
 from zonelens.operators.queues import LOOKUP_BATCH_SIZE
+from zonelens.operators.registrations import ADDRESS_COLUMNS, RECORD_SCHEMA, REQUEST_ORDER
+from zonelens.sources import resume
+from zonelens.sources.catalog import read_catalog_rows
 from zonelens.sources.formats import CSV
-from zonelens.sources.resume import BATCHES_PER_COMMIT, save_in_batches
+from zonelens.sources.resume import BATCHES_PER_COMMIT
 from zonelens.sources.stored import Outputs
-from zonelens.sources.tables import read_table
+from zonelens.sources.tables import read_as_of, read_table
+
+_INPUTS = ("domain_lines", "rdap_responses")
+_HANDLED = "batch_no bigint, run_no int"
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +40,58 @@ def rdap_enrich(
     Saved domains are skipped and failed ones stay due. Answers with an unusable body go to `bad_bodies`.
     """
     outputs = Outputs(spark, out_dir)
-    responses = _responses(spark, data_dir)
-    work = cut_batches(listed_domains(read_table(spark, data_dir, "domain_lines")), ["line_no"], batch_size)
-    outputs.quarantine("bad_bodies", registrations.bad_bodies(responses).distinct())
-    return save_in_batches(outputs, "registrations", work, registrations.first_records(responses), batches_per_commit)
+    table = outputs.table("registrations", RECORD_SCHEMA)
+
+    def work() -> DataFrame:
+        return cut_batches(listed_domains(read_table(spark, data_dir, "domain_lines")), ["line_no"], batch_size)
+
+    def records() -> DataFrame:
+        documents, bad = registrations.sort_answers(resume.about_unsaved(_responses(spark, data_dir), table))
+        outputs.quarantine("bad_bodies", outputs.table("bad_bodies", bad.schema).read().union(bad).distinct())
+        return registrations.flatten_first(documents).drop(*REQUEST_ORDER)
+
+    stamp = resume.input_stamp(spark, data_dir, _INPUTS, batch_size, batches_per_commit)
+    return resume.save_in_batches(outputs, table, stamp, work, records, batches_per_commit)
+
+
+def rdap_mark_resume(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batch_size: int = LOOKUP_BATCH_SIZE,
+    batches_per_commit: int = BATCHES_PER_COMMIT,
+    seen_before: str | None = None,
+    last_batch: int = -1,
+) -> DataFrame:
+    """Work through the list's batches above the stored `registry_mark`, up to `last_batch` unless that is -1.
+
+    A domain belongs to the batch of its first line. With a good response it goes to `marked_registrations`, and
+    otherwise to `due_domains`; either way the mark then moves past its batch. Returns both tables together.
+    """
+    outputs = Outputs(spark, out_dir)
+    saved = outputs.table("marked_registrations", f"{RECORD_SCHEMA}, request_id bigint, {_HANDLED}")
+    due = outputs.table("due_domains", f"domain string, {_HANDLED}")
+    mark = resume.HighWaterMark(outputs, "registry_mark")
+    start, run_no = mark.read(), len(files.child_names(spark, outputs.path("registry_runs"), "[0-9]*")) + 1
+
+    def handled() -> DataFrame:
+        lines = cut_batches(list_entries(read_table(spark, data_dir, "domain_lines")), ["line_no"], batch_size)
+        batches = lines.groupBy("domain").agg(F.min("batch_no").alias("batch_no"))
+        # A row without a domain stands for each batch, so that the mark also passes one that holds only repeats.
+        work = saved.unsaved(batches, "domain").unionByName(lines.select("batch_no").distinct(), True)
+        work = work.where((F.col("batch_no") > start) & ((F.col("batch_no") <= last_batch) | F.lit(last_batch < 0)))
+        responses = resume.about_unsaved(read_as_of(spark, data_dir, "rdap_responses", seen_before), saved)
+        records = registrations.flatten_first(registrations.good_documents(responses)).drop("requested_at")
+        commit_no = resume.commit_number(F.col("batch_no") - start, batches_per_commit)
+        return work.join(records, "domain", "left").withColumns({"run_no": F.lit(run_no), "commit_no": commit_no})
+
+    if not due.read().where(F.col("batch_no") > start).isEmpty():
+        due.replace(due.read().where(F.col("batch_no") <= start))
+    for share in resume.stage_commits(outputs, f"registry_runs/{run_no}", handled):
+        saved.append(share.where("request_id is not null"))
+        due.append(share.where("request_id is null and domain is not null").select(*due.schema.names))
+        mark.move_to(share, F.max("batch_no"))
+    return saved.read().unionByName(due.read(), allowMissingColumns=True)
 
 
 def rdap_enrich_short(
@@ -46,16 +103,23 @@ def rdap_enrich_short(
     twenty-column table of `rdap_enrich`. Returns the records of the whole list with their `position`.
     """
     outputs = Outputs(spark, out_dir)
-    records = registrations.first_records(_responses(spark, data_dir))
-    short = records.drop(*registrations.ADDRESS_COLUMNS)
-    listed = short.join(listed_domains(read_table(spark, data_dir, "domain_lines")), "domain")
+    wide = outputs.table("registrations", RECORD_SCHEMA)
+    table = outputs.table("short_registrations", wide.read().drop(*ADDRESS_COLUMNS).schema, CSV)
+    stamp, columns = resume.input_stamp(spark, data_dir, _INPUTS), table.schema.names
+    has_news = not resume.is_complete(table, stamp)
+
+    records = table.read().withColumn("is_new", F.lit(False))
+    if has_news:
+        fresh = registrations.first_records(resume.about_unsaved(_responses(spark, data_dir), table))
+        records = records.union(checkpoint(fresh.select(*columns, F.lit(True))))
+    listed = records.join(listed_domains(read_table(spark, data_dir, "domain_lines")), "domain")
     numbered = number_rows(listed, [~is_priority("domain"), "line_no"], "position")
-
-    table = outputs.table("short_registrations", short.schema, CSV)
-    table.append(table.unsaved(numbered, "domain").orderBy("position").select(*short.columns))
+    if has_news:
+        table.append(numbered.where("is_new").select(*columns))
+        resume.mark_complete(table, stamp)
     if extend_registrations:
-        outputs.table("registrations", records.schema).append_new(numbered.select(*short.columns), "domain")
-    return numbered.select("domain", "position", *short.drop("domain").columns)
+        wide.append_new(numbered.select(*columns), "domain")
+    return numbered.select("domain", "position", *columns[1:])
 
 
 def rdap_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +148,9 @@ def registrar_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return registrars.market_share(_responses(spark, data_dir))
 
 
-def registrar_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def registrar_transfers(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
     """Count the domains that moved between registrars since the catalog was made."""
-    return registrars.transfers(read_table(spark, data_dir, "catalog_rows"), _responses(spark, data_dir))
+    return registrars.transfers(read_catalog_rows(spark, data_dir, catalog_path), _responses(spark, data_dir))
 
 
 def registration_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,8 @@ from zonelens.operators import directory, queues, subdomains, traffic
 from zonelens.operators.domain_list import list_entries
 from zonelens.operators.queues import LOOKUP_BATCH_SIZE, SCAN_BATCH_SIZE
 from zonelens.operators.registrations import good_responses
-from zonelens.sources.formats import LENIENT_TEXT
-from zonelens.sources.resume import read_mark
-from zonelens.sources.stored import Outputs, StoredTable
+from zonelens.sources.resume import HighWaterMark
+from zonelens.sources.stored import Outputs
 from zonelens.sources.tables import read_table, scan_table
 
 
@@ -52,17 +51,13 @@ def batch_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     lines = read_table(spark, data_dir, "domain_lines")
     batches = queues.batch_progress(lines, scan_table(spark, data_dir, "subdomain_runs"), batch_size)
     outputs.store("finished_batches", batches.where("finished").select("batch_no"))
-    _mark(outputs).replace(batches.agg(F.count_if("under_mark").cast("string").alias("batch_no")))
+    HighWaterMark(outputs).move_to(batches, F.count_if("under_mark"))
     return batches
 
 
 def high_water_mark(spark: SparkSession, out_dir: str) -> int:
     """The last batch that a restart may skip, as `batch_ledger` stored it; 0 if that is missing or unreadable."""
-    return read_mark(_mark(Outputs(spark, out_dir)))
-
-
-def _mark(outputs: Outputs) -> StoredTable:
-    return outputs.table("high_water_mark", "batch_no string", LENIENT_TEXT)
+    return HighWaterMark(Outputs(spark, out_dir)).read()
 
 
 def dns_probe_plan(spark: SparkSession, data_dir: str) -> DataFrame:

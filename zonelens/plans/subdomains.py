@@ -8,7 +8,8 @@ from zonelens.operators import subdomains
 from zonelens.operators.domain_list import listed_domains
 from zonelens.operators.ordering import cut_batches
 from zonelens.operators.queues import LOOKUP_BATCH_SIZE
-from zonelens.sources.resume import BATCHES_PER_COMMIT, save_in_batches
+from zonelens.sources import resume
+from zonelens.sources.resume import BATCHES_PER_COMMIT
 from zonelens.sources.stored import Outputs
 from zonelens.sources.tables import read_table
 
@@ -25,9 +26,18 @@ def subdomain_count(
 
     Finished batches and saved domains are skipped; `reset` forgets both.
     """
-    counts = subdomains.count_by_first_tool(read_table(spark, data_dir, "subdomain_runs"))
-    work = cut_batches(listed_domains(read_table(spark, data_dir, "domain_lines")), ["line_no"], batch_size)
-    return save_in_batches(Outputs(spark, out_dir), "subdomain_counts", work, counts, batches_per_commit, reset)
+    outputs = Outputs(spark, out_dir)
+    table = outputs.table("subdomain_counts", "domain string, tool string, subdomain_count bigint")
+
+    def work() -> DataFrame:
+        return cut_batches(listed_domains(read_table(spark, data_dir, "domain_lines")), ["line_no"], batch_size)
+
+    def counts() -> DataFrame:
+        runs = read_table(spark, data_dir, "subdomain_runs")
+        return subdomains.count_by_first_tool(resume.about_unsaved(runs, table))
+
+    stamp = resume.input_stamp(spark, data_dir, ("domain_lines", "subdomain_runs"), batch_size, batches_per_commit)
+    return resume.save_in_batches(outputs, table, stamp, work, counts, batches_per_commit, reset)
 
 
 def subdomain_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

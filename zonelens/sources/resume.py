@@ -1,63 +1,125 @@
-"""Saving per-domain results batch by batch, so that a stopped job resumes where it was."""
+"""Saving per-domain results so that a job which is stopped, or run again, doesn't repeat its work."""
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonelens import files
 from zonelens.errors import require_positive
 from zonelens.functions.text import parse_count
-from zonelens.lineage import checkpoint, materialize
-from zonelens.sources.stored import Outputs, StoredTable
+from zonelens.lineage import checkpoint
+from zonelens.operators.keyed import broadcast_if_small, join_lookup
+from zonelens.sources.formats import LENIENT_TEXT, FileFormat
+from zonelens.sources.stored import BASE, Outputs, StoredTable, current_parts
+from zonelens.sources.tables import scan_table
 
 log = logging.getLogger(__name__)
 
-# A Spark job per batch would leave a cluster idle, so this many batches are saved together.
-BATCHES_PER_COMMIT = 2_000
+# A Spark job per batch would leave a cluster idle. Commits hold 1, 2, 4, ... batches, up to this many.
+BATCHES_PER_COMMIT = 256
 
 # The fingerprint identifies a batch's domains: an entry stops applying once the list has changed under it.
-LEDGER_SCHEMA = "batch_no bigint, fingerprint bigint, domains bigint, saved bigint, finished boolean"
+LEDGER_SCHEMA = "batch_no bigint, fingerprint bigint, domains bigint, saved bigint, input_stamp string"
+
+_BY_COMMIT = FileFormat("parquet", {"partitionBy": "commit_no"})
+
+
+def input_stamp(spark: SparkSession, data_dir: str, tables: Sequence[str], *settings: object) -> str:
+    """A digest of `settings` and of the names, sizes and times of the tables' files. No column is read."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    listed = reduce(DataFrame.union, (scan_table(spark, data_dir, table).select(file) for table in tables))
+    digest = listed.distinct().agg(F.bit_xor("file")).first()[0]
+    return hashlib.sha256(repr((digest, settings)).encode()).hexdigest()[:16]
+
+
+def is_complete(table: StoredTable, stamp: str) -> bool:
+    """Whether the last thing that happened to `table` was that a run on this input came to its end."""
+    parts = current_parts(table.spark, table.path)
+    return bool(parts) and files.exists(table.spark, f"{parts[-1]}/_complete-{stamp}")
+
+
+def mark_complete(table: StoredTable, stamp: str) -> None:
+    """Note that this input has nothing more for `table`. Any later write voids the note."""
+    for part in current_parts(table.spark, table.path)[-1:]:
+        files.create_empty(table.spark, f"{part}/_complete-{stamp}")
+
+
+def about_unsaved(observations: DataFrame, table: StoredTable, domain: Column | None = None) -> DataFrame:
+    """The observations whose `domain` is null or not in `table`, found from that alone, before anything is parsed."""
+    if not table.exists():
+        return observations
+    keyed = observations.withColumn("_subject", F.col("domain") if domain is None else domain)
+    due = keyed.select("_subject").distinct().join(table.read().selectExpr("domain AS _subject"), "_subject", "anti")
+    return join_lookup(keyed, broadcast_if_small(due), ["_subject"], "left_semi").drop("_subject")
+
+
+def commit_number(index: Column, batches_per_commit: int) -> Column:
+    """The commit of the batch at `index`, from 1. The first batch is saved alone, and then commits double in size."""
+    require_positive(batches_per_commit=batches_per_commit)
+    return F.length(F.bin(F.least(index, F.lit(batches_per_commit)))) + F.floor(index / batches_per_commit)
+
+
+def stage_commits(outputs: Outputs, name: str, rows: Callable[[], DataFrame]) -> Iterator[DataFrame]:
+    """Store `rows()` by `commit_no` as `name`, unless a stopped run has, and give each commit's share in order."""
+    spark, path = outputs.spark, outputs.path(name)
+    if not current_parts(spark, path):
+        staged = rows().hint("rebalance", "commit_no")
+        outputs.table(name, staged.schema, _BY_COMMIT).replace(staged)
+    [part] = current_parts(spark, path)
+    for commit in sorted(int(folder.partition("=")[2]) for folder in files.child_names(spark, part, "commit_no=*")):
+        yield spark.read.parquet(f"{part}/commit_no={commit}")
 
 
 def save_in_batches(
     outputs: Outputs,
-    name: str,
-    work: DataFrame,
-    results: DataFrame,
+    table: StoredTable,
+    stamp: str,
+    work: Callable[[], DataFrame],
+    results: Callable[[], DataFrame],
     batches_per_commit: int = BATCHES_PER_COMMIT,
     reset: bool = False,
 ) -> DataFrame:
-    """Append to the table `name` the `results` for the distinct domains in `work`, and return the whole table.
+    """Append to `table` the `results()` for the distinct domains in `work()`, and return the whole table.
 
-    `work` gives each `domain` a `batch_no`. Finished batches and saved domains are skipped. After each commit, the
-    table `<name>_batches` gets an entry per batch. A batch is finished only when all its domains are saved, so
-    domains without a result stay due for the next run. `reset` starts over with both tables empty.
+    `work()` gives each `domain` a `batch_no`. After each commit, the table `<name>_batches` gets an entry per finished
+    batch. Such a batch is skipped until the input's `stamp` changes, and then only its unsaved domains are due. The
+    results wait under `<name>_staged`, so a restart on the same input computes nothing again. `reset` starts over.
     """
-    require_positive(batches_per_commit=batches_per_commit)
-    table, ledger = outputs.table(name, results.schema), outputs.table(f"{name}_batches", LEDGER_SCHEMA)
+    name = table.path.rpartition("/")[2]
+    ledger = outputs.table(f"{name}_batches", LEDGER_SCHEMA)
     if reset:
-        ledger.clear()
+        ledger.replace(ledger.read().limit(0))
         table.clear()
+    elif is_complete(table, stamp):
+        return table.read()
     elif ledger.exists() and table.read().isEmpty():
         log.warning("%s is missing or empty; its batches are due again", table.path)
         ledger.clear()
 
-    commit_no = F.expr(f"(batch_no - 1) div {batches_per_commit:d}")
-    open_work = _without_finished_batches(work, ledger).select("domain", "batch_no", commit_no.alias("commit_no"))
-    commits = sorted(row.commit_no for row in open_work.select("commit_no").distinct().collect())
-    if not commits:
-        return table.read()
-
-    # The observations are worked through once; each commit then reads only its own share.
-    staged = _with_results(open_work, results, table.read())
-    staged = materialize(staged.repartition("batch_no"), "commit_no") if len(commits) > 1 else checkpoint(staged)
-    for done, commit in enumerate(commits, 1):
-        share = staged.where(F.col("commit_no") == commit)
-        table.append(share.where(F.col("result").isNotNull()).select("domain", "result.*"))
-        ledger.append(_progress(share))
-        log.info("%s: saved commit %d of %d", table.path, done, len(commits))
+    def staged_rows() -> DataFrame:
+        batched = _without_saved_batches(work(), ledger).select("domain", "batch_no")
+        committed = batched.withColumn("commit_no", commit_number(F.col("batch_no"), batches_per_commit))
+        return _with_results(committed, results(), table.read())
+
+    # Staged rows leave out what was saved before them, so they hold only until the ledger is cleared.
+    era = len(files.child_names(outputs.spark, ledger.path, f"*-{BASE}"))
+    stage = f"{name}_staged/{era}-{stamp}"
+    resuming = bool(current_parts(outputs.spark, outputs.path(stage)))
+    last_done = ledger.read().where(F.col("input_stamp") == stamp).agg(F.max("batch_no")).first()[0] if resuming else 0
+    for share in stage_commits(outputs, stage, staged_rows):
+        if last_done and share.first().batch_no <= last_done:
+            continue
+        rows = share.where(F.col("result").isNotNull()).select("domain", "result.*")
+        # A stop may have come between a commit's rows and its ledger entries, and other jobs may have added rows.
+        table.append(table.unsaved(rows, "domain") if resuming else rows)
+        ledger.append(_progress(share).withColumn("input_stamp", F.lit(stamp)))
+    mark_complete(table, stamp)
     return table.read()
 
 
@@ -65,12 +127,12 @@ def _fingerprint() -> Column:
     return F.bit_xor(F.xxhash64("domain")).alias("fingerprint")
 
 
-def _without_finished_batches(work: DataFrame, ledger: StoredTable) -> DataFrame:
+def _without_saved_batches(work: DataFrame, ledger: StoredTable) -> DataFrame:
     if not ledger.exists():
         return work
     batches = work.groupBy("batch_no").agg(_fingerprint())
-    finished = batches.join(ledger.read().where("finished"), ["batch_no", "fingerprint"], "left_semi")
-    return checkpoint(work.join(finished, "batch_no", "left_anti"))
+    saved = batches.join(ledger.read().where("saved = domains"), ["batch_no", "fingerprint"], "left_semi")
+    return checkpoint(work.join(saved, "batch_no", "left_anti"))
 
 
 def _with_results(work: DataFrame, results: DataFrame, saved: DataFrame) -> DataFrame:
@@ -81,15 +143,21 @@ def _with_results(work: DataFrame, results: DataFrame, saved: DataFrame) -> Data
 
 
 def _progress(committed: DataFrame) -> DataFrame:
-    is_saved = F.col("saved").isNotNull() | F.col("result").isNotNull()
-    return (
-        committed.groupBy("batch_no")
-        .agg(_fingerprint(), F.count("*").alias("domains"), F.count_if(is_saved).alias("saved"))
-        .withColumn("finished", F.col("saved") == F.col("domains"))
-    )
-
-
-def read_mark(mark: StoredTable) -> int:
-    """The batch number in a stored high-water mark. A missing or unreadable mark is 0: nothing is skipped."""
-    numbers = mark.read().select(parse_count(mark.schema.names[0])).take(2)
-    return max(numbers[0][0] or 0, 0) if len(numbers) == 1 else 0
+    saved = F.count_if(F.col("saved").isNotNull() | F.col("result").isNotNull())
+    return committed.groupBy("batch_no").agg(_fingerprint(), F.count("*").alias("domains"), saved.alias("saved"))
+
+
+class HighWaterMark:
+    """The stored number of the last batch that a restart may skip."""
+
+    def __init__(self, outputs: Outputs, name: str = "high_water_mark") -> None:
+        self._table = outputs.table(name, "batch_no string", LENIENT_TEXT)
+
+    def read(self) -> int:
+        """The batch number. A missing or unreadable mark is 0: nothing is skipped."""
+        numbers = self._table.read().select(parse_count("batch_no")).take(2)
+        return max(numbers[0][0] or 0, 0) if len(numbers) == 1 else 0
+
+    def move_to(self, batches: DataFrame, number: Column) -> None:
+        """Store the aggregate `number` of `batches`."""
+        self._table.replace(batches.agg(number.cast("string").alias("batch_no")))
