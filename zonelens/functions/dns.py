@@ -32,6 +32,7 @@ MARKERS = {
 # The local resolver prints its own address above every answer. Values of these types that start like it go.
 RESOLVER_PREFIXES = ("127.0.0.1", "127.0.0.53")
 _ADDRESS_TYPES = ("A", "AAAA", "PTR")
+_RESOLVER_HEADER = r"Server:[^\r\n]*+\s++Address:[^\r\n]*+|Address:[^\r\n#]*+#"
 
 
 def marked_texts(stdout: ColumnOrName, record_type: str) -> Column:
@@ -58,6 +59,17 @@ def answer_values(stdout: ColumnOrName, query_type: ColumnOrName, known: Iterabl
     return F.coalesce(*(F.when(as_column(query_type) == kind, record_values(stdout, kind)) for kind in known))
 
 
+def address_outcome(stdout: ColumnOrName) -> Column:
+    """Whether the answer to an A or AAAA lookup has an 'address' or is 'no_such_name', 'server_failure' or 'empty'."""
+    answer = F.regexp_replace(stdout, _RESOLVER_HEADER, "")
+    return (
+        F.when(answer.rlike(r": (?:NXDOMAIN|Non-existent domain)\b"), "no_such_name")
+        .when(answer.rlike(r"(?:Address:|has AAAA address)[ \t]*+[0-9A-Fa-f:]"), "address")
+        .when(answer.rlike(r": (?:SERVFAIL|REFUSED|FORMERR|NOTIMP|Server failed)\b|timed out"), "server_failure")
+        .otherwise("empty")
+    )
+
+
 def joined(values: ColumnOrName) -> Column:
     """Several record values in one cell."""
     return F.array_join(values, VALUE_SEPARATOR)

@@ -19,6 +19,9 @@ from zonelens.operators.registrations import current
 
 LOOKUP_ORDER = ("looked_up_at", "lookup_id")
 
+_CELLS = ", ".join(f"nslookup{kind.lower()} string" for kind in (*dns.RECORD_TYPES, "PTR", "TXT_DMARC"))
+RECORD_SCHEMA = f"domain string, {_CELLS}, failed_lookups int"
+
 
 def answer_rows(lookups: DataFrame) -> DataFrame:
     """One row per value of every distinct lookup, numbered in line order."""
@@ -113,6 +116,11 @@ def wide_records(lookups: DataFrame) -> DataFrame:
     )
 
 
+def sole_subject() -> Column:
+    """The name whose wide record is the only one to need a lookup. Null for reverse and DMARC lookups."""
+    return F.when((F.col("query_type") != "PTR") & ~dns.is_dmarc_lookup(), F.col("query_name"))
+
+
 def failed_calls(lookups: DataFrame) -> DataFrame:
     """The distinct failed lookups with their errors."""
     return lookups.where(F.col("stdout").isNull()).drop("stdout").distinct()
@@ -175,14 +183,36 @@ def resolve_aliases(lookups: DataFrame) -> DataFrame:
     )
 
 
-def alias_states(lookups: DataFrame) -> DataFrame:
-    """Whether each alias 'resolves', 'loops', is 'dangling', or is 'unchecked' as its end has no answered A lookup."""
-    ends = current_records(lookups, "A").withColumnRenamed("query_name", "final_name")
+def address_states(lookups: DataFrame) -> DataFrame:
+    """Per canonical `name`, what its latest answered A and AAAA lookups say together.
+
+    The `state` is the first that fits: 'resolves' if either has an address, 'dangling' if the name doesn't exist,
+    'server_failure', 'no_address' if both are empty, and otherwise null.
+    """
+    answered = lookups.where(F.col("query_type").isin("A", "AAAA") & F.col("stdout").isNotNull())
+    outcome = dns.address_outcome("stdout").alias("outcome")
+    outcomes = answered.select(canonical_host("query_name").alias("name"), "query_type", *LOOKUP_ORDER, outcome)
+
+    def said(what: str) -> Column:
+        return F.count_if(F.col("outcome") == what)
+
     state = (
-        F.when(F.col("loops"), "loops")
-        .when(F.col("records").isNull(), "unchecked")
-        .when(F.array_size("records") == 0, "dangling")
-        .otherwise("resolves")
+        F.when(said("address") > 0, "resolves")
+        .when(said("no_such_name") > 0, "dangling")
+        .when(said("server_failure") > 0, "server_failure")
+        .when(said("empty") == 2, "no_address")
     )
-    checked = join_lookup(resolve_aliases(lookups), ends, ["final_name"], "left")
+    return latest(outcomes, ["name", "query_type"], LOOKUP_ORDER).groupBy("name").agg(state.alias("state"))
+
+
+def alias_states(lookups: DataFrame) -> DataFrame:
+    """Whether each alias 'loops', or else one of `address_states`, or 'unchecked' without any evidence.
+
+    A resolver follows an alias, so answers for the alias itself count where those for its final name don't settle it.
+    """
+    states = checkpoint(address_states(lookups))
+    at_end = states.select(F.col("name").alias("final_name"), F.col("state").alias("at_end"))
+    checked = join_lookup(resolve_aliases(lookups), at_end, ["final_name"], "left").join(states, "name", "left")
+    settled = (F.when(F.col(side).isin("resolves", "dangling"), F.col(side)) for side in ("at_end", "state"))
+    state = F.coalesce(F.when(F.col("loops"), "loops"), *settled, "at_end", "state", F.lit("unchecked"))
     return checked.select("name", "final_name", state.alias("state"))
