@@ -95,8 +95,8 @@ class Page:
         return self.absolute(anchors[0].attributes["href"]) if anchors and "href" in anchors[0].attributes else None
 
 
-def pages(data_dir: str) -> Iterator[Page]:
-    distinct = {row["snapshot_id"]: row for row in table_rows(data_dir, "page_snapshots") if row["html"] is not None}
+def pages(data_dir: str, store: str = "page_snapshots") -> Iterator[Page]:
+    distinct = {row["snapshot_id"]: row for row in table_rows(data_dir, store) if row["html"] is not None}
     for snapshot_id, row in sorted(distinct.items()):
         builder = TreeBuilder()
         builder.feed(row["html"])
@@ -111,13 +111,15 @@ def link_extract(data_dir: str) -> Iterator[tuple]:
 
 
 def stored_site_reach(data_dir: str) -> Iterator[tuple]:
-    targets = defaultdict(set)
-    for page in pages(data_dir):
+    stores, targets = ("page_snapshots", "site_mirrors"), defaultdict(set)
+    stored = {(row["domain"], row["url"]) for store in stores for row in table_rows(data_dir, store)}
+    for page in (page for store in stores for page in pages(data_dir, store)):
         for anchor in page.anchors():
             targets[page.domain, page.url].add(page.absolute(anchor.attributes["href"]))
-    for domain in {domain for domain, _ in targets}:
+    for domain in {domain for domain, _ in stored}:
         on_site = re.compile(rf"https?://{re.escape(domain)}($|[/?#])")
-        depths = {f"https://{domain}/": 0}
+        homes = [url for site, url in stored if site == domain and re.fullmatch(f"https?://{re.escape(domain)}/?", url)]
+        depths = dict.fromkeys(homes or [f"https://{domain}/"], 0)
         for depth in range(1, 6):
             found = [target for url in depths for target in targets[domain, url] if on_site.match(target)]
             depths = {**dict.fromkeys(found, depth), **depths}

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import defaultdict
 
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import bag, frame
+from zonelens.operators.graph import reach
 from zonelens.operators.graph.chains import follow_chains
 from zonelens.operators.graph.components import connected_components
 from zonelens.operators.graph.pagerank import pagerank
@@ -21,10 +23,10 @@ def random_edges(nodes, count, seed):
     return [(str(generator.randrange(nodes)), str(generator.randrange(nodes))) for _ in range(count)]
 
 
-def breadth_first(edges, max_depth):
+def breadth_first(edges, max_depth, enough_pages=math.inf):
     for site in {edge[0] for edge in edges}:
         seen, frontier, depth = set(), {"0"}, 0
-        while frontier and (max_depth is None or depth <= max_depth):
+        while frontier and len(seen) < enough_pages and (max_depth is None or depth <= max_depth):
             yield from ((site, page, depth) for page in frontier)
             seen |= frontier
             frontier = {to for domain, page, to in edges if domain == site and page in frontier} - seen - {None}
@@ -50,6 +52,27 @@ def test_a_large_site_is_followed_to_any_depth_or_until_it_has_enough_pages(spar
     assert bag(enough) == bag(("site", str(page), page) for page in range(3))
 
 
+@pytest.mark.parametrize("links_per_task", [1000, 100], ids=["in a task", "by joins"])
+def test_enough_pages_means_the_same_at_every_size(spark, links_per_task):
+    edges = [(site, *edge) for site, size in (("large", 200), ("small", 90)) for edge in random_edges(60, size, 1)]
+    depths = shortest_depths(frame(spark, edges, SITE_EDGES), F.lit(["0"]), None, 40, links_per_task)
+    assert bag(depths) == bag(breadth_first(edges, None, 40))
+
+
+@pytest.mark.parametrize(("clutter", "joins"), [("repeated", 0), ("orphaned", 0), ("unreachable ring", 5)])
+def test_a_deep_site_is_not_rescanned_per_level_because_of_clutter(spark, monkeypatch, clutter, joins):
+    chain = [("site", str(page), str(page + 1)) for page in range(40)]
+    ring = [("site", f"x{page}", to) for page in range(300) for to in (f"x{(page + 1) % 300}", "0")]
+    extra = {"repeated": chain * 9, "orphaned": [("site", f"x{page}", "30") for page in range(300)]}.get(clutter, ring)
+    follow, levels = reach._follow, []
+    monkeypatch.setattr(reach, "_follow", lambda *arguments: levels.append(1) or follow(*arguments))
+
+    depths = shortest_depths(frame(spark, chain + extra, SITE_EDGES), F.lit(["0"]), links_per_task=100)
+
+    assert bag(depths) == bag(("site", str(page), page) for page in range(41))
+    assert len(levels) == joins
+
+
 @pytest.mark.parametrize("chunk_edges", [3, 10_000])
 def test_components_join_paths_stars_and_random_graphs(spark, chunk_edges):
     path = [(f"path{number:03d}", f"path{number + 1:03d}") for number in range(200)]

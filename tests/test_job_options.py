@@ -10,7 +10,7 @@ from zonelens import cli
 from zonelens.errors import InputError
 from zonelens.jobs import all_jobs
 from zonelens.plain_sql import statement
-from zonelens.plans import catalog, dns, domains, scheduling
+from zonelens.plans import catalog, crawl, dns, domains, scheduling
 from zonelens.sources.formats import CSV
 from zonelens.sources.stored import read_stored
 
@@ -85,6 +85,48 @@ def test_dns_errors_are_kept_apart_from_values(spark, tmp_path):
     assert read_stored(spark, str(tmp_path / "dns_errors")).first().error == "timeout"
 
 
+def test_aliases_are_judged_by_what_the_resolver_said(spark, tmp_path):
+    # Answers made up for the test: per alias, its state and lookups of (name, type, answer).
+    missing, failed, empty = "** server can't find x: NXDOMAIN", "** server can't find x: SERVFAIL", "*** No answer"
+    cases = {
+        "case": ("resolves", [("CASE.Target.", "A", "Name:\tx\nAddress: 192.0.2.1")]),
+        "six": ("resolves", [("six.target", "A", empty), ("six.target", "AAAA", "Name:\tx\nAddress: 2001:db8::1")]),
+        "own": ("resolves", [("own", "A", "Name:\tx\nAddress: 127.0.0.1"), ("own.target", "A", failed)]),
+        "gone": ("dangling", [("gone.target", "A", "Address: 192.0.2.1"), ("gone.target", "A", missing)]),
+        "down": ("server_failure", [("down.target", "A", failed)]),
+        "mail": ("no_address", [("mail.target", "A", empty), ("mail.target", "AAAA", empty)]),
+        "half": ("unchecked", [("half.target", "A", empty)]),
+    }
+    lookups = [(name, "CNAME", f"{name}\tcanonical name = {name}.target.") for name in cases]
+    lookups += [lookup for _, own in cases.values() for lookup in own]
+    header = "Server:\t\t192.0.2.53\nAddress:\t192.0.2.53#53\n\n"
+    rows = [(number, AT, name, kind, header + answer) for number, (name, kind, answer) in enumerate(lookups)]
+    states = dns.alias_health(spark, add_file(tmp_path, "dns_lookups", rows)).select("name", "state")
+    assert dict(states.collect()) == {name: state for name, (state, _) in cases.items()}
+
+
+def test_every_stored_site_is_searched_from_each_form_of_its_home_page(spark, tmp_path):
+    pages = [
+        ("a.nl", "https://a.nl/", "no anchors"),
+        ("b.nl", "https://b.nl", "<a href=/x>"),
+        ("c.nl", "http://c.nl/", "<a href=x>"),
+        ("d.nl", "https://d.nl/inner", None),
+    ]
+    add_file(tmp_path, "page_snapshots", [(number, AT, *page) for number, page in enumerate(pages)])
+    data = add_file(tmp_path, "site_mirrors", [(2, AT, "c.nl", "http://c.nl/x", "<a href=y>")])
+    assert sorted(crawl.stored_site_reach(spark, data).drop("domain").collect()) == [
+        ("http://c.nl/", 0),
+        ("http://c.nl/x", 1),
+        ("http://c.nl/y", 2),
+        ("https://a.nl/", 0),
+        ("https://b.nl", 0),
+        ("https://b.nl/x", 1),
+        ("https://d.nl/", 0),
+    ]
+    started = crawl.stored_site_reach(spark, data, start_url="http://c.nl/x")
+    assert sorted(started.collect()) == [("c.nl", "http://c.nl/x", 0), ("c.nl", "http://c.nl/y", 1)]
+
+
 def test_the_command_line_runs_a_job_with_its_options(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     assert cli.main(["scan_targets", str(tmp_path)]) == 2

@@ -34,6 +34,26 @@ def pages_near_home(links: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     return shortest_depths(edges, F.array(urls.home_url("domain")), max_depth=max_depth)
 
 
+def pages_near(links: DataFrame, start_url: str, max_depth: int = MAX_DEPTH) -> DataFrame:
+    """The (domain, url, depth) within `max_depth` on-site links of one URL."""
+    own = links.where(urls.is_on_site(F.lit(start_url), "domain"))
+    return shortest_depths(_edges(own, urls.is_on_site("href", "domain")), F.lit([start_url]), max_depth=max_depth)
+
+
+def pages_near_any_home(links: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+    """Like `pages_near_home`, but every loaded form of a home page has depth 0, or else its usual form."""
+    page = F.col("page_url")
+    forms = [F.format_string(f"{scheme}://%s{path}", "domain") for scheme in ("http", "https") for path in ("", "/")]
+    homes = links.groupBy("domain").agg(F.collect_set(F.when(page.isin(*forms), page)).alias("loaded"))
+    homes = homes.select("domain", F.explode_outer("loaded").alias("url"))
+    # The search starts one step earlier, at an entrance that links to the home pages and is no web URL.
+    entrance = F.lit("entrance")
+    doors = homes.select("domain", entrance, F.coalesce("url", urls.home_url("domain")))
+    edges = _edges(links.where(page != entrance), urls.is_on_site("href", "domain")).union(doors)
+    depths = shortest_depths(edges, F.array(entrance), max_depth=max_depth + 1)
+    return depths.where("depth > 0").withColumn("depth", F.col("depth") - 1)
+
+
 def _browser_reach(links: DataFrame, enough_pages: int) -> DataFrame:
     edges = _edges(links, urls.has_site_prefix("href", "domain"))
     return shortest_depths(edges, F.array(urls.start_url("domain")), enough_pages=enough_pages)

@@ -16,18 +16,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelens.lineage import checkpoint
+from zonelens.lineage import checkpoint, measured
 from zonelens.operators.keyed import join_lookup
 from zonelens.session import task_function
 
 CHUNK_EDGES = 1_000_000
 
+_TASKS_PER_CHUNK = 10
+
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """For undirected edges between `a` and `b`: each `node` with a neighbour, and a member as its `component`."""
     levels = []
     for seed in count():
-        roots = checkpoint(_roots_per_node(edges.where(F.col("a") != F.col("b")).distinct(), seed, chunk_edges))
+        edges, size = measured(checkpoint, edges.where(F.col("a") != F.col("b")).distinct(), F.count("*"))
+        # Thinly spread edges hardly merge, so the number of tasks shrinks with the graph.
+        tasks = size * _TASKS_PER_CHUNK // chunk_edges + 1
+        roots = checkpoint(_roots_per_node(edges.coalesce(tasks), seed, chunk_edges))
         levels.append(roots.select("node", "component"))
         divided = roots.where(F.array_size("roots") > 1)
         if divided.isEmpty():

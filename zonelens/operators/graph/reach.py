@@ -1,28 +1,33 @@
 """Shortest paths from each site's start pages.
 
 Sites are independent, and nearly all are small. Those are dealt into buckets of bounded size, and one task searches
-all sites of a bucket at once, which takes a single shuffle whatever their depth. A site with more links than a task
-should hold is searched by the whole cluster, one join per level, until what is left of it fits a task.
+all sites of a bucket at once, which takes a single shuffle whatever their depth.
+
+A site with more links than a task should hold is searched by the whole cluster, one join per level. At growing
+intervals it sheds the links that can no longer matter. What is left falls into unconnected pieces, and each piece that
+fits a task is finished there, however deep it is. The result is the same whichever way a site is searched.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelens.lineage import checkpoint, materialize, measured
-from zonelens.operators.keyed import broadcast_if_small
+from zonelens.operators.graph.components import connected_components
+from zonelens.operators.keyed import broadcast_if_small, join_lookup
 from zonelens.session import task_function
 
 LINKS_PER_TASK = 500_000
 
-# The levels found so far are merged into one table this often, which keeps plans short on very deep sites.
-_LEVELS_PER_MERGE = 16
+# Finding the pieces of a site costs about as much as this many levels.
+_LEVELS_PER_SPLIT = 4
 
 
 def shortest_depths(
@@ -35,7 +40,7 @@ def shortest_depths(
     """The (domain, url, depth) that can be reached over `edges` of (domain, source, target).
 
     `starts` is an array of URLs, computed from `domain`. A row with a null target is no link, but makes its site
-    known. With `enough_pages`, a site's search may end after the level at which it has reached that many.
+    known. With `enough_pages`, a site's result ends with the level at which it has reached that many.
     """
     is_large = F.col("links") > links_per_task
     sizes = F.struct(F.count_if(is_large), F.sum(F.when(~is_large, F.col("links") + 1)))
@@ -48,69 +53,99 @@ def shortest_depths(
     links = edges.where(F.col("target").isNotNull()).select("domain", "source", "target")
     buckets = max(4 * edges.sparkSession.sparkContext.defaultParallelism, (small_rows or 0) // links_per_task + 1)
     if not large_sites:
-        return _search_in_tasks(links, start_pages(~is_large), buckets, max_depth)
+        return _search_sites(links, start_pages(~is_large), buckets, max_depth, enough_pages)
 
     large = broadcast_if_small(sites.where(is_large).select("domain"))
     small_links, large_links = (links.join(large, "domain", how) for how in ("left_anti", "left_semi"))
-    return _search_in_tasks(small_links, start_pages(~is_large), buckets, max_depth).unionByName(
-        _search_by_joins(large_links, start_pages(is_large), max_depth, enough_pages, links_per_task)
-    )
+    found = _search_by_joins(large_links.distinct(), start_pages(is_large), max_depth, enough_pages, links_per_task)
+    small = _search_sites(small_links, start_pages(~is_large), buckets, max_depth, enough_pages)
+    return small.unionByName(found if enough_pages is None else _first_levels(found, enough_pages))
 
 
 def _search_by_joins(
     links: DataFrame, starts: DataFrame, max_depth: int | None, enough_pages: int | None, links_per_task: int
 ) -> DataFrame:
-    links, unfollowed = measured(materialize, links, F.count("*"))
-    frontier = reached = materialize(starts.withColumn("depth", F.lit(0)))
+    frontier = reached = materialize(starts.distinct().withColumn("depth", F.lit(0)))
+    finished = []
     for depth in count() if max_depth is None else range(max_depth):
-        if unfollowed <= links_per_task:
-            return reached.unionByName(_finish_in_tasks(links, frontier, reached, depth, max_depth))
+        levels_left = None if max_depth is None else max_depth - depth
         if enough_pages is not None:
             unsatisfied = reached.groupBy("domain").count().where(F.col("count") < enough_pages)
             frontier = frontier.join(broadcast_if_small(unsatisfied), "domain", "left_semi")
-        targets, followed = measured(materialize, _follow(links, frontier, reached), F.sum("links"))
-        if not followed:
+        if depth.bit_count() <= 1:
+            reached = materialize(reached) if depth > _LEVELS_PER_SPLIT else reached
+            links, remaining = measured(materialize, _useful_links(links, frontier, reached), F.count("*"))
+            is_deep = depth >= _LEVELS_PER_SPLIT and (levels_left is None or levels_left > _LEVELS_PER_SPLIT)
+            pieces = _pieces(links) if is_deep and remaining > links_per_task else links.withColumn("piece", F.lit(0))
+            sizes = pieces.groupBy("domain", "piece").count()
+            oversized = broadcast_if_small(sizes.where(F.col("count") > links_per_task))
+            fitting, links = (join_lookup(pieces, oversized, ["domain", "piece"], how) for how in ("anti", "semi"))
+            finished.append(_finish_in_tasks(fitting, frontier, remaining // links_per_task + 1, depth, levels_left))
+            if oversized.isEmpty():
+                break
+        frontier, found = measured(materialize, _follow(links, frontier, reached, depth + 1), F.count("*"))
+        if not found:
             break
-        unfollowed -= followed
-        frontier = targets.where("is_new").select("domain", "url", F.lit(depth + 1).alias("depth"))
         reached = reached.unionByName(frontier)
-        if (depth + 1) % _LEVELS_PER_MERGE == 0:
-            reached = materialize(reached)
-    return reached
+    return reduce(DataFrame.unionByName, finished, reached)
 
 
-def _follow(links: DataFrame, frontier: DataFrame, reached: DataFrame) -> DataFrame:
-    """Each page that the frontier links to, with the number of those `links` and whether it `is_new`."""
-    return (
-        links.join(frontier.withColumnRenamed("url", "source"), ["domain", "source"], "left_semi")
-        .groupBy("domain", F.col("target").alias("url"))
-        .agg(F.count("*").alias("links"))
-        .join(reached, ["domain", "url"], "left")
-        .select("domain", "url", "links", F.col("depth").isNull().alias("is_new"))
-    )
+def _follow(links: DataFrame, frontier: DataFrame, reached: DataFrame, depth: int) -> DataFrame:
+    """The new pages that the frontier links to."""
+    followed = links.join(frontier.withColumnRenamed("url", "source"), ["domain", "source"], "left_semi")
+    targets = followed.select("domain", F.col("target").alias("url")).distinct()
+    return targets.join(reached, ["domain", "url"], "left_anti").withColumn("depth", F.lit(depth))
 
 
-def _finish_in_tasks(
-    links: DataFrame, frontier: DataFrame, reached: DataFrame, depth: int, max_depth: int | None
-) -> DataFrame:
-    """The pages beyond a frontier at `depth`. Only links to pages not yet reached matter, and only their sources."""
-    remaining = materialize(links.join(reached.withColumnRenamed("url", "target"), ["domain", "target"], "left_anti"))
-    starts = frontier.join(remaining.withColumnRenamed("source", "url"), ["domain", "url"], "left_semi").drop("depth")
-    buckets = links.sparkSession.sparkContext.defaultParallelism
-    found = _search_in_tasks(remaining, starts, buckets, None if max_depth is None else max_depth - depth)
+def _useful_links(links: DataFrame, frontier: DataFrame, reached: DataFrame) -> DataFrame:
+    """The links to pages not yet reached, from pages that are on the frontier or that such a link leads to."""
+    ahead = links.join(reached.withColumnRenamed("url", "target"), ["domain", "target"], "left_anti")
+    sources = frontier.select("domain", F.col("url").alias("source")).union(ahead.select("domain", "target"))
+    return join_lookup(ahead, sources.distinct(), ["domain", "source"], "semi").select("domain", "source", "target")
+
+
+def _pieces(links: DataFrame) -> DataFrame:
+    """Add each link's connected `piece`. Pages go by hash, as a collision only makes one piece of two."""
+    a, b = (F.xxhash64("domain", end) for end in ("source", "target"))
+    components = connected_components(links.select(a.alias("a"), b.alias("b"))).toDF("page", "piece")
+    placed = join_lookup(links.withColumn("page", a), components, ["page"], "left")
+    return materialize(placed.withColumn("piece", F.coalesce("piece", "page")).drop("page"))
+
+
+def _finish_in_tasks(pieces: DataFrame, frontier: DataFrame, buckets: int, depth: int, levels: int | None) -> DataFrame:
+    """The pages of whole pieces that lie up to `levels` beyond a frontier at `depth`."""
+    links = pieces.withColumn("bucket", F.pmod(F.xxhash64("domain", "piece"), F.lit(buckets))).drop("piece")
+    entered = links.join(frontier.withColumnRenamed("url", "source"), ["domain", "source"], "left_semi")
+    starts = entered.select("bucket", "domain", F.col("source").alias("target")).distinct()
+    found = _search_buckets(links.unionByName(starts, allowMissingColumns=True), levels, None)
     return found.where(F.col("depth") > 0).withColumn("depth", F.col("depth") + depth)
 
 
-def _search_in_tasks(links: DataFrame, starts: DataFrame, buckets: int, max_depth: int | None) -> DataFrame:
-    def search(bucket: pa.Table) -> pa.Table:
-        return _breadth_first(bucket, max_depth)
+def _first_levels(pages: DataFrame, enough_pages: int) -> DataFrame:
+    """Each site's levels until it has `enough_pages`. The window sees one row per level."""
+    pages = checkpoint(pages)
+    nearer = F.sum("count").over(Window.partitionBy("domain").orderBy("depth")) - F.col("count")
+    levels = pages.groupBy("domain", "depth").count().withColumn("nearer", nearer)
+    needed = broadcast_if_small(levels.where(F.col("nearer") < enough_pages))
+    return join_lookup(pages, needed, ["domain", "depth"], "left_semi")
 
+
+def _search_sites(
+    links: DataFrame, starts: DataFrame, buckets: int, max_depth: int | None, enough_pages: int | None
+) -> DataFrame:
     rows = links.unionByName(starts.withColumnRenamed("url", "target"), allowMissingColumns=True)
-    by_bucket = rows.withColumn("bucket", F.pmod(F.xxhash64("domain"), F.lit(buckets))).groupBy("bucket")
-    return by_bucket.applyInArrow(task_function(search), "domain string, url string, depth int")
+    bucket = F.pmod(F.xxhash64("domain"), F.lit(buckets))
+    return _search_buckets(rows.withColumn("bucket", bucket), max_depth, enough_pages)
 
 
-def _breadth_first(links: pa.Table, max_depth: int | None) -> pa.Table:
+def _search_buckets(rows: DataFrame, max_depth: int | None, enough_pages: int | None) -> DataFrame:
+    def search(bucket: pa.Table) -> pa.Table:
+        return _breadth_first(bucket, max_depth, enough_pages)
+
+    return rows.groupBy("bucket").applyInArrow(task_function(search), "domain string, url string, depth int")
+
+
+def _breadth_first(links: pa.Table, max_depth: int | None, enough_pages: int | None) -> pa.Table:
     """Search whole sites level by level. A row without a source names a start page."""
 
     def codes(*columns: pa.ChunkedArray) -> np.ndarray:
@@ -119,7 +154,8 @@ def _breadth_first(links: pa.Table, max_depth: int | None) -> pa.Table:
 
     # Number the pages, a page being a site and a URL. Targets come first, so a page's first row has it as target.
     pages = codes(links["domain"], links["domain"]) << 32 | codes(links["target"], links["source"])
-    _, first_row, page_numbers = np.unique(pages, return_index=True, return_inverse=True)
+    distinct, first_row, page_numbers = np.unique(pages, return_index=True, return_inverse=True)
+    site, pages_of_site = distinct >> 32, np.zeros(len(distinct), np.int64)
     target, source = np.split(page_numbers, 2)
 
     # The targets of page p are neighbours[offset[p] : offset[p] + degree[p]].
@@ -131,6 +167,9 @@ def _breadth_first(links: pa.Table, max_depth: int | None) -> pa.Table:
     frontier, level = np.unique(target[links["source"].is_null().to_numpy()]), 0
     while len(frontier) and (max_depth is None or level <= max_depth):
         depth[frontier] = level
+        if enough_pages is not None:
+            np.add.at(pages_of_site, site[frontier], 1)
+            frontier = frontier[pages_of_site[site[frontier]] < enough_pages]
         fan_out = degree[frontier]
         slots = np.repeat(offset[frontier] - (np.cumsum(fan_out) - fan_out), fan_out) + np.arange(fan_out.sum())
         found = neighbours[slots]

@@ -41,9 +41,10 @@ def anchors(snapshots: DataFrame, *carried: str) -> DataFrame:
 
 
 def as_crawl_links(snapshots: DataFrame) -> DataFrame:
-    """The anchors of stored pages as a browser would report them: (domain, page_url, absolute href)."""
-    links = anchors(snapshots, "domain", "url")
-    return links.select("domain", F.col("url").alias("page_url"), F.col("target").alias("href"))
+    """The anchors of stored pages as (domain, page_url, absolute href). Each page also has a row with a null href."""
+    links = anchors(snapshots, "domain", "url").select("domain", "url", F.col("target").alias("href"))
+    pages = snapshots.select("domain", "url")
+    return links.unionByName(pages, allowMissingColumns=True).withColumnRenamed("url", "page_url")
 
 
 def _pages_mentioning(snapshots: DataFrame, text: str, *carried: str) -> DataFrame:

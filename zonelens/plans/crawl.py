@@ -9,22 +9,30 @@ from zonelens.operators import crawl, link_graph, page_links
 from zonelens.operators.crawl import MAX_DEPTH, MAX_PAGES
 from zonelens.operators.domain_list import listed_domains
 from zonelens.operators.keyed import join_lookup
+from zonelens.sources import resume
+from zonelens.sources.catalog import read_catalog_rows
 from zonelens.sources.formats import TEXT
-from zonelens.sources.stored import Outputs
-from zonelens.sources.tables import read_table
+from zonelens.sources.stored import Outputs, current_parts
+from zonelens.sources.tables import read_pages, read_table
 
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_links")
 
 
-def spider_page_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def spider_page_count(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, catalog_path: str | None = None
+) -> DataFrame:
     """Append to `spider_counts` each unsaved listed domain's pages: a valid count from the catalog, else from logs."""
-    logs, catalog = read_table(spark, data_dir, "spider_logs"), read_table(spark, data_dir, "catalog_rows")
-    listed = listed_domains(read_table(spark, data_dir, "domain_lines"))
-    counts = crawl.spider_counts(logs, catalog).join(listed, "domain", "left_semi")
-    table = Outputs(spark, out_dir).table("spider_counts", counts.schema)
-    table.append_new(counts, "domain")
+    table = Outputs(spark, out_dir).table("spider_counts", "domain string, pages_count bigint, reused boolean")
+    inputs = ["domain_lines", "spider_logs"] if catalog_path else ["domain_lines", "spider_logs", "catalog_rows"]
+    stamp = resume.input_stamp(spark, data_dir, inputs, catalog_path and current_parts(spark, str(catalog_path)))
+    if not resume.is_complete(table, stamp):
+        logs = resume.about_unsaved(read_table(spark, data_dir, "spider_logs"), table)
+        counts = crawl.spider_counts(logs, read_catalog_rows(spark, data_dir, catalog_path))
+        listed = listed_domains(read_table(spark, data_dir, "domain_lines"))
+        table.append_new(counts.join(listed, "domain", "left_semi"), "domain")
+        resume.mark_complete(table, stamp)
     return table.read()
 
 
@@ -38,9 +46,12 @@ def browser_page_count(
     return table.read()
 
 
-def crawl_reach(spark: SparkSession, data_dir: str, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """List each site's pages within `max_depth` links of its home page, with their depth."""
-    return crawl.pages_near_home(_links(spark, data_dir), max_depth)
+def crawl_reach(
+    spark: SparkSession, data_dir: str, max_depth: int = MAX_DEPTH, start_url: str | None = None
+) -> DataFrame:
+    """List each site's pages within `max_depth` links of its home page, or one site's from `start_url`."""
+    links = _links(spark, data_dir)
+    return crawl.pages_near(links, start_url, max_depth) if start_url else crawl.pages_near_home(links, max_depth)
 
 
 def crawl_visit_cap(spark: SparkSession, data_dir: str, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -58,10 +69,16 @@ def link_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_links.anchors(read_table(spark, data_dir, "page_snapshots"))
 
 
-def stored_site_reach(spark: SparkSession, data_dir: str, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """List each site's pages within `max_depth` links of its home page, following the anchors in stored HTML."""
-    links = checkpoint(page_links.as_crawl_links(read_table(spark, data_dir, "page_snapshots")))
-    return crawl.pages_near_home(links, max_depth)
+def stored_site_reach(
+    spark: SparkSession, data_dir: str, max_depth: int = MAX_DEPTH, start_url: str | None = None
+) -> DataFrame:
+    """Like `crawl_reach`, but following the anchors in stored and mirrored HTML.
+
+    Every site with a stored page takes part. It starts at each stored form of its home page: with or without the
+    slash, by http or https. If none is stored it starts, and ends, at `https://<domain>/`.
+    """
+    links = checkpoint(page_links.as_crawl_links(read_pages(spark, data_dir)))
+    return crawl.pages_near(links, start_url, max_depth) if start_url else crawl.pages_near_any_home(links, max_depth)
 
 
 def link_scope_summary(spark: SparkSession, data_dir: str) -> DataFrame:
