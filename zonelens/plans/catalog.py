@@ -1,7 +1,7 @@
 """Exporting and maintaining the catalog.
 
-Jobs that take `catalog_path` read the table that `domain_catalog_build` published there; by default they read
-`catalog_rows` from the data folder.
+Given `catalog_path`, a job reads the table that `domain_catalog_build` or `catalog_rollover` stored there; by default
+it reads `catalog_rows` from the data folder.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelens.functions import names
+from zonelens.lineage import checkpoint, measured
 from zonelens.operators import catalog
 from zonelens.operators.domain_list import listed_domains
 from zonelens.operators.registrations import TRACKED_FIELDS, current
+from zonelens.sources.catalog import read_catalog_rows
 from zonelens.sources.formats import CSV, PLAIN_QUOTED_CSV
 from zonelens.sources.stored import Outputs, read_stored
 from zonelens.sources.tables import read_table
@@ -24,8 +26,9 @@ from zonelens.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def _read_catalog(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
-    return read_stored(spark, catalog_path) if catalog_path else read_table(spark, data_dir, "catalog_rows")
+def _read_catalog(spark: SparkSession, data_dir: str, catalog_path: str | None) -> DataFrame:
+    """A catalog with all its columns, however wide."""
+    return read_stored(spark, str(catalog_path)) if catalog_path else read_table(spark, data_dir, "catalog_rows")
 
 
 def filter_options(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
@@ -54,8 +57,9 @@ def filtered_export(
     """
     filters = {"tld": tld, "registrar_name": registrar_name, "registrar_country": registrar_country}
     matching = catalog.matching_rows(_read_catalog(spark, data_dir, catalog_path), filters, ignore_case)
+    matching, count = measured(checkpoint, matching, F.count("*"))
     rows = catalog.with_site_counts(matching)
-    if matching.isEmpty():
+    if not count:
         log.warning("No rows match %s; nothing is exported", filters)
     else:
         name = f"export_{datetime.now(timezone.utc):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
@@ -66,14 +70,18 @@ def filtered_export(
 
 
 def catalog_csv_round_trip(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_batch_end: int = 1_000
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_batch_end: int = 1_000,
+    catalog_path: str | None = None,
 ) -> DataFrame:
     """Hand the catalog over as the fully quoted CSV `catalog_csv`, and return what the next stage would read.
 
     Rows up to the `row_no` `first_batch_end` replace earlier output and the rest are appended. Empty cells come
     back as null. The job fails if the files don't hold as many rows as the catalog.
     """
-    rows = _read_catalog(spark, data_dir)
+    rows = read_catalog_rows(spark, data_dir, catalog_path)
     table = Outputs(spark, out_dir).table("catalog_csv", rows.schema, PLAIN_QUOTED_CSV)
     table.replace(rows.where(F.col("row_no") <= first_batch_end))
     table.append(rows.where(F.col("row_no") > first_batch_end))
@@ -83,23 +91,30 @@ def catalog_csv_round_trip(
     return table.read()
 
 
-def domain_table_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def domain_table_append(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, catalog_path: str | None = None
+) -> DataFrame:
     """Add the listed domains that it lacks to `domain_table`, which starts from the catalog's domains."""
     table = Outputs(spark, out_dir).table("domain_table", "domain string, tld string, origin string, source_no bigint")
     if not table.exists():
-        known = catalog.first_rows(_read_catalog(spark, data_dir), "tld")
+        known = catalog.first_rows(read_catalog_rows(spark, data_dir, catalog_path), "tld")
         table.replace(known.withColumnRenamed("row_no", "source_no").withColumn("origin", F.lit("existing")))
     listed = listed_domains(read_table(spark, data_dir, "domain_lines")).withColumnRenamed("line_no", "source_no")
     table.append_new(listed.withColumns({"tld": names.tld("domain"), "origin": F.lit("appended")}), "domain")
     return table.read()
 
 
-def catalog_compact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def catalog_compact(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, catalog_path: str | None = None
+) -> DataFrame:
     """Write the last finished row of each domain to `compacted_catalog`."""
-    return Outputs(spark, out_dir).store("compacted_catalog", catalog.compact(_read_catalog(spark, data_dir)))
+    compacted = catalog.compact(read_catalog_rows(spark, data_dir, catalog_path))
+    return Outputs(spark, out_dir).store("compacted_catalog", compacted)
 
 
-def catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def catalog_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, catalog_path: str | None = None
+) -> DataFrame:
     """Merge current registry data into `registry_facts`, which starts from the catalog's last rows.
 
     The merge is written beside the old table, so a stop leaves the old or the new table whole.
@@ -107,7 +122,8 @@ def catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     schema = ", ".join(f"{column} string" for column in ("domain", *TRACKED_FIELDS, "action"))
     table = Outputs(spark, out_dir).table("registry_facts", schema)
     if not table.exists():
-        table.replace(catalog.last_rows(_read_catalog(spark, data_dir), *TRACKED_FIELDS).drop("row_no"))
+        saved = read_catalog_rows(spark, data_dir, catalog_path)
+        table.replace(catalog.last_rows(saved, *TRACKED_FIELDS).drop("row_no"))
     fresh = current(read_table(spark, data_dir, "rdap_responses"), **TRACKED_FIELDS)
     table.replace(catalog.merge(table.read(), fresh, list(TRACKED_FIELDS)))
     return table.read()

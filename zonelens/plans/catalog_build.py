@@ -1,4 +1,4 @@
-"""The whole chain, from the domain list to one wide catalog row per registered domain."""
+"""The whole chain to one wide row per domain: from the list, run after run, or on a table of the user's own."""
 
 from __future__ import annotations
 
@@ -7,70 +7,153 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-
-from zonelens.operators import crawl, directory, dns, domain_list, registrations, scans, subdomains
-from zonelens.operators.keyed import earliest, latest
-from zonelens.sources.stored import Outputs, current_parts, read_stored
-from zonelens.sources.tables import check_table, read_table, require_columns
+from pyspark.sql import functions as F
+
+from zonelens import files
+from zonelens.errors import InputError
+from zonelens.operators import catalog, crawl, directory, dns, domain_list, registrations, scans, subdomains
+from zonelens.operators.keyed import latest
+from zonelens.operators.widening import widen
+from zonelens.sources.catalog import publish_table, read_catalog_rows
+from zonelens.sources.formats import BUCKETED, CSV, bucket_count
+from zonelens.sources.stored import Outputs, StoredTable, current_parts, read_stored
+from zonelens.sources.tables import SCHEMAS, check_table, has_table, read_as_of, read_unchanged, require_columns
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A step of the chain: `compute` turns the input `tables` into one row per domain."""
+    """A step of the chain: `compute` turns the input `tables` into one row per domain, some columns `unused`."""
 
     output: str
     tables: tuple[str, ...]
     compute: Callable[..., DataFrame]
     join_type: str = "left"
+    unused: tuple[str, ...] = ()
 
 
 def _linked_domains(lines: DataFrame, fetches: DataFrame) -> DataFrame:
-    registries = earliest(directory.registry_map(fetches), ["tld"], ["entry_no"])
     lookup = domain_list.build_lookup(lines).drop("line_no").distinct()
-    return directory.link_registries(lookup, registries).select("domain", "count", "tld", "rdap", "rdap_link")
+    links = directory.link_registries(lookup, directory.first_entries(fetches))
+    return links.select("domain", "count", "tld", "rdap", "rdap_link")
 
 
 def _last_scans(attempts: DataFrame) -> DataFrame:
-    return latest(scans.scan_results(attempts), ["domain"], ["scan_id"]).drop("scan_id", "attempt_no")
+    return latest(scans.scan_results(attempts), ["domain"], ["scan_id"])
 
 
-STAGES = (
-    Stage("stage_links", ("domain_lines", "registry_bootstrap"), _linked_domains),
-    Stage("stage_registrations", ("rdap_responses",), registrations.first_records, join_type="inner"),
-    Stage("stage_subdomains", ("subdomain_runs",), lambda runs: subdomains.count_by_first_tool(runs).drop("tool")),
-    Stage("stage_dns", ("dns_lookups",), lambda lookups: dns.wide_records(lookups).drop("failed_lookups")),
-    Stage("stage_pages", ("spider_logs", "catalog_rows"), lambda *tables: crawl.spider_counts(*tables).drop("reused")),
-    Stage("catalog", ("a11y_attempts",), _last_scans),
-)
+STAGES = {
+    "links": Stage("stage_links", ("domain_lines", "registry_bootstrap"), _linked_domains),
+    "registry": Stage("stage_registrations", ("rdap_responses",), registrations.first_records, join_type="inner"),
+    "subdomains": Stage("stage_subdomains", ("subdomain_runs",), subdomains.count_by_first_tool, unused=("tool",)),
+    "dns": Stage("stage_dns", ("dns_lookups",), dns.wide_records, unused=("failed_lookups",)),
+    "pages": Stage("stage_pages", ("spider_logs", "catalog_rows"), crawl.spider_counts, unused=("reused",)),
+    "accessibility": Stage("catalog", ("a11y_attempts",), _last_scans, unused=("scan_id", "attempt_no")),
+}
 
 
 def domain_catalog_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, view: str = "domain_catalog"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table: str = "domain_catalog",
+    catalog_path: str | None = None,
+    seen_before: str | None = None,
 ) -> DataFrame:
-    """Run all stages and publish the result as the table `catalog` and as `view`.
+    """Run all stages, store the result as `catalog` and publish it under the name `table`.
 
     Each stage stores its input's columns plus its own, and a restart skips the stages that finished; use a new
-    `out_dir` for a new catalog. Only domains with a good registry response stay in the chain.
+    `out_dir` for a new catalog. Only domains with a good registry response stay in the chain. Page counts are reused
+    from the catalog at `catalog_path`, by default `catalog_rows`. Observations from `seen_before` on are ignored.
+    """
+    inputs = _Inputs(spark, data_dir, catalog_path, seen_before)
+    return publish_table(_run_chain(Outputs(spark, out_dir), inputs), table)
+
+
+def catalog_rollover(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table: str = "saved_catalog",
+    seen_before: str | None = None,
+) -> DataFrame:
+    """Make one run of the chain on the catalog saved in `out_dir`, append what changed, and publish it as `table`.
+
+    The saved catalog, `catalog_rows`, starts as a copy of the one in `data_dir` if there is one. Its rows carry their
+    `run_no`, and each run's wide catalog stays in `runs/<run_no>`. After a stop, the same run is resumed.
     """
     outputs = Outputs(spark, out_dir)
-    rows = None
-    for stage in STAGES:
+    saved = outputs.table("catalog_rows", f"{SCHEMAS['catalog_rows']}, run_no int")
+    if not saved.exists():
+        inherits = has_table(spark, data_dir, "catalog_rows")
+        earlier = read_catalog_rows(spark, data_dir) if inherits else saved.read()
+        saved.replace(earlier.withColumn("run_no", F.lit(0)))
+    run_no = len(current_parts(spark, saved.path))
+    wide = _run_chain(Outputs(spark, outputs.path(f"runs/{run_no}")), _Inputs(spark, data_dir, saved.path, seen_before))
+    saved.append(catalog.changed_rows(saved.read(), catalog.as_cells(wide.read())).withColumn("run_no", F.lit(run_no)))
+    return publish_table(saved, table)
+
+
+def own_table_enrich(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table_path: str | None = None,
+    stages: str = "registry,subdomains,dns,accessibility",
+) -> DataFrame:
+    """Widen any table that has a `domain` column by the comma-separated `stages`, and store it as `enriched`.
+
+    `table_path` is Parquet, a stored table, or CSV if it ends in .csv; the default is `catalog_rows`. All its rows and
+    columns pass through, and a stage replaces cells of the same name only for domains that it has a result for.
+    """
+    known = [name for name in STAGES if name != "links"]
+    chosen = set(stages.replace(",", " ").split())
+    if not chosen or not chosen.issubset(known):
+        raise InputError(f"stages must be some of {', '.join(known)}")
+    rows = _read_own_table(spark, str(table_path)) if table_path else read_unchanged(spark, data_dir, "catalog_rows")
+    require_columns(rows, ["domain"], "The table to enrich")
+    inputs = _Inputs(spark, data_dir)
+    results = [inputs.results(STAGES[name]).where(F.col("domain") != "") for name in known if name in chosen]
+    return Outputs(spark, out_dir).store("enriched", widen(rows, results))
+
+
+def _read_own_table(spark: SparkSession, path: str) -> DataFrame:
+    folders = current_parts(spark, path) or [files.require(spark, path)]
+    return spark.read.csv(folders, **CSV.read_options) if path.endswith(".csv") else spark.read.parquet(*folders)
+
+
+@dataclass(frozen=True)
+class _Inputs:
+    spark: SparkSession
+    data_dir: str
+    catalog_path: str | None = None
+    seen_before: str | None = None
+
+    def results(self, stage: Stage) -> DataFrame:
+        return stage.compute(*map(self._read, stage.tables)).drop(*stage.unused)
+
+    def _read(self, table: str) -> DataFrame:
+        if table == "catalog_rows" and self.catalog_path:
+            return read_catalog_rows(self.spark, self.data_dir, self.catalog_path)
+        check_table(self.spark, self.data_dir, table)
+        return read_as_of(self.spark, self.data_dir, table, self.seen_before)
+
+
+def _run_chain(outputs: Outputs, inputs: _Inputs) -> StoredTable:
+    """The first stage deals the domains into buckets. Later ones join bucket by bucket, so wide rows never move."""
+    spark, stored = outputs.spark, None
+    for stage in STAGES.values():
         if current_parts(spark, outputs.path(stage.output)):
             log.info("Skipping %s, which is finished", stage.output)
-            rows = read_stored(spark, outputs.path(stage.output))
+            stored = outputs.table(stage.output, read_stored(spark, outputs.path(stage.output)).schema, BUCKETED)
+            continue
+        if stored is None:
+            rows = inputs.results(stage).repartition(bucket_count(spark), "domain")
         else:
-            rows = outputs.store(stage.output, _run_stage(spark, data_dir, stage, rows))
-    rows.createOrReplaceTempView(view)
-    return rows
-
-
-def _run_stage(spark: SparkSession, data_dir: str, stage: Stage, rows: DataFrame | None) -> DataFrame:
-    for table in stage.tables:
-        check_table(spark, data_dir, table)
-    added = stage.compute(*(read_table(spark, data_dir, table) for table in stage.tables))
-    if rows is None:
-        return added
-    require_columns(rows, ["domain"], f"The input of {stage.output}")
-    return rows.join(added, "domain", stage.join_type)
+            rows = stored.read()
+            require_columns(rows, ["domain"], f"The input of {stage.output}")
+            rows = rows.join(inputs.results(stage).hint("merge"), "domain", stage.join_type)
+        stored = outputs.table(stage.output, rows.schema, BUCKETED)
+        stored.replace(rows)
+    return stored

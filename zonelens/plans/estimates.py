@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from zonelens.functions import rdap
 from zonelens.operators import bloom, sketches
 from zonelens.operators.domain_list import listed_domains
+from zonelens.sources.catalog import read_catalog_rows
 from zonelens.sources.stored import Outputs
 from zonelens.sources.tables import read_table, scan_table
 
 
-def approx_sites_per_tld(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_sites_per_tld(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, catalog_path: str | None = None
+) -> DataFrame:
     """Estimate the distinct domains per TLD in the list, the catalog and both, from the stored `name_sketches`."""
-    lines, catalog = read_table(spark, data_dir, "domain_lines"), read_table(spark, data_dir, "catalog_rows")
+    lines, catalog = read_table(spark, data_dir, "domain_lines"), read_catalog_rows(spark, data_dir, catalog_path)
     summaries = Outputs(spark, out_dir).store("name_sketches", sketches.summarize_names(lines, catalog))
     return sketches.estimate_sites(summaries)
 
@@ -23,9 +26,9 @@ def approx_rolling_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.rolling_urls(read_table(spark, data_dir, "page_links"))
 
 
-def page_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_count_quantiles(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
     """Estimate typical and extreme site sizes per TLD."""
-    return sketches.size_quantiles(read_table(spark, data_dir, "catalog_rows"))
+    return sketches.size_quantiles(read_catalog_rows(spark, data_dir, catalog_path))
 
 
 def frequent_link_hosts(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

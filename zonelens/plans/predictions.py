@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonelens.lineage import checkpoint
 from zonelens.models import page_risk, segments, site_size, throttling
 from zonelens.models.training import ranking_quality, store_model
+from zonelens.sources.catalog import read_catalog_rows
 from zonelens.sources.stored import Outputs
 from zonelens.sources.tables import read_table, scan_table
 
@@ -28,10 +29,12 @@ def throttle_risk_model(
     return scored
 
 
-def page_count_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def page_count_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, catalog_path: str | None = None
+) -> DataFrame:
     """Learn site size from registry and DNS facts, to estimate it for domains without a page count."""
     outputs = Outputs(spark, out_dir)
-    sites = checkpoint(site_size.examples(read_table(spark, data_dir, "catalog_rows")))
+    sites = checkpoint(site_size.examples(read_catalog_rows(spark, data_dir, catalog_path)))
     model = store_model(spark, site_size.fit(sites), outputs.path("site_size_model"))
     scored = site_size.score(model, sites)
     _report(outputs, "site_size_model_quality", site_size.quality(scored))
@@ -49,10 +52,12 @@ def a11y_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return scored
 
 
-def domain_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None, clusters: int = 8) -> DataFrame:
+def domain_segments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clusters: int = 8, catalog_path: str | None = None
+) -> DataFrame:
     """Cluster the catalog's domains into segments such as parked, mail-only, small and large sites."""
     outputs = Outputs(spark, out_dir)
-    domains = checkpoint(segments.examples(read_table(spark, data_dir, "catalog_rows")))
+    domains = checkpoint(segments.examples(read_catalog_rows(spark, data_dir, catalog_path)))
     model = store_model(spark, segments.fit(domains, clusters), outputs.path("segment_model"))
     outputs.store("segment_profiles", segments.describe(model, domains))
     return segments.score(model, domains)

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from zonelens import files
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -44,6 +46,39 @@ class MarkedNullFormat(FileFormat):
         return texts.select([_unmark(texts[column.name]).cast(column.dataType).alias(column.name) for column in schema])
 
 
+class BucketedParquet(FileFormat):
+    """Parquet in buckets by `domain`, so that a join on it moves only the other side.
+
+    Spark keeps bucketing in its catalog, so the files get an entry there for a moment. It is external: dropping it
+    removes no file. The number of buckets is kept in the name of a marker, without which the files are read plainly.
+    """
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        spark, name = rows.sparkSession, f"zonelens_{uuid.uuid4().hex}"
+        buckets = bucket_count(spark)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.bucketBy(buckets, "domain").saveAsTable(name, self.source, path=files.qualified(spark, folder))
+        spark.sql(f"DROP TABLE {name}")
+        files.create_empty(spark, f"{folder}/_buckets-{buckets}")
+
+    def read(self, spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+        markers = files.child_names(spark, folders[0], "_buckets-*")
+        if len(folders) > 1 or not markers:
+            return super().read(spark, folders, schema)
+        name, buckets = f"zonelens_{uuid.uuid4().hex}", int(markers[0].partition("-")[2])
+        layout = f"USING {self.source} CLUSTERED BY (domain) INTO {buckets} BUCKETS"
+        location = {"folder": files.qualified(spark, folders[0])}
+        spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) {layout} LOCATION :folder", location)
+        rows = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+        return rows
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """As many buckets as shuffle partitions, so that a side just grouped by `domain` need not move either."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _unmark(cell: Column) -> Column:
     return F.when(cell != r"\N", F.regexp_replace(cell, r"\A\\(?=\\++N\z)", ""))
 
@@ -64,6 +99,7 @@ _CSV_READ = {**_CSV, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "
 _QUOTED_WRITE = {**_CSV_WRITE, "quoteAll": "true"}
 
 PARQUET = FileFormat("parquet")
+BUCKETED = BucketedParquet("parquet")
 TEXT = FileFormat("text")
 # For hints that a job can do without: a damaged file reads as empty.
 LENIENT_TEXT = FileFormat("text", read_options={"ignoreCorruptFiles": "true"})
