@@ -62,6 +62,18 @@ def test_a_late_request_joins_two_bursts_and_leaves_older_ones(spark, tmp_path):
 
     assert bursts_after(0, 20, 22, 32) == bag([(at(0), at(0), 1, 1), (at(20), at(22), 2, 1), (at(32), at(32), 1, 1)])
     assert bursts_after(27) == bag([(at(0), at(0), 1, 1), (at(20), at(32), 4, 1)])
+    written = read_stored(spark, str(tmp_path / "out" / "bursts")).where("batch_id = 1")
+    assert bag(written.select("first_at", "superseded")) == bag([(at(20), False), (at(32), True)])
+
+
+def test_the_stored_frontier_holds_no_loaded_url(spark, tmp_path):
+    def stored_after(*links):
+        rows = [(1, datetime(2025, 3, 1), "a.nl", f"https://a.nl/{page}", f"https://a.nl/{to}") for page, to in links]
+        sites.stream_crawl_frontier(spark, add_file(tmp_path / "in", "page_links", rows), tmp_path / "out")
+        return sorted(row.url[-1] for row in read_stored(spark, str(tmp_path / "out" / "frontier")).collect())
+
+    assert stored_after("ab", "ac") == ["b", "c"]
+    assert stored_after("ba", "bd") == ["c", "d"]
 
 
 def test_a_bad_body_is_quarantined_once(spark, tmp_path):

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from zonelens.errors import require_positive
 from zonelens.functions import rdap
-from zonelens.functions.columns import holds
 from zonelens.lineage import checkpoint
 from zonelens.operators import registrations, traffic
 from zonelens.operators.keyed import broadcast_if_small, earliest, join_lookup
@@ -22,7 +21,9 @@ _HOURS = """
 _LIMIT_STATE = """
     registry string, requests bigint, limited bigint, switch_request_id bigint, switched_at timestamp_ntz,
     first_limited array<struct<requested_at: timestamp_ntz, request_id: bigint>>"""
-_BURSTS = "registry string, first_at timestamp_ntz, last_at timestamp_ntz, requests bigint, domains bigint"
+_BURSTS = """
+    registry string, first_at timestamp_ntz, last_at timestamp_ntz, requests bigint, domains bigint,
+    superseded boolean"""
 
 
 def stream_rdap_ingest(
@@ -33,12 +34,12 @@ def stream_rdap_ingest(
     responses = stream_table(spark, data_dir, "rdap_responses", bytes_per_batch)
     firsts = earliest(registrations.extract(responses, **TRACKED_FIELDS), ["domain"], REQUEST_ORDER)
     table = UpsertTable(outputs, "first_responses", firsts.schema, ["domain"])
-    rejects = first_arrivals(registrations.bad_bodies(responses))
-    quarantine = UpsertTable(outputs, "quarantine", rejects.schema, ["request_id"])
+    rejects = registrations.bad_bodies(responses)
+    quarantine = outputs.table("quarantine", rejects.schema)
     catch_up(
         outputs,
         first_responses=to_function(firsts, table.upsert),
-        quarantine=to_function(rejects, quarantine.upsert),
+        quarantine=to_function(rejects, lambda batch, _: quarantine.append_new(batch.distinct(), "request_id")),
     )
     return table.read().select("domain", "request_id", "requested_at", *TRACKED_FIELDS)
 
@@ -123,23 +124,25 @@ def stream_throttle_bursts(
     """Keep each registry's bursts of rate-limited requests.
 
     A late request can join two bursts, and distinct domains can't be added up. So limited requests are stored, and
-    each batch regroups a registry's requests from the first burst that it touches.
+    each batch regroups a registry's requests from the first burst that it touches. It writes only the bursts that
+    changed, and marks those that merged into an earlier one as `superseded`.
     """
     outputs = Outputs(spark, out_dir)
     responses = stream_table(spark, data_dir, "rdap_responses", bytes_per_batch)
     arrivals = responses.where(rdap.is_rate_limited()).select("registry", *REQUEST_ORDER, "domain")
     limited = UpsertTable(outputs, "limited_requests", arrivals.schema, ["registry", *REQUEST_ORDER])
-    bursts = outputs.table("bursts", _BURSTS)
+    bursts = UpsertTable(outputs, "bursts", _BURSTS, ["registry", "first_at"], removed="superseded")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         limited.upsert(batch, batch_id)
-        bursts.replace(_regroup_bursts(bursts.read(), limited.changes(batch_id), limited.read(), gap_seconds))
+        changes = _changed_bursts(bursts.read(before=batch_id), limited.changes(batch_id), limited.read(), gap_seconds)
+        bursts.upsert(changes, batch_id)
 
     catch_up(outputs, bursts=to_function(arrivals, update))
     return bursts.read()
 
 
-def _regroup_bursts(bursts: DataFrame, arrived: DataFrame, limited: DataFrame, gap_seconds: int) -> DataFrame:
+def _changed_bursts(bursts: DataFrame, arrived: DataFrame, limited: DataFrame, gap_seconds: int) -> DataFrame:
     first_arrivals = arrived.groupBy("registry").agg(F.min("requested_at").alias("arrival"))
     touched = F.col("last_at") + F.make_dt_interval(secs=F.lit(gap_seconds)) >= F.col("arrival")
     horizons = broadcast_if_small(
@@ -149,5 +152,7 @@ def _regroup_bursts(bursts: DataFrame, arrived: DataFrame, limited: DataFrame, g
     )
     recent = limited.where(F.col("requested_at") >= horizons.agg(F.min("since")).scalar())
     affected = join_lookup(recent, horizons, ["registry"]).where(F.col("requested_at") >= F.col("since"))
-    settled = bursts.join(horizons, "registry", "left").where(~holds(F.col("first_at") >= F.col("since")))
-    return settled.drop("since").unionByName(traffic.group_bursts(affected, gap_seconds))
+    reopened = join_lookup(bursts, horizons, ["registry"]).where(F.col("first_at") >= F.col("since")).drop("since")
+    regrouped = checkpoint(traffic.group_bursts(affected, gap_seconds).select(*bursts.columns))
+    gone = reopened.join(regrouped, ["registry", "first_at"], "left_anti").withColumn("superseded", F.lit(True))
+    return regrouped.subtract(reopened).withColumn("superseded", F.lit(False)).unionByName(gone)

@@ -20,7 +20,8 @@ class UpsertTable:
     """A keyed table that micro-batches update at the cost of their own rows, not of the whole table.
 
     Each batch appends its changed rows under its number, and readers take each key's newest row. A replayed batch
-    appends the same rows again, which no reader can tell. Now and then the rows are compacted.
+    appends the same rows again, which no reader can tell. Now and then the rows are compacted. If the table has a
+    column that marks a key as `removed`, readers and compaction leave such keys out.
     """
 
     def __init__(
@@ -30,10 +31,12 @@ class UpsertTable:
         schema: StructType | str,
         keys: Sequence[str],
         compact_every: int = BATCHES_PER_COMPACTION,
+        removed: str | None = None,
     ):
         schema = as_struct(schema)
         self._log = outputs.table(name, StructType([*schema, StructField("batch_id", LongType())]))
-        self._columns = schema.names
+        self._columns = [name for name in schema.names if name != removed]
+        self._is_present = ~F.col(removed) if removed else F.lit(True)
         self._keys = keys
         self._compact_every = compact_every
 
@@ -53,7 +56,8 @@ class UpsertTable:
 
     def _newest(self, before: int | None) -> DataFrame:
         log = self._log.read()
-        return latest(log if before is None else log.where(F.col("batch_id") < before), self._keys, ["batch_id"])
+        earlier = log if before is None else log.where(F.col("batch_id") < before)
+        return latest(earlier, self._keys, ["batch_id"]).where(self._is_present)
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:

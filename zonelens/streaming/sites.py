@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelens.functions.names import tld
+from zonelens.lineage import checkpoint
 from zonelens.operators import crawl, dns, scans
 from zonelens.operators.domain_list import list_entries
 from zonelens.operators.keyed import join_lookup
@@ -36,10 +37,21 @@ def stream_dns_upsert(
 def stream_crawl_frontier(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Keep each site's URLs that were found but not loaded. A loaded URL stays marked, so it never comes back."""
+    """Keep the table `frontier` equal to each site's URLs that were found but not loaded.
+
+    Loaded URLs are remembered only in the stream's state, so they never come back and a batch never rewrites them.
+    """
+    outputs = Outputs(spark, out_dir)
+    frontier = outputs.table("frontier", "domain string, url string, first_seen timestamp_ntz")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        changed = checkpoint(batch)
+        untouched = frontier.read().join(changed, ["domain", "url"], "left_anti")
+        frontier.replace(untouched.unionByName(changed.where(~F.col("loaded")).drop("loaded")))
+
     states = crawl.url_states(stream_table(spark, data_dir, "page_links", bytes_per_batch))
-    urls = maintain(Outputs(spark, out_dir), "frontier", states, ["domain", "url"])
-    return urls.where(~F.col("loaded")).drop("loaded")
+    catch_up(outputs, frontier=to_function(states, update))
+    return frontier.read()
 
 
 def stream_scan_retries(
