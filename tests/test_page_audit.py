@@ -1,6 +1,8 @@
+from datetime import datetime
+
 import pytest
 
-from tests.support import bag, frame
+from tests.support import add_file, bag, frame
 from zonelens.errors import InputError
 from zonelens.operators import page_audit, page_links
 from zonelens.operators.audit_rules import RULES_BY_STANDARD
@@ -61,6 +63,21 @@ EXAMPLES = {
     "dialog_name": ("<div role=dialog title=Help></div>", "<div role=dialog>Help</div>"),
 }
 NEVER_CERTAIN = ("video_captions", "audio_control", "server_side_image_map", "bypass_blocks")
+# Markup whose outcome depends on other elements than the one that is judged.
+IN_CONTEXT = [
+    ("link_name", "violation", "<a href=/ aria-labelledby=nope></a>"),
+    ("link_name", "violation", "<a href=/ aria-labelledby=empty></a><b id=empty></b>text"),
+    ("link_name", "pass", "<a href=/ aria-labelledby='nope tip'></a><b hidden id=tip>Home</b>"),
+    ("link_name", "pass", "<a href=/><img aria-hidden=true>Home</a>"),
+    ("heading_text", "violation", "<h1><span hidden>Title</span></h1>"),
+    ("heading_text", "pass", "<h1><span hidden>Old</span>New</h1>"),
+    ("button_name", "violation", "<button><span aria-hidden=true><b>x</b>y<img alt=z></span></button>"),
+    ("text_contrast", "violation", "<body style='color:#eee;background:#fff'><p>text</p></body>"),
+    ("text_contrast", "violation", "<div style='background:#000'><p style='color:#111 !important'>text</p></div>"),
+    ("text_contrast", "violation", "<table style='color:#000;background:#fff'><tr style='color:white'><td>a</table>"),
+    ("text_contrast", "pass", "<body style='color:#000;background:#fff'><b style='color:#eee'></b>text"),
+    ("text_contrast", "incomplete", "<body style='color:#000;background:#fff'><p style='background:url(a)'>text"),
+]
 
 
 def snapshots(spark, *pages):
@@ -70,7 +87,7 @@ def snapshots(spark, *pages):
 
 @pytest.fixture(scope="module")
 def outcomes(spark):
-    pages = [html for pair in EXAMPLES.values() for html in pair]
+    pages = [html for pair in EXAMPLES.values() for html in pair] + [html for *_, html in IN_CONTEXT]
     findings = page_audit.audit_findings(snapshots(spark, *pages)).collect()
     return {(pages[row.snapshot_id], row.rule): row.outcome for row in findings}
 
@@ -82,6 +99,18 @@ def test_rule(outcomes, rule):
     assert outcomes[faulty, rule] == ("incomplete" if rule in NEVER_CERTAIN else "violation")
 
 
+@pytest.mark.parametrize(("rule", "outcome", "html"), IN_CONTEXT)
+def test_rule_in_context(outcomes, rule, outcome, html):
+    assert outcomes[html, rule] == outcome
+
+
+def test_a_site_is_judged_by_the_latest_copy_of_each_page(spark, tmp_path):
+    pages = [("/", "<p lang=?>"), ("/", "<p lang=nl>"), ("/a", "<p lang=?>"), ("/b", "<p lang=?><p lang=!>")]
+    rows = [(number, datetime(2025, 3, 1), "a.nl", url, html) for number, (url, html) in enumerate(pages)]
+    audit = accessibility.a11y_site_audit(spark, add_file(tmp_path, "site_mirrors", rows * 2), "wcag2aa, wcag21a")
+    assert audit.collect() == [("a.nl", "part_language_valid", "wcag2aa", 3, 2, 3, "/b")]
+
+
 def test_pages_are_summarised_for_the_chosen_standards(spark):
     pages = snapshots(spark, "<meta name=viewport content=user-scalable=no><p lang=nl>text", "no tags", None)
     summary = page_audit.audit_pages(pages.union(pages), ["wcag2aa"]).drop("domain")

@@ -12,15 +12,35 @@ _WEIGHTS = (0.2126, 0.7152, 0.0722)
 
 
 def inline_contrast(style: Column) -> Column:
-    """The contrast ratio, 1 to 21, of a style attribute that sets both colours in hex notation; else null."""
-    colors = F.array(_declared(style, "color"), _declared(style, "background(?:-color)?"))
-    brightness = F.transform(colors, lambda color: F.when(color != "", _luminance(color) + 0.05))
-    return F.when(style.contains("#"), let(brightness, lambda both: F.greatest(both[0] / both[1], both[1] / both[0])))
+    """The `contrast` of a style attribute that sets both colours."""
+    return contrast(text_color(style), background_color(style))
+
+
+def contrast(one: Column, other: Column) -> Column:
+    """The ratio, 1 to 21, between two colours of six hex digits; null unless both are known."""
+    brightness = F.transform(F.array(one, other), lambda color: F.when(color != "", _luminance(color) + 0.05))
+    return let(brightness, lambda both: F.greatest(both[0] / both[1], both[1] / both[0]))
+
+
+def text_color(style: Column) -> Column:
+    """The text colour in a style attribute as six hex digits; '' if it has another form, null if it is inherited."""
+    return _declared(style, "color")
+
+
+def background_color(style: Column) -> Column:
+    """Like `text_color` for the background. Through a transparent one, that of the parent shows."""
+    return _declared(style, "background(?:-color|-image)?")
 
 
 def _declared(style: Column, css_property: str) -> Column:
-    declaration = rf"(?i)(?:\A|;)\s*{css_property}\s*:\s*#([0-9a-f]{{6}}|[0-9a-f]{{3}})\s*(?:[;!]|\z)"
-    return F.regexp_replace(F.regexp_extract(style, declaration, 1), r"\A(.)(.)(.)\z", "$1$1$2$2$3$3")
+    def as_digits(value: Column) -> Column:
+        digits = F.regexp_extract(value, r"\A#([0-9a-f]{6}|[0-9a-f]{3})\z", 1)
+        known = F.regexp_replace(digits, r"\A(.)(.)(.)\z", "$1$1$2$2$3$3")
+        named = F.when(value == "black", "000000").when(value == "white", "ffffff").otherwise(known)
+        return F.when(~value.isin("", "inherit", "transparent", "none"), named)
+
+    last = F.regexp_extract(F.lower(style), rf"(?s)\A(?:.*;)?\s*+{css_property}\s*+:\s*+([^;!]*[^;!\s])", 1)
+    return F.when(style.isNotNull(), let(last, as_digits))
 
 
 def _luminance(color: Column) -> Column:

@@ -112,7 +112,7 @@ _WCAG_2_A = (
         "name = 'meta' AND attrs['http-equiv'] ILIKE 'refresh'",
         "try_cast(regexp_extract(attrs.content, '^ *([0-9]+)') AS double) BETWEEN 1 AND 72000",
     ),
-    _each("moving_text", "shown AND name IN ('blink', 'marquee')", "has_content"),
+    _each("moving_text", "shown AND name IN ('blink', 'marquee')", "has_any_content"),
     # 2.4.1 Bypass blocks; 2.4.2 Page titled; 2.4.4 Link purpose
     Rule(
         "bypass_blocks",
@@ -120,7 +120,7 @@ _WCAG_2_A = (
         "0",
         "count_if(is_main OR heading IS NOT NULL OR is_link AND attrs.href LIKE '#_%') = 0",
     ),
-    _some("page_title", "name = 'title' AND parent <> 'svg' AND has_content"),
+    _some("page_title", "name = 'title' AND parent <> 'svg' AND has_any_content"),
     _each("link_name", "exposed AND is_link", _UNNAMED),
     # 3.1.1 Language of page
     _some("page_language", "name = 'html' AND has_language"),

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelens.errors import InputError
-from zonelens.functions import markup
-from zonelens.functions.colors import inline_contrast
-from zonelens.functions.columns import holds, length_or_zero
+from zonelens.functions import colors, markup
+from zonelens.functions.columns import holds, last_where, length_or_zero
 from zonelens.functions.text import or_empty, sorted_list, trim
 from zonelens.operators.audit_rules import RULES_BY_STANDARD, Rule
-from zonelens.operators.page_structure import before_here, in_document_order, page_tags, upcoming
+from zonelens.operators.keyed import latest
+from zonelens.operators.page_structure import END_OF_PAGE, before_here, in_document_order, page_tags, upcoming
 
 STANDARDS = tuple(RULES_BY_STANDARD)
 
@@ -34,7 +34,7 @@ _OWN_FACTS = {
 _UNRENDERED = r"""
     name IN ('title', 'template', 'noscript') OR attrs.hidden IS NOT NULL
     OR attrs.style RLIKE r'(?i)display\s*:\s*none|visibility\s*:\s*hidden'"""
-_UNEXPOSED = "attrs['aria-hidden'] ILIKE 'true'"
+_UNEXPOSED = "unrendered AND NOT (name = 'title' AND parent = 'svg') OR attrs['aria-hidden'] ILIKE 'true'"
 _CONTROL = "name = 'button' OR is_link OR role IN ('button', 'checkbox', 'radio', 'switch', 'tab')"
 _LANDMARK = """
     name IN ('main', 'nav', 'header', 'footer', 'aside', 'search', 'dialog') OR name IN ('section', 'form') AND labelled
@@ -45,9 +45,11 @@ def describe_tags(pages: DataFrame) -> DataFrame:
     """The rows of `page_tags` with the facts that rules ask about. End tags stay only for the text after them.
 
     `shown` is false in what isn't rendered; `exposed` is true for shown elements that assistive technology sees.
-    `labelled` elements are named by an attribute, and those with `has_content` by text or images inside them.
+    `labelled` elements are named by an attribute or by an element that it refers to. `has_content` tells of exposed
+    text or images inside an element, and `has_any_content` of hidden ones too. `contrast` is that of a tag's text
+    under the inline colours that it inherits.
     """
-    return _with_context(_with_own_facts(page_tags(pages)))
+    return _with_context(_with_references(_with_own_facts(page_tags(pages))))
 
 
 def _with_own_facts(tags: DataFrame) -> DataFrame:
@@ -68,13 +70,50 @@ def _with_own_facts(tags: DataFrame) -> DataFrame:
             "has_text": markup.has_text("text"),
             "has_alt": markup.has_text(attrs["alt"]),
             "has_language": markup.has_text(attrs["lang"]),
-            "labelled": markup.has_text(F.concat_ws("", attrs["aria-label"], attrs["aria-labelledby"], attrs["title"])),
-            "contrast": inline_contrast(attrs["style"]),
+            "labelled": markup.has_text(F.concat_ws("", attrs["aria-label"], attrs["title"])),
+            "label_ids": F.regexp_extract_all(attrs["aria-labelledby"], F.lit(r"\S+"), 0),
+            "color": colors.text_color(attrs["style"]),
+            "background": colors.background_color(attrs["style"]),
         }
     )
     return described.withColumns({fact: holds(F.expr(condition)) for fact, condition in _OWN_FACTS.items()})
 
 
+def _with_references(tags: DataFrame) -> DataFrame:
+    """Resolve what a tag takes from other elements: its label, and its colours."""
+    document, pos, own_id = in_document_order(), F.col("pos"), F.col("attrs")["id"]
+    page = document.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_content = F.col("has_text") | F.col("has_alt") | F.col("labelled")
+
+    def declared(color: str) -> Column:
+        end = F.when(F.col("name").isin("html", "body"), END_OF_PAGE).otherwise(F.col("end")).alias("end")
+        return F.collect_list(F.when(F.isnotnull(color), F.struct("pos", end, F.col(color).alias("value")))).over(page)
+
+    def inherited(color: str) -> Column:
+        return last_where(color, lambda element: (element.pos <= pos) & (pos < element.end)).value
+
+    gathered = tags.withColumn("content_pos", F.when(is_content, pos)).withColumns(
+        {
+            "has_any_content": _holds_content(F.col("has_text")),
+            "wanted_ids": F.flatten(F.collect_set("label_ids").over(page)),
+            "color": declared("color"),
+            "background": declared("background"),
+        }
+    )
+    gives_label = F.array_contains("wanted_ids", own_id) & F.expr("has_any_content OR has_alt OR labelled")
+    labels = F.collect_set(F.when(gives_label, own_id)).over(page)
+    contrast = colors.contrast(inherited("color"), inherited("background"))
+    resolved = gathered.withColumn("contrast", F.when(F.col("has_text") & (F.array_size("color") > 0), contrast))
+    labelled = F.col("labelled") | holds(F.arrays_overlap("label_ids", labels))
+    return resolved.withColumn("labelled", labelled).drop("wanted_ids", "color", "background")
+
+
+def _holds_content(has_own_text: Column) -> Column:
+    """Whether the text after a start tag, or a row with a `content_pos`, lies inside its element."""
+    next_content = F.when(has_own_text, F.col("pos")).otherwise(upcoming("content_pos", in_document_order()))
+    return holds(next_content < F.col("end"))
+
+
 def _with_context(tags: DataFrame) -> DataFrame:
     document = in_document_order()
 
@@ -85,9 +124,10 @@ def _with_context(tags: DataFrame) -> DataFrame:
         return holds(F.expr(condition)) | below(condition)
 
     context = {
-        "has_content": F.col("has_text") | holds(upcoming("content_pos", document) < F.col("end")),
-        "shown": ~at_or_below(_UNRENDERED),
-        "exposed": F.col("opens") & ~at_or_below(f"{_UNRENDERED} OR {_UNEXPOSED}"),
+        "shown": ~at_or_below("unrendered"),
+        "exposed": F.col("opens") & ~at_or_below("unexposed"),
+        # The text after an element without content, such as an image, isn't part of it.
+        "exposed_text": F.col("has_text") & ~below("unexposed") & ~F.expr("unexposed AND end > pos"),
         "in_label": below("name = 'label'"),
         "in_control": below(_CONTROL),
         "in_landmark": at_or_below(_LANDMARK),
@@ -96,8 +136,11 @@ def _with_context(tags: DataFrame) -> DataFrame:
         F.col("role") == "heading", F.coalesce(F.col("attrs")["aria-level"], F.lit("2"))
     )
     return (
-        tags.withColumn("content_pos", F.when(F.col("has_text") | F.col("has_alt") | F.col("labelled"), F.col("pos")))
+        tags.withColumn("unrendered", holds(F.expr(_UNRENDERED)))
+        .withColumn("unexposed", holds(F.expr(_UNEXPOSED)))
         .withColumns(context)
+        .withColumn("content_pos", F.expr("IF(exposed_text OR exposed AND (has_alt OR labelled), pos, NULL)"))
+        .withColumn("has_content", _holds_content(F.col("exposed_text")))
         .withColumn("heading", F.when(F.col("exposed"), level.try_cast("smallint")))
         .withColumn("previous_heading", F.last("heading", ignorenulls=True).over(before_here(document)))
     )
@@ -140,3 +183,16 @@ def audit_pages(snapshots: DataFrame, standards: Sequence[str] = STANDARDS) -> D
         sorted_list(rules("violation")).alias("violated_rules"),
         sorted_list(rules("incomplete")).alias("undecided_rules"),
     )
+
+
+def audit_sites(snapshots: DataFrame, standards: Sequence[str] = STANDARDS) -> DataFrame:
+    """Per site and violated rule, over the latest snapshot of each URL: the pages concerned, and the worst of them."""
+    current = latest(snapshots.drop("html"), ["domain", "url"], ["fetched_at", "snapshot_id"])
+    findings = audit_findings(snapshots, standards).join(current.select("snapshot_id", "url"), "snapshot_id")
+    summary = findings.groupBy("domain", "rule", "standard").agg(
+        F.count("*").alias("pages_checked"),
+        F.count_if(F.col("outcome") == "violation").alias("pages_violating"),
+        F.sum("faults").alias("faults"),
+        F.min_by("url", F.struct(-F.col("faults"), "url")).alias("worst_url"),
+    )
+    return summary.where(F.col("pages_violating") > 0)

@@ -13,7 +13,7 @@ from zonelens.functions.columns import holds
 # The void elements of HTML, then those whose tags are optional and whose extent no job needs.
 _WITHOUT_EXTENT = """
     area base br col embed hr img input link meta param source track wbr
-    html head body frame colgroup thead tbody tfoot tr optgroup
+    html head body frame colgroup optgroup
 """.split()
 
 # Elements whose end tag may be left out, and the other tags that end them.
@@ -21,7 +21,9 @@ _ENDED_BY = {
     ("a",): (),
     ("li",): (),
     ("dt", "dd"): (),
-    ("td", "th"): ("tr",),
+    ("td", "th"): ("tr", "thead", "tbody", "tfoot"),
+    ("tr",): ("thead", "tbody", "tfoot"),
+    ("thead", "tbody", "tfoot"): (),
     ("option",): ("optgroup",),
     ("p",): """
         address article aside blockquote body dd details div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6
@@ -31,7 +33,7 @@ _ENDED_BY = {
 _IMPLIED_END = [name for names in _ENDED_BY for name in names]
 
 _SELF_CLOSING = r"""\A<[^\s/>]++(?:[^>]*[\s"'])?/>"""
-_END_OF_PAGE = 2**31 - 1
+END_OF_PAGE = 2**31 - 1
 
 
 def in_document_order() -> WindowSpec:
@@ -99,4 +101,4 @@ def _element_end(siblings: WindowSpec) -> Column:
     for names in _ENDED_BY:
         implied = F.least(upcoming(f"ends_{names[0]}", siblings), parent_end)
         end = end.when(F.col("opens") & F.col("name").isin(*names), implied)
-    return F.coalesce(end.otherwise(F.col("pos")), F.lit(_END_OF_PAGE))
+    return F.coalesce(end.otherwise(F.col("pos")), F.lit(END_OF_PAGE))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelens.operators import page_audit, page_checks, scans
 from zonelens.sources.formats import QUOTED_CSV
 from zonelens.sources.stored import Outputs
-from zonelens.sources.tables import read_table
+from zonelens.sources.tables import read_pages, read_table
+
+ALL_STANDARDS = ",".join(page_audit.STANDARDS)
 
 
 def accessibility_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -23,14 +27,29 @@ def a11y_static_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_checks.static_scan(read_table(spark, data_dir, "page_snapshots"))
 
 
-def a11y_full_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the WCAG and best-practice rules that each stored page passes, violates or leaves undecided."""
-    return page_audit.audit_pages(read_table(spark, data_dir, "page_snapshots"))
+def a11y_full_audit(
+    spark: SparkSession, data_dir: str, standards: str = ALL_STANDARDS, store: str = "page_snapshots"
+) -> DataFrame:
+    """Count the rules of the comma-separated `standards` that each stored page passes, violates or leaves undecided."""
+    return page_audit.audit_pages(read_pages(spark, data_dir, store), _listed(standards))
+
+
+def a11y_audit_findings(
+    spark: SparkSession, data_dir: str, standards: str = ALL_STANDARDS, store: str = "page_snapshots"
+) -> DataFrame:
+    """List the outcome and number of faults of every rule of `standards` that applies to each stored page."""
+    return page_audit.audit_findings(read_pages(spark, data_dir, store), _listed(standards))
+
+
+def a11y_site_audit(
+    spark: SparkSession, data_dir: str, standards: str = ALL_STANDARDS, store: str = "site_mirrors"
+) -> DataFrame:
+    """Tell for each mirrored site how widely each rule is violated, which sets faults of a template apart."""
+    return page_audit.audit_sites(read_pages(spark, data_dir, store), _listed(standards))
 
 
-def a11y_audit_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the outcome and number of faults of every audit rule that applies to each stored page."""
-    return page_audit.audit_findings(read_table(spark, data_dir, "page_snapshots"))
+def _listed(standards: str | Sequence[str]) -> Sequence[str]:
+    return standards.replace(",", " ").split() if isinstance(standards, str) else standards
 
 
 def a11y_rule_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
