@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
@@ -55,10 +56,8 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the tables in a data folder."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = database.sql(sql)
         return result.columns, result.fetchall()
 
@@ -110,3 +109,24 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def losing_executor_data(spark, times=15, every_seconds=0.2):
+    """Make Spark forget all shuffle output again and again, as it does when it loses an executor."""
+    environment = spark.sparkContext._jsc.sc().env()
+    done = threading.Event()
+
+    def lose():
+        for _ in range(times):
+            if done.wait(every_seconds):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()

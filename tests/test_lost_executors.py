@@ -1,35 +1,11 @@
 """Jobs give the same rows when the shuffle files of their executor keep vanishing."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, losing_executor_data
 from zonelens.jobs import all_jobs
 
 
-@contextmanager
-def losing_executor_data(spark, times=15, every_seconds=0.2):
-    """Make Spark forget all shuffle output again and again, as it does when it loses an executor."""
-    environment = spark.sparkContext._jsc.sc().env()
-    done = threading.Event()
-
-    def lose():
-        for _ in range(times):
-            if done.wait(every_seconds):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    try:
-        yield
-    finally:
-        done.set()
-        thread.join()
-
-
 @pytest.mark.parametrize(
     "job", ["rdap_enrich", "rdap_work_queue", "rdap_change_history", "hosting_clusters", "cname_chain_resolve"]
 )

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from zonelens.errors import InputError
 from zonelens.jobs import Job, all_jobs
@@ -14,11 +14,11 @@ from zonelens.session import build_session
 from zonelens.sources.stored import StoredTable
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser whose result holds the chosen `job` and its arguments."""
-    parser = argparse.ArgumentParser(prog="zonelens", description="Build and analyse a catalog of internet domains.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser whose result holds the chosen `job`, by default among all domain jobs, and its arguments."""
+    parser = argparse.ArgumentParser(prog="zonelens", description="Run one job on a folder of input.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder with the input")
@@ -39,9 +39,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, default=default, help=f"default: {default}", **kind)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job. Returns 0, or 2 after printing what is wrong with its input."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("zonelens").setLevel(logging.INFO)
