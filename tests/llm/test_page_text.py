@@ -15,6 +15,7 @@ from zonelens.llm.html_lines import FURNITURE, page_lines
 from zonelens.llm.page_text import extract_main_text
 
 PAGES = "page_id bigint, url string, html string"
+STORY = prose(0, 40)
 
 
 def paragraphs(seed):
@@ -55,6 +56,10 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
         ("<div><a href=/>Home</a> | <a href=/x>News</a></div><p>See <a>this</a> page</p>", ["See this page"]),
         ("<h2 id=cookie-recipes>Cookies</h2><pre><span class=comment># note</span></pre>", ["Cookies", "# note"]),
         ("</div></p>a<svg/>b<svg><text>c</text></svg><a href='never closed", ["ab"]),
+        ("<h1>T</h1><div class=entry-content>a</div><div>b</div>", ["T", "a"]),
+        (f"<form><div class=content-sidebar><h1>T</h1><p>{STORY}<div class=sidebar>b</div></div></form>", ["T", STORY]),
+        (f"<div>{STORY}</div><article>teaser</article>", [STORY, "teaser"]),
+        ("<header><h1>Site</h1><p>Our motto</header><footer>Contact</footer>", []),
         pytest.param("<div>" * 50_000 + "deep" + "<a " * 50_000, ["deep"], id="deep and unclosed"),
         pytest.param("&#" + "9" * 5000 + ";&#0000000065;", ["�A"], id="overlong references"),
     ],

@@ -48,6 +48,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _MENU_LINK_SHARE = 0.8
+_ARTICLE_SHARE = 0.2
+_WRAPPED_CHARACTERS = 200
+_NESTED_WRAPPERS = 4
 
 
 class PageLines(NamedTuple):
@@ -59,22 +62,45 @@ class PageLines(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element and what its content inherits. `focus` is 1 in the main area and 2 in an article."""
+    """An open element and what its content inherits.
+
+    `furniture` is where the outermost furniture element around it starts, or 0. `focus` is 1 in the main area and 2 in
+    an article.
+    """
 
     tag: str = ""
     block: str = ""
     unseen: bool = False
-    furniture: bool = False
+    furniture: int = 0
     link: bool = False
     focus: int = 0
 
 
+class _Line(NamedTuple):
+    text: str
+    element: _Element
+    is_menu: bool
+
+
 def page_lines(page: str) -> PageLines:
     """Character references are decoded, and white space inside a line, line breaks too, becomes one space.
 
     If the page marks an article, or else a main area, the lines outside it are furniture. So are those in elements
     whose tag, role or name says so, and outside an article those that consist of links. Damaged markup is no error.
     """
+    wrappers: set[int] = set()
+    title, lines = _read(page, wrappers)
+    while len(wrappers) < _NESTED_WRAPPERS and (wrapper := _wrapper(lines)):
+        wrappers.add(wrapper)
+        title, lines = _read(page, wrappers)
+
+    content = [line for line in lines if not line.element.furniture]
+    focus = next((level for level in (2, 1) if _holds_the_article(content, level)), 0)
+    has_headline = any(line.element.block == "h1" and line.element.focus >= focus for line in content)
+    return PageLines(title, [line.text for line in lines], [_zone(line, focus, has_headline) for line in lines])
+
+
+def _read(page: str, wrappers: set[int]) -> tuple[str, list[_Line]]:
     reader, position, title = _Reader(), 0, ""
     for markup in _MARKUP.finditer(page):
         if markup.start() > position:
@@ -84,32 +110,51 @@ def page_lines(page: str) -> PageLines:
         if closing:
             reader.close(tag.lower())
         elif tag:
-            reader.open(tag.lower(), attributes)
+            reader.open(tag.lower(), attributes, 0 if position in wrappers else position)
         elif unparsed and unparsed.lower() == "title":
             title = title or content
     reader.add_text(page[position:])
     reader.end_line()
+    return title, reader.lines
+
+
+def _wrapper(lines: list[_Line]) -> int:
+    """An element that looks like furniture but holds the headline and most paragraphs, like a form around a page."""
+    headlines = {line.element.furniture for line in lines if line.element.block == "h1"}
+    if 0 in headlines:
+        return 0
+    sizes = Counter()
+    for line in lines:
+        sizes[line.element.furniture] += 0 if line.is_menu or line.element.block == "h1" else len(line.text)
+    most = max(_WRAPPED_CHARACTERS, sizes.total() / 2)
+    return next((start for start in headlines if sizes[start] > most), 0)
+
 
-    focus = max((element.focus for _, element, _ in reader.lines if not element.furniture), default=0)
-    zones = [_zone(element, is_menu, focus) for _, element, is_menu in reader.lines]
-    return PageLines(title, [text for text, _, _ in reader.lines], zones)
+def _holds_the_article(content: list[_Line], focus: int) -> bool:
+    """A mark is believed if it covers the headline or a fair share of the text, and not just a teaser."""
+    marked = [line for line in content if line.element.focus >= focus]
+    own, total = (sum(len(line.text) for line in lines if not line.is_menu) for lines in (marked, content))
+    return own > _ARTICLE_SHARE * total or any(line.element.block == "h1" for line in marked)
 
 
-def _zone(element: _Element, is_menu: bool, focus: int) -> int:
-    if element.furniture or element.focus < focus:
+def _zone(line: _Line, focus: int, has_headline: bool) -> int:
+    element = line.element
+    if element.furniture:
         return FURNITURE
-    if element.focus == 2:
+    if element.focus < focus:
+        return UNMARKED if element.block == "h1" and not has_headline else FURNITURE
+    if focus == 2:
         return ARTICLE
-    return FURNITURE if is_menu and element.block != "h1" else UNMARKED
+    return FURNITURE if line.is_menu and element.block != "h1" else UNMARKED
 
 
 class _Reader:
     def __init__(self) -> None:
-        self.lines: list[tuple[str, _Element, bool]] = []
+        self.lines: list[_Line] = []
         self._open, self._open_tags = [_Element()], Counter()
         self._pending: list[tuple[str, _Element]] = []
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, start: int) -> None:
         if tag in _BLOCKS:
             self.end_line()
             while (block := self._open[-1].block) == "p" or block in _IMPLIED_ENDS.get(tag, ()):
@@ -117,7 +162,7 @@ class _Reader:
         if tag == "br":
             self.add_text(" ")
         elif tag not in _EMPTY and not (tag in _UNSEEN and attributes.endswith("/")):
-            self._open.append(_child(self._open[-1], tag, attributes))
+            self._open.append(_child(self._open[-1], tag, attributes, start))
             self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -141,7 +186,7 @@ class _Reader:
             if text := " ".join("".join(piece for piece, _ in chosen).split()):
                 linked = sum(_alphanumerics(piece) for piece, element in chosen if element.link)
                 is_menu = linked > 0 and linked >= _MENU_LINK_SHARE * _alphanumerics(text)
-                self.lines.append((text, next(element for piece, element in chosen if piece.strip()), is_menu))
+                self.lines.append(_Line(text, next(element for piece, element in chosen if piece.strip()), is_menu))
                 return
 
 
@@ -149,14 +194,14 @@ def _alphanumerics(text: str) -> int:
     return sum(map(str.isalnum, text))
 
 
-def _child(parent: _Element, tag: str, attribute_text: str) -> _Element:
+def _child(parent: _Element, tag: str, attribute_text: str, start: int) -> _Element:
     unseen, focus = tag in _UNSEEN, {"main": 1, "article": 2}.get(tag, 0)
     kinds = _FURNITURE_TAGS & {tag}
     if attribute_text and tag not in ("html", "body"):
         attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attribute_text))}
         unseen = unseen or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         role = attributes.get("role", "").lower()
-        # The id of a heading or section usually repeats its words.
+        # The id of a heading, or of an anchor in it, usually repeats its words.
         own_id = "" if re.fullmatch("h[1-6]|span|a", tag) else attributes.get("id", "")
         spelled = re.sub("(?<=[a-z])(?=[A-Z])", "-", f"{attributes.get('class', '')} {own_id}").lower()
         names = [name for name in spelled.split() if not _DESCRIPTIVE_NAME.search(name)]
@@ -172,7 +217,7 @@ def _child(parent: _Element, tag: str, attribute_text: str) -> _Element:
         tag,
         tag if tag in _BLOCKS else parent.block,
         parent.unseen or unseen,
-        parent.furniture or bool(kinds) and parent.block != "pre",
+        parent.furniture or (start if kinds and parent.block != "pre" else 0),
         parent.link or tag == "a",
         max(parent.focus, focus),
     )
