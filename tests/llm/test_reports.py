@@ -8,8 +8,10 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.samples import documents, odd_documents, prose, with_clashing_columns
-from tests.support import bag, final_plan, frame, table_rows
-from zonelens.llm import reports
+from tests.support import bag, final_plan, frame, losing_executor_data, run_sql, table_rows
+from zonelens import cli
+from zonelens.jobs import jobs_in
+from zonelens.llm import datasets, report_sql, reports
 
 ODD_ITEMS = [(1, None), (2, "?!"), (10, "ONE, two"), (9, prose(2, 30)), (9, prose(2, 30)), (11, prose(2, 12))]
 
@@ -47,6 +49,27 @@ def test_benchmark_overlap(spark, corpus_dir, docs):
     assert final_plan(result).count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("name", ["exact_duplicate_groups", "benchmark_overlap"])
+def test_report_matches_its_sql(spark, corpus_dir, name):
+    columns, rows = run_sql(corpus_dir, getattr(report_sql, name.upper()))
+    result = getattr(reports, name)(spark, corpus_dir)
+    assert (result.columns, bag(result)) == (columns, bag(rows))
+
+
+@pytest.mark.parametrize("job", jobs_in(datasets))
+def test_the_command_line_stores_training_data(spark, tiny_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    assert cli.main([job, tiny_dir, "--out-dir", str(tmp_path)], jobs_in(datasets, reports)) == 0
+    assert list(tmp_path.rglob("part-*.parquet"))
+
+
+@pytest.mark.parametrize("name", ["near_duplicate_groups", "repeated_passages", "exact_duplicate_groups"])
+def test_lost_shuffle_output_changes_nothing(spark, tiny_dir, many_partitions, name):
+    docs = [(row["doc_id"], row["text"]) for row in table_rows(tiny_dir, "documents")]
+    with losing_executor_data(spark):
+        assert bag(getattr(reports, name)(spark, tiny_dir)) == bag(getattr(brute_force, name)(docs))
+
+
 def test_language_predictions(spark, corpus_dir, docs):
     rows = reports.language_predictions(spark, corpus_dir).collect()
     expected = [

@@ -49,4 +49,4 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One whole row of `docs` for each `doc_key` in `kept`. Among repeated rows a hash of all columns decides."""
     keyed = docs.select(document_key().alias("doc_key"), F.struct("*").alias("row"))
     single = keyed.groupBy("doc_key").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
-    return single.join(kept, "doc_key", "left_semi").select("row.*")
+    return single.join(kept.select("doc_key").distinct(), "doc_key", "left_semi").select("row.*")
