@@ -20,9 +20,15 @@ WITH docs AS MATERIALIZED (
     FROM (SELECT item_id, {_WORDS} AS words FROM benchmark)
     WHERE len(words) > 0
 ), phrases AS (
-    SELECT row_no, unnest(range(1, len(words) - width + 2)) AS place,
-           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM windows)) AS width FROM docs)
+    SELECT row_no, place, array_to_string(ahead[:width], ' ') AS phrase
+    FROM (
+        SELECT *, unnest((SELECT list(DISTINCT width) FROM windows)) AS width
+        FROM (
+            SELECT row_no, place,
+                   list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) ahead
+            FROM (SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs)
+        )
+    )
 ), hits AS (
     SELECT row_no, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
            string_agg(DISTINCT item, ',' ORDER BY item) AS items
