@@ -50,7 +50,7 @@ def test_held_out_accuracy(spark, sample_dir):
 
 def test_whole_texts_decide(spark, learned):
     mostly_french = f"{prose(99, 3000, 'en')} {prose(98, 9000, 'fr')}"
-    one_word = prose(97, 5000, "de").replace(" ", "")
+    one_word = prose(97, 100_000, "de").replace(" ", "")
     docs = [(1, mostly_french, "en"), (2, one_word, None), (3, prose(96, 20).upper()), (4, "12 !"), (5, None)]
     found = language.identify(documents(spark, docs), learned).withColumn("score", F.round("score", 3))
     assert learned.languages == ("de", "en", "fr")

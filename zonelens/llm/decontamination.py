@@ -28,7 +28,7 @@ from zonelens.operators.keyed import join_lookup
 from zonelens.operators.ordering import Sequences
 
 WINDOW_WORDS = 10
-# A worker's automaton takes about 500 bytes of memory for each byte of benchmark text.
+# A worker's automaton takes about 400 bytes of memory for each byte of benchmark text.
 AUTOMATON_TEXT_BYTES = 512 << 10
 
 _SEPARATORS = bytes(value for value in range(128) if not chr(value).isalnum())

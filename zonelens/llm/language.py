@@ -3,7 +3,8 @@
 Each language gives every piece of a public tokenizer a probability. The likelihood of a text is summed over all ways
 to cut it into pieces by the forward algorithm, and the probabilities are fitted by expectation maximisation (Kudo,
 "Subword regularization", 2018). Models see only words: runs of letters, in lower case. No piece spans two words, so
-the sum for a text is the product of those for its words, and each distinct word of a batch is summed once.
+the sum for a text is the product of those for its words, and each distinct word of a batch is summed once. An unbroken
+run of thousands of letters is read as several words in a row, which bounds the memory for it.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from zonelens.llm.vocabulary import Vocabulary, pre_tokens, read_model
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
-LONGEST_TRAINING_WORD = 1000
+LONGEST_WORD_BYTES = 2048
 
 _LETTER = r"\p{L}"
 _IN_WORD = r"\p{L}\p{M}"
@@ -48,8 +49,7 @@ def fit(
 ) -> LanguageModel:
     """Learn from `text` and `lang`, on a sample by hash of at most `texts_per_language` distinct texts per language.
 
-    Rows with a null `lang` or without a letter teach nothing, and neither do words of over 1000 characters. With no
-    other rows the model knows no language.
+    Rows with a null `lang` or without a letter teach nothing. With no other rows the model knows no language.
     """
     require_positive(texts_per_language=texts_per_language, iterations=iterations)
     vocabulary = read_model(model_path)
@@ -96,9 +96,9 @@ def _sampled_words(examples: DataFrame, sizes: dict[str, int], limit: int) -> Da
     thinned = drawn.where(F.col("draw") <= F.get(shares, "language")).distinct()
     place = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
     sample = thinned.withColumn("place", place).where(F.col("place") <= limit)
-    words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"[{_IN_WORD}]+"), 0))
+    words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"[{_IN_WORD}]{{1,{LONGEST_WORD_BYTES}}}"), 0))
     counted = sample.select("language", words.alias("word")).groupBy("language", "word").count()
-    return counted.where(F.length("word") <= LONGEST_TRAINING_WORD).withColumn("word", F.concat(F.lit(" "), "word"))
+    return counted.withColumn("word", F.concat(F.lit(" "), "word"))
 
 
 def _expected_uses(words: DataFrame, finder: PerWorker[PieceFinder], log_probabilities: np.ndarray) -> np.ndarray:
@@ -106,7 +106,7 @@ def _expected_uses(words: DataFrame, finder: PerWorker[PieceFinder], log_probabi
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(log_probabilities.shape)
-        for batch in batches:
+        for batch in (whole[part] for whole in batches for part in slices(whole["word"], _LATTICE_CELLS)):
             for language in batch["language"].unique().to_pylist():
                 own = batch.filter(pc.equal(batch["language"], language))
                 lattice = finder.get().lattice(own["word"])
@@ -150,14 +150,18 @@ class _Scorer:
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
 
     def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        tokens, borders = pre_tokens(texts)
+        tokens, text_borders = pre_tokens(texts)
         tokens = tokens.dictionary_encode()
         letters = pc.replace_substring_regex(pc.utf8_lower(tokens.dictionary), f"[^{_IN_WORD}]+", " ")
-        words = pc.utf8_rtrim(letters, " ").dictionary_encode()
-        per_word = np.zeros((len(self._languages), len(words.dictionary)))
+        words, token_borders = pre_tokens(pc.utf8_trim(letters, " "), LONGEST_WORD_BYTES)
+        words = words.dictionary_encode()
+        per_word = np.zeros((len(words.dictionary), len(self._languages)))
         for part in slices(words.dictionary, _LATTICE_CELLS // len(self._languages)):
-            lattice = self._finder.lattice(words.dictionary[part])
-            per_word[:, part] = lattice.log_likelihoods(self._log_probabilities).T
-        word = words.indices.take(tokens.indices).to_numpy()
-        text = np.repeat(np.arange(len(texts)), np.diff(borders))
-        return np.column_stack([np.bincount(text, scores[word], len(texts)) for scores in per_word])
+            per_word[part] = self._finder.lattice(words.dictionary[part]).log_likelihoods(self._log_probabilities)
+        return _run_sums(_run_sums(per_word, words, token_borders), tokens, text_borders)
+
+
+def _run_sums(scores: np.ndarray, items: pa.DictionaryArray, borders: np.ndarray) -> np.ndarray:
+    """Given a row of `scores` per distinct item, their sum over each run of `items` between `borders`."""
+    run, item = np.repeat(np.arange(len(borders) - 1), np.diff(borders)), items.indices.to_numpy()
+    return np.column_stack([np.bincount(run, column.take(item), len(borders) - 1) for column in scores.T.copy()])

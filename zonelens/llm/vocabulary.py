@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import sentencepiece
 
 from zonelens.errors import InputError
-from zonelens.llm.tasks import flat_bytes
+from zonelens.llm.tasks import expand, flat_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
@@ -63,10 +63,11 @@ def _needs(vocabulary: Vocabulary) -> dict[str, bool]:
     }
 
 
-def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def pre_tokens(texts: pa.Array, max_bytes: int | None = None) -> tuple[pa.Array, np.ndarray]:
     """All texts as the model sees them, cut before each run of spaces, and the borders between texts among the cuts.
 
-    No piece spans such a cut, so each pre-token can be encoded or scored alone. An empty text has none.
+    No piece spans such a cut, so each pre-token can be encoded or scored alone. An empty text has none. With
+    `max_bytes`, longer pre-tokens are also cut at about that interval, between characters.
     """
     lead = pc.if_else(pc.equal(texts, ""), "", " ")
     data, borders = flat_bytes(pc.binary_join_element_wise(lead, pc.replace_substring(texts, SPACE_MARK, " "), ""))
@@ -74,5 +75,11 @@ def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[1:-1] &= data[:-1] != ord(" ")
     is_cut[borders] = True
     cuts = np.flatnonzero(is_cut)
+    if max_bytes:
+        word, step = expand((np.diff(cuts) - 1) // max_bytes)
+        further = cuts[word] + (step + 1) * max_bytes
+        while (inside_character := data[further] >> 6 == 0b10).any():
+            further -= inside_character
+        cuts = np.insert(cuts, word + 1, further)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
     return words, np.searchsorted(cuts, borders)
