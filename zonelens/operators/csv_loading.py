@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelens.errors import InputError
@@ -16,6 +16,7 @@ from zonelens.functions import delimited
 from zonelens.functions.columns import computed_once, holds, length_or_zero
 from zonelens.functions.documents import json_literal
 from zonelens.functions.text import null_if_empty, or_empty
+from zonelens.lineage import checkpoint
 from zonelens.operators.keyed import earliest, join_lookup
 from zonelens.sources import folders
 
@@ -43,6 +44,8 @@ def record_ranges(listed: DataFrame) -> DataFrame:
     """
     cut = folders.splits(listed)
     is_whole = F.col("stop") - F.col("start") == F.col("size")
+    if cut.where(~is_whole).isEmpty():
+        return cut
     blocks = folders.read_ranges(cut.where(~is_whole), line_end="\n").where(F.length("content") > 0)
     # One character per byte, so that lengths are offsets.
     effect = computed_once(delimited.quoting_effect(F.decode("content", "ISO-8859-1"))).alias("effect")
@@ -60,7 +63,7 @@ def record_ranges(listed: DataFrame) -> DataFrame:
     moved = F.expr("start + if(continues, closing_length, 0)").alias("start")
     starts = states.where("not (continues and stays_inside)").select("file_name", moved).join(listed, "file_name")
     ranges = starts.withColumn("stop", F.coalesce(F.lead("start").over(forwards), "size"))
-    return cut.where(is_whole).unionByName(ranges.where("start < stop"))
+    return checkpoint(cut.where(is_whole).unionByName(ranges.where("start < stop")))
 
 
 def read_headers(ranges: DataFrame, key: str) -> DataFrame:

@@ -166,7 +166,7 @@ def csv_open_schema_load(
 
 def _first_records(outputs: Outputs, folder: str, columns: Sequence[str] = ()) -> tuple[DataFrame, list[Column]]:
     """Each domain's first record, and its cells under the names in `columns`, by default all that the headers have."""
-    ranges = checkpoint(csv_loading.record_ranges(folders.list_files(outputs.spark, folder)))
+    ranges = csv_loading.record_ranges(folders.list_files(outputs.spark, folder))
     headers = broadcast_if_small(csv_loading.read_headers(ranges, "domain"))
     columns = columns or csv_loading.all_columns(headers) or ["domain"]
     records = materialize(csv_loading.read_records(ranges, headers, columns))
