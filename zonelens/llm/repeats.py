@@ -33,7 +33,7 @@ from zonelens.llm.tasks import expand, flat_bytes, running_total, slices
 from zonelens.operators.keyed import broadcast_if_small, join_lookup
 
 WINDOW_BYTES = 100
-BLOCK_SEGMENTS = 1500
+BLOCK_SEGMENTS = 2000
 SEGMENTS_PER_ANCHOR = 20_000
 
 _DOCUMENT = ["id", "variant"]
@@ -178,7 +178,12 @@ def _search_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
 
 
 def _search_anchors(segments: pa.Table, window: int) -> Iterator[pa.Table]:
-    """Index whole anchors in blocks that fit a processor's cache."""
+    """Index whole anchors in blocks that fit a processor's cache. A lone segment can only match itself."""
+    _, inverse, sizes = np.unique(segments["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+    may_match = sizes[inverse] > 1
+    inner = anchors.segments(*flat_bytes(segments["bytes"].filter(~may_match).combine_chunks()), window)
+    may_match[~may_match] = np.bincount(inner["text"], 1 + inner["recurs"]) > 1
+    segments = segments.filter(may_match)
     anchor = segments["anchor"].to_numpy()
     blocks = np.searchsorted(np.sort(anchor), anchor) // BLOCK_SEGMENTS
     for block in np.unique(blocks):
