@@ -87,7 +87,7 @@ def _shared_segments(texts: DataFrame, window: int, limit: int) -> DataFrame:
 
     counted = texts.drop("doc_id").mapInArrow(find, f"{_SPAN_COLUMNS}, anchor bigint, count bigint")
     # One segment per slice of the corpus carries an anchor's count. The others are known repeats and stay apart.
-    salt = F.when(F.col("count") == 0, F.col("variant")).otherwise(0)
+    salt = F.when(F.col("count") == 0, F.xxhash64(*_PLACE)).otherwise(0)
     totals = counted.withColumn("total", F.sum("count").over(Window.partitionBy("anchor", salt)))
     shared = materialize(totals.where("count = 0 or total > 1").drop("count"))
     crowded = shared.where(F.col("total") > limit).select("anchor", F.lit(True).alias("crowded")).distinct()
