@@ -70,10 +70,11 @@ def remove_repeats(
             yield from table.select(_SPAN).to_batches()
 
     segments = _with_list(texts, shared, "segments").mapInArrow(cut, f"{_SPAN_COLUMNS}, anchor bigint, bytes binary")
-    # A copy has no bytes left and can go anywhere. A single window has no anchor and goes where its equals go.
-    route = F.when(F.isnull("bytes"), F.col("variant")).otherwise(F.coalesce("anchor", F.xxhash64("bytes")))
-    dealt = segments.withColumn("anchor", route).repartition("anchor").sortWithinPartitions("anchor")
-    marked = _with_list(texts, dealt.mapInArrow(search, _SPAN_COLUMNS), "spans")
+    segments = materialize(segments)
+    # A single window has no anchor and goes where its equals go.
+    routed = segments.where("bytes is not null").withColumn("anchor", F.coalesce("anchor", F.xxhash64("bytes")))
+    found = materialize(routed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, _SPAN_COLUMNS))
+    marked = _with_list(texts, found.union(segments.where("bytes is null").select(_SPAN)), "spans")
     marked = marked.select("doc_id", "text", merged_spans(F.col("spans")).alias("spans"))
     n_bytes = F.length("text").cast("bigint")
     return marked.select("doc_id", n_bytes.alias("n_bytes"), "spans", _outside(F.col("spans"), n_bytes).alias("kept"))
@@ -166,9 +167,7 @@ def _search_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
     """The spans to remove, for segments sorted by anchor. Only the last anchor is held over between batches."""
     held = []
     for batch in batches:
-        arrived = pa.table(batch)
-        yield arrived.filter(pc.is_null(arrived["bytes"]))
-        distinct, copies = _split_copies(pa.concat_tables([*held, arrived.drop_null()]))
+        distinct, copies = _split_copies(pa.concat_tables([*held, pa.table(batch)]))
         yield copies
         is_open = pc.equal(distinct["anchor"], batch["anchor"][-1])
         held = [distinct.filter(is_open)]
