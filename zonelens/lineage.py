@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +18,8 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SINGLE_MACHINE_VARIABLE = "ZONELENS_CHECKPOINT_DIR"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a session on one machine may take it from the environment."""
@@ -41,18 +44,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` as Parquet to a new shared folder, which lasts as long as the application, and read them back.
 
     Unlike a checkpoint this tells the planner their real size, which loops need to choose their joins.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    with _releasing_shuffles(spark):
+        rows.write.parquet(path)
     files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a query's shuffle files when it ends, rather than whenever garbage is next collected."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def measured(write: Callable[[DataFrame], Result], rows: DataFrame, aggregate: Column) -> tuple[Result, Any]:
     """`write(rows)`, and the value of `aggregate` over them, which is taken along the way instead of in another job."""
     observation = Observation()
