@@ -26,8 +26,10 @@ from zonelens.session import task_function
 
 LINKS_PER_TASK = 500_000
 
-# Finding the pieces of a site costs about as much as this many levels.
-_LEVELS_PER_SPLIT = 4
+# Shedding links and finding pieces costs as much as several levels, so it is done at levels 0, 4, 16, 64 and so on.
+_SHEDDING_FACTOR = 4
+# The levels found so far are merged into one table this often, which keeps plans short on very deep sites.
+_LEVELS_PER_MERGE = 16
 
 
 def shortest_depths(
@@ -66,27 +68,31 @@ def _search_by_joins(
     links: DataFrame, starts: DataFrame, max_depth: int | None, enough_pages: int | None, links_per_task: int
 ) -> DataFrame:
     frontier = reached = materialize(starts.distinct().withColumn("depth", F.lit(0)))
-    finished = []
+    finished, next_shedding = [], 0
     for depth in count() if max_depth is None else range(max_depth):
         levels_left = None if max_depth is None else max_depth - depth
         if enough_pages is not None:
             unsatisfied = reached.groupBy("domain").count().where(F.col("count") < enough_pages)
             frontier = frontier.join(broadcast_if_small(unsatisfied), "domain", "left_semi")
-        if depth.bit_count() <= 1:
-            reached = materialize(reached) if depth > _LEVELS_PER_SPLIT else reached
+        if depth == next_shedding and (depth == 0 or levels_left is None or levels_left > _SHEDDING_FACTOR):
+            next_shedding = _SHEDDING_FACTOR * max(1, depth)
             links, remaining = measured(materialize, _useful_links(links, frontier, reached), F.count("*"))
-            is_deep = depth >= _LEVELS_PER_SPLIT and (levels_left is None or levels_left > _LEVELS_PER_SPLIT)
-            pieces = _pieces(links) if is_deep and remaining > links_per_task else links.withColumn("piece", F.lit(0))
+            pieces = _pieces(links) if depth and remaining > links_per_task else links.withColumn("piece", F.lit(0))
             sizes = pieces.groupBy("domain", "piece").count()
             oversized = broadcast_if_small(sizes.where(F.col("count") > links_per_task))
-            fitting, links = (join_lookup(pieces, oversized, ["domain", "piece"], how) for how in ("anti", "semi"))
-            finished.append(_finish_in_tasks(fitting, frontier, remaining // links_per_task + 1, depth, levels_left))
-            if oversized.isEmpty():
+            held_back = oversized.agg(F.sum("count")).first()[0] or 0
+            if held_back < remaining:
+                fitting, links = (join_lookup(pieces, oversized, ["domain", "piece"], how) for how in ("anti", "semi"))
+                buckets = (remaining - held_back) // links_per_task + 1
+                finished.append(_finish_in_tasks(fitting, frontier, buckets, depth, levels_left))
+            if not held_back:
                 break
         frontier, found = measured(materialize, _follow(links, frontier, reached, depth + 1), F.count("*"))
         if not found:
             break
         reached = reached.unionByName(frontier)
+        if (depth + 1) % _LEVELS_PER_MERGE == 0:
+            reached = materialize(reached)
     return reduce(DataFrame.unionByName, finished, reached)
 
 
