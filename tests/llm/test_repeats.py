@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests import support
 from tests.llm import brute_force
 from tests.llm.samples import documents, prose, sha256
 from tests.support import bag
@@ -65,6 +66,13 @@ def test_a_passage_in_a_third_of_all_documents(spark, many_partitions):
     assert_matches_brute_force(spark, docs, 100, segments_per_anchor=50)
 
 
+def test_an_anchor_whose_segments_arrive_in_several_batches(spark):
+    passage = prose(0, 25)
+    docs = [(number, f"{prose(number, 8)} {passage[number % 7 :]} {prose(number + 100, 8)}") for number in range(1, 40)]
+    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert_matches_brute_force(spark, docs, 100)
+
+
 def test_long_periodic_texts(spark):
     assert_matches_brute_force(spark, [(1, "a" * 1_000_000), (2, "word " * 100_000), (3, "a" * 101)], 100)
 
