@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelens.errors import require_positive
+from zonelens.functions.columns import holds
 from zonelens.lineage import materialize
 from zonelens.llm.alignment import aligned_places
 from zonelens.llm.corpus import whole_text
 from zonelens.llm.html_lines import ARTICLE, FURNITURE, UNMARKED, page_lines
 from zonelens.llm.tasks import map_each_text
-from zonelens.operators.keyed import join_lookup
+from zonelens.operators.keyed import broadcast_if_small, join_lookup
 from zonelens.operators.ordering import number_rows
 
 NEIGHBOURS = 4
@@ -59,20 +60,22 @@ def extract_main_text(pages: DataFrame, neighbours: int = NEIGHBOURS, block_page
     ).withColumn("key", F.unhex(F.md5(F.to_json(F.struct("host", "title", "hashes", "zones")))))
 
     outlines = hashed.groupBy("key", "host", "title", "hashes", "sizes", "zones").agg(F.min("path").alias("path"))
-    verdicts = _judge_lines(materialize(outlines), neighbours, block_pages)
-    judged = join_lookup(hashed.select("page_id", "url", "key", "content.lines"), verdicts, ["key"])
-    text = F.array_join(F.filter("lines", lambda _, place: F.col("stays")[place]), "\n\n")
-    return judged.select("page_id", "url", text.alias("text"))
+    shared = broadcast_if_small(_template_lines(materialize(outlines), neighbours, block_pages))
+    lines = F.zip_with("content.lines", "zones", lambda line, zone: F.when(zone != FURNITURE, line)).alias("lines")
+    judged = join_lookup(hashed.select("page_id", "url", "key", lines), shared, ["key"], "left")
+    deleted = F.coalesce("deleted", F.array().cast("array<boolean>"))
+    remaining = F.zip_with("lines", deleted, lambda line, is_deleted: F.when(~holds(is_deleted), line))
+    return judged.select("page_id", "url", F.array_join(remaining, "\n\n").alias("text"))
 
 
-def _judge_lines(outlines: DataFrame, neighbours: int, block_pages: int) -> DataFrame:
-    """For each `key`, whether each line `stays`. Pages near the edge of a block are lent to the next one."""
+def _template_lines(outlines: DataFrame, neighbours: int, block_pages: int) -> DataFrame:
+    """For each `key` that loses any, which lines are `deleted`. Pages at a block's edge are lent to the next one."""
 
     def block_of(position: Column) -> Column:
         return F.floor(position / block_pages)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"key": pa.binary(), "stays": pa.list_(pa.bool_())})
+        schema = pa.schema({"key": pa.binary(), "deleted": pa.list_(pa.bool_())})
         parts = (part for batch in batches for part in pa.table(batch).to_batches(block_pages))
         rows = (row for part in parts for row in part.to_pylist())
         for _, block in groupby(rows, itemgetter("block")):
@@ -83,7 +86,7 @@ def _judge_lines(outlines: DataFrame, neighbours: int, block_pages: int) -> Data
     blocks = F.explode(F.sequence(block_of(position - neighbours), block_of(position + neighbours)))
     lent = numbered.withColumn("block", blocks).withColumn("is_lent", F.col("block") != block_of(position))
     in_blocks = lent.repartition("block").sortWithinPartitions("block", "position")
-    return in_blocks.mapInArrow(judge, "key binary, stays array<boolean>")
+    return in_blocks.mapInArrow(judge, "key binary, deleted array<boolean>")
 
 
 def _judge_block(block: Iterator[dict], neighbours: int) -> Iterator[dict]:
@@ -93,15 +96,16 @@ def _judge_block(block: Iterator[dict], neighbours: int) -> Iterator[dict]:
             if not page["is_lent"]:
                 around = [index + side * step for step in range(1, neighbours + 1) for side in (-1, 1)]
                 nearest = [pages[other] for other in around if host and 0 <= other < len(pages)]
-                yield {"key": page["key"], "stays": _staying_lines(page, nearest[:neighbours])}
+                if any(deleted := _shared_lines(page, nearest[:neighbours])):
+                    yield {"key": page["key"], "deleted": deleted}
 
 
-def _staying_lines(page: dict, others: list[dict]) -> list[bool]:
+def _shared_lines(page: dict, others: list[dict]) -> list[bool]:
     alignments = ((other, aligned_places(page["hashes"], other["hashes"])) for other in others)
     witnesses = [shared for other, shared in alignments if not _is_version(page, other, shared)]
     votes = Counter(place for shared in witnesses for place in shared)
-    enough = {FURNITURE: 0, UNMARKED: max(1, len(witnesses) / 2), ARTICLE: max(WITNESSES_IN_ARTICLE, len(witnesses))}
-    return [votes[place] < enough[zone] for place, zone in enumerate(page["zones"])]
+    enough = {UNMARKED: max(1, len(witnesses) / 2), ARTICLE: max(WITNESSES_IN_ARTICLE, len(witnesses))}
+    return [zone != FURNITURE and votes[place] >= enough[zone] for place, zone in enumerate(page["zones"])]
 
 
 def _is_version(page: dict, other: dict, shared: list[int]) -> bool:
