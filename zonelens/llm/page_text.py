@@ -26,10 +26,10 @@ from zonelens.llm.tasks import map_each_text
 from zonelens.operators.keyed import broadcast_if_small, join_lookup
 from zonelens.operators.ordering import number_rows
 
-NEIGHBOURS = 4
+NEIGHBOURS = 8
 BLOCK_PAGES = 256
 # Inside a marked article a line goes only if all neighbours share it and there are at least this many.
-WITNESSES_IN_ARTICLE = 3
+WITNESSES_IN_ARTICLE = 5
 
 _URL = r"(?s)\A\s*+(?:[a-zA-Z][a-zA-Z0-9+.-]*+:)?//(?:[^/?#]*@)?([^/?#]*+)([^#]*+)"
 
