@@ -76,6 +76,13 @@ def test_differencing_removes_each_sections_template(spark, many_partitions, blo
     assert extract(spark, rows, block_pages=block_pages) == {n: "\n\n".join(paragraphs(n)) for n in range(40)}
 
 
+@pytest.mark.parametrize("title", ["", "Our site"])
+def test_a_template_larger_than_its_articles_goes_too(spark, title):
+    articles = ["The first of two rather short notes", "Another one, which is hardly longer"]
+    rows = [(n, f"http://a.example/{n}", unmarked_page("news", title, [text])) for n, text in enumerate(articles)]
+    assert extract(spark, rows) == dict(enumerate(articles))
+
+
 def test_copies_and_versions_of_an_article_do_not_erase_it(spark):
     revised = [*paragraphs(0), "A correction."]
     rows = [(n, f"http://a.example/0?ref={n}", unmarked_page("news", 0, paragraphs(0))) for n in range(10)]

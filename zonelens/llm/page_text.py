@@ -30,6 +30,7 @@ NEIGHBOURS = 8
 BLOCK_PAGES = 256
 # Inside a marked article a line goes only if all neighbours share it and there are at least this many.
 WITNESSES_IN_ARTICLE = 5
+NEARLY_ALL = 0.9
 
 _URL = r"(?s)\A\s*+(?:[a-zA-Z][a-zA-Z0-9+.-]*+:)?//(?:[^/?#]*@)?([^/?#]*+)([^#]*+)"
 
@@ -52,7 +53,7 @@ def extract_main_text(pages: DataFrame, neighbours: int = NEIGHBOURS, block_page
     read = pages.select("page_id", "url", F.lower(host).alias("host"), path.alias("path"), content.alias("content"))
     hashed = read.withColumns(
         {
-            "title": F.xxhash64("content.title"),
+            "title": F.when(F.col("content.title") != "", F.xxhash64("content.title")),
             "hashes": F.transform("content.lines", lambda line: F.xxhash64(line)),
             "sizes": F.transform("content.lines", lambda line: F.length(line)),
             "zones": F.col("content.zones"),
@@ -111,5 +112,8 @@ def _shared_lines(page: dict, others: list[dict]) -> list[bool]:
 def _is_version(page: dict, other: dict, shared: list[int]) -> bool:
     """Whether `other` has most of the page's text. Where that may be a large template, nearly all is required."""
     sizes = [0 if zone == FURNITURE else size for size, zone in zip(page["sizes"], page["zones"])]
-    most = 0.5 if ARTICLE in page["zones"] or page["title"] == other["title"] else 0.9
-    return sum(sizes[place] for place in shared) > most * sum(sizes)
+    common = [sizes[place] for place in shared]
+    if 2 * sum(common) <= sum(sizes):
+        return False
+    looks_alike = page["title"] is not None and page["title"] == other["title"] and max(common) == max(sizes)
+    return looks_alike or ARTICLE in page["zones"] or sum(common) > NEARLY_ALL * sum(sizes)
