@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from zonelens import files
 from zonelens.functions.columns import ColumnOrName, as_column
+from zonelens.operators.keyed import broadcast_if_small, join_lookup
 from zonelens.sources.tables import on_all_cores, require_columns
 
 REQUIRED_COLUMNS = {
@@ -45,8 +46,17 @@ def document_key() -> Column:
     return F.struct(doc_id.alias("id"), F.xxhash64(whole_text()).alias("variant"))
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One whole row of `docs` for each `doc_key` in `kept`. Among repeated rows a hash of all columns decides."""
+def keep_documents(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """One whole row of each document that stays. `judged` has a `doc_key` and `kept` for every row of `docs`.
+
+    Only the documents that lose a row are joined back. Among repeated rows a hash of all columns decides.
+    """
+    verdicts = judged.groupBy("doc_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    losing = broadcast_if_small(verdicts.where("rows > 1 or not kept").drop("rows"))
     keyed = docs.select(document_key().alias("doc_key"), F.struct("*").alias("row"))
-    single = keyed.groupBy("doc_key").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
-    return single.join(kept.select("doc_key").distinct(), "doc_key", "left_semi").select("row.*")
+    staying = join_lookup(keyed, losing, ["doc_key"], "left_anti")
+    if not losing.where("kept").isEmpty():
+        repeated = join_lookup(keyed, losing.where("kept"), ["doc_key"], "left_semi")
+        one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
+        staying = staying.union(repeated.groupBy("doc_key").agg(one_row))
+    return staying.select("row.*")

@@ -44,7 +44,7 @@ def find_duplicates(docs: DataFrame, content_hash: Callable[[Column], Column] =
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that `find_duplicates` keeps, with all their columns and their original text."""
-    return keep_documents(docs, find_duplicates(docs).where("kept"))
+    return keep_documents(docs, find_duplicates(docs))
 
 
 def _compare_bytes(suspects: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row, with all its columns, of each group that `near_duplicates` finds."""
-    return keep_documents(docs, near_duplicates(docs, shingle_words, max_distance).where("kept"))
+    return keep_documents(docs, near_duplicates(docs, shingle_words, max_distance))
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
