@@ -4,7 +4,8 @@ import corpus_pipeline
 from tests.llm.samples import SYLLABLES, documents, odd_documents, prose, with_clashing_columns
 from tests.support import bag, frame
 from zonelens.lineage import materialize
-from zonelens.llm.stages import run_stages
+from zonelens.llm.stages import filter_language, run_stages, tokenize
+from zonelens.sources.stored import read_stored
 
 QUESTION = prose(500, 15)
 
@@ -48,6 +49,32 @@ def test_encoding_takes_odd_rows(spark, folder):
     assert run_stages(spark, docs, folder, corpus_pipeline.STAGES[-1:]).count() == len(odd_documents())
 
 
+def test_encoding_tells_which_texts_do_not_come_back(spark, folder):
+    docs = documents(spark, [(1, " two  spaces\n𝔘"), (2, "a▁b"), (3, None), (4, "")])
+    verdicts = tokenize(spark, docs, folder).select("doc_id", "lossless")
+    assert dict(verdicts.collect()) == {1: True, 2: False, 3: True, 4: True}
+
+
+def test_a_corpus_without_labels_loses_only_texts_without_a_letter(spark, folder):
+    docs = documents(spark, [(1, prose(1, 20), None), (2, "12 34", "en"), (3, None, None), (None, "word", "en")])
+    assert {row.doc_id for row in filter_language(spark, docs, folder).collect()} == {1, None}
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, folder, tmp_path, library):
+    def stop(spark, docs, data_dir):
+        raise InterruptedError
+
+    texts = {1: prose(1, 30), 2: prose(1, 30), 3: QUESTION}
+    docs = documents(spark, list(texts.items()))
+    _, exact, _, leaks, encoding = corpus_pipeline.STAGES
+    with pytest.raises(InterruptedError):
+        run_stages(spark, docs, folder, [exact, (leaks[0], stop), encoding], tmp_path)
+    resumed = run_stages(spark, docs, folder, [(exact[0], stop), leaks, encoding], tmp_path)
+
+    assert [(row.doc_id, row.ids) for row in resumed.collect()] == [(1, library.encode(texts[1]))]
+    assert [read_stored(spark, str(tmp_path / name)).count() for name, _ in (exact, leaks, encoding)] == [2, 1, 1]
+
+
 def test_an_empty_corpus(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []

@@ -53,8 +53,8 @@ def fit(
     """
     require_positive(texts_per_language=texts_per_language, iterations=iterations)
     vocabulary = read_model(model_path)
-    examples = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    examples = labelled.where(F.col("lang").isNotNull() & has_letter())
+    examples = examples.select(F.col("lang").cast("string"), whole_text().alias("text"))
     sizes = examples.groupBy("lang").agg(F.approx_count_distinct("text")).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise InputError(f"lang has more than {MAX_LANGUAGES} values")
@@ -87,6 +87,11 @@ def keep_identified(
     return judged.where(wanted & (F.col("found.score") >= min_score)).select("row.*")
 
 
+def has_letter() -> Column:
+    """Whether `text` has anything to tell its language by. False for null."""
+    return whole_text().rlike(_LETTER)
+
+
 def _sampled_words(examples: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
     """How often each `word` occurs in the sample of each numbered `language`."""
     language = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
@@ -145,8 +150,8 @@ class _Scorer:
         likelihoods = self._log_likelihoods(texts)
         best = self._languages.take(likelihoods.argmax(axis=1))
         score = 1 / np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True)).sum(axis=1)
-        has_letter = pc.match_substring_regex(texts, _LETTER)
-        fields = [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, score, 0.0)]
+        readable = pc.match_substring_regex(texts, _LETTER)
+        fields = [pc.if_else(readable, best, UNDETERMINED), pc.if_else(readable, score, 0.0)]
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
 
     def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:

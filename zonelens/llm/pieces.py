@@ -15,6 +15,7 @@ from array import array
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,14 +53,18 @@ def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """`doc_id`, `ids` and `decoded` per row, as `encode` and then `decode` give them, in one visit to Python."""
+    """`doc_id`, `ids` and `decoded` per row, as `encode` and then `decode` give them, in one visit to Python.
+
+    `lossless` tells whether `decoded` is the text again. It isn't if the text holds the model's own mark for a space.
+    """
     codec = PerWorker(docs.sparkSession, PieceCodec, read_model(model_path))
 
     def both_ways(texts: pa.Array) -> pa.Array:
         ids = codec.get().encode(texts)
-        return pa.StructArray.from_arrays([ids, codec.get().decode(ids)], ["ids", "decoded"])
+        decoded = codec.get().decode(ids)
+        return pa.StructArray.from_arrays([ids, decoded, pc.equal(decoded, texts)], ["ids", "decoded", "lossless"])
 
-    result = map_texts(both_ways, "ids array<int>, decoded string", "text")
+    result = map_texts(both_ways, "ids array<int>, decoded string, lossless boolean", "text")
     return docs.select("doc_id", result.alias("result")).select("doc_id", "result.*")
 
 

@@ -6,6 +6,7 @@ table gives an empty table. `data_dir` holds the tables that a step needs beside
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,21 +15,32 @@ from pyspark.sql import functions as F
 from zonelens.lineage import materialize
 from zonelens.llm import decontamination, exact_dedup, language, pieces, simhash
 from zonelens.llm.corpus import scan_corpus
+from zonelens.sources.stored import Outputs, current_parts, read_stored
+
+log = logging.getLogger(__name__)
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def is_held_out() -> Column:
-    """True for the quarter of all ids whose labels are kept from the language models, so that they can be assessed."""
+    """True for the quarter of all ids whose labels are kept from the language models, so that they can be assessed.
+
+    Null for a null id: such a row is neither learned from nor assessed.
+    """
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in no clear language, as learned from the labels in `lang`.
 
-    If no row has a usable label, nothing can be identified and nothing stays. Repeated rows share their fate.
+    If no row has a usable label, nothing speaks against any language and all texts with a letter stay. Repeated rows
+    share their fate.
     """
-    return language.keep_identified(docs, language.fit(docs.where(~is_held_out())))
+    model = language.fit(docs.where(~is_held_out()))
+    if not model.languages:
+        log.warning("No document has a usable lang, so only texts without a letter are dropped")
+        return docs.where(language.has_letter())
+    return language.keep_identified(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,13 +59,29 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Per row: `doc_id`, the SentencePiece `ids` of its whole text, and `n_tokens`. A null text has none."""
-    encoded = pieces.encode(docs.select("doc_id", "text"))
-    return encoded.select("doc_id", "ids", F.array_size("ids").cast("bigint").alias("n_tokens"))
+    """Per row: `doc_id`, the SentencePiece `ids` of its whole text, `n_tokens`, and if decoding them is `lossless`.
 
+    A null text counts as '' and has no ids. Repeated rows are each encoded, and no other column is read.
+    """
+    n_tokens = F.array_size("ids").cast("bigint").alias("n_tokens")
+    return pieces.round_trip(docs).select("doc_id", "ids", n_tokens, "lossless")
 
-def run_stages(spark: SparkSession, docs: DataFrame, data_dir: str, stages: Iterable[tuple[str, Stage]]) -> DataFrame:
-    """Apply named stages in order. Each result is written as Parquet to the shared folder and read back."""
-    for _, stage in stages:
-        docs = materialize(stage(spark, docs, data_dir))
+
+def run_stages(
+    spark: SparkSession, docs: DataFrame, data_dir: str, stages: Iterable[tuple[str, Stage]], out_dir: str | None = None
+) -> DataFrame:
+    """Apply named stages in order. Each result is written as Parquet and read back.
+
+    In `out_dir` the results stay under their stages' names, and a restart goes on from the first one that is missing;
+    use a new folder for new input. Without it they lie in the shared folder until the application ends.
+    """
+    outputs, resuming = Outputs(spark, out_dir), out_dir is not None
+    for name, stage in stages:
+        resuming = resuming and bool(current_parts(spark, outputs.path(name)))
+        if resuming:
+            log.info("Skipping %s, which is finished", name)
+            docs = read_stored(spark, outputs.path(name))
+        else:
+            result = stage(spark, docs, data_dir)
+            docs = materialize(result) if out_dir is None else outputs.store(name, result)
     return docs
