@@ -16,6 +16,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The token ids of the `documents` in a data folder that pass every stage."""
-    return stages.run_stages(spark, read_corpus(spark, sf_dir, "documents"), sf_dir, STAGES)
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The token ids of the `documents` in a data folder that pass every stage.
+
+    Given `out_dir`, every stage's result is kept there, and a stopped run resumes after its last finished stage.
+    """
+    return stages.run_stages(spark, read_corpus(spark, sf_dir, "documents"), sf_dir, STAGES, out_dir)
