@@ -19,13 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonelens.llm.prefix_tables import ID_BYTES, PrefixTables
 from zonelens.llm.tasks import BoundedCache, PerWorker, flat_bytes, map_texts, python_strings
 from zonelens.llm.vocabulary import Vocabulary, pre_tokens, read_model
 
 CACHED_CHARACTERS = 4_000_000
 CACHED_PAIRS = 600_000
+# Pre-tokens up to this length are encoded side by side. Longer ones are too few to share the cost of a step.
+SHORT_CHARACTERS = 48
 
-_ID_BYTES = 4
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
@@ -84,6 +86,7 @@ class PieceCodec:
         self._histories = BoundedCache(self._merge_history, self._size, lambda token: 1)
         self._compatible = BoundedCache(self._test_pair, CACHED_PAIRS, lambda pair: 1)
         self._encoded = BoundedCache(self._encode_pre_token, CACHED_CHARACTERS)
+        self._tables = PrefixTables(vocabulary, self._compatible.__getitem__)
 
         surfaces = dict(enumerate(piece.encode() for piece in vocabulary.pieces))
         surfaces.update({token: bytes([value]) for value, token in enumerate(vocabulary.byte_ids)})
@@ -97,9 +100,12 @@ class PieceCodec:
         """A list of ids per text. Each distinct pre-token is looked at once."""
         words, text_borders = pre_tokens(texts)
         words = words.dictionary_encode()
-        packed = pa.array(list(map(self._encoded.__getitem__, python_strings(words.dictionary))), pa.binary())
+        is_long = pc.greater(pc.utf8_length(words.dictionary), SHORT_CHARACTERS)
+        one_by_one = list(map(self._encoded.__getitem__, python_strings(words.dictionary.filter(is_long))))
+        side_by_side = self._tables.encode(pc.if_else(is_long, "", words.dictionary))
+        packed = pc.replace_with_mask(side_by_side, is_long, pa.array(one_by_one, pa.binary()))
         ids, word_borders = flat_bytes(packed.take(words.indices))
-        return pa.ListArray.from_arrays(word_borders[text_borders] // _ID_BYTES, ids.view(np.int32))
+        return pa.ListArray.from_arrays(word_borders[text_borders] // ID_BYTES, ids.view(np.int32))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """A text per list of ids."""
