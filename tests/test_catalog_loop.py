@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -61,6 +62,26 @@ def test_each_run_reuses_page_counts_and_appends_only_changes(spark, observed, t
     assert "registrant_email" in read_stored(spark, str(tmp_path / "runs" / "3" / "catalog")).columns
 
 
+def test_later_stages_do_not_get_the_logs_of_dropped_domains(spark, tmp_path, monkeypatch):
+    tables = {
+        "domain_lines": [(1, "a.nl"), (2, "dropped.nl")],
+        "rdap_responses": [(1, EARLY, "a.nl", "r", 200, 1, "{}"), (2, EARLY, "dropped.nl", "r", 404, 1, "")],
+        "subdomain_runs": [(1, LATE, "a.nl", "amass", 0, "www.a.nl"), (2, LATE, "dropped.nl", "amass", 0, "x")],
+    }
+    for table in SCHEMAS:
+        add_file(tmp_path, table, tables.get(table, []))
+    stage, given = catalog_build.STAGES["subdomains"], []
+
+    def compute(runs):
+        given.extend(row.domain for row in runs.collect())
+        return stage.compute(runs)
+
+    monkeypatch.setitem(catalog_build.STAGES, "subdomains", replace(stage, compute=compute))
+    built = catalog_build.domain_catalog_build(spark, str(tmp_path), table="sieved")
+    assert given == ["a.nl"]
+    assert built.select("domain", "subdomain_count").collect() == [("a.nl", 1)]
+
+
 @pytest.mark.parametrize("job", READERS)
 def test_a_job_takes_the_published_catalog_in_place_of_the_old_one(spark, published, job):
     assert all_jobs()[job](spark, str(published), catalog_path=str(published / "catalog")).collect()

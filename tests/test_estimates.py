@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import run_sql, table_rows
+from tests.support import final_plan, frame, run_sql, table_rows
 from zonelens.operators import bloom, sketches
 from zonelens.plain_sql import statement
 from zonelens.plans import estimates
@@ -98,3 +98,18 @@ def test_false_matches_of_a_large_filter_are_rare(spark):
     matches = bloom.probe_filter(keys, "name", summary, "maybe").where("maybe")
     assert matches.where("id < 100000").count() == 100_000
     assert matches.where("id >= 100000").count() < 100
+
+
+@pytest.mark.parametrize(("max_bytes", "most_others"), [(1 << 20, 20), (10_000, 1000), (100, 10_000)])
+def test_a_sieve_of_any_size_keeps_wanted_and_null_keys_without_a_shuffle(spark, max_bytes, most_others):
+    rows = spark.range(-1, 20_000).withColumn("name", F.when(F.col("id") >= 0, F.col("id").cast("string")))
+    thinned = bloom.Sieve(rows.where("id between 0 and 9999"), "name", max_bytes).thin(rows, F.col("name"))
+    ids = sorted(row.id for row in thinned.collect())
+    assert ids[:10_001] == list(range(-1, 10_000))
+    assert len(ids) - 10_001 <= most_others
+    assert "hashpartitioning" not in final_plan(thinned)
+
+
+def test_a_sieve_of_no_keys_passes_only_nulls(spark):
+    rows = frame(spark, [("a.nl",), (None,)], "name string")
+    assert bloom.Sieve(rows.limit(0), "name").thin(rows, F.col("name")).collect() == [(None,)]

@@ -12,36 +12,69 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonelens.functions.columns import holds
+from zonelens.functions.columns import ColumnOrName, holds
+from zonelens.lineage import checkpoint
+from zonelens.operators.keyed import BROADCAST_BYTES
 
 _WORDS = tuple(f"word_{number}" for number in range(8))
+_BLOCK_BITS = 64 * len(_WORDS)
+_ROW_BYTES = 8 * (1 + len(_WORDS))
 
 # About three false matches in ten thousand.
 BITS_PER_KEY = 20
+# With fewer, over a third of all other keys match too.
+_FEWEST_BITS_PER_KEY = 4
 
 
 def build_filter(rows: DataFrame, key: str, bits_per_key: int = BITS_PER_KEY) -> DataFrame:
     """A summary of the values of `key` that doesn't hold them: (blocks, block, word_0 ... word_7)."""
     keys = rows.agg(F.approx_count_distinct(key)).first()[0]
-    blocks = keys * bits_per_key // (64 * len(_WORDS)) + 1
-    words = [F.bit_or(_bit(key, word)).alias(word) for word in _WORDS]
-    filled = rows.groupBy(_block(key, blocks).alias("block")).agg(*words)
-    return filled.select(F.lit(blocks).cast("bigint").alias("blocks"), "*")
+    blocks = keys * bits_per_key // _BLOCK_BITS + 1
+    return _filled(rows, key, blocks).select(F.lit(blocks).cast("bigint").alias("blocks"), "*")
 
 
 def probe_filter(rows: DataFrame, key: str, summary: DataFrame, name: str) -> DataFrame:
     """Add the boolean `name`: always true if `key` is in the summary, and rarely otherwise."""
     header = summary.select("blocks").first()
     probed = rows.withColumn("block", _block(key, header.blocks if header else 1)).join(summary, "block", "left")
-    all_set = reduce(and_, (F.col(word).bitwiseAND(_bit(key, word)) != 0 for word in _WORDS))
-    return probed.select(*rows.columns, holds(all_set).alias(name))
+    return probed.select(*rows.columns, holds(_all_set(key)).alias(name))
+
+
+class Sieve:
+    """A broadcast filter of at most `max_bytes` over the `key` of the stored table `wanted`, which has a row per key.
+
+    It thins a large table where that is read, which a join to `wanted` could do only after shuffling it. Some other
+    rows get through, and all do if the keys are too many for that size, so an exact join must follow.
+    """
+
+    def __init__(self, wanted: DataFrame, key: str, max_bytes: int = BROADCAST_BYTES) -> None:
+        keys = wanted.count()
+        self._blocks = min(keys * BITS_PER_KEY // _BLOCK_BITS + 1, max_bytes // _ROW_BYTES)
+        is_selective = self._blocks * _BLOCK_BITS > keys * _FEWEST_BITS_PER_KEY
+        self._summary = checkpoint(_filled(wanted, key, self._blocks)) if is_selective else None
+
+    def thin(self, rows: DataFrame, key: Column) -> DataFrame:
+        """All rows whose `key` is wanted or null, and few others."""
+        if self._summary is None:
+            return rows
+        probed = rows.join(F.broadcast(self._summary), _block(key, self._blocks) == F.col("block"), "left")
+        return probed.where(key.isNull() | _all_set(key)).select(*rows.columns)
+
+
+def _filled(rows: DataFrame, key: str, blocks: int) -> DataFrame:
+    words = [F.bit_or(_bit(key, word)).alias(word) for word in _WORDS]
+    return rows.groupBy(_block(key, blocks).alias("block")).agg(*words)
+
+
+def _all_set(key: ColumnOrName) -> Column:
+    return reduce(and_, (F.col(word).bitwiseAND(_bit(key, word)) != 0 for word in _WORDS))
 
 
-def _block(key: str, blocks: int) -> Column:
+def _block(key: ColumnOrName, blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(blocks))
 
 
-def _bit(key: str, word: str) -> Column:
+def _bit(key: ColumnOrName, word: str) -> Column:
     """Each word takes its own six bits of a second hash."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit("bit"), key), 6 * _WORDS.index(word)).bitwiseAND(63)
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), bits.cast("int"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from zonelens import files
 from zonelens.errors import InputError
 from zonelens.operators import catalog, crawl, directory, dns, domain_list, registrations, scans, subdomains
+from zonelens.operators.bloom import Sieve
 from zonelens.operators.keyed import latest
 from zonelens.operators.widening import widen
 from zonelens.sources.catalog import publish_table, read_catalog_rows
@@ -21,6 +22,9 @@ from zonelens.sources.tables import SCHEMAS, check_table, has_table, read_as_of,
 
 log = logging.getLogger(__name__)
 
+# The logs of later stages that hold printed text, which costs far more to parse than to sieve.
+_PRINTED_LOGS = ("subdomain_runs", "dns_lookups", "spider_logs")
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -129,6 +133,7 @@ class _Inputs:
     data_dir: str
     catalog_path: str | None = None
     seen_before: str | None = None
+    remaining: Sieve | None = None
 
     def results(self, stage: Stage) -> DataFrame:
         return stage.compute(*map(self._read, stage.tables)).drop(*stage.unused)
@@ -137,11 +142,17 @@ class _Inputs:
         if table == "catalog_rows" and self.catalog_path:
             return read_catalog_rows(self.spark, self.data_dir, self.catalog_path)
         check_table(self.spark, self.data_dir, table)
-        return read_as_of(self.spark, self.data_dir, table, self.seen_before)
+        rows = read_as_of(self.spark, self.data_dir, table, self.seen_before)
+        if self.remaining is None or table not in _PRINTED_LOGS:
+            return rows
+        return self.remaining.thin(rows, dns.sole_subject() if table == "dns_lookups" else F.col("domain"))
 
 
 def _run_chain(outputs: Outputs, inputs: _Inputs) -> StoredTable:
-    """The first stage deals the domains into buckets. Later ones join bucket by bucket, so wide rows never move."""
+    """The first stage deals the domains into buckets. Later ones join bucket by bucket, so wide rows never move.
+
+    Once the domains are settled, printed logs of all others are sieved out before they are parsed or shuffled.
+    """
     spark, stored = outputs.spark, None
     for stage in STAGES.values():
         if current_parts(spark, outputs.path(stage.output)):
@@ -153,6 +164,8 @@ def _run_chain(outputs: Outputs, inputs: _Inputs) -> StoredTable:
         else:
             rows = stored.read()
             require_columns(rows, ["domain"], f"The input of {stage.output}")
+            if stage.join_type == "left" and inputs.remaining is None:
+                inputs = replace(inputs, remaining=Sieve(rows, "domain"))
             rows = rows.join(inputs.results(stage).hint("merge"), "domain", stage.join_type)
         stored = outputs.table(stage.output, rows.schema, BUCKETED)
         stored.replace(rows)
