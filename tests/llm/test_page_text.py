@@ -92,6 +92,38 @@ def test_copies_and_versions_of_an_article_do_not_erase_it(spark):
     assert [found[n].split("\n\n") for n in (0, 9, 10, 11)] == [paragraphs(0), paragraphs(0), revised, paragraphs(1)]
 
 
+@pytest.mark.parametrize(("kind", "block_pages"), [("ad", 256), ("visits", 256), ("visits", 7)])
+def test_a_long_run_of_copies_or_versions_loses_its_template(spark, kind, block_pages):
+    page = unmarked_page("news", 0, paragraphs(0))
+    rows = [(n, f"http://b.example/0?ref={n}", f"{page}<div class={kind}>Number {n}</div>") for n in range(60)]
+    rows.append((60, "http://b.example/1", unmarked_page("news", 1, paragraphs(1))))
+    rows.append((61, "http://a.example/", f"<p>{paragraphs(0)[0]}"))
+    expected = {n: paragraphs(0) + [f"Number {n}"] * (kind != "ad") for n in range(60)}
+    expected |= {60: paragraphs(1), 61: paragraphs(0)[:1]}
+    assert extract(spark, rows, block_pages=block_pages) == {n: "\n\n".join(lines) for n, lines in expected.items()}
+
+
+@pytest.mark.parametrize("block_pages", [7, 256])
+def test_alternating_versions_count_as_one_neighbour_each(spark, block_pages):
+    articles = [2, 3, 4, *[0, 1] * 20, 5, 6, 7]
+    bodies = [paragraphs(a) + ["A quotation in two articles.", f"Visit {n}"] * (a < 2) for n, a in enumerate(articles)]
+    rows = [(n, f"http://a.example/?visit={n:02}", unmarked_page("news", a, bodies[n])) for n, a in enumerate(articles)]
+    assert extract(spark, rows, block_pages=block_pages) == {n: "\n\n".join(lines) for n, lines in enumerate(bodies)}
+
+
+def test_longer_pages_that_hold_an_article_are_replaced_as_its_neighbours(spark):
+    bodies = [paragraphs(n) + (paragraphs(0) + paragraphs(20 + n)) * (0 < n < 6) for n in range(14)]
+    pages = [f"<article><p>{'<p>'.join(lines)}<p>Tell a friend</article>" for lines in bodies]
+    found = extract(spark, [(n, f"http://a.example/{n:02}", page) for n, page in enumerate(pages)])
+    assert found[0] == "\n\n".join(paragraphs(0))
+
+
+def test_a_page_with_little_but_the_template_loses_it(spark):
+    bodies = [["Soon"] if n == 5 else paragraphs(n) for n in range(12)]
+    rows = [(n, f"http://a.example/{n:02}", unmarked_page("news", n, lines)) for n, lines in enumerate(bodies)]
+    assert extract(spark, rows) == {n: "\n\n".join(lines) for n, lines in enumerate(bodies)}
+
+
 def test_a_line_in_a_marked_article_goes_only_if_every_neighbour_has_it(spark):
     bodies = [paragraphs(n) + ["A popular quotation."] * (n < 3) for n in range(6)]
     pages = [f"<article><p>{'<p>'.join(lines)}<p>Tell a friend</article>" for lines in bodies]

@@ -8,22 +8,24 @@ keep adverts that change from page to page and would delete a sentence that two
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterator
+from itertools import accumulate, chain, groupby, zip_longest
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from zonelens.errors import require_positive
 from zonelens.functions.columns import holds
-from zonelens.lineage import materialize
+from zonelens.lineage import materialize, measured
 from zonelens.llm.alignment import aligned_places
 from zonelens.llm.corpus import whole_text
 from zonelens.llm.html_lines import ARTICLE, FURNITURE, UNMARKED, page_lines
 from zonelens.llm.tasks import map_each_text
-from zonelens.operators.keyed import broadcast_if_small, join_lookup
+from zonelens.operators.keyed import broadcast_if_small, earliest, join_lookup
 from zonelens.operators.ordering import number_rows
 
 NEIGHBOURS = 8
@@ -39,8 +41,9 @@ def extract_main_text(pages: DataFrame, neighbours: int = NEIGHBOURS, block_page
     """Per row: `page_id`, `url`, and as `text` the remaining lines of its whole `html`, joined by blank lines.
 
     Lines that the markup calls furniture always go (`html_lines`). Unmarked lines go if half of the page's
-    `neighbours` share them, and lines of a marked article if all do. Copies and other versions of the same article
-    don't count as neighbours, so they don't erase one another.
+    `neighbours` share them, and lines of a marked article if all do. Neighbours are the nearest different articles,
+    however many pages lie between: the page's own copies and versions are passed over, so they don't erase one
+    another, and those of another article count once.
 
     Null html gives ''. A page whose URL is null or has no host has no neighbours. Equal URLs are ordered by a hash of
     their content, repeated rows get the same text, and no other column is read.
@@ -58,62 +61,153 @@ def extract_main_text(pages: DataFrame, neighbours: int = NEIGHBOURS, block_page
             "sizes": F.transform("content.lines", lambda line: F.length(line)),
             "zones": F.col("content.zones"),
         }
-    ).withColumn("key", F.unhex(F.md5(F.to_json(F.struct("host", "title", "hashes", "zones")))))
+    )
+    # Furniture stays out of the key, so copies that differ only in an advert are one page.
+    own = F.filter(F.arrays_zip("hashes", "zones"), lambda line: line["zones"] != FURNITURE).alias("own")
+    hashed = hashed.withColumn("key", F.unhex(F.md5(F.to_json(F.struct("host", "title", own)))))
 
-    outlines = hashed.groupBy("key", "host", "title", "hashes", "sizes", "zones").agg(F.min("path").alias("path"))
+    outlines = earliest(hashed.drop("page_id", "url", "content"), ["key"], ["path", F.xxhash64("hashes", "zones")])
     shared = broadcast_if_small(_template_lines(materialize(outlines), neighbours, block_pages))
-    lines = F.zip_with("content.lines", "zones", lambda line, zone: F.when(zone != FURNITURE, line)).alias("lines")
+    lines = F.filter("content.lines", lambda _, place: F.get("zones", place) != FURNITURE).alias("lines")
     judged = join_lookup(hashed.select("page_id", "url", "key", lines), shared, ["key"], "left")
     deleted = F.coalesce("deleted", F.array().cast("array<boolean>"))
     remaining = F.zip_with("lines", deleted, lambda line, is_deleted: F.when(~holds(is_deleted), line))
     return judged.select("page_id", "url", F.array_join(remaining, "\n\n").alias("text"))
 
 
+class _Page:
+    """An outline's lines apart from furniture. Its furniture still shows what is template on other pages."""
+
+    def __init__(self, row: dict) -> None:
+        self.row, self.shown = row, set(row["hashes"])
+        own = [place for place, zone in enumerate(row["zones"]) if zone != FURNITURE]
+        self.hashes, self.sizes, self.zones = ([row[name][at] for at in own] for name in ("hashes", "sizes", "zones"))
+        self._held: dict[int, bool] = {}
+
+    def shared_with(self, other: _Page) -> list[int]:
+        return aligned_places(self.hashes, other.row["hashes"])
+
+    def is_version_of(self, other: _Page) -> bool:
+        return self.is_held_by(other) and other.is_held_by(self)
+
+    def is_held_by(self, other: _Page) -> bool:
+        """Whether `other` has most of the page's text. Lines are aligned only if enough occur there in any order."""
+        if other.shown.isdisjoint(self.hashes):
+            return False
+        if (position := other.row["position"]) not in self._held:
+            present = [place for place, line in enumerate(self.hashes) if line in other.shown]
+            self._held[position] = self._is_most(present, other) and self._is_most(self.shared_with(other), other)
+        return self._held[position]
+
+    def _is_most(self, shared: list[int], other: _Page) -> bool:
+        """Where the shared text may be a large template, nearly all is required."""
+        common, total, title = [self.sizes[place] for place in shared], sum(self.sizes), self.row["title"]
+        if 2 * sum(common) <= total:
+            return False
+        looks_alike = title is not None and title == other.row["title"] and max(common) == max(self.sizes)
+        return looks_alike or ARTICLE in self.zones or sum(common) > NEARLY_ALL * total
+
+
 def _template_lines(outlines: DataFrame, neighbours: int, block_pages: int) -> DataFrame:
-    """For each `key` that loses any, which lines are `deleted`. Pages at a block's edge are lent to the next one."""
+    """For each `key` that loses any, which of its lines apart from furniture are `deleted`."""
+    numbered = number_rows(outlines, ["host", "path", "key"], "position", start=0).drop("path")
+    own = numbered.where(F.col("host") != "").withColumns(
+        {"block": F.floor(F.col("position") / block_pages), "direction": F.lit(0), "is_short": F.lit(True)}
+    )
+    # `_witnesses` is done within this many articles, the page's own included.
+    blocks = _with_lent_articles(own, 2 * neighbours)
+    schema = StructType.fromDDL("key binary, deleted array<boolean>")
+    return _map_blocks(blocks, lambda rows: _judge_block(rows, neighbours), schema)
 
-    def block_of(position: Column) -> Column:
-        return F.floor(position / block_pages)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"key": pa.binary(), "deleted": pa.list_(pa.bool_())})
-        parts = (part for batch in batches for part in pa.table(batch).to_batches(block_pages))
+def _map_blocks(blocks: DataFrame, function: Callable[[list[dict]], Iterator[dict]], schema: StructType) -> DataFrame:
+    """The rows that `function` makes of each block's rows, which it gets in URL order."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in pa.table(batch).to_batches(BLOCK_PAGES))
         rows = (row for part in parts for row in part.to_pylist())
         for _, block in groupby(rows, itemgetter("block")):
-            yield pa.RecordBatch.from_pylist(list(_judge_block(block, neighbours)), schema)
+            yield pa.RecordBatch.from_pylist(list(function(list(block))), arrow_schema)
 
-    position = F.col("position")
-    numbered = number_rows(outlines, ["host", "path", "key"], "position", start=0).drop("path")
-    blocks = F.explode(F.sequence(block_of(position - neighbours), block_of(position + neighbours)))
-    lent = numbered.withColumn("block", blocks).withColumn("is_lent", F.col("block") != block_of(position))
-    in_blocks = lent.repartition("block").sortWithinPartitions("block", "position")
-    return in_blocks.mapInArrow(judge, "key binary, deleted array<boolean>")
-
-
-def _judge_block(block: Iterator[dict], neighbours: int) -> Iterator[dict]:
-    for host, pages in groupby(block, itemgetter("host")):
-        pages = list(pages)
-        for index, page in enumerate(pages):
-            if not page["is_lent"]:
-                around = [index + side * step for step in range(1, neighbours + 1) for side in (-1, 1)]
-                nearest = [pages[other] for other in around if host and 0 <= other < len(pages)]
-                if any(deleted := _shared_lines(page, nearest[:neighbours])):
-                    yield {"key": page["key"], "deleted": deleted}
-
-
-def _shared_lines(page: dict, others: list[dict]) -> list[bool]:
-    alignments = ((other, aligned_places(page["hashes"], other["hashes"])) for other in others)
-    witnesses = [shared for other, shared in alignments if not _is_version(page, other, shared)]
-    votes = Counter(place for shared in witnesses for place in shared)
-    enough = {UNMARKED: max(1, len(witnesses) / 2), ARTICLE: max(WITNESSES_IN_ARTICLE, len(witnesses))}
-    return [zone != FURNITURE and votes[place] >= enough[zone] for place, zone in enumerate(page["zones"])]
-
-
-def _is_version(page: dict, other: dict, shared: list[int]) -> bool:
-    """Whether `other` has most of the page's text. Where that may be a large template, nearly all is required."""
-    sizes = [0 if zone == FURNITURE else size for size, zone in zip(page["sizes"], page["zones"])]
-    common = [sizes[place] for place in shared]
-    if 2 * sum(common) <= sum(sizes):
-        return False
-    looks_alike = page["title"] is not None and page["title"] == other["title"] and max(common) == max(sizes)
-    return looks_alike or ARTICLE in page["zones"] or sum(common) > NEARLY_ALL * sum(sizes)
+    return blocks.repartition("block").sortWithinPartitions("block", "position").mapInArrow(apply, schema)
+
+
+def _with_lent_articles(own: DataFrame, wanted: int) -> DataFrame:
+    """Add to each block one page of each of the `wanted` nearest articles before it and after it on the same host.
+
+    Every block lends to the next (`direction` 1) and to the previous one (-1). A loan `is_short` while it has too few
+    articles and the host may have more. It is then filled from twice as far, so n blocks of versions take log n steps.
+    """
+
+    def lend(rows: list[dict]) -> Iterator[dict]:
+        for direction in (1, -1):
+            yield from _loan(rows, rows[0]["block"] + direction, direction, wanted)
+
+    def fill(rows: list[dict]) -> Iterator[dict]:
+        for direction, offered in groupby(rows, itemgetter("direction")):
+            yield from _loan(list(offered), rows[0]["block"], direction, wanted)
+
+    loans, any_short = measured(materialize, _map_blocks(own, lend, own.schema), F.bool_or("is_short"))
+    distance = 1
+    while any_short:
+        short = loans.where("is_short").withColumn("is_short", F.lit(False))
+        passed_on = loans.withColumn("block", F.col("block") + F.col("direction") * distance)
+        farther = passed_on.join(short.select("block", "direction"), ["block", "direction"], "left_semi")
+        filled = _map_blocks(short.unionByName(farther), fill, own.schema)
+        filled, any_short = measured(materialize, filled, F.bool_or("is_short"))
+        loans, distance = loans.where(~F.col("is_short")).unionByName(filled), 2 * distance
+    return own.unionByName(loans)
+
+
+def _loan(rows: list[dict], block: int, direction: int, wanted: int) -> list[dict]:
+    """Of `rows`, the nearest page of each of the `wanted` articles that are nearest to `block`."""
+    rows, articles = rows[::-direction], []
+    host = rows[0]["host"]
+    for page in (_Page(row) for row in rows if row["host"] == host):
+        if not any(map(page.is_version_of, articles)):
+            articles.append(page)
+            if len(articles) == wanted:
+                break
+    is_short = len(articles) < wanted and rows[-1]["host"] == host and rows[-1]["is_short"]
+    return [page.row | {"block": block, "direction": direction, "is_short": is_short} for page in articles]
+
+
+def _judge_block(rows: list[dict], neighbours: int) -> Iterator[dict]:
+    def meet(articles: list[_Page], page: _Page) -> list[_Page]:
+        """The articles met so far, latest first. A page takes the place of its earlier versions."""
+        recent, earlier = articles[: 2 * neighbours], articles[2 * neighbours :]
+        return [page, *(other for other in recent if not page.is_version_of(other)), *earlier]
+
+    for _, of_host in groupby(rows, itemgetter("host")):
+        pages = list(map(_Page, of_host))
+        befores, afters = (list(accumulate(order[:-1], meet, initial=[])) for order in (pages, pages[::-1]))
+        for page, before, after in zip(pages, befores, reversed(afters)):
+            if not page.row["direction"]:
+                nearest = filter(None, chain.from_iterable(zip_longest(before, after)))
+                if any(deleted := _shared_lines(page, *_witnesses(page, nearest, neighbours))):
+                    yield {"key": page.row["key"], "deleted": deleted}
+
+
+def _witnesses(page: _Page, nearest: Iterator[_Page], neighbours: int) -> tuple[list[_Page], list[_Page]]:
+    """The nearest `neighbours` different articles, and those that hold the page's text if there are that many.
+
+    An article that holds most of the page may be a much longer version, so the next one takes its place. If
+    `neighbours` different articles do, the page is rather one that has little but the template.
+    """
+    witnesses, holders = [], []
+    for other in nearest:
+        if not any(map(other.is_version_of, [page, *witnesses, *holders])):
+            (holders if page.is_held_by(other) else witnesses).append(other)
+            if neighbours in (len(witnesses), len(holders)):
+                break
+    return witnesses, holders if len(holders) == neighbours else []
+
+
+def _shared_lines(page: _Page, witnesses: list[_Page], holders: list[_Page]) -> list[bool]:
+    """Holders make up the number that a marked article needs, but never outvote a witness."""
+    voters = witnesses or holders
+    votes = Counter(place for other in voters for place in page.shared_with(other))
+    too_few = len(witnesses) + len(holders) < WITNESSES_IN_ARTICLE
+    enough = {UNMARKED: max(1, len(voters) / 2), ARTICLE: WITNESSES_IN_ARTICLE if too_few else len(voters)}
+    return [votes[place] >= enough[zone] for place, zone in enumerate(page.zones)]
