@@ -131,6 +131,28 @@ def test_a_line_in_a_marked_article_goes_only_if_every_neighbour_has_it(spark):
     assert found == {n: "\n\n".join(lines) for n, lines in enumerate(bodies)}
 
 
+@pytest.mark.parametrize("block_pages", [7, 256])
+def test_a_sentence_that_only_the_neighbours_share_stays_in_a_marked_article(spark, block_pages):
+    bodies = {f"news/{n:02}": paragraphs(n) + ["A popular quotation."] * (10 <= n < 22) for n in range(30)}
+    bodies |= {f"news/15?visit={n}": [*bodies["news/15"], f"Visit {n}"] for n in range(20)}
+    bodies |= {f"shop/{n:02}/index": paragraphs(40 + n) for n in range(12)}
+    footers = {"news": "Tell a friend", "shop": "Tell a friend<p>Order today"}
+    rows = [
+        (n, f"http://a.example/{path}", f"<article><p>{'<p>'.join(lines)}<p>{footers[path[:4]]}</article>")
+        for n, (path, lines) in enumerate(bodies.items())
+    ]
+    # These four have a neighbour in the other folder, which lacks the line.
+    bodies |= {f"shop/{n:02}/index": [*paragraphs(40 + n), "Order today"] for n in range(4)}
+    assert extract(spark, rows, block_pages=block_pages) == dict(enumerate(map("\n\n".join, bodies.values())))
+
+
+def test_an_article_repeated_above_each_page_of_its_replies_stays(spark):
+    bodies = {f"story/{n:02}": paragraphs(0) + (paragraphs(n) + paragraphs(20 + n)) * (n > 0) for n in range(12)}
+    bodies |= {f"today/{n}": paragraphs(40 + n) for n in range(20)}
+    rows = [(n, f"http://a.example/{path}", unmarked_page("news", n, bodies[path])) for n, path in enumerate(bodies)]
+    assert extract(spark, rows)[0] == "\n\n".join(paragraphs(0))
+
+
 def test_odd_rows(spark):
     many = [f"line {number}" for number in range(30_000)]
     cases = [

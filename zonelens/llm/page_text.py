@@ -7,6 +7,7 @@ keep adverts that change from page to page and would delete a sentence that two
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import accumulate, chain, groupby, zip_longest
@@ -35,6 +36,10 @@ WITNESSES_IN_ARTICLE = 5
 NEARLY_ALL = 0.9
 
 _URL = r"(?s)\A\s*+(?:[a-zA-Z][a-zA-Z0-9+.-]*+:)?//(?:[^/?#]*@)?([^/?#]*+)([^#]*+)"
+# Per line, whether it is `deleted` for sure, or its hash if it is `doubted` until one of the page's `sections` confirms
+# it. The page's `lines` count in those sections where the previous version of its article doesn't lie.
+_JUDGEMENT = """key binary, deleted array<boolean>, doubted array<bigint>, lines array<bigint>,
+    sections array<struct<depth int, id binary>>, counts_in array<struct<depth int, id binary>>"""
 
 
 def extract_main_text(pages: DataFrame, neighbours: int = NEIGHBOURS, block_pages: int = BLOCK_PAGES) -> DataFrame:
@@ -45,6 +50,9 @@ def extract_main_text(pages: DataFrame, neighbours: int = NEIGHBOURS, block_page
     however many pages lie between: the page's own copies and versions are passed over, so they don't erase one
     another, and those of another article count once.
 
+    Neighbours can share a real sentence by chance. So a line of a marked article, or of a page whose text all its
+    neighbours hold, goes only if a count over the whole host or a folder of the page agrees (`_common_lines`).
+
     Null html gives ''. A page whose URL is null or has no host has no neighbours. Equal URLs are ordered by a hash of
     their content, repeated rows get the same text, and no other column is read.
 
@@ -84,6 +92,14 @@ class _Page:
         self.hashes, self.sizes, self.zones = ([row[name][at] for at in own] for name in ("hashes", "sizes", "zones"))
         self._held: dict[int, bool] = {}
 
+    def sections(self) -> list[tuple[int, bytes]]:
+        """The depth and id of the host and each folder around the page. Pages that mark an article have their own."""
+        digest, sections = hashlib.blake2b(bytes([ARTICLE in self.zones]), digest_size=16), []
+        for depth, name in enumerate([self.row["host"], *self.row["path"].partition("?")[0].split("/")[1:-1]]):
+            digest.update(f"{name}/".encode())
+            sections.append((depth, digest.digest()))
+        return sections
+
     def shared_with(self, other: _Page) -> list[int]:
         return aligned_places(self.hashes, other.row["hashes"])
 
@@ -110,14 +126,42 @@ class _Page:
 
 def _template_lines(outlines: DataFrame, neighbours: int, block_pages: int) -> DataFrame:
     """For each `key` that loses any, which of its lines apart from furniture are `deleted`."""
-    numbered = number_rows(outlines, ["host", "path", "key"], "position", start=0).drop("path")
+    numbered = number_rows(outlines, ["host", "path", "key"], "position", start=0)
     own = numbered.where(F.col("host") != "").withColumns(
         {"block": F.floor(F.col("position") / block_pages), "direction": F.lit(0), "is_short": F.lit(True)}
     )
     # `_witnesses` is done within this many articles, the page's own included.
     blocks = _with_lent_articles(own, 2 * neighbours)
-    schema = StructType.fromDDL("key binary, deleted array<boolean>")
-    return _map_blocks(blocks, lambda rows: _judge_block(rows, neighbours), schema)
+    judged = _map_blocks(blocks, lambda rows: _judge_block(rows, neighbours), StructType.fromDDL(_JUDGEMENT))
+    has_doubts = F.exists("doubted", lambda line: line.isNotNull())
+    judged, any_doubts = measured(materialize, judged, F.bool_or(has_doubts))
+    if any_doubts:
+        doubts = judged.select("key", "sections", F.explode(F.array_compact("doubted")).alias("line"))
+        common = broadcast_if_small(_common_lines(judged, doubts.select("line").distinct(), neighbours))
+        in_sections = doubts.select("key", "line", F.explode("sections").alias("section"))
+        confirmed = join_lookup(in_sections, common, ["section", "line"])
+        judged = judged.join(confirmed.groupBy("key").agg(F.collect_set("line").alias("confirmed")), "key", "left")
+        deleted = F.zip_with("deleted", "doubted", lambda sure, line: sure | holds(F.array_contains("confirmed", line)))
+        judged = judged.withColumn("deleted", deleted)
+    return judged.where(F.array_contains("deleted", True)).select("key", "deleted")
+
+
+def _common_lines(judged: DataFrame, candidates: DataFrame, neighbours: int) -> DataFrame:
+    """Each `section` with each `line` of `candidates` that belongs to its template.
+
+    On a host, over half of the articles must have the line, and `WITNESSES_IN_ARTICLE` at least. A folder may be hardly
+    larger than a page's neighbourhood, so there nearly all must, and more than `neighbours`.
+    """
+    lines = judged.select("counts_in", F.explode("lines").alias("line"))
+    lines = join_lookup(lines, broadcast_if_small(candidates), ["line"])
+    section = F.explode("counts_in").alias("section")
+    holding = lines.select(section, "line").groupBy("section", "line").agg(F.count("*").alias("holding"))
+    sizes = judged.select(section).groupBy("section").agg(F.count("*").alias("articles"))
+    count, articles = F.col("holding"), F.col("articles")
+    on_host = (2 * count > articles) & (count >= WITNESSES_IN_ARTICLE)
+    in_folder = (count > NEARLY_ALL * articles) & (count > neighbours)
+    counted = join_lookup(holding, broadcast_if_small(sizes), ["section"])
+    return counted.where(F.when(F.col("section.depth") == 0, on_host).otherwise(in_folder)).select("section", "line")
 
 
 def _map_blocks(blocks: DataFrame, function: Callable[[list[dict]], Iterator[dict]], schema: StructType) -> DataFrame:
@@ -185,8 +229,23 @@ def _judge_block(rows: list[dict], neighbours: int) -> Iterator[dict]:
         for page, before, after in zip(pages, befores, reversed(afters)):
             if not page.row["direction"]:
                 nearest = filter(None, chain.from_iterable(zip_longest(before, after)))
-                if any(deleted := _shared_lines(page, *_witnesses(page, nearest, neighbours))):
-                    yield {"key": page.row["key"], "deleted": deleted}
+                previous = next(filter(page.is_version_of, before[: 2 * neighbours]), None)
+                yield _judgement(page, previous, *_witnesses(page, nearest, neighbours))
+
+
+def _judgement(page: _Page, previous: _Page | None, witnesses: list[_Page], holders: list[_Page]) -> dict:
+    shared, sections = _shared_lines(page, witnesses, holders), page.sections()
+    sure = [is_shared and zone == UNMARKED and bool(witnesses) for is_shared, zone in zip(shared, page.zones)]
+    counted = set(previous.sections() if previous else ())
+    return {
+        "key": page.row["key"],
+        "deleted": sure,
+        "doubted": [line if shared[place] and not sure[place] else None for place, line in enumerate(page.hashes)],
+        "lines": list(set(page.hashes)),
+        # A folder full of holders may be one article with its pages of replies, so only the host can confirm them.
+        "sections": sections if witnesses else sections[:1],
+        "counts_in": [section for section in sections if section not in counted],
+    }
 
 
 def _witnesses(page: _Page, nearest: Iterator[_Page], neighbours: int) -> tuple[list[_Page], list[_Page]]:
