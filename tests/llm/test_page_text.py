@@ -69,6 +69,13 @@ def test_lines(page, lines):
     assert [line for line, zone in zip(read.lines, read.zones) if zone != FURNITURE] == lines
 
 
+@pytest.mark.parametrize(("depth", "story"), [(5, STORY), (20_000, STORY), (1, "A brief note."), (6, "A brief note.")])
+def test_an_article_is_freed_from_any_number_of_wrappers(depth, story):
+    wrappers = "".join(("<form>", "<div class=content-sidebar>", "<div class=widget>")[n % 3] for n in range(depth))
+    read = page_lines(f"<nav>Home</nav>{wrappers}<h1>T</h1><p><span class=ad>buy</span>{story}<aside>More</aside>")
+    assert [line for line, zone in zip(read.lines, read.zones) if zone != FURNITURE] == ["T", story]
+
+
 @pytest.mark.parametrize("block_pages", [3, 256])
 def test_differencing_removes_each_sections_template(spark, many_partitions, block_pages):
     sections = [("news", "shop")[number % 2] for number in range(40)]

@@ -49,8 +49,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _MENU_LINK_SHARE = 0.8
 _ARTICLE_SHARE = 0.2
+# These kinds of furniture are also used to lay out whole pages. Others wrap an article only if they hold more than a
+# site's motto or a notice would.
+_LAYOUT_KINDS = frozenset("form sidebar widget".split())
 _WRAPPED_CHARACTERS = 200
-_NESTED_WRAPPERS = 4
 
 
 class PageLines(NamedTuple):
@@ -64,8 +66,8 @@ class PageLines(NamedTuple):
 class _Element(NamedTuple):
     """An open element and what its content inherits.
 
-    `furniture` is where the outermost furniture element around it starts, or 0. `focus` is 1 in the main area and 2 in
-    an article.
+    `furniture` is where the innermost furniture element around it starts, or 0. `focus` is 1 in the main area and 2 in
+    an article. `kinds` are the kinds of furniture that the element itself looks like.
     """
 
     tag: str = ""
@@ -74,12 +76,21 @@ class _Element(NamedTuple):
     furniture: int = 0
     link: bool = False
     focus: int = 0
+    kinds: frozenset[str] = frozenset()
+
+
+class _Furniture(NamedTuple):
+    """Where the furniture element around this one starts, or 0, and the characters it must exceed to be a wrapper."""
+
+    outer: int
+    floor: int
 
 
 class _Line(NamedTuple):
     text: str
     element: _Element
     is_menu: bool
+    parts: list[tuple[str, _Element]]
 
 
 def page_lines(page: str) -> PageLines:
@@ -87,12 +98,14 @@ def page_lines(page: str) -> PageLines:
 
     If the page marks an article, or else a main area, the lines outside it are furniture. So are those in elements
     whose tag, role or name says so, and outside an article those that consist of links. Damaged markup is no error.
+
+    Elements that look like furniture are mere wrappers, at any depth, if they hold the headline and most of the text.
+    Unless they are forms, sidebars or widgets, that text must exceed 200 characters beside the headline, since a header
+    with a site's name and motto would otherwise pass for an article.
     """
-    wrappers: set[int] = set()
-    title, lines = _read(page, wrappers)
-    while len(wrappers) < _NESTED_WRAPPERS and (wrapper := _wrapper(lines)):
-        wrappers.add(wrapper)
-        title, lines = _read(page, wrappers)
+    title, lines, furniture = _read(page)
+    if wrappers := _wrappers(lines, furniture):
+        lines = [_unwrapped(line, wrappers) for line in lines]
 
     content = [line for line in lines if not line.element.furniture]
     focus = next((level for level in (2, 1) if _holds_the_article(content, level)), 0)
@@ -100,7 +113,7 @@ def page_lines(page: str) -> PageLines:
     return PageLines(title, [line.text for line in lines], [_zone(line, focus, has_headline) for line in lines])
 
 
-def _read(page: str, wrappers: set[int]) -> tuple[str, list[_Line]]:
+def _read(page: str) -> tuple[str, list[_Line], dict[int, _Furniture]]:
     reader, position, title = _Reader(), 0, ""
     for markup in _MARKUP.finditer(page):
         if markup.start() > position:
@@ -110,24 +123,43 @@ def _read(page: str, wrappers: set[int]) -> tuple[str, list[_Line]]:
         if closing:
             reader.close(tag.lower())
         elif tag:
-            reader.open(tag.lower(), attributes, 0 if position in wrappers else position)
+            reader.open(tag.lower(), attributes, position)
         elif unparsed and unparsed.lower() == "title":
             title = title or content
     reader.add_text(page[position:])
     reader.end_line()
-    return title, reader.lines
+    return title, reader.lines, reader.furniture
 
 
-def _wrapper(lines: list[_Line]) -> int:
-    """An element that looks like furniture but holds the headline and most paragraphs, like a form around a page."""
-    headlines = {line.element.furniture for line in lines if line.element.block == "h1"}
-    if 0 in headlines:
-        return 0
-    sizes = Counter()
+def _wrappers(lines: list[_Line], furniture: dict[int, _Furniture]) -> set[int]:
+    """The elements that look like furniture but hold the headline and most paragraphs, like a form around a page."""
+    headlines = {_owner(line) for line in lines if line.element.block == "h1"}
+    if not headlines or 0 in headlines:
+        return set()
+    sizes, around_headline = Counter(), set(headlines)
     for line in lines:
-        sizes[line.element.furniture] += 0 if line.is_menu or line.element.block == "h1" else len(line.text)
-    most = max(_WRAPPED_CHARACTERS, sizes.total() / 2)
-    return next((start for start in headlines if sizes[start] > most), 0)
+        sizes[_owner(line)] += 0 if line.is_menu or line.element.block == "h1" else len(line.text)
+    for start, (outer, _) in reversed(furniture.items()):
+        sizes[outer] += sizes[start]
+        if start in around_headline:
+            around_headline.add(outer)
+    chain = [0]
+    for start, (outer, floor) in furniture.items():
+        is_next = outer == chain[-1] and outer not in headlines and start in around_headline
+        if is_next and sizes[start] > max(floor, sizes[0] / 2):
+            chain.append(start)
+    return set(chain[1:])
+
+
+def _owner(line: _Line) -> int:
+    return min(element.furniture for piece, element in line.parts if piece.strip())
+
+
+def _unwrapped(line: _Line, wrappers: set[int]) -> _Line:
+    def freed(element: _Element) -> _Element:
+        return element._replace(furniture=0) if element.furniture in wrappers else element
+
+    return _line([(piece, freed(element)) for piece, element in line.parts])
 
 
 def _holds_the_article(content: list[_Line], focus: int) -> bool:
@@ -151,6 +183,7 @@ def _zone(line: _Line, focus: int, has_headline: bool) -> int:
 class _Reader:
     def __init__(self) -> None:
         self.lines: list[_Line] = []
+        self.furniture: dict[int, _Furniture] = {}
         self._open, self._open_tags = [_Element()], Counter()
         self._pending: list[tuple[str, _Element]] = []
 
@@ -162,7 +195,12 @@ class _Reader:
         if tag == "br":
             self.add_text(" ")
         elif tag not in _EMPTY and not (tag in _UNSEEN and attributes.endswith("/")):
-            self._open.append(_child(self._open[-1], tag, attributes, start))
+            parent = self._open[-1]
+            element = _child(parent, tag, attributes, start)
+            if element.furniture == start:
+                floor = 0 if element.kinds <= _LAYOUT_KINDS else _WRAPPED_CHARACTERS
+                self.furniture[start] = _Furniture(parent.furniture, floor)
+            self._open.append(element)
             self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -178,16 +216,20 @@ class _Reader:
             self._pending.append((decoded, self._open[-1]))
 
     def end_line(self) -> None:
-        """Inline furniture, such as an advert in mid-sentence, is left out of a line that has other text."""
-        if not self._pending:
-            return
-        parts, self._pending = self._pending, []
-        for chosen in ([part for part in parts if not part[1].furniture], parts):
-            if text := " ".join("".join(piece for piece, _ in chosen).split()):
-                linked = sum(_alphanumerics(piece) for piece, element in chosen if element.link)
-                is_menu = linked > 0 and linked >= _MENU_LINK_SHARE * _alphanumerics(text)
-                self.lines.append(_Line(text, next(element for piece, element in chosen if piece.strip()), is_menu))
-                return
+        if self._pending:
+            parts, self._pending = self._pending, []
+            if line := _line(parts):
+                self.lines.append(line)
+
+
+def _line(parts: list[tuple[str, _Element]]) -> _Line | None:
+    """Inline furniture, such as an advert in mid-sentence, is left out of a line that has other text."""
+    for chosen in ([part for part in parts if not part[1].furniture], parts):
+        if text := " ".join("".join(piece for piece, _ in chosen).split()):
+            linked = sum(_alphanumerics(piece) for piece, element in chosen if element.link)
+            is_menu = linked > 0 and linked >= _MENU_LINK_SHARE * _alphanumerics(text)
+            return _Line(text, next(element for piece, element in chosen if piece.strip()), is_menu, parts)
+    return None
 
 
 def _alphanumerics(text: str) -> int:
@@ -217,7 +259,8 @@ def _child(parent: _Element, tag: str, attribute_text: str, start: int) -> _Elem
         tag,
         tag if tag in _BLOCKS else parent.block,
         parent.unseen or unseen,
-        parent.furniture or (start if kinds and parent.block != "pre" else 0),
+        start if kinds and parent.block != "pre" else parent.furniture,
         parent.link or tag == "a",
         max(parent.focus, focus),
+        kinds,
     )
