@@ -1,10 +1,12 @@
+from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import add_file, bag, frame
 from zonelens.errors import InputError
-from zonelens.operators import page_audit, page_links
+from zonelens.operators import page_audit, page_links, page_structure
 from zonelens.operators.audit_rules import RULES_BY_STANDARD
 from zonelens.operators.page_structure import page_tags
 from zonelens.plans import accessibility
@@ -153,3 +155,31 @@ def test_menus_without_end_tags(spark):
     assert bag(page_links.menu_links(snapshots(spark, menus))) == bag(
         [(0, 1, "https://a.nl/2"), (0, 4, "https://a.nl/last")]
     )
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """A task has room for about 12 pages of 100 tags."""
+    monkeypatch.setattr(page_structure, "SORTED_BYTES_PER_TASK", 1_000_000, raising=False)
+
+
+def many_pages(spark, count, content="<b>a</b>" * 50):
+    pages = snapshots(spark, *[f"<ul class=dropdown-menu>{content}"] * count)
+    return pages.withColumn("fetched_at", F.lit(datetime(2025, 3, 1)))
+
+
+def most_pages_in_a_task(rows):
+    placed = set(rows.select(F.spark_partition_id(), "snapshot_id").collect())
+    return max(Counter(task for task, _ in placed).values())
+
+
+@pytest.mark.parametrize(
+    ("module", "operator"), [(page_audit, "audit_sites"), (page_links, "menu_links"), (page_links, "dropdowns")]
+)
+def test_more_pages_make_more_tasks_rather_than_larger_ones(spark, small_tasks, monkeypatch, module, operator):
+    split = []
+    monkeypatch.setattr(module, "page_tags", lambda pages, **only: split.append(pages) or page_tags(pages, **only))
+    for count in (100, 600):
+        getattr(module, operator)(many_pages(spark, count))
+        assert split[-1].count() == count
+        assert most_pages_in_a_task(split[-1]) <= 25

@@ -13,7 +13,14 @@ from zonelens.functions.columns import holds, last_where, length_or_zero
 from zonelens.functions.text import or_empty, sorted_list, trim
 from zonelens.operators.audit_rules import RULES_BY_STANDARD, Rule
 from zonelens.operators.keyed import latest
-from zonelens.operators.page_structure import END_OF_PAGE, before_here, in_document_order, page_tags, upcoming
+from zonelens.operators.page_structure import (
+    END_OF_PAGE,
+    before_here,
+    distinct_pages,
+    in_document_order,
+    page_tags,
+    upcoming,
+)
 
 STANDARDS = tuple(RULES_BY_STANDARD)
 
@@ -160,7 +167,7 @@ def _findings_per_page(snapshots: DataFrame, standards: Sequence[str]) -> DataFr
         raise InputError(f"standards must be some of {', '.join(STANDARDS)}")
     findings = ", ".join(_finding(rule, standard) for standard in standards for rule in RULES_BY_STANDARD[standard])
     pages = snapshots.where(F.col("html").isNotNull()).select("snapshot_id", "domain", "html")
-    tags = describe_tags(pages.dropDuplicates(["snapshot_id"]))
+    tags = describe_tags(distinct_pages(pages))
     return tags.groupBy("snapshot_id", "domain").agg(F.expr(f"array({findings})").alias("findings"))
 
 

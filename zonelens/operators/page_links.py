@@ -9,7 +9,7 @@ from zonelens.functions import markup, urls
 from zonelens.functions.columns import computed_once, holds, let
 from zonelens.operators.keyed import earliest
 from zonelens.operators.ordering import number_rows
-from zonelens.operators.page_structure import in_document_order, page_tags, up_to_here, upcoming
+from zonelens.operators.page_structure import distinct_pages, in_document_order, page_tags, up_to_here, upcoming
 
 # Words on the button of a dropdown that is the user's own menu rather than a download.
 ACCOUNT_WORDS = ("logout", "account", "profile")
@@ -49,7 +49,7 @@ def as_crawl_links(snapshots: DataFrame) -> DataFrame:
 
 def _pages_mentioning(snapshots: DataFrame, text: str, *carried: str) -> DataFrame:
     pages = snapshots.where(F.col("html").contains(text)).select("snapshot_id", *carried, "url", "html")
-    return pages.dropDuplicates(["snapshot_id"]).withColumn("base", _base_url()).drop("url")
+    return distinct_pages(pages).withColumn("base", _base_url()).drop("url")
 
 
 def _opens(name: str) -> Column:

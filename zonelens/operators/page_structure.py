@@ -35,6 +35,26 @@ _IMPLIED_END = [name for names in _ENDED_BY for name in names]
 _SELF_CLOSING = r"""\A<[^\s/>]++(?:[^>]*[\s"'])?/>"""
 END_OF_PAGE = 2**31 - 1
 
+# The memory that a task's sorts should take together. They hold a wide row per tag, and the text several times.
+# Much smaller tasks would be slower, as each has the code of many windows to compile.
+SORTED_BYTES_PER_TASK = 640 << 20
+_SORTED_BYTES_PER_TAG = 800
+_SORTED_COPIES_OF_TEXT = 5
+
+
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """One row per `snapshot_id`, dealt to as many tasks as the pages' tags need. Reads `html` once to measure it.
+
+    Adaptive execution would size the tasks by the compressed HTML, which is a tiny part of what its tags take as
+    rows. Windows and groups within a page keep these partitions, so the tags themselves are never shuffled.
+    """
+    size = F.octet_length("html").cast("bigint")
+    tags = size - F.octet_length(F.replace("html", F.lit("<")))
+    needed = pages.agg(F.sum(_SORTED_COPIES_OF_TEXT * size + _SORTED_BYTES_PER_TAG * tags)).first()[0] or 0
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    tasks_per_core = needed // (cores * SORTED_BYTES_PER_TASK) + 1
+    return pages.repartition(cores * tasks_per_core, "snapshot_id").dropDuplicates(["snapshot_id"])
+
 
 def in_document_order() -> WindowSpec:
     """The tags of one page from first to last. No window here is longer than a page."""
@@ -57,7 +77,7 @@ def upcoming(column: str, window: WindowSpec, nth: int = 1) -> Column:
 
 
 def page_tags(pages: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
-    """One row per tag of pages that are unique by `snapshot_id`. These columns take the place of `html`:
+    """One row per tag of `distinct_pages`. These columns take the place of `html`:
 
     - `pos`, `name`, `opens`: the tag's place, its lower-case name, and whether it is a start tag
     - `tag`: its text, and whatever follows up to the next tag
