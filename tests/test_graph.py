@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import bag, frame
+from tests.support import bag, frame, settings
+from zonelens.operators import crawl
 from zonelens.operators.graph import reach
 from zonelens.operators.graph.chains import follow_chains
 from zonelens.operators.graph.components import connected_components
@@ -113,3 +114,32 @@ def test_pagerank_is_the_same_when_a_hub_is_sharded(spark, iterations):
     )
     expected = brute_force.pagerank({"isolated"}, edges, iterations)
     assert bag(scores) == bag((node, *values) for node, values in expected.items())
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 100])
+def test_sites_stay_whole_across_batches(spark, monkeypatch, batch_rows):
+    monkeypatch.setattr(reach, "_LINKS_PER_SEARCH", 20)
+    edges = [(f"site{size}", *edge) for size in range(1, 60) for edge in random_edges(12, size, size)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        assert bag(shortest_depths(frame(spark, edges, SITE_EDGES), F.lit(["0"]))) == bag(breadth_first(edges, None))
+
+
+@pytest.fixture
+def many_small_sites(spark, monkeypatch):
+    """A million links of 10,000 sites that are chains of ten links. Holding over 45,000 at once is an error."""
+    search = reach._breadth_first
+
+    def bounded(links, *limits):
+        if len(links) > 45_000:
+            raise MemoryError(f"{len(links)} links at once")
+        return search(links, *limits)
+
+    monkeypatch.setattr(reach, "_breadth_first", bounded)
+    links = spark.range(1_000_000).selectExpr("concat(id div 100, '.test') AS domain", "int(id % 10) AS page")
+    url = "concat('https://', domain, repeat('/a', page + {}))"
+    return links.selectExpr("domain", f"{url.format(0)} AS page_url", f"{url.format(1)} AS href")
+
+
+def test_orphans_are_found_a_few_sites_at_a_time(many_small_sites):
+    found = crawl.orphans(many_small_sites).groupBy("depth", "reason").count()
+    assert bag(found) == bag((depth, "too_deep", 10_000) for depth in range(6, 10))

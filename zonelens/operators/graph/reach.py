@@ -1,7 +1,7 @@
 """Shortest paths from each site's start pages.
 
-Sites are independent, and nearly all are small. Those are dealt into buckets of bounded size, and one task searches
-all sites of a bucket at once, which takes a single shuffle whatever their depth.
+Sites are independent, and nearly all are small. Those take a single shuffle whatever their depth: a task reads its
+links site by site and searches a few sites at a time, so its memory doesn't depend on how many sites there are.
 
 A site with more links than a task should hold is searched by the whole cluster, one join per level. At growing
 intervals it sheds the links that can no longer matter. What is left falls into unconnected pieces, and each piece that
@@ -10,6 +10,7 @@ fits a task is finished there, however deep it is. The result is the same whiche
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
@@ -26,6 +27,8 @@ from zonelens.session import task_function
 
 LINKS_PER_TASK = 500_000
 
+# Small sites are searched together, as soon as they have this many links between them.
+_LINKS_PER_SEARCH = 30_000
 # Shedding links and finding pieces costs as much as several levels, so it is done at levels 0, 4, 16, 64 and so on.
 _SHEDDING_FACTOR = 4
 # The levels found so far are merged into one table this often, which keeps plans short on very deep sites.
@@ -53,14 +56,14 @@ def shortest_depths(
         return sites.where(condition).select("domain", F.explode(starts).alias("url"))
 
     links = edges.where(F.col("target").isNotNull()).select("domain", "source", "target")
-    buckets = max(4 * edges.sparkSession.sparkContext.defaultParallelism, (small_rows or 0) // links_per_task + 1)
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, (small_rows or 0) // links_per_task + 1)
     if not large_sites:
-        return _search_sites(links, start_pages(~is_large), buckets, max_depth, enough_pages)
+        return _search_sites(links, start_pages(~is_large), tasks, max_depth, enough_pages)
 
     large = broadcast_if_small(sites.where(is_large).select("domain"))
     small_links, large_links = (links.join(large, "domain", how) for how in ("left_anti", "left_semi"))
     found = _search_by_joins(large_links.distinct(), start_pages(is_large), max_depth, enough_pages, links_per_task)
-    small = _search_sites(small_links, start_pages(~is_large), buckets, max_depth, enough_pages)
+    small = _search_sites(small_links, start_pages(~is_large), tasks, max_depth, enough_pages)
     return small.unionByName(found if enough_pages is None else _first_levels(found, enough_pages))
 
 
@@ -83,8 +86,8 @@ def _search_by_joins(
             held_back = oversized.agg(F.sum("count")).first()[0] or 0
             if held_back < remaining:
                 fitting, links = (join_lookup(pieces, oversized, ["domain", "piece"], how) for how in ("anti", "semi"))
-                buckets = (remaining - held_back) // links_per_task + 1
-                finished.append(_finish_in_tasks(fitting, frontier, buckets, depth, levels_left))
+                tasks = (remaining - held_back) // links_per_task + 1
+                finished.append(_finish_in_tasks(fitting, frontier, tasks, depth, levels_left))
             if not held_back:
                 break
         frontier, found = measured(materialize, _follow(links, frontier, reached, depth + 1), F.count("*"))
@@ -118,12 +121,12 @@ def _pieces(links: DataFrame) -> DataFrame:
     return materialize(placed.withColumn("piece", F.coalesce("piece", "page")).drop("page"))
 
 
-def _finish_in_tasks(pieces: DataFrame, frontier: DataFrame, buckets: int, depth: int, levels: int | None) -> DataFrame:
+def _finish_in_tasks(pieces: DataFrame, frontier: DataFrame, tasks: int, depth: int, levels: int | None) -> DataFrame:
     """The pages of whole pieces that lie up to `levels` beyond a frontier at `depth`."""
-    links = pieces.withColumn("bucket", F.pmod(F.xxhash64("domain", "piece"), F.lit(buckets))).drop("piece")
+    links = pieces.withColumn("graph", F.xxhash64("domain", "piece")).drop("piece")
     entered = links.join(frontier.withColumnRenamed("url", "source"), ["domain", "source"], "left_semi")
-    starts = entered.select("bucket", "domain", F.col("source").alias("target")).distinct()
-    found = _search_buckets(links.unionByName(starts, allowMissingColumns=True), levels, None)
+    starts = entered.select("graph", "domain", F.col("source").alias("target")).distinct()
+    found = _search_graphs(links.unionByName(starts, allowMissingColumns=True), tasks, levels, None)
     return found.where(F.col("depth") > 0).withColumn("depth", F.col("depth") + depth)
 
 
@@ -137,39 +140,63 @@ def _first_levels(pages: DataFrame, enough_pages: int) -> DataFrame:
 
 
 def _search_sites(
-    links: DataFrame, starts: DataFrame, buckets: int, max_depth: int | None, enough_pages: int | None
+    links: DataFrame, starts: DataFrame, tasks: int, max_depth: int | None, enough_pages: int | None
 ) -> DataFrame:
     rows = links.unionByName(starts.withColumnRenamed("url", "target"), allowMissingColumns=True)
-    bucket = F.pmod(F.xxhash64("domain"), F.lit(buckets))
-    return _search_buckets(rows.withColumn("bucket", bucket), max_depth, enough_pages)
+    return _search_graphs(rows.withColumn("graph", F.xxhash64("domain")), tasks, max_depth, enough_pages)
 
 
-def _search_buckets(rows: DataFrame, max_depth: int | None, enough_pages: int | None) -> DataFrame:
-    def search(bucket: pa.Table) -> pa.Table:
-        return _breadth_first(bucket, max_depth, enough_pages)
+def _search_graphs(rows: DataFrame, tasks: int, max_depth: int | None, enough_pages: int | None) -> DataFrame:
+    """Search each `graph`, the hash of a site or of a piece. A collision only has two searched side by side."""
 
-    return rows.groupBy("bucket").applyInArrow(task_function(search), "domain string, url string, depth int")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for links in _whole_graphs(batches):
+            yield from _breadth_first(links, max_depth, enough_pages).to_batches(_LINKS_PER_SEARCH)
+
+    in_order = rows.repartition(tasks, "graph").sortWithinPartitions("graph")
+    return in_order.mapInArrow(task_function(search), "domain string, url string, depth int")
+
+
+def _whole_graphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by `graph` into small tables, without cutting any graph."""
+    pending, rows = [], 0
+    for batch in filter(len, batches):
+        graphs = batch["graph"].to_numpy()
+        last_begins = int(np.searchsorted(graphs, graphs[-1]))
+        has_border = last_begins or pending and pending[-1]["graph"][-1].as_py() != graphs[0]
+        if has_border and rows + last_begins >= _LINKS_PER_SEARCH:
+            yield pa.Table.from_batches([*pending, batch.slice(0, last_begins)])
+            pending, rows, batch = [], 0, batch.slice(last_begins)
+        pending.append(batch)
+        rows += len(batch)
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
+def _numbered(*columns: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct texts of the columns, and for each column their numbers. Only distinct texts are copied."""
+    texts = pa.chunked_array([chunk for column in columns for chunk in column.cast(pa.large_string()).chunks])
+    chunks = pc.dictionary_encode(texts, null_encoding="encode").chunks
+    numbers = np.concatenate([chunk.indices.to_numpy() for chunk in chunks])
+    return chunks[-1].dictionary, numbers.reshape(len(columns), -1)
 
 
 def _breadth_first(links: pa.Table, max_depth: int | None, enough_pages: int | None) -> pa.Table:
     """Search whole sites level by level. A row without a source names a start page."""
+    domains, domain_numbers = _numbered(links["domain"])
+    urls, url_numbers = _numbered(links["source"], links["target"])
 
-    def codes(*columns: pa.ChunkedArray) -> np.ndarray:
-        texts = pa.chunked_array([chunk for column in columns for chunk in column.cast(pa.large_string()).chunks])
-        return pc.dictionary_encode(texts.combine_chunks(), null_encoding="encode").indices.to_numpy().astype(np.int64)
-
-    # Number the pages, a page being a site and a URL. Targets come first, so a page's first row has it as target.
-    pages = codes(links["domain"], links["domain"]) << 32 | codes(links["target"], links["source"])
-    distinct, first_row, page_numbers = np.unique(pages, return_index=True, return_inverse=True)
-    site, pages_of_site = distinct >> 32, np.zeros(len(distinct), np.int64)
-    target, source = np.split(page_numbers, 2)
+    # Number the pages, a page being a site and a URL.
+    pages = pc.dictionary_encode((domain_numbers.astype(np.int64) << 32 | url_numbers).ravel())
+    site, url = np.divmod(pages.dictionary.to_numpy(), 1 << 32)
+    source, target = np.split(pages.indices.to_numpy(), 2)
 
     # The targets of page p are neighbours[offset[p] : offset[p] + degree[p]].
     neighbours = target[np.argsort(source)]
-    degree = np.bincount(source, minlength=len(first_row))
+    degree = np.bincount(source, minlength=len(url))
     offset = np.cumsum(degree) - degree
 
-    depth = np.full(len(first_row), -1, np.int32)
+    depth, pages_of_site = np.full(len(url), -1, np.int32), np.zeros(len(domains), np.int64)
     frontier, level = np.unique(target[links["source"].is_null().to_numpy()]), 0
     while len(frontier) and (max_depth is None or level <= max_depth):
         depth[frontier] = level
@@ -181,5 +208,5 @@ def _breadth_first(links: pa.Table, max_depth: int | None, enough_pages: int | N
         found = neighbours[slots]
         frontier, level = np.unique(found[depth[found] < 0]), level + 1
 
-    reached = links.take(first_row[depth >= 0])
-    return pa.table({"domain": reached["domain"], "url": reached["target"], "depth": depth[depth >= 0]})
+    reached = depth >= 0
+    return pa.table({"domain": domains.take(site[reached]), "url": urls.take(url[reached]), "depth": depth[reached]})
