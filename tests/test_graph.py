@@ -143,3 +143,8 @@ def many_small_sites(spark, monkeypatch):
 def test_orphans_are_found_a_few_sites_at_a_time(many_small_sites):
     found = crawl.orphans(many_small_sites).groupBy("depth", "reason").count()
     assert bag(found) == bag((depth, "too_deep", 10_000) for depth in range(6, 10))
+
+
+def test_crawl_budgets_are_chosen_a_few_sites_at_a_time(many_small_sites):
+    chosen = crawl.visit_budget(many_small_sites, max_pages=4).groupBy("depth", "position").count()
+    assert bag(chosen) == bag((depth, depth + 1, 10_000) for depth in range(4))
