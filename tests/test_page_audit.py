@@ -183,3 +183,10 @@ def test_more_pages_make_more_tasks_rather_than_larger_ones(spark, small_tasks,
         getattr(module, operator)(many_pages(spark, count))
         assert split[-1].count() == count
         assert most_pages_in_a_task(split[-1]) <= 25
+
+
+def test_longer_pages_are_fewer_to_a_task_and_keep_their_findings(spark, small_tasks):
+    pages = many_pages(spark, 24, "<p lang=?>" * 1000)
+    findings = page_audit.audit_findings(pages.union(pages), ["wcag2aa"])
+    assert bag(findings) == bag((n, "a.nl", "part_language_valid", "wcag2aa", "violation", 1000) for n in range(24))
+    assert most_pages_in_a_task(findings) <= 4
