@@ -190,3 +190,9 @@ def test_longer_pages_are_fewer_to_a_task_and_keep_their_findings(spark, small_t
     findings = page_audit.audit_findings(pages.union(pages), ["wcag2aa"])
     assert bag(findings) == bag((n, "a.nl", "part_language_valid", "wcag2aa", "violation", 1000) for n in range(24))
     assert most_pages_in_a_task(findings) <= 4
+
+
+def test_pages_are_summarised_in_tasks_of_bounded_size(spark, small_tasks):
+    summary = page_audit.audit_pages(many_pages(spark, 200), ["wcag2aa"])
+    assert bag(summary) == bag((number, "a.nl", 0, 0, 1, "", "text_contrast") for number in range(200))
+    assert most_pages_in_a_task(summary) <= 25
