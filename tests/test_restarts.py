@@ -190,3 +190,24 @@ def test_the_mark_stops_at_the_first_open_batch_and_is_zero_when_unreadable(spar
     # Damage made up for the test.
     next(tmp_path.glob("high_water_mark/*/part-*")).write_bytes(b"\xff4x")
     assert scheduling.high_water_mark(spark, tmp_path) == 0
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("rdap_mark_resume", "registry_mark"),
+        ("rdap_enrich", "registrations_batches"),
+        ("subdomain_count", "subdomain_counts_batches"),
+    ],
+)
+def test_commits_of_small_batches_keep_doubling(spark, inputs, tmp_path, job, table):
+    add_file(inputs, "domain_lines", [(number, f"{number}.test") for number in range(5, 2**10)])
+    add_file(inputs, "rdap_responses", [(1, AT, "1000.test", "r", 200, 1, "{}")])
+    all_jobs()[job](spark, inputs, tmp_path, batch_size=1)
+    assert len(list(tmp_path.glob(f"{table}/*/_SUCCESS"))) == 10
+
+
+def test_a_chosen_size_of_commits_is_kept(spark, inputs, tmp_path):
+    add_file(inputs, "rdap_responses", [(1, AT, "b.nl", "r", 200, 1, "{}")])
+    registry.rdap_mark_resume(spark, inputs, tmp_path, batch_size=1, batches_per_commit=1)
+    assert [int(file.read_text()) for file in sorted(tmp_path.glob("registry_mark/*/part-*"))] == [1, 2, 3, 4]

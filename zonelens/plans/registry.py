@@ -16,7 +16,7 @@ from zonelens.operators.registrations import ADDRESS_COLUMNS, RECORD_SCHEMA, REQ
 from zonelens.sources import resume
 from zonelens.sources.catalog import read_catalog_rows
 from zonelens.sources.formats import CSV
-from zonelens.sources.resume import BATCHES_PER_COMMIT
+from zonelens.sources.resume import BY_BATCH_SIZE
 from zonelens.sources.stored import Outputs
 from zonelens.sources.tables import read_as_of, read_table
 
@@ -33,12 +33,13 @@ def rdap_enrich(
     data_dir: str,
     out_dir: str | None = None,
     batch_size: int = LOOKUP_BATCH_SIZE,
-    batches_per_commit: int = BATCHES_PER_COMMIT,
+    batches_per_commit: int = BY_BATCH_SIZE,
 ) -> DataFrame:
     """Append to `registrations` the twenty-column record of each listed domain that has a good response.
 
     Saved domains are skipped and failed ones stay due. Answers with an unusable body go to `bad_bodies`.
     """
+    batches_per_commit = resume.commit_limit(batch_size, batches_per_commit)
     outputs = Outputs(spark, out_dir)
     table = outputs.table("registrations", RECORD_SCHEMA)
 
@@ -59,7 +60,7 @@ def rdap_mark_resume(
     data_dir: str,
     out_dir: str | None = None,
     batch_size: int = LOOKUP_BATCH_SIZE,
-    batches_per_commit: int = BATCHES_PER_COMMIT,
+    batches_per_commit: int = BY_BATCH_SIZE,
     seen_before: str | None = None,
     last_batch: int = -1,
 ) -> DataFrame:
@@ -68,6 +69,7 @@ def rdap_mark_resume(
     A domain belongs to the batch of its first line. With a good response it goes to `marked_registrations`, and
     otherwise to `due_domains`; either way the mark then moves past its batch. Returns both tables together.
     """
+    batches_per_commit = resume.commit_limit(batch_size, batches_per_commit)
     outputs = Outputs(spark, out_dir)
     saved = outputs.table("marked_registrations", f"{RECORD_SCHEMA}, request_id bigint, {_HANDLED}")
     due = outputs.table("due_domains", f"domain string, {_HANDLED}")

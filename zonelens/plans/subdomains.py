@@ -9,7 +9,7 @@ from zonelens.operators.domain_list import listed_domains
 from zonelens.operators.ordering import cut_batches
 from zonelens.operators.queues import LOOKUP_BATCH_SIZE
 from zonelens.sources import resume
-from zonelens.sources.resume import BATCHES_PER_COMMIT
+from zonelens.sources.resume import BY_BATCH_SIZE
 from zonelens.sources.stored import Outputs
 from zonelens.sources.tables import read_table
 
@@ -19,13 +19,14 @@ def subdomain_count(
     data_dir: str,
     out_dir: str | None = None,
     batch_size: int = LOOKUP_BATCH_SIZE,
-    batches_per_commit: int = BATCHES_PER_COMMIT,
+    batches_per_commit: int = BY_BATCH_SIZE,
     reset: bool = False,
 ) -> DataFrame:
     """Append to `subdomain_counts` each listed domain's count by the first tool that found any.
 
     Finished batches and saved domains are skipped; `reset` forgets both.
     """
+    batches_per_commit = resume.commit_limit(batch_size, batches_per_commit)
     outputs = Outputs(spark, out_dir)
     table = outputs.table("subdomain_counts", "domain string, tool string, subdomain_count bigint")
 

@@ -23,6 +23,10 @@ log = logging.getLogger(__name__)
 
 # A Spark job per batch would leave a cluster idle. Commits hold 1, 2, 4, ... batches, up to this many.
 BATCHES_PER_COMMIT = 256
+# A commit costs several jobs however little it holds, so those of small batches go on doubling up to this many rows.
+ROWS_PER_COMMIT = 12_800_000
+# As a job's `batches_per_commit`, this leaves the choice to `commit_limit`.
+BY_BATCH_SIZE = -1
 
 # The fingerprint identifies a batch's domains: an entry stops applying once the list has changed under it.
 LEDGER_SCHEMA = "batch_no bigint, fingerprint bigint, domains bigint, saved bigint, input_stamp string"
@@ -59,6 +63,14 @@ def about_unsaved(observations: DataFrame, table: StoredTable, domain: Column |
     return join_lookup(keyed, broadcast_if_small(due), ["_subject"], "left_semi").drop("_subject")
 
 
+def commit_limit(batch_size: int, batches_per_commit: int = BY_BATCH_SIZE) -> int:
+    """The most batches in one commit: as many as were asked for, or else enough to be worth its fixed cost."""
+    if batches_per_commit != BY_BATCH_SIZE:
+        return batches_per_commit
+    require_positive(batch_size=batch_size)
+    return max(BATCHES_PER_COMMIT, ROWS_PER_COMMIT // batch_size)
+
+
 def commit_number(index: Column, batches_per_commit: int) -> Column:
     """The commit of the batch at `index`, from 1. The first batch is saved alone, and then commits double in size."""
     require_positive(batches_per_commit=batches_per_commit)
