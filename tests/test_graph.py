@@ -148,3 +148,28 @@ def test_orphans_are_found_a_few_sites_at_a_time(many_small_sites):
 def test_crawl_budgets_are_chosen_a_few_sites_at_a_time(many_small_sites):
     chosen = crawl.visit_budget(many_small_sites, max_pages=4).groupBy("depth", "position").count()
     assert bag(chosen) == bag((depth, depth + 1, 10_000) for depth in range(4))
+
+
+@pytest.mark.parametrize(("sites", "pages"), [(1, 400), (200, 4)], ids=["one site", "many sites"])
+def test_long_urls_are_searched_fewer_at_a_time(spark, monkeypatch, sites, pages):
+    search = reach._breadth_first
+
+    def bounded(links, *limits):
+        if links.nbytes > 200_000:
+            raise MemoryError(f"{links.nbytes} bytes at once")
+        return search(links, *limits)
+
+    monkeypatch.setattr(reach, "_breadth_first", bounded)
+    monkeypatch.setattr(reach, "_LINKS_PER_SEARCH", 300)
+    urls = ["0", *(f"{page}?{'x' * 2000}" for page in range(1, pages))]
+    edges = [(f"site{site}", urls[page // 20], urls[page]) for site in range(sites) for page in range(pages)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        depths = shortest_depths(frame(spark, edges, SITE_EDGES), F.lit(["0"]), enough_pages=300, links_per_task=1000)
+        assert bag(depths) == bag(breadth_first(edges, None, 300))
+
+
+def test_a_large_site_with_enough_pages_is_not_cut_into_pieces(spark, monkeypatch):
+    monkeypatch.setattr(reach, "_pieces", lambda links: pytest.fail("the rest of the site isn't needed"))
+    chain = frame(spark, [("site", str(page), str(page + 1)) for page in range(22)], SITE_EDGES)
+    depths = shortest_depths(chain, F.lit(["0"]), enough_pages=5, links_per_task=5)
+    assert bag(depths) == bag(("site", str(page), page) for page in range(5))

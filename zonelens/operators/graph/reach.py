@@ -27,6 +27,8 @@ from zonelens.session import task_function
 
 LINKS_PER_TASK = 500_000
 
+# A link counts once more for every so many bytes of text, so that the limits on links also hold for memory.
+_BYTES_PER_LINK = 256
 # Small sites are searched together, as soon as they have this many links between them.
 _LINKS_PER_SEARCH = 30_000
 # Shedding links and finding pieces costs as much as several levels, so it is done at levels 0, 4, 16, 64 and so on.
@@ -45,11 +47,12 @@ def shortest_depths(
     """The (domain, url, depth) that can be reached over `edges` of (domain, source, target).
 
     `starts` is an array of URLs, computed from `domain`. A row with a null target is no link, but makes its site
-    known. With `enough_pages`, a site's result ends with the level at which it has reached that many.
+    known. With `enough_pages`, a site's result ends with the level at which it has reached that many. Towards
+    `links_per_task`, a link with long URLs counts as several.
     """
     is_large = F.col("links") > links_per_task
     sizes = F.struct(F.count_if(is_large), F.sum(F.when(~is_large, F.col("links") + 1)))
-    per_site = edges.groupBy("domain").agg(F.count("target").alias("links"))
+    per_site = edges.groupBy("domain").agg(_weighted_links().alias("links"))
     sites, (large_sites, small_rows) = measured(checkpoint, per_site, sizes)
 
     def start_pages(condition: Column) -> DataFrame:
@@ -67,6 +70,12 @@ def shortest_depths(
     return small.unionByName(found if enough_pages is None else _first_levels(found, enough_pages))
 
 
+def _weighted_links() -> Column:
+    """The number of rows with a target, in which those with long URLs count several times."""
+    size = F.octet_length(F.concat_ws("", "domain", "source", "target"))
+    return F.coalesce(F.sum(F.when(F.col("target").isNotNull(), F.floor(size / _BYTES_PER_LINK) + 1)), F.lit(0))
+
+
 def _search_by_joins(
     links: DataFrame, starts: DataFrame, max_depth: int | None, enough_pages: int | None, links_per_task: int
 ) -> DataFrame:
@@ -75,13 +84,15 @@ def _search_by_joins(
     for depth in count() if max_depth is None else range(max_depth):
         levels_left = None if max_depth is None else max_depth - depth
         if enough_pages is not None:
-            unsatisfied = reached.groupBy("domain").count().where(F.col("count") < enough_pages)
-            frontier = frontier.join(broadcast_if_small(unsatisfied), "domain", "left_semi")
+            unsatisfied = broadcast_if_small(reached.groupBy("domain").count().where(F.col("count") < enough_pages))
+            if unsatisfied.isEmpty():
+                break
+            frontier = frontier.join(unsatisfied, "domain", "left_semi")
         if depth == next_shedding and (depth == 0 or levels_left is None or levels_left > _SHEDDING_FACTOR):
             next_shedding = _SHEDDING_FACTOR * max(1, depth)
-            links, remaining = measured(materialize, _useful_links(links, frontier, reached), F.count("*"))
+            links, remaining = measured(materialize, _useful_links(links, frontier, reached), _weighted_links())
             pieces = _pieces(links) if depth and remaining > links_per_task else links.withColumn("piece", F.lit(0))
-            sizes = pieces.groupBy("domain", "piece").count()
+            sizes = pieces.groupBy("domain", "piece").agg(_weighted_links().alias("count"))
             oversized = broadcast_if_small(sizes.where(F.col("count") > links_per_task))
             held_back = oversized.agg(F.sum("count")).first()[0] or 0
             if held_back < remaining:
@@ -159,16 +170,21 @@ def _search_graphs(rows: DataFrame, tasks: int, max_depth: int | None, enough_pa
 
 def _whole_graphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by `graph` into small tables, without cutting any graph."""
-    pending, rows = [], 0
+
+    def weight(links: pa.RecordBatch) -> int:
+        return max(len(links), links.nbytes // _BYTES_PER_LINK)
+
+    pending, held = [], 0
     for batch in filter(len, batches):
         graphs = batch["graph"].to_numpy()
         last_begins = int(np.searchsorted(graphs, graphs[-1]))
         has_border = last_begins or pending and pending[-1]["graph"][-1].as_py() != graphs[0]
-        if has_border and rows + last_begins >= _LINKS_PER_SEARCH:
-            yield pa.Table.from_batches([*pending, batch.slice(0, last_begins)])
-            pending, rows, batch = [], 0, batch.slice(last_begins)
+        complete = batch.slice(0, last_begins)
+        if has_border and held + weight(complete) >= _LINKS_PER_SEARCH:
+            yield pa.Table.from_batches([*pending, complete])
+            pending, held, batch = [], 0, batch.slice(last_begins)
         pending.append(batch)
-        rows += len(batch)
+        held += weight(batch)
     if pending:
         yield pa.Table.from_batches(pending)
 
