@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from datetime import datetime
 
@@ -196,3 +197,18 @@ def test_pages_are_summarised_in_tasks_of_bounded_size(spark, small_tasks):
     summary = page_audit.audit_pages(many_pages(spark, 200), ["wcag2aa"])
     assert bag(summary) == bag((number, "a.nl", 0, 0, 1, "", "text_contrast") for number in range(200))
     assert most_pages_in_a_task(summary) <= 25
+
+
+def sorted_columns(rows, capsys):
+    """The columns that each sort of tags holds, in the order in which the sorts run."""
+    rows.explain("formatted")
+    inputs = re.findall(r"\) Sort\b.*\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs if "pos#" in columns]
+
+
+def test_nesting_is_found_without_sorting_what_a_tag_itself_tells(spark, capsys):
+    findings = page_audit.audit_findings(snapshots(spark, "<ul><li lang=?>a<li lang=nl>b</ul>"), ["wcag2aa"])
+    by_position, by_depth, _ = sorted_columns(findings, capsys)
+    assert by_position == {"snapshot_id", "domain", "pos", "tag"}
+    assert by_depth == by_position | {"depth", "left_at"}
+    assert bag(findings.select("rule", "faults")) == bag([("part_language_valid", 1), ("text_contrast", 0)])

@@ -35,7 +35,7 @@ _IMPLIED_END = [name for names in _ENDED_BY for name in names]
 _SELF_CLOSING = r"""\A<[^\s/>]++(?:[^>]*[\s"'])?/>"""
 END_OF_PAGE = 2**31 - 1
 
-# The memory that a task's sorts should take together. They hold a wide row per tag, and the text several times.
+# The memory that a task's sorts may take together. Each holds a row per tag, and a copy of the text.
 # Much smaller tasks would be slower, as each has the code of many windows to compile.
 SORTED_BYTES_PER_TASK = 640 << 20
 _SORTED_BYTES_PER_TAG = 800
@@ -61,6 +61,14 @@ def in_document_order() -> WindowSpec:
     return Window.partitionBy("snapshot_id").orderBy("pos")
 
 
+def sorted_in_pages(tags: DataFrame, *order: str) -> DataFrame:
+    """Put each page's tags in the `order` of the windows that follow, which then need no sort of their own.
+
+    A sort holds all rows of its task, and a window only one page. So sort first and derive columns afterwards.
+    """
+    return tags.sortWithinPartitions("snapshot_id", *order)
+
+
 def before_here(window: WindowSpec) -> WindowSpec:
     """The rows of `window` before the current one."""
     return window.rowsBetween(Window.unboundedPreceding, -1)
@@ -88,37 +96,44 @@ def page_tags(pages: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
     """
     carried = [name for name in pages.columns if name != "html"]
     tags = pages.select(*carried, F.posexplode_outer(markup.tags_with_text("html")).alias("pos", "tag"))
-    tags = tags.withColumns({"name": markup.tag_name("tag"), "opens": ~F.col("tag").startswith("</")})
+    tags = _named(sorted_in_pages(tags, "pos"))
     if only:
         tags = tags.where(F.col("name").isin(*only))
 
     # An element's start and end tag have the same depth, and everything between them lies deeper.
     siblings = Window.partitionBy("snapshot_id", "depth").orderBy("pos")
-    ended = _with_depth(tags).withColumn("end", _element_end(siblings))
+    nested = _with_depth(tags).drop("name", "opens", "step")
+    ended = _with_end(_named(sorted_in_pages(nested, "depth", "pos")), siblings)
     inside_sibling = holds(F.max("end").over(before_here(siblings)) > F.col("pos"))
     parent = F.when(~inside_sibling, F.last("entered", ignorenulls=True).over(up_to_here(siblings)))
     return ended.select(*carried, "pos", "name", "opens", "tag", "end", parent.alias("parent"))
 
 
+def _named(tags: DataFrame) -> DataFrame:
+    """Add what a tag's own text tells: `name`, `opens`, and the `step` by which it changes the depth."""
+    named = tags.withColumns({"name": markup.tag_name("tag"), "opens": ~F.col("tag").startswith("</")})
+    flat = F.col("name").isin(*_WITHOUT_EXTENT, *_IMPLIED_END) | F.col("tag").rlike(_SELF_CLOSING)
+    return named.withColumn("step", F.when(flat, 0).when(F.col("opens"), 1).otherwise(-1))
+
+
 def _with_depth(tags: DataFrame) -> DataFrame:
     """Add `depth`. A first child also learns which element was `entered`, and a last child where it is `left_at`."""
-    name, step, document = F.col("name"), F.col("step"), in_document_order()
-    flat = name.isin(*_WITHOUT_EXTENT, *_IMPLIED_END) | F.col("tag").rlike(_SELF_CLOSING)
-    stepped = tags.withColumn("step", F.when(flat, 0).when(F.col("opens"), 1).otherwise(-1))
-    enders = {f"ends_{names[0]}": F.when(name.isin(*names, *more), F.col("pos")) for names, more in _ENDED_BY.items()}
-    return stepped.withColumns(
+    step, document = F.col("step"), in_document_order()
+    return tags.withColumns(
         {
             "depth": F.sum(step).over(up_to_here(document)) - F.greatest(step, F.lit(0)),
             "entered": F.when(step >= 0, F.lag(F.when(step == 1, F.struct("pos", "name"))).over(document)),
             "left_at": F.when(step <= 0, F.lead(F.when(step == -1, F.col("pos"))).over(document)),
         }
-    ).withColumns(enders)
+    )
 
 
-def _element_end(siblings: WindowSpec) -> Column:
+def _with_end(tags: DataFrame, siblings: WindowSpec) -> DataFrame:
+    name = F.col("name")
+    enders = {f"ends_{names[0]}": F.when(name.isin(*names, *more), F.col("pos")) for names, more in _ENDED_BY.items()}
     parent_end = F.coalesce("left_at", upcoming("left_at", siblings))
     end = F.when(F.col("step") == 1, F.lead("pos").over(siblings))
     for names in _ENDED_BY:
         implied = F.least(upcoming(f"ends_{names[0]}", siblings), parent_end)
-        end = end.when(F.col("opens") & F.col("name").isin(*names), implied)
-    return F.coalesce(end.otherwise(F.col("pos")), F.lit(END_OF_PAGE))
+        end = end.when(F.col("opens") & name.isin(*names), implied)
+    return tags.withColumns(enders).withColumn("end", F.coalesce(end.otherwise(F.col("pos")), F.lit(END_OF_PAGE)))
