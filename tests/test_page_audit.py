@@ -212,3 +212,19 @@ def test_nesting_is_found_without_sorting_what_a_tag_itself_tells(spark, capsys)
     assert by_position == {"snapshot_id", "domain", "pos", "tag"}
     assert by_depth == by_position | {"depth", "left_at"}
     assert bag(findings.select("rule", "faults")) == bag([("part_language_valid", 1), ("text_contrast", 0)])
+
+
+def test_pages_are_summarised_without_sorting_facts_or_a_domain_per_tag(spark, monkeypatch, capsys):
+    tags = []
+
+    def recorded(pages, **options):
+        tags.append(page_tags(pages, **options))
+        return tags[-1]
+
+    monkeypatch.setattr(page_audit, "page_tags", recorded)
+    summary = page_audit.audit_pages(snapshots(spark, "<p lang=?>" * 9, "</p><p lang=nl>", "no tags"), ["wcag2aa"])
+    assert sorted_columns(summary, capsys)[-1] <= set(tags[0].columns)
+    assert bag(tags[0].where("domain IS NOT NULL").select("snapshot_id")) == bag([(0,), (1,), (2,)])
+    assert bag(summary) == bag(
+        [(0, "a.nl", 0, 1, 0, "part_language_valid", ""), (1, "a.nl", 1, 0, 0, "", ""), (2, "a.nl", 0, 0, 0, "", "")]
+    )

@@ -19,6 +19,7 @@ from zonelens.operators.page_structure import (
     distinct_pages,
     in_document_order,
     page_tags,
+    sorted_in_pages,
     upcoming,
 )
 
@@ -48,7 +49,7 @@ _LANDMARK = """
     OR role IN ('main', 'navigation', 'banner', 'contentinfo', 'complementary', 'search', 'dialog', 'region', 'form')"""
 
 
-def describe_tags(pages: DataFrame) -> DataFrame:
+def describe_tags(pages: DataFrame, once: Sequence[str] = ()) -> DataFrame:
     """The rows of `page_tags` with the facts that rules ask about. End tags stay only for the text after them.
 
     `shown` is false in what isn't rendered; `exposed` is true for shown elements that assistive technology sees.
@@ -56,16 +57,16 @@ def describe_tags(pages: DataFrame) -> DataFrame:
     text or images inside an element, and `has_any_content` of hidden ones too. `contrast` is that of a tag's text
     under the inline colours that it inherits.
     """
-    return _with_context(_with_references(_with_own_facts(page_tags(pages))))
+    return _with_context(_with_references(_with_own_facts(page_tags(pages, once=once))))
 
 
 def _with_own_facts(tags: DataFrame) -> DataFrame:
     attrs = F.col("attrs")
     is_bare_end_tag = holds(F.col("tag").rlike(r"\A</[^>]*+>\s*+\z") & (F.col("pos") > 0))
-    parsed = tags.where(~is_bare_end_tag).withColumns(
+    kept = tags.where(~is_bare_end_tag).withColumn("parent", or_empty("parent.name"))
+    parsed = sorted_in_pages(kept, "pos").withColumns(
         {
             "name": F.when(F.col("opens"), F.col("name")),
-            "parent": or_empty("parent.name"),
             "attrs": F.when(F.col("tag").rlike(r"\A<[^\s/>]++[\s/]"), markup.attributes("tag")),
             "text": trim(markup.text_of("tag")),
         }
@@ -167,8 +168,9 @@ def _findings_per_page(snapshots: DataFrame, standards: Sequence[str]) -> DataFr
         raise InputError(f"standards must be some of {', '.join(STANDARDS)}")
     findings = ", ".join(_finding(rule, standard) for standard in standards for rule in RULES_BY_STANDARD[standard])
     pages = snapshots.where(F.col("html").isNotNull()).select("snapshot_id", "domain", "html")
-    tags = describe_tags(distinct_pages(pages))
-    return tags.groupBy("snapshot_id", "domain").agg(F.expr(f"array({findings})").alias("findings"))
+    tags = describe_tags(distinct_pages(pages), once=["domain"])
+    domain = F.first("domain", ignorenulls=True).alias("domain")
+    return tags.groupBy("snapshot_id").agg(domain, F.expr(f"array({findings})").alias("findings"))
 
 
 def audit_findings(snapshots: DataFrame, standards: Sequence[str] = STANDARDS) -> DataFrame:

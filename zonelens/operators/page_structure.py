@@ -84,7 +84,7 @@ def upcoming(column: str, window: WindowSpec, nth: int = 1) -> Column:
     return F.expr(f"lead({column}, {nth:d}) IGNORE NULLS").over(window)
 
 
-def page_tags(pages: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+def page_tags(pages: DataFrame, only: Sequence[str] | None = None, once: Sequence[str] = ()) -> DataFrame:
     """One row per tag of `distinct_pages`. These columns take the place of `html`:
 
     - `pos`, `name`, `opens`: the tag's place, its lower-case name, and whether it is a start tag
@@ -92,10 +92,12 @@ def page_tags(pages: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
     - `end`: for a start tag, the `pos` at which its element stops; rows from `pos` up to there lie in it
     - `parent`: `pos` and `name` of the enclosing element; null at the top, or if that one needs no end tag
 
-    With `only`, other tags are ignored. Otherwise a page without any tag keeps one row of nulls.
+    With `only`, other tags are ignored. Otherwise a page without any tag keeps one row of nulls. The page's columns
+    named in `once` stay on its first row and are null after it, so that sorts don't hold a copy for every tag.
     """
     carried = [name for name in pages.columns if name != "html"]
     tags = pages.select(*carried, F.posexplode_outer(markup.tags_with_text("html")).alias("pos", "tag"))
+    tags = tags.withColumns({name: F.when(~holds(F.col("pos") > 0), F.col(name)) for name in once})
     tags = _named(sorted_in_pages(tags, "pos"))
     if only:
         tags = tags.where(F.col("name").isin(*only))
