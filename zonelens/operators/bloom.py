@@ -44,11 +44,12 @@ class Sieve:
     """A broadcast filter of at most `max_bytes` over the `key` of the stored table `wanted`, which has a row per key.
 
     It thins a large table where that is read, which a join to `wanted` could do only after shuffling it. Some other
-    rows get through, and all do if the keys are too many for that size, so an exact join must follow.
+    rows get through, and all do if the keys are too many for that size, so an exact join must follow. A caller that
+    knows the number of `keys` saves a scan of `wanted`.
     """
 
-    def __init__(self, wanted: DataFrame, key: str, max_bytes: int = BROADCAST_BYTES) -> None:
-        keys = wanted.count()
+    def __init__(self, wanted: DataFrame, key: str, max_bytes: int = BROADCAST_BYTES, keys: int | None = None) -> None:
+        keys = wanted.count() if keys is None else keys
         self._blocks = min(keys * BITS_PER_KEY // _BLOCK_BITS + 1, max_bytes // _ROW_BYTES)
         is_selective = self._blocks * _BLOCK_BITS > keys * _FEWEST_BITS_PER_KEY
         self._summary = checkpoint(_filled(wanted, key, self._blocks)) if is_selective else None

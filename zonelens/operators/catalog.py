@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelens.functions.text import flag_text, is_filled, or_empty, parse_count, trim
+from zonelens.lineage import checkpoint, measured
 from zonelens.operators.keyed import broadcast_if_small, earliest, join_lookup, latest
 from zonelens.operators.ordering import Sequences, number_rows
 
@@ -42,9 +43,15 @@ def as_cells(wide: DataFrame) -> DataFrame:
 def changed_rows(saved: DataFrame, fresh: DataFrame) -> DataFrame:
     """The `fresh` rows of `CELLS` unlike their domain's last `saved` row, numbered onwards by domain."""
     last = latest(saved.select("domain", "row_no", F.struct(*CELLS).alias("last")), ["domain"], ["row_no"])
-    changed = fresh.join(last, "domain", "left").where(~F.struct(*CELLS).eqNullSafe(F.col("last"))).select(*CELLS)
-    highest = saved.agg(F.max("row_no")).first()[0] or 0
-    return number_rows(changed, ["domain"], "row_no", start=highest + 1)
+    # With every saved domain in the join, the highest `row_no` is found without reading `saved` again.
+    compared = fresh.withColumn("is_fresh", F.lit(True)).join(last, "domain", "full")
+
+    def keep_changed(rows: DataFrame) -> DataFrame:
+        # Numbering samples its input before sorting it, which would run the join twice.
+        return checkpoint(rows.where(F.col("is_fresh") & ~F.struct(*CELLS).eqNullSafe(F.col("last"))).select(*CELLS))
+
+    changed, highest = measured(keep_changed, compared, F.max("row_no"))
+    return number_rows(changed, ["domain"], "row_no", start=(highest or 0) + 1)
 
 
 def first_rows(catalog: DataFrame, *columns: str) -> DataFrame:

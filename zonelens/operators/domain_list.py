@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from zonelens.functions import names
 from zonelens.functions.columns import computed_once
 from zonelens.functions.text import trim
+from zonelens.lineage import checkpoint, measured
 from zonelens.operators.keyed import join_lookup
 from zonelens.operators.ordering import number_rows
 
@@ -25,10 +26,19 @@ def listed_domains(lines: DataFrame) -> DataFrame:
     return list_entries(lines).groupBy("domain").agg(F.min("line_no").alias("line_no"))
 
 
-def build_lookup(lines: DataFrame) -> DataFrame:
-    """The list's entries, each with the `count` of all entries and its `tld`."""
+def build_lookup(lines: DataFrame, distinct: bool = False) -> DataFrame:
+    """The list's entries, each with the `count` of all entries and its `tld`.
+
+    With `distinct`, a domain has one row and no `line_no`. The entries are then counted while their repeats are
+    merged, so the list is read only once.
+    """
     entries = list_entries(lines)
-    return entries.withColumns({"count": entries.agg(F.count("*")).scalar(), "tld": names.tld("domain")})
+    if distinct:
+        merged, total = measured(checkpoint, entries.groupBy("domain").count(), F.sum("count"))
+        rows, count = merged.select("domain"), F.lit(total).cast("bigint")
+    else:
+        rows, count = entries, entries.agg(F.count("*")).scalar()
+    return rows.withColumns({"count": count, "tld": names.tld("domain")})
 
 
 def first_lines(lines: DataFrame, origin: str) -> DataFrame:

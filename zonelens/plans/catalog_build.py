@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from zonelens import files
 from zonelens.errors import InputError
+from zonelens.lineage import measured
 from zonelens.operators import catalog, crawl, directory, dns, domain_list, registrations, scans, subdomains
 from zonelens.operators.bloom import Sieve
 from zonelens.operators.keyed import latest
@@ -38,7 +39,8 @@ class Stage:
 
 
 def _linked_domains(lines: DataFrame, fetches: DataFrame) -> DataFrame:
-    lookup = domain_list.build_lookup(lines).drop("line_no").distinct()
+    # The domains go to their buckets before the links widen them.
+    lookup = domain_list.build_lookup(lines, distinct=True).repartition(bucket_count(lines.sparkSession), "domain")
     links = directory.link_registries(lookup, directory.first_entries(fetches))
     return links.select("domain", "count", "tld", "rdap", "rdap_link")
 
@@ -153,7 +155,7 @@ def _run_chain(outputs: Outputs, inputs: _Inputs) -> StoredTable:
 
     Once the domains are settled, printed logs of all others are sieved out before they are parsed or shuffled.
     """
-    spark, stored = outputs.spark, None
+    spark, stored, domains = outputs.spark, None, None
     for stage in STAGES.values():
         if current_parts(spark, outputs.path(stage.output)):
             log.info("Skipping %s, which is finished", stage.output)
@@ -165,8 +167,11 @@ def _run_chain(outputs: Outputs, inputs: _Inputs) -> StoredTable:
             rows = stored.read()
             require_columns(rows, ["domain"], f"The input of {stage.output}")
             if stage.join_type == "left" and inputs.remaining is None:
-                inputs = replace(inputs, remaining=Sieve(rows, "domain"))
+                inputs = replace(inputs, remaining=Sieve(rows, "domain", keys=domains))
             rows = rows.join(inputs.results(stage).hint("merge"), "domain", stage.join_type)
         stored = outputs.table(stage.output, rows.schema, BUCKETED)
-        stored.replace(rows)
+        if stage.join_type == "inner":
+            _, domains = measured(stored.replace, rows, F.count("*"))
+        else:
+            stored.replace(rows)
     return stored
