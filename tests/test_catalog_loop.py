@@ -7,9 +7,10 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import add_file, bag, final_plan, frame
+from tests.support import add_file, assert_matches_sql, bag, final_plan, frame
 from zonelens.errors import InputError
 from zonelens.jobs import all_jobs
+from zonelens.operators.widening import widen
 from zonelens.plans import catalog_build
 from zonelens.sources.formats import BUCKETED
 from zonelens.sources.stored import StoredTable, read_stored
@@ -109,6 +110,52 @@ def test_a_users_columns_and_rows_pass_through(spark, observed, tmp_path):
     assert sorted(map(repr, twice.collect())) == sorted(map(repr, once.collect()))
 
 
+def test_enriching_parses_and_joins_only_what_concerns_the_table(spark, tmp_path, monkeypatch):
+    domains = list(enumerate(["a.nl", "other.nl", None]))
+    # Collector output made up for the test.
+    tables = {
+        "catalog_rows": list(enumerate([" a.nl", "a.nl", "a.nl", None, " ", "unseen.nl"])),
+        "rdap_responses": [(n, EARLY, name, "r", 200, 1, SIGNED) for n, name in domains] * 2,
+        "subdomain_runs": [(n, EARLY, name, "amass", 0, "host") for n, name in domains],
+        "dns_lookups": [
+            *((n, EARLY, name, "A", "Address: 192.0.2.1") for n, name in domains),
+            (5, EARLY, "192.0.2.1", "PTR", "Name: host.example"),
+            (6, EARLY, "_dmarc.a.nl", "TXT", 'name\ttext = "v=DMARC1"'),
+        ],
+        "a11y_attempts": [(n, EARLY, n, name, 2, None, "timeout") for n, name in domains],
+    }
+    for table, rows in tables.items():
+        add_file(tmp_path, table, rows)
+    stage, parsed, joined = catalog_build.STAGES["registry"], set(), set()
+
+    def compute(responses):
+        parsed.update(row.domain for row in responses.collect())
+        return stage.compute(responses)
+
+    def watched_widen(rows, results):
+        joined.update(row.domain for result in results for row in result.collect())
+        return widen(rows, results)
+
+    monkeypatch.setitem(catalog_build.STAGES, "registry", replace(stage, compute=compute))
+    monkeypatch.setattr(catalog_build, "widen", watched_widen)
+    enriched = catalog_build.own_table_enrich(spark, str(tmp_path))
+
+    assert (parsed, joined) == ({"a.nl", None}, {"a.nl"})
+    assert enriched.where("nslookupptr = 'host.example' and nslookuptxt_dmarc = 'v=DMARC1'").count() == 3
+    assert_matches_sql(enriched, "own_table_enrich", str(tmp_path))
+
+
+def test_the_widest_result_is_joined_last(spark):
+    results = [
+        frame(spark, [("a.nl", 1, 2)], "domain string, wide int, wider int"),
+        frame(spark, [("b.nl", 3)], "domain string, narrow int"),
+        frame(spark, [("a.nl", 4)], "domain string, slim int"),
+    ]
+    widened = widen(frame(spark, [("a.nl",), ("b.nl",)], "domain string"), results)
+    assert bag(widened) == bag([("a.nl", 1, 2, None, 4), ("b.nl", None, None, 3, None)])
+    assert re.findall(r"LocalTableScan \[domain#\d+, (\w+)", final_plan(widened))[-1] == "result_0"
+
+
 def test_enriching_stops_with_a_message(spark, observed, tmp_path):
     (tmp_path / "own.csv").write_text("name\na.nl\n")
     for path, stages, message in [("own.csv", "dns", "lacks"), ("none", "dns", "not found"), ("none", "x", "stages")]:

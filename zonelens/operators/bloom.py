own_table_enrich: shuffle only results that the user's table needs

Symptom: The job shuffled nearly five times the bytes that it read.
Evidence: The logs of all domains were parsed and shuffled, although about 60% of their rows concern domains that the table lacks. Each of three full joins then shuffled the registry's wide rows again, 111 of 299 MB.
Fix: Sieve logs and results by the table's domains with the catalog chain's Bloom filter, which is capped at 32 MiB, and join the widest result last.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 744 -> 423 s, shuffle 3.07 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.81 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 214 -> 117 MB; at 6 GB of input CPU 2248 -> 1225 s, shuffle 18.36 -> 7.73 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 4.86 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 445 -> 247 MB; with hot keys, at 1 GB of input CPU 663 -> 628 s, shuffle 2.90 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.80 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 214 -> 117 MB.

@@ -41,7 +41,7 @@ def probe_filter(rows: DataFrame, key: str, summary: DataFrame, name: str) -> Da
 
 
 class Sieve:
-    """A broadcast filter of at most `max_bytes` over the `key` of the stored table `wanted`, which has a row per key.
+    """A broadcast filter of at most `max_bytes` over the `key` of the stored table `wanted`, sized for a key per row.
 
     It thins a large table where that is read, which a join to `wanted` could do only after shuffling it. Some other
     rows get through, and all do if the keys are too many for that size, so an exact join must follow. A caller that

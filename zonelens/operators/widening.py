@@ -13,18 +13,24 @@ from zonelens.functions.text import flag_text, trim
 from zonelens.operators.keyed import join_lookup
 
 
+def matched_domain() -> Column:
+    """The `domain` by which a row of a user's table is matched."""
+    return trim(F.col("domain").cast("string")).alias("domain")
+
+
 def widen(rows: DataFrame, results: Sequence[DataFrame]) -> DataFrame:
     """Lay `results`, each unique by `domain`, over the rows with that domain once trimmed. All rows stay.
 
     A result's values, nulls too, replace the cells of the same name, in any letter case, and take their type. Its other
     columns follow the table's own. The results are joined to each other first, so the wide table moves only once.
     """
+    # Whatever a full join has gathered is shuffled again for the next, so the widest results come last.
     packed = [
         result.select("domain", F.struct(*result.drop("domain").columns).alias(f"result_{number}"))
-        for number, result in enumerate(results)
+        for number, result in sorted(enumerate(results), key=lambda numbered: len(numbered[1].columns))
     ]
     lookup = reduce(lambda left, right: left.join(right, "domain", "full"), packed)
-    keyed = rows.select(trim(F.col("domain").cast("string")).alias("domain"), F.struct("*").alias("own"))
+    keyed = rows.select(matched_domain(), F.struct("*").alias("own"))
 
     own = {field.name.lower(): field for field in rows.schema}
     columns = {field.name: F.col("own")[field.name] for field in rows.schema}

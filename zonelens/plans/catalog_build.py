@@ -15,7 +15,7 @@ from zonelens.lineage import measured
 from zonelens.operators import catalog, crawl, directory, dns, domain_list, registrations, scans, subdomains
 from zonelens.operators.bloom import Sieve
 from zonelens.operators.keyed import latest
-from zonelens.operators.widening import widen
+from zonelens.operators.widening import matched_domain, widen
 from zonelens.sources.catalog import publish_table, read_catalog_rows
 from zonelens.sources.formats import BUCKETED, CSV, bucket_count
 from zonelens.sources.stored import Outputs, StoredTable, current_parts, read_stored
@@ -23,8 +23,8 @@ from zonelens.sources.tables import SCHEMAS, check_table, has_table, read_as_of,
 
 log = logging.getLogger(__name__)
 
-# The logs of later stages that hold printed text, which costs far more to parse than to sieve.
-_PRINTED_LOGS = ("subdomain_runs", "dns_lookups", "spider_logs")
+# The logs that hold printed text, which costs far more to parse than to sieve.
+_PRINTED_LOGS = ("rdap_responses", "subdomain_runs", "dns_lookups", "spider_logs")
 
 
 @dataclass(frozen=True)
@@ -112,6 +112,7 @@ def own_table_enrich(
 
     `table_path` is Parquet, a stored table, or CSV if it ends in .csv; the default is `catalog_rows`. All its rows and
     columns pass through, and a stage replaces cells of the same name only for domains that it has a result for.
+    What concerns other domains than the table's is sieved out before it is parsed or joined.
     """
     known = [name for name in STAGES if name != "links"]
     chosen = set(stages.replace(",", " ").split())
@@ -119,9 +120,12 @@ def own_table_enrich(
         raise InputError(f"stages must be some of {', '.join(known)}")
     rows = _read_own_table(spark, str(table_path)) if table_path else read_unchanged(spark, data_dir, "catalog_rows")
     require_columns(rows, ["domain"], "The table to enrich")
-    inputs = _Inputs(spark, data_dir)
+    sieve = Sieve(rows.select(matched_domain()), "domain")
+    inputs = _Inputs(spark, data_dir, remaining=sieve)
     results = [inputs.results(STAGES[name]).where(F.col("domain") != "") for name in known if name in chosen]
-    return Outputs(spark, out_dir).store("enriched", widen(rows, results))
+    # Scans and DMARC lookups are read whole, so they still give results that no row needs.
+    wanted = [sieve.thin(result, F.col("domain")) for result in results]
+    return Outputs(spark, out_dir).store("enriched", widen(rows, wanted))
 
 
 def _read_own_table(spark: SparkSession, path: str) -> DataFrame:
