@@ -1,11 +1,13 @@
 """The properties of plans on which large inputs depend."""
 
 import re
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tests.support import MANY_PARTITIONS, final_plan, settings
+from tests.support import MANY_PARTITIONS, add_file, bag, final_plan, settings
 from zonelens.functions import rdap
+from zonelens.lineage import checkpoint
 from zonelens.operators import catalog, crawl, traffic
 from zonelens.operators.keyed import broadcast_if_small, join_lookup, latest
 from zonelens.operators.ordering import Sequences
@@ -93,3 +95,38 @@ def test_parsing_is_not_repeated_for_each_field_or_filter(spark, tiny_dir):
     parsed_once = final_plan(responses.select(rdap.parse_document("body").alias("document")))
     report = final_plan(registry.registration_cohorts(spark, tiny_dir))
     assert report.count("from_json(") == parsed_once.count("from_json(")
+
+
+def test_short_records_are_shuffled_flat_and_joined_where_they_land(spark, tmp_path, monkeypatch):
+    def answer(request_id, day, domain, body):
+        return request_id, datetime(2025, 3, day), domain, "r", 200, 1, body
+
+    # Registry answers made up for the test, one of them cut off.
+    answers = [
+        answer(1, 3, "a.test", '{"ldhName": "later", "entities": [{"roles": ["registrar"], "vcardArray": [1, 2]}]}'),
+        *[answer(2, 2, "a.test", '{"ldhName": "first"}')] * 2,
+        answer(3, 1, "a.test", '{"ldhName": '),
+        answer(4, 1, "b.nl", None),
+        answer(5, 2, "b.nl", "{}"),
+        answer(6, 1, None, "{}"),
+        answer(7, 1, "", "{}"),
+        answer(8, 1, "unlisted.nl", "{}"),
+    ]
+    add_file(tmp_path, "rdap_responses", answers)
+    add_file(tmp_path, "domain_lines", enumerate(["a.test", None, "", " b.nl", "a.test", "unanswered.nl"]))
+    plans = []
+
+    def watched_checkpoint(rows):
+        kept = checkpoint(rows)
+        plans.append(final_plan(rows))
+        return kept
+
+    monkeypatch.setattr(registry, "checkpoint", watched_checkpoint)
+    with settings(spark, AS_IF_LARGE):
+        records = registry.rdap_enrich_short(spark, str(tmp_path))
+
+    assert bag(records.select("position", "domain", "ldh_name")) == bag([(1, "b.nl", ""), (2, "a.test", "first")])
+    [plan] = plans
+    assert "SortMergeJoin" in plan
+    assert plan.count("Exchange") == 2
+    assert not re.search("document|registrar_addr", re.search("partial_min_by.*", plan)[0])

rdap_enrich_short: shuffle flat records, and by domain only once

Symptom: The job shuffled over three times the bytes that it read.
Evidence: Whole documents with their vCards were shuffled to pick the first answer (48 MB). A checkpoint then lost their partitioning, so the join moved the records again (20 MB), and the range sort ran that join twice (36 MB read again).
Fix: Take the fifteen columns from the answers before picking the first, and checkpoint after the join instead of before it. The vCards of a domain's later answers are now parsed too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 364 -> 371 s, shuffle 1.04 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.34 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 1186 -> 1009 s, shuffle 6.23 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 2.01 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 445 -> 289 MB; with hot keys, at 1 GB of input CPU 382 -> 401 s, shuffle 1.04 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.34 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -6,7 +6,7 @@ and only the fields that a job asks for are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,14 +124,20 @@ def _flatten(documents: DataFrame) -> DataFrame:
     )
 
 
-def first_records(responses: DataFrame) -> DataFrame:
-    """Per domain, the flat record of its earliest good response: the one that finished the domain."""
-    return flatten_first(good_documents(responses)).drop(*REQUEST_ORDER)
+def first_records(responses: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per domain, the flat record, or its `columns`, of its earliest good response: the one that finished it."""
+    return flatten_first(good_documents(responses), columns).drop(*REQUEST_ORDER)
 
 
-def flatten_first(documents: DataFrame) -> DataFrame:
-    """Like `flatten` for only each domain's earliest of `good_documents`. The vCards of the others aren't parsed."""
-    return _flatten(earliest(documents, ["domain"], REQUEST_ORDER))
+def flatten_first(documents: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Like `flatten` for only each domain's earliest of `good_documents`.
+
+    For whole records the documents are shuffled, and only the vCards of the earliest are parsed. If only some `columns`
+    are wanted beside `domain`, these are taken from every document first, and the rest is never shuffled.
+    """
+    if columns is None:
+        return _flatten(earliest(documents, ["domain"], REQUEST_ORDER))
+    return earliest(_flatten(documents).select("domain", *REQUEST_ORDER, *columns), ["domain"], REQUEST_ORDER)
 
 
 def contacts(responses: DataFrame) -> DataFrame:

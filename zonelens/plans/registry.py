@@ -112,10 +112,11 @@ def rdap_enrich_short(
 
     records = table.read().withColumn("is_new", F.lit(False))
     if has_news:
-        fresh = registrations.first_records(resume.about_unsaved(_responses(spark, data_dir), table))
-        records = records.union(checkpoint(fresh.select(*columns, F.lit(True))))
+        fresh = registrations.first_records(resume.about_unsaved(_responses(spark, data_dir), table), columns[1:])
+        records = records.union(fresh.select(*columns, F.lit(True)))
     listed = records.join(listed_domains(read_table(spark, data_dir, "domain_lines")), "domain")
-    numbered = number_rows(listed, [~is_priority("domain"), "line_no"], "position")
+    # Numbering reads its input twice. A checkpoint before the join would lose the records' partitioning by domain.
+    numbered = number_rows(checkpoint(listed), [~is_priority("domain"), "line_no"], "position")
     if has_news:
         table.append(numbered.where("is_new").select(*columns))
         resume.mark_complete(table, stamp)
